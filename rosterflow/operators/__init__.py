@@ -1 +1 @@
-"""Reusable steps from DataFrame to DataFrame. They read and write no tables of their own."""
+"""Reusable steps from DataFrame to DataFrame."""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import total
 from rosterflow.operators.joins import Lookup, lookup_join, row_bytes
-from rosterflow.session import materialize, materialize_with, run_together
+from rosterflow.session import materialize, materialize_with, output_folder, run_together
+from rosterflow.sinks.tables import BatchTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,17 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node joins the first of its neighbourhood in a new pseudo-random order, and
     the edges are rewritten between the nodes that were joined (randomized contraction).
     """
+    spark = edges.sparkSession
+    # A checkpoint would hand on the size estimate of its joins, which has thrice the digits after each pass.
+    remaining = BatchTable(spark, output_folder(spark, None, "edges"), edges.select("a", "b").schema)
     merges: list[Lookup] = []
-    edges = materialize(edges.where(F.col("a") != F.col("b")))
     for seed in count():
+        remaining.replace(edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
+        remaining.discard_replaced()
+        edges = remaining.read()
         first = F.min(F.least(_priority("a", seed), _priority("b", seed)))
         leaders = _both_ways(edges).groupBy(F.col("a").alias("node")).agg(first["node"].alias("component"))
         merge = Lookup.of(leaders)
         if merge.row_count == 0:
             break
         merges.append(merge)
-        renamed = _rename(_rename(edges, "a", merge), "b", merge).where(F.col("a") != F.col("b"))
-        edges = materialize(renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = _rename(_rename(edges, "a", merge), "b", merge)
 
     # Later merges are the smaller ones, so they are composed from the last to the first.
     components = merges.pop() if merges else merge
@@ -112,4 +117,4 @@ def _bridge_chains(core: DataFrame, seed: int) -> DataFrame:
     )
     combined = core.withColumn("is_shortcut", F.lit(False)).union(_both_ways(changes.where("a != b")))
     shortest = combined.groupBy("a", "b").agg(F.min("length").alias("length"), F.max("is_shortcut").alias("is_shortcut"))
-    return shortest.where(F.col("length") > 0)
+    return materialize(shortest.where(F.col("length") > 0))
