@@ -102,5 +102,5 @@ def _age_chart(documents: DataFrame) -> DataFrame:
         F.lit("all").alias("group_label"),
         mean.alias("amount"),
         F.lit(None).cast("double").alias("share"),
-        F.when(mean.isNotNull(), F.format_string(AGE_CAPTION, mean)).alias("caption"),
+        F.when(mean.isNotNull(), F.format_string(AGE_CAPTION, F.bround(mean, 2))).alias("caption"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType
 
 from rosterflow.functions.numbers import total
 from rosterflow.schemas import walk
-from rosterflow.session import materialize_with
+from rosterflow.session import materialize, materialize_with
 
 _BYTES_PER_FIELD = 16
 

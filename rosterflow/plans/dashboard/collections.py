@@ -49,7 +49,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> Aggregates:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the collections into the nationality bars, the average-age caption and the domain pie."""
-    dashboard = Dashboard(spark, f"{output_folder(spark, out_dir, 'dashboard_refresh')}/charts")
+    dashboard = Dashboard(spark, output_folder(spark, out_dir, "dashboard_refresh"))
     return dashboard.refresh(read_documents(spark, data_dir))
 
 
@@ -93,7 +93,7 @@ def collection_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_aggregates_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the documents of every recorded batch from the topic, in one job instead of batch by batch."""
-    collections = Collections(spark, f"{output_folder(spark, out_dir, 'batch_aggregates_backfill')}/collections")
+    collections = Collections(spark, output_folder(spark, out_dir, "batch_aggregates_backfill"))
     progress = read_table(spark, data_dir, "batch_offsets")
     batch_ids = progress.select("batch_id")
     profiles = materialize(accepted(read_messages(spark, data_dir), *AGGREGATE_INPUTS))

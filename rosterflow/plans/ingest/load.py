@@ -58,7 +58,7 @@ def sink_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Load the topic into all outputs, then count input and outputs separately and raise unless they agree."""
     out_dir = output_folder(spark, out_dir, "sink_reconcile")
     messages = read_messages(spark, data_dir)
-    store = ProfileStore(spark, f"{out_dir}/profiles")
+    store = ProfileStore(spark, out_dir)
     with cached(screen(messages).distinct()) as screened:
         profiles = screened.where("accepted")
         tables = {**_load_tables(screened), "nationality_counts": nationality_counts(profiles)}

@@ -47,7 +47,7 @@ def retention_purge(
     earlier runs that still have to be removed.
     """
     out_dir = output_folder(spark, out_dir, "retention_purge")
-    store = ProfileStore(spark, f"{out_dir}/profiles")
+    store = ProfileStore(spark, out_dir)
     store.seed(read_checked(spark, data_dir, "stored_profiles"))
     rows_before = store.read().count()
 

@@ -24,7 +24,7 @@ def profile_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     A stored row that was written after an email's latest message is kept. `merge_action` says
     whether a row was inserted, updated or kept.
     """
-    store = ProfileStore(spark, f"{output_folder(spark, out_dir, 'profile_store_merge')}/profiles")
+    store = ProfileStore(spark, output_folder(spark, out_dir, "profile_store_merge"))
     store.seed(read_checked(spark, data_dir, "stored_profiles"))
     seeded = store.read(before=0).select("email", F.lit(True).alias("was_stored"))
     store.upsert(accepted_deliveries(read_messages(spark, data_dir), *FLAT_COLUMNS))

@@ -31,9 +31,11 @@ class Collections:
     until all have succeeded, and its replay replaces whichever of them got through.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self._spark = spark
-        self._tables = {name: BatchTable(spark, f"{path}/{name}", schema) for name, schema in _DOCUMENTS.items()}
+        self._tables = {
+            name: BatchTable(spark, f"{out_dir}/collections/{name}", schema) for name, schema in _DOCUMENTS.items()
+        }
 
     def read(self) -> Aggregates:
         """All documents of all batches."""
@@ -61,9 +63,9 @@ class Collections:
 class Dashboard:
     """The three chart tables that a dashboard draws."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self._spark = spark
-        self._tables = {name: BatchTable(spark, f"{path}/{name}", _CHART) for name in CHART_NAMES}
+        self._tables = {name: BatchTable(spark, f"{out_dir}/charts/{name}", _CHART) for name in CHART_NAMES}
 
     def refresh(self, documents: Aggregates) -> DataFrame:
         """Rebuild the charts from all documents and return their rows. The refresh before stays readable."""

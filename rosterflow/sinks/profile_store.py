@@ -28,9 +28,9 @@ class ProfileStore:
     replayed batches never overwrite a newer row.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
         newest = partial(greatest_per_key, keys=["email"], order=[*VERSION, "deleted"])
-        self._table = BatchTable(spark, path, _ROW, newest)
+        self._table = BatchTable(spark, f"{out_dir}/profiles", _ROW, newest)
 
     def seed(self, stored: DataFrame) -> None:
         """Start a new store from rows with unique emails and a `written_at`. A store in use stays as it is."""

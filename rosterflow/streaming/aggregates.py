@@ -26,7 +26,7 @@ def aggregate_store_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def keep_collections(spark: SparkSession, topic: Topic, out_dir: str, schedule: Schedule = DRAIN) -> Collections:
     """Append each micro-batch's three results to the collections, counting every message once."""
-    collections = Collections(spark, f"{out_dir}/collections")
+    collections = Collections(spark, out_dir)
     _run(spark, topic, out_dir, collections.append, schedule)
     return collections
 
@@ -53,7 +53,7 @@ def aggregate_replay_recovery(
 
 def crash_between_writes(spark: SparkSession, topic: Topic, out_dir: str, crash_batch: int, writes: int) -> None:
     """Run the collections' stream until `crash_batch` has made only `writes` of its writes, and leave it so."""
-    collections = Collections(spark, f"{out_dir}/collections")
+    collections = Collections(spark, out_dir)
 
     def write(profiles: DataFrame, batch_id: int) -> None:
         if batch_id != crash_batch:

@@ -37,7 +37,7 @@ def keep_erased_out(
     A request deletes what is stored and is remembered against messages that are still to come. A
     message sent after the request is stored again. One saved progress covers both streams.
     """
-    store = ProfileStore(spark, f"{out_dir}/profiles")
+    store = ProfileStore(spark, out_dir)
     erasures = BatchTable(spark, f"{out_dir}/erasures", _ERASURE, _latest_requests)
     subject, requester = subject_of("email"), F.col("subject_email")
 

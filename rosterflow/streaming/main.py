@@ -34,8 +34,8 @@ class Outputs:
     """The sinks of the main stream under one folder. Missing ones are created."""
 
     def __init__(self, spark: SparkSession, out_dir: str, mirrors: tuple[Mirror, ...] = ()) -> None:
-        self.store = ProfileStore(spark, f"{out_dir}/profiles")
-        self.collections = Collections(spark, f"{out_dir}/collections")
+        self.store = ProfileStore(spark, out_dir)
+        self.collections = Collections(spark, out_dir)
         self.quarantine = BatchTable(spark, f"{out_dir}/quarantine", _QUARANTINE)
         self._mirrors = mirrors
 
@@ -88,4 +88,4 @@ def fetch_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     topic = FolderTopic(f"{out_dir}/{TOPIC_NAME}")
     publish_fetched(spark, data_dir, topic)
     outputs = run_main_stream(spark, Config(paced(spark, topic), out_dir, f"{out_dir}/progress"))
-    return Dashboard(spark, f"{out_dir}/charts").refresh(outputs.collections.read())
+    return Dashboard(spark, out_dir).refresh(outputs.collections.read())

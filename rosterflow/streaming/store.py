@@ -30,7 +30,7 @@ def profile_store_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def keep_store(spark: SparkSession, topic: Topic, out_dir: str, schedule: Schedule = DRAIN) -> DataFrame:
     """Upsert every micro-batch by email and return the store. Repeats do no harm, so the stream has no state."""
-    store = ProfileStore(spark, f"{out_dir}/profiles")
+    store = ProfileStore(spark, out_dir)
     profiles = accepted_deliveries(topic.stream(spark), *FLAT_COLUMNS)
     run_stream(profiles, store.upsert, f"{out_dir}/progress/profiles", schedule)
     return store.read().select(*FLAT_COLUMNS)
@@ -76,7 +76,7 @@ def keep_user_totals(
     The store is never aggregated again. A batch starts from the store and the totals as they were
     before it, so its replay gives the same result wherever the first try broke off.
     """
-    store = ProfileStore(spark, f"{out_dir}/profiles")
+    store = ProfileStore(spark, out_dir)
     totals = BatchTable(spark, f"{out_dir}/user_totals", _TOTALS)
 
     def seed_totals() -> None:

@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from rosterflow.session import build_session
+from rosterflow.session import build_session, session_settings
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +39,25 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def sample_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffled"])
+def either_join(request, spark):
+    """Run a test with lookups that fit a broadcast, and again as if they were too large for one."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
