@@ -4,23 +4,47 @@ import argparse
 import logging
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from rosterflow import catalog
-from rosterflow.config import load_config
+from rosterflow.config import Schedule, load_config
 from rosterflow.plans.dashboard.collections import read_documents
 from rosterflow.plans.ingest.producer import publish_fetched
 from rosterflow.session import build_session
 from rosterflow.sinks.collections import Collections, Dashboard
 from rosterflow.sinks.tables import publish
+from rosterflow.sources.tables import read_checked, table_path
+from rosterflow.sources.topic import FolderTopic
+from rosterflow.streaming.aggregates import keep_collections
 from rosterflow.streaming.audit import keep_audit
-from rosterflow.streaming.health import HealthMonitor
-from rosterflow.streaming.main import run_main_stream
+from rosterflow.streaming.changes import keep_changes
+from rosterflow.streaming.erasure import keep_erased_out
+from rosterflow.streaming.health import keep_health
+from rosterflow.streaming.resume import resume
+from rosterflow.streaming.sessions import keep_sessions
+from rosterflow.streaming.store import keep_new_users, keep_store, keep_user_totals
+from rosterflow.streaming.windows import keep_hourly_nationalities, keep_reject_alerts
 
 REFRESH_SECONDS = 60
 
+# The streams that can follow a topic, each with the table that it needs besides, if any.
+STREAMS = {
+    "main": (keep_health, None),
+    "profiles": (keep_store, None),
+    "collections": (keep_collections, None),
+    "changes": (keep_changes, None),
+    "sessions": (keep_sessions, None),
+    "hourly_nationalities": (keep_hourly_nationalities, None),
+    "reject_alerts": (keep_reject_alerts, None),
+    "new_users": (keep_new_users, "stored_profiles"),
+    "user_totals": (keep_user_totals, "stored_profiles"),
+    "resume": (resume, "batch_offsets"),
+    "erasure": (keep_erased_out, "subject_requests"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -44,9 +68,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     configured("produce", _produce).add_argument("--data", required=True, help="folder with fetched_users.parquet")
-    configured("stream", _stream)
     configured("audit", _audit)
 
+    stream = configured("stream", _stream)
+    stream.add_argument("name", nargs="?", default="main", choices=STREAMS)
+    stream.add_argument("--data", help="folder with the table that the stream needs besides the topic")
+
     dashboard = configured("dashboard", _dashboard)
     dashboard.add_argument("--data", help="chart the document tables in this folder, not the stream's collections")
     dashboard.add_argument("--interval", type=float, default=REFRESH_SECONDS, help="seconds between refreshes")
@@ -58,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the job's tables and its result")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -68,16 +96,24 @@ def _produce(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Feed the store, the collections and the quarantine from the topic, and monitor the run."""
+    """Follow the topic. The main stream feeds the store, the collections and the quarantine, under a monitor."""
+    keep, table = STREAMS[options.name]
+    if table and not options.data:
+        raise SystemExit(f"the stream {options.name} needs --data, a folder with {table}.parquet")
     config = load_config(options.config)
     spark = build_session(config.spark)
-    run_main_stream(spark, config, HealthMonitor(spark, config.topic, config.out_dir).watch)
+    if table is None:
+        keep(spark, config)
+    elif table == "subject_requests":
+        keep(spark, config, FolderTopic(table_path(options.data, table), table=table))
+    else:
+        keep(spark, config, read_checked(spark, options.data, table))
 
 
 def _audit(options: argparse.Namespace) -> None:
     """Record what every delivery on the topic was, until the topic is drained."""
     config = load_config(options.config)
-    _show(keep_audit(build_session(config.spark), config.topic, config.out_dir, progress_dir=config.progress_dir))
+    _show(keep_audit(build_session(config.spark), replace(config, schedule=Schedule())))
 
 
 def _dashboard(options: argparse.Namespace) -> None:
@@ -109,7 +145,8 @@ def _run(options: argparse.Namespace) -> None:
     arguments = dict(_parameter(job, setting) for setting in options.set)
     if catalog.writes_tables(job):
         arguments["out_dir"] = options.out
-    result = job(build_session(), options.data, **arguments)
+    settings = dict(setting.partition("=")[::2] for setting in options.conf)
+    result = job(build_session(settings), options.data, **arguments)
     _show(publish(result, f"{options.out}/results/{options.job}") if options.out else result)
 
 

@@ -7,27 +7,51 @@ from dataclasses import dataclass, field
 from string import Template
 from typing import Any
 
+from pyspark.sql import SparkSession
+
+from rosterflow.session import output_folder
 from rosterflow.sinks.connectors import CassandraProfiles, Mirror, MongoCollections
-from rosterflow.sources.topic import FolderTopic, KafkaTopic, Topic
-from rosterflow.streaming.runner import DEFAULT_REDELIVERY_HORIZON, DRAIN, Schedule
+from rosterflow.sources.topic import FolderTopic, KafkaTopic, Topic, replay
 
 _TOPICS = {"folder": FolderTopic, "kafka": KafkaTopic}
 _MIRRORS = {"cassandra": CassandraProfiles, "mongodb": MongoCollections}
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """When a stream reads and when it ends.
+
+    Without `interval_seconds` it takes what is there and ends; with it, it looks for more that
+    often. `stop_after` stops it once that many micro-batches are committed.
+    """
+
+    interval_seconds: float | None = None
+    stop_after: int | None = None
+
+
 @dataclass(frozen=True)
 class Config:
-    """What the main stream needs. `spark` holds session settings for the command line."""
+    """What every stream needs. Each saves its progress in a folder of its own under `progress_dir`.
+
+    `redelivery_horizon` is how long a message can come again, which is the topic's retention.
+    `mirrors` get a copy of the main stream's output, and `spark` holds settings for the command line's session.
+    """
 
     topic: Topic
     out_dir: str
     progress_dir: str
-    schedule: Schedule = DRAIN
-    redelivery_horizon: str = DEFAULT_REDELIVERY_HORIZON
+    schedule: Schedule = Schedule()
+    redelivery_horizon: str = "60 days"
     mirrors: tuple[Mirror, ...] = ()
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
+def replay_config(spark: SparkSession, data_dir: str, out_dir: str | None, job: str) -> Config:
+    """The configuration under which `job` replays the archived topic of a data folder, until it is drained."""
+    out_dir = output_folder(spark, out_dir, job)
+    return Config(replay(spark, data_dir, out_dir), out_dir, f"{out_dir}/progress")
+
+
 def load_config(path: str) -> Config:
     """Read a TOML file. `${NAME}` in any text stands for that environment variable, which keeps secrets out of it."""
     with open(path, "rb") as file:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StructType
 
 # Parser options that turn off what Spark tolerates beyond standard JSON.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -33,6 +34,17 @@ def skeleton(json: Column) -> Column:
     return F.regexp_replace(without_text, r'":(?<=[a-z]":)\s*+-?[0-9]{1,9}(?=[\s,}])', '":0')
 
 
+def conforming_pattern(kind: DataType) -> str:
+    """A pattern that well-formed JSON only matches if all its keys and values are as `kind` declares them.
+
+    It errs on the safe side: escaped keys and ten-digit integers don't match, although they may conform.
+    """
+    if isinstance(kind, StructType):
+        members = "|".join(rf'{field.name}"\s*+:\s*+{conforming_pattern(field.dataType)}' for field in kind)
+        return rf'(?:\{{(?:[\s,]*+"(?:{members}))*+\s*+\}}|null)'
+    return r"(?:-?[0-9]{1,9}+|null)" if isinstance(kind, IntegerType) else rf'(?:"{_STRING_CONTENT}"|null)'
+
+
 def unescape_unicode(text: Column) -> Column:
     """Free text with its `\\uXXXX` escapes decoded.
 

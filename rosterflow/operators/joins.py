@@ -17,6 +17,9 @@ _BYTES_PER_FIELD = 16
 # The key filter has at most this many 64-bit words, about 32 MB with their numbers, whatever the input.
 _FILTER_WORDS = 1 << 21
 
+# With this many keys per word, two in five of the unwanted keys pass the filter.
+_MAX_KEYS_PER_WORD = 32
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -40,6 +43,10 @@ class Lookup:
         """Whether the measured size is within the session's broadcast threshold."""
         return self.size_bytes <= _broadcast_threshold(self.rows.sparkSession)
 
+    def fits_key_filter(self) -> bool:
+        """Whether there are few enough rows for `possible_matches` to rule out most other keys."""
+        return self.row_count <= _FILTER_WORDS * _MAX_KEYS_PER_WORD
+
     def hinted(self) -> DataFrame:
         """The rows, marked for a broadcast join if they fit one and for a shuffled join if not."""
         return self.rows.hint("broadcast" if self.fits_broadcast() else "merge")
@@ -58,23 +65,43 @@ def lookup_join(
     A lookup that is small enough is broadcast. Otherwise each key's rows are salted by their
     `spread_by` columns, and a lookup row is copied only to the salts that its key really has:
     a busy key spreads over all tasks while a rare key costs no copy. That way reads `rows` twice,
-    so `costly` ones, such as freshly parsed messages, are materialized first.
+    so `costly` ones, such as freshly parsed messages, are materialized first. Where only matches
+    are wanted, most other rows are left behind before either step.
     """
     if lookup.fits_broadcast():
         return rows.join(lookup.hinted(), list(keys), how)
+    if how in ("inner", "semi") and lookup.fits_key_filter():
+        rows = possible_matches(rows, F.struct(*keys), lookup.rows, F.struct(*keys))
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = (materialize(rows) if costly else rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup.hinted(), list(keys))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(table: DataFrame, unwanted: Lookup, keys: Sequence[str]) -> DataFrame:
+    """The rows of a wide `table` whose `keys` aren't in `unwanted`.
+
+    If those are too many to broadcast, `table` is read twice, so that only the few rows which might
+    have to go are shuffled. Only beyond the key filter's capacity is all of it.
+    """
+    key = F.struct(*keys)
+    if unwanted.fits_broadcast() or not unwanted.fits_key_filter():
+        return table.join(unwanted.hinted(), list(keys), "anti").select(*table.columns)
+    cleared = _filter_keys(table, key, unwanted.rows, key, "anti")
+    doubtful = possible_matches(table, key, unwanted.rows, key)
+    return cleared.unionByName(doubtful.join(unwanted.hinted(), list(keys), "anti"))
+
+
 def possible_matches(table: DataFrame, table_key: Column, wanted: DataFrame, wanted_key: Column) -> DataFrame:
     """All rows of `table` whose key occurs in `wanted`, and a few others, found without shuffling `table`.
 
-    The wanted keys are hashed into a bitmap of fixed size, which is broadcast. A micro-batch uses
-    this to reach its rows in a large table before the exact join or aggregation.
+    The wanted keys are hashed into a bitmap of fixed size, which is broadcast. Both keys must have
+    the same type. A micro-batch uses this to reach its rows in a large table before the exact step.
     """
+    return _filter_keys(table, table_key, wanted, wanted_key, "semi")
+
 
+def _filter_keys(table: DataFrame, table_key: Column, wanted: DataFrame, wanted_key: Column, how: str) -> DataFrame:
     def word(key: Column) -> Column:
         return F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_FILTER_WORDS))
 
@@ -83,7 +110,7 @@ def possible_matches(table: DataFrame, table_key: Column, wanted: DataFrame, wan
 
     bitmap = wanted.groupBy(word(wanted_key).alias("_word")).agg(F.bit_or(bit(wanted_key)).alias("_bits"))
     is_marked = (word(table_key) == F.col("_word")) & (F.col("_bits").bitwiseAND(bit(table_key)) != 0)
-    return table.join(F.broadcast(bitmap), is_marked, "semi")
+    return table.join(F.broadcast(bitmap), is_marked, how)
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -3,6 +3,8 @@
 A plain window over a topic partition or a busy email sorts a large share of the data in a single
 task. Here each key's rows are cut into consecutive blocks that are processed in parallel, and
 only one or two rows per block take part in a second step that connects the blocks.
+
+The running figures read their input twice, so input that comes from parsing is materialized first.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import floor_div
 from rosterflow.functions.times import period_number
+from rosterflow.operators.frames import stack
 from rosterflow.schemas import SEND_ORDER
 from rosterflow.session import materialize
 
@@ -45,33 +48,34 @@ def by_send_order(key: str) -> Ordering:
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
-    """Add `previous`: a struct of the `columns` of the row just before, null for a key's first row."""
+    """Add `previous`: a struct of the `columns` of the row just before, null for a key's first row.
+
+    Rows are first linked within their blocks. The first and last rows of all of a key's blocks
+    then meet in a block of their own, where each first row finds the last one before it.
+    """
     in_block = Window.partitionBy(*ordering.keys, "_block").orderBy(*ordering.order)
-    across_blocks = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
-    values = F.struct(*columns)
+    row_before = F.lag(F.struct(*columns)).over(in_block)
     linked = rows.withColumn("_block", ordering.block).withColumns(
-        {"_previous": F.lag(values).over(in_block), "_is_last": F.lead("_block").over(in_block).isNull()}
+        {"previous": row_before, "_has_next": F.lead("_block").over(in_block).isNotNull()}
     )
-    is_first = F.col("_previous").isNull()
-    inner = linked.where(~is_first).select(*rows.columns, F.col("_previous").alias("previous"))
-    edges = linked.where(is_first | F.col("_is_last")).withColumn("previous", F.lag(values).over(across_blocks))
-    return inner.union(edges.where(is_first).select(*rows.columns, "previous"))
+    is_inner = F.col("previous").isNotNull() & F.col("_has_next")
+    regrouped = linked.withColumn("_block", F.when(is_inner, F.col("_block")))
+    return regrouped.select(*rows.columns, F.coalesce("previous", row_before).alias("previous"))
 
 
 def running_max(rows: DataFrame, ordering: Ordering, name: str, value: Column, own_row: bool = True) -> DataFrame:
-    """Add `name`: the greatest `value` so far, with or without the row's own. Reads `rows` twice."""
-    return _running(rows, ordering, name, value, F.max, F.greatest, own_row)
+    """Add `name`: the greatest `value` so far, with or without the row's own."""
+    return _running(rows, ordering, name, value, F.max, own_row)
 
 
 def running_min(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
-    """Add `name`: the least `value` up to and including the row. Reads `rows` twice."""
-    return _running(rows, ordering, name, value, F.min, F.least, True)
+    """Add `name`: the least `value` up to and including the row."""
+    return _running(rows, ordering, name, value, F.min)
 
 
 def running_count(rows: DataFrame, ordering: Ordering, name: str, condition: Column) -> DataFrame:
-    """Add `name`: how often `condition` held, up to and including the row. Reads `rows` twice."""
-    ones = F.when(condition, 1).otherwise(0)
-    return _running(rows, ordering, name, ones, F.sum, lambda carried, own: F.zeroifnull(carried) + own, True)
+    """Add `name`: how often `condition` held, up to and including the row."""
+    return _running(rows, ordering, name, F.when(condition, 1).otherwise(0), F.sum)
 
 
 def _running(
@@ -79,23 +83,22 @@ def _running(
     ordering: Ordering,
     name: str,
     value: Column,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-    own_row: bool,
+    aggregate: Callable[[str], Column],
+    own_row: bool = True,
 ) -> DataFrame:
+    """Open each block with one extra row that carries the aggregate of all blocks before it."""
     block_keys = [*ordering.keys, "_block"]
-    blocked = rows.withColumn("_block", ordering.block)
+    blocked = rows.withColumns({"_block": ordering.block, "_value": value, "_is_carry": F.lit(False)})
     earlier_blocks = Window.partitionBy(*ordering.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    carries = (
         blocked.groupBy(*block_keys)
-        .agg(aggregate(value).alias("_block_value"))
-        .select(*block_keys, aggregate(F.col("_block_value")).over(earlier_blocks).alias("_carried"))
+        .agg(aggregate("_value").alias("_value"))
+        .withColumns({"_value": aggregate("_value").over(earlier_blocks), "_is_carry": F.lit(True)})
     )
-    frame_end = Window.currentRow if own_row else -1
-    so_far = Window.partitionBy(*block_keys).orderBy(*ordering.order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = blocked.withColumn("_local", aggregate(value).over(so_far))
-    result = combine(F.col("_carried"), F.col("_local"))
-    return local.join(carried, block_keys, "left").select(*rows.columns, result.alias(name))
+    in_block = Window.partitionBy(*block_keys).orderBy(F.desc("_is_carry"), *ordering.order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow if own_row else -1)
+    result = stack(blocked, carries).withColumn("_value", aggregate("_value").over(so_far))
+    return result.where(~F.col("_is_carry")).select(*rows.columns, F.col("_value").alias(name))
 
 
 def with_least_ahead(

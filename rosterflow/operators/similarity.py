@@ -34,7 +34,8 @@ def similar_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
     longer = _signatures(crowded, keys, _GROWTH_AND_SHIFT).withColumnRenamed("name", "name_b")
     in_order = F.expr("(length(name_a), name_a) < (length(name_b), name_b)")
     # Spark's size estimate doesn't see that each name became many signatures, so it must not broadcast.
-    met = shorter.hint("merge").join(longer, [*keys, "signature"]).where(in_order)
+    # The signature comes first so that the sort seldom has to compare the keys' text.
+    met = shorter.hint("merge").join(longer, ["signature", *keys]).where(in_order)
     distance = F.levenshtein("name_a", "name_b", MAX_EDITS).alias("name_distance")
     return met.select(*keys, "name_a", "name_b", distance).where(F.col("name_distance") >= 0).distinct()
 

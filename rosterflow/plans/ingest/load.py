@@ -63,7 +63,7 @@ def sink_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         profiles = screened.where("accepted")
         tables = {**_load_tables(screened), "nationality_counts": nationality_counts(profiles)}
         written, _ = run_together(spark, lambda: publish_all(tables, out_dir), lambda: store.upsert(profiles))
-    report = publish(reconcile(messages, store=store.read(), **written), f"{out_dir}/reconciliation")
+    report = publish(reconcile(messages, store=store.read(values=()), **written), f"{out_dir}/reconciliation")
     require_balanced(report)
     return report
 

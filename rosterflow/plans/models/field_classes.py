@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.text import names_where
 from rosterflow.operators.keyed import least_per_key
 from rosterflow.operators.profiles import leaf_values, parse
 from rosterflow.operators.rules import Cue, apply_rules, learn_rules
 from rosterflow.schemas import LEAVES
 from rosterflow.sources.tables import read_messages, read_table, use_all_cores
 
-# Runs of these characters stand as one symbol in a value's shape; punctuation stays as it is.
-_SHAPE_SYMBOLS = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]++", "a"), (r"\p{Lu}++", "A"), ("[0-9]++", "9"))
+# The kinds of character by which a value's alphabet is described.
+_CHARACTER_KINDS = {"digit": "[0-9]", "upper": r"\p{Lu}", "lower": r"[\p{Ll}\p{Lo}]"}
+
+# Values up to this length are also learned one by one: a town and a surname look alike. Longer
+# ones, such as hashes and timestamps, hardly ever recur and are told apart by their shape.
+_MAX_WORD_LENGTH = 20
 
 
 def personal_data_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +61,18 @@ def _filled_values(profiles: DataFrame) -> DataFrame:
 
 
 def _with_shape(values: DataFrame) -> DataFrame:
-    shape = F.col("value")
-    for characters, symbol in _SHAPE_SYMBOLS:
-        shape = F.regexp_replace(shape, characters, symbol)
-    return values.withColumn("shape", shape)
+    """Add the value's `alphabet`, and its `outline`: its punctuation, with a 'w' for each word or number."""
+    alphabet = names_where({name: F.col("value").rlike(kind) for name, kind in _CHARACTER_KINDS.items()})
+    return values.withColumns({"alphabet": alphabet, "outline": F.regexp_replace("value", r"[0-9\p{L}\p{M}]++", "w")})
 
 
 def _cues() -> list[Cue]:
-    """From the most to the least specific: the value itself, its shape, and its punctuation."""
+    """From the most to the least specific: the value itself, then less and less of its shape."""
     length = F.length("value")
-    punctuation = F.regexp_replace("shape", "[aA9]++", "w")
-    values = (F.col("value"), F.struct("shape", length), F.struct(punctuation, length), F.col("shape"), punctuation)
+    values = (
+        F.when(length <= _MAX_WORD_LENGTH, F.col("value")),
+        F.struct("outline", "alphabet", length),
+        F.struct("outline", "alphabet"),
+        F.col("alphabet"),
+    )
     return [Cue(value, tier=-rank) for rank, value in enumerate(values)]

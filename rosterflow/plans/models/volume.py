@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rosterflow.functions.numbers import floor_div, total
 from rosterflow.functions.times import instant, period_number
 from rosterflow.operators.frames import stack
-from rosterflow.plans.monitoring.topic import read_positions
 from rosterflow.session import materialize
+from rosterflow.sources.tables import read_positions
 
 _HOUR = timedelta(hours=1)
 _WEEK_HOURS = 7 * 24

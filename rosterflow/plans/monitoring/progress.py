@@ -11,11 +11,10 @@ from rosterflow.operators.joins import Lookup, lookup_join
 from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.logs import first_lines
 from rosterflow.operators.profiles import accepted, flat, is_complete, parse_for
-from rosterflow.plans.monitoring.topic import read_positions
 from rosterflow.schemas import POSITION, SEND_ORDER
 from rosterflow.session import materialize, output_folder, run_together
 from rosterflow.sinks.tables import publish
-from rosterflow.sources.tables import read_messages, read_table
+from rosterflow.sources.tables import read_messages, read_positions, read_table
 
 # The flat columns that are derived or typed, and so can be null in an accepted profile that looks whole.
 WATCHED_COLUMNS = ("full_name", "age", "street", "postcode", "timezone")
@@ -44,17 +43,22 @@ def batch_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, the messages and bytes that lie beyond the reader's committed offset."""
+    """Per partition, the messages and bytes that lie beyond the reader's committed offset.
+
+    The time of the oldest pending message is found first, without reading a body. As a filter on
+    the scan it then skips all files and row groups that hold only older messages.
+    """
     progress = Lookup.of(partition_progress(read_table(spark, data_dir, "batch_offsets")))
     deliveries = read_table(spark, data_dir, "profile_messages").select(
         *POSITION, "msg_ts", F.octet_length("msg_value").alias("value_bytes")
     )
-    pending = (
-        lookup_join(deliveries, progress, ["msg_partition"], ["msg_offset"], "left")
-        .where("committed_offset is null or msg_offset >= committed_offset")
-        .select(*deliveries.columns)
-        .distinct()
-    )
+
+    def uncommitted(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, progress, ["msg_partition"], ["msg_offset"], "left")
+        return joined.where("committed_offset is null or msg_offset >= committed_offset").select(*rows.columns)
+
+    oldest = uncommitted(deliveries).agg(F.min("msg_ts")).scalar()
+    pending = uncommitted(deliveries.where(F.col("msg_ts") >= oldest)).distinct()
     ends = deliveries.select("msg_partition", (F.col("msg_offset") + 1).alias("end_offset"))
     return (
         stack(progress.rows, ends, pending)

@@ -19,12 +19,7 @@ from rosterflow.operators.sequences import (
 )
 from rosterflow.schemas import POSITION, SEND_ORDER
 from rosterflow.session import materialize
-from rosterflow.sources.tables import read_messages, read_table
-
-
-def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position and time of every message, once each. The bodies aren't read."""
-    return read_table(spark, data_dir, "profile_messages").select(*POSITION, "msg_ts").distinct()
+from rosterflow.sources.tables import read_messages, read_positions, read_table
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from rosterflow.functions.json_text import lenient_text
 from rosterflow.functions.personal_data import matches
 from rosterflow.functions.text import ascii_lower, subject_of
 from rosterflow.operators.frames import stack, stack_named
-from rosterflow.operators.joins import Lookup, lookup_join
+from rosterflow.operators.joins import Lookup, lookup_join, without_keys
 from rosterflow.operators.profiles import field, parse
 from rosterflow.operators.subjects import erasures, requests_of_kind
-from rosterflow.schemas import CREDENTIAL_LEAVES, FLAT_COLUMNS, POSITION
+from rosterflow.schemas import DISCLOSABLE_LEAVES, FLAT_COLUMNS, POSITION
 from rosterflow.session import cached, materialize_with, output_folder, run_together
 from rosterflow.sinks.tables import publish
-from rosterflow.sources.tables import read_messages, read_table
+from rosterflow.sources.tables import read_fetched, read_messages, read_table
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -35,6 +35,10 @@ class Holding(NamedTuple):
     with_email: Callable[[DataFrame], DataFrame]
     report_column: str
 
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The whole table."""
+        return read_messages(spark, data_dir) if self is TOPIC else read_table(spark, data_dir, self.table)
+
     def records_of(self, rows: DataFrame, subjects: Lookup) -> DataFrame:
         """The keys of the given subjects' records, with `subject_email` and whether each `is_due` for erasure."""
         owned = self.with_email(rows).select(*self.keys, self.time, subject_of("email").alias("subject_email"))
@@ -51,11 +55,10 @@ def _body_email(messages: DataFrame) -> DataFrame:
     return _profile_email(parse(messages, ["email"]))
 
 
-HOLDINGS = (
-    Holding("stored_profiles", ("email",), "written_at", lambda rows: rows, "stored_deleted"),
-    Holding("fetched_users", ("fetch_id",), "fetched_at", _profile_email, "fetches_deleted"),
-    Holding("profile_messages", POSITION, "msg_ts", _body_email, "messages_deleted"),
-)
+STORE = Holding("stored_profiles", ("email",), "written_at", lambda rows: rows, "stored_deleted")
+FETCHES = Holding("fetched_users", ("fetch_id",), "fetched_at", _profile_email, "fetches_deleted")
+TOPIC = Holding("profile_messages", POSITION, "msg_ts", _body_email, "messages_deleted")
+HOLDINGS = (STORE, FETCHES, TOPIC)
 
 
 def subject_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,10 +71,10 @@ def subject_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     subjects = Lookup.of(erasures(read_table(spark, data_dir, "subject_requests")))
 
     def erase(holding: Holding) -> DataFrame:
-        is_topic = holding.table == "profile_messages"
-        rows = read_messages(spark, data_dir) if is_topic else read_table(spark, data_dir, holding.table)
+        rows = holding.read(spark, data_dir)
         due = Lookup.of(holding.records_of(rows, subjects).where("is_due"))
-        written = publish(rows.join(due.hinted(), list(holding.keys), "anti").select(*rows.columns), f"{out_dir}/{holding.table}")
+        kept = without_keys(read_table(spark, data_dir, holding.table), due, holding.keys)
+        written = publish(kept, f"{out_dir}/{holding.table}")
         deleted = due.rows.select("subject_email", F.lit(holding.table).alias("deleted_from"))
         return stack(deleted, holding.records_of(written, subjects).select("subject_email", "is_due"))
 
@@ -97,24 +100,27 @@ def subject_access_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     requests = requests_of_kind(read_table(spark, data_dir, "subject_requests"), "access")
     subjects = Lookup.of(requests.select("subject_email").distinct())
 
-    def export(rows: DataFrame, keys: tuple[str, ...], time: str, profile: Column, city: str) -> DataFrame:
-        records = rows.select(
-            subject_of(profile["email"]).alias("subject_email"),
-            F.concat_ws(":", *keys).alias("record_ref"),
-            F.col(time).alias("recorded_at"),
-            profile.alias("profile"),
+    def requested(rows: DataFrame, holding: Holding, *details: Column | str) -> DataFrame:
+        records = holding.with_email(rows).select(
+            subject_of("email").alias("subject_email"),
+            F.concat_ws(":", *holding.keys).alias("record_ref"),
+            F.col(holding.time).alias("recorded_at"),
+            *details,
         )
-        requested = lookup_join(records, subjects, ["subject_email"], ["record_ref"], "semi", costly=True)
-        details = {"nat": field("nat"), "city": field(city), "content": F.to_json("profile", {"ignoreNullFields": "false"})}
-        return requested.withColumns(details).drop("profile")
+        return lookup_join(records, subjects, ["subject_email"], ["record_ref"], "semi", costly=True)
+
+    def disclose(records: DataFrame, city: str) -> DataFrame:
+        content = F.to_json("profile", {"ignoreNullFields": "false"})
+        return records.withColumns({"nat": field("nat"), "city": field(city), "content": content}).drop("profile")
 
-    stored, fetched = (read_table(spark, data_dir, name) for name in ("stored_profiles", "fetched_users"))
-    messages = parse(read_messages(spark, data_dir))
-    disclosable = F.col("profile").dropFields(*CREDENTIAL_LEAVES)
+    # Credentials are neither read from the fetches nor parsed from the bodies.
+    fetches = read_fetched(spark, data_dir, DISCLOSABLE_LEAVES)
+    bodies = requested(TOPIC.read(spark, data_dir), TOPIC, "msg_value").distinct()
+    stored = requested(STORE.read(spark, data_dir), STORE, F.struct(*FLAT_COLUMNS).alias("profile"))
     held = {
-        "stored_profiles": export(stored, ("email",), "written_at", F.struct(*FLAT_COLUMNS), "city"),
-        "fetched_users": export(fetched, ("fetch_id",), "fetched_at", disclosable, "location.city"),
-        "profile_messages": export(messages, POSITION, "msg_ts", disclosable, "location.city").distinct(),
+        STORE.table: disclose(stored, "city"),
+        FETCHES.table: disclose(requested(fetches, FETCHES, "profile"), "location.city"),
+        TOPIC.table: disclose(parse(bodies, DISCLOSABLE_LEAVES).drop("msg_value"), "location.city"),
     }
     with cached(stack_named(held, "dataset")) as records:
         unknown = subjects.rows.join(records.select("subject_email").distinct(), "subject_email", "anti")

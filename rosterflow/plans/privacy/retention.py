@@ -49,7 +49,7 @@ def retention_purge(
     out_dir = output_folder(spark, out_dir, "retention_purge")
     store = ProfileStore(spark, out_dir)
     store.seed(read_checked(spark, data_dir, "stored_profiles"))
-    rows_before = store.read().count()
+    rows_before = store.read(values=()).count()
 
     cutoff = _cutoff(as_of, retention_days)
     recent = read_messages(spark, data_dir).where(F.col("msg_ts") >= cutoff)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterflow.functions.json_text import skeleton
+from rosterflow.functions.json_text import conforming_pattern, skeleton
 from rosterflow.functions.numbers import total
 from rosterflow.functions.text import is_blank
 from rosterflow.operators.frames import labels, stack
@@ -40,12 +40,15 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown keys and mistyped values that parsing drops or coerces, and since when they occur.
 
-    Bodies are first reduced to their skeletons. There are few of those, and each is examined once.
+    Bodies that plainly conform aren't even parsed. The others are reduced to their skeletons;
+    there are few of those, and each is examined once.
     """
-    objects = parse(read_messages(spark, data_dir), paths=()).where(F.col("profile").isNotNull())
+    body = F.col("msg_value").cast("string")
+    suspects = read_messages(spark, data_dir).where(~body.rlike(rf"\A\s*+{conforming_pattern(PROFILE)}"))
+    objects = parse(suspects, paths=()).where(F.col("profile").isNotNull())
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     skeletons = (
-        objects.select(*POSITION, "msg_ts", skeleton(F.col("msg_value").cast("string")).alias("json"))
+        objects.select(*POSITION, "msg_ts", skeleton(body).alias("json"))
         .distinct()
         .groupBy("json")
         .agg(F.count("*").alias("messages"), F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen"))

@@ -7,10 +7,10 @@ from rosterflow.functions.text import ascii_lower, is_filled
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import Lookup, lookup_join
 from rosterflow.operators.keyed import greatest_per_key
-from rosterflow.operators.profiles import accepted, accepted_deliveries
+from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.operators.sequences import by_send_order, with_previous
 from rosterflow.operators.similarity import similar_names
-from rosterflow.schemas import SEND_ORDER
+from rosterflow.schemas import POSITION, SEND_ORDER
 from rosterflow.session import materialize
 from rosterflow.sources.tables import read_messages, read_table
 
@@ -18,8 +18,15 @@ _DAY_LENGTH = len("YYYY-MM-DD")
 
 
 def email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emails that several accounts use, and how often one took the stored row over from another."""
-    messages = accepted(read_messages(spark, data_dir), "email", uuid="login.uuid").where(is_filled("uuid"))
+    """Emails that several accounts use, and how often one took the stored row over from another.
+
+    Such emails are rare. They are found by counting, and only their messages are put in order.
+    """
+    deliveries = accepted_deliveries(read_messages(spark, data_dir), "email", uuid="login.uuid")
+    deliveries = materialize(deliveries.where(is_filled("uuid")))
+    users = deliveries.groupBy("email").agg(F.count_distinct("uuid").alias("accounts"))
+    shared = Lookup.of(users.where(F.col("accounts") > 1).select("email"))
+    messages = lookup_join(deliveries, shared, ["email"], POSITION, "semi").distinct()
     order = F.struct(*SEND_ORDER)
     accounts = (
         with_previous(messages, by_send_order("email"), ["uuid"])
@@ -31,14 +38,13 @@ def email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(order).alias("last_sent"),
         )
     )
-    emails = accounts.groupBy("email").agg(
+    return accounts.groupBy("email").agg(
         F.count("*").alias("accounts"),
         F.sum("messages").alias("messages"),
         F.sum("takeovers").alias("takeovers"),
         F.min_by("uuid", "first_sent").alias("first_uuid"),
         F.max_by("uuid", "last_sent").alias("last_uuid"),
     )
-    return emails.where(F.col("accounts") > 1)
 
 
 def superseded_emails(spark: SparkSession, data_dir: str) -> DataFrame:

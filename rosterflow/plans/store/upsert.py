@@ -26,7 +26,7 @@ def profile_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     store = ProfileStore(spark, output_folder(spark, out_dir, "profile_store_merge"))
     store.seed(read_checked(spark, data_dir, "stored_profiles"))
-    seeded = store.read(before=0).select("email", F.lit(True).alias("was_stored"))
+    seeded = store.read(before=0, values=()).select("email", F.lit(True).alias("was_stored"))
     store.upsert(accepted_deliveries(read_messages(spark, data_dir), *FLAT_COLUMNS))
     action = F.when(F.col("msg_offset").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     return store.read().join(seeded, "email", "left").select(*STORED_COLUMNS, action.alias("merge_action"))

@@ -91,6 +91,7 @@ def walk(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]
 LEAVES = tuple(path for path, kind in walk(PROFILE) if not isinstance(kind, StructType))
 REQUIRED_FIELDS = tuple(sorted(name for name in PROFILE.names if name != "registered"))
 CREDENTIAL_LEAVES = ("login.password", "login.salt", "login.md5", "login.sha1", "login.sha256")
+DISCLOSABLE_LEAVES = tuple(path for path in LEAVES if path not in CREDENTIAL_LEAVES)
 
 FLAT_COLUMNS = tuple(FLAT_PROFILE.names)
 VALUE_COLUMNS = tuple(name for name in FLAT_COLUMNS if name != "email")

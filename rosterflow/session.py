@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints hold personal data, so Spark drops them as soon as nothing reads them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same plans in every micro-batch; this keeps their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -76,9 +78,13 @@ def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dic
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of a block that writes them to several places."""
+    """Keep `rows` for the length of a block that writes them to several places.
+
+    They are computed on entry. Writers that started on an empty cache would each compute them anew.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

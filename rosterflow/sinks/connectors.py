@@ -7,7 +7,7 @@ Both write so that a replayed micro-batch changes nothing.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import epoch_micros
@@ -18,17 +18,30 @@ from rosterflow.sinks.collections import batch_documents
 
 @dataclass(frozen=True)
 class CassandraProfiles:
-    """A Cassandra table of flat profiles whose primary key is the email."""
+    """A Cassandra table of flat profiles whose primary key is the email.
+
+    `catalog` names the connector's Spark catalog, through which a missing table is created with
+    `replicas` copies of each row. Without it, the table must exist.
+    """
 
     keyspace: str
     table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    catalog: str | None = None
+    replicas: int = 3
     connector: str = "org.apache.spark.sql.cassandra"
 
-    def create_statement(self) -> str:
-        """The CQL that creates the table, for the database's administrator to run once."""
-        columns = ", ".join(f"{column.name} {'text' if column.dataType == TEXT else 'int'}" for column in FLAT_PROFILE)
-        return f"CREATE TABLE IF NOT EXISTS {self.keyspace}.{self.table} ({columns}, PRIMARY KEY (email))"
+    def prepare(self, spark: SparkSession) -> None:
+        """Create the keyspace and the table if they are missing."""
+        if self.catalog is None:
+            return
+        keyspace = f"`{self.catalog}`.`{self.keyspace}`"
+        replication = f"'class' = 'SimpleStrategy', 'replication_factor' = '{self.replicas:d}'"
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {keyspace} WITH PROPERTIES ({replication})")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {keyspace}.`{self.table}` ({FLAT_PROFILE.toDDL()})"
+            f" USING {self.connector} PARTITIONED BY (email)"
+        )
 
     def write(self, profiles: DataFrame, batch_id: int) -> None:
         """Upsert a micro-batch. Its write time is the message time, so a late message never wins.
@@ -51,6 +64,9 @@ class MongoCollections:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "mongodb"
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Do nothing: MongoDB creates a database and a collection with their first document."""
+
     def write(self, profiles: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's documents. Their ids are made of batch and label, so a replay replaces them."""
         for name, documents in batch_documents(profiles, batch_id)._asdict().items():

@@ -1,6 +1,7 @@
 """The profile store: the latest flat profile of every email."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,17 @@ class ProfileStore:
             no_position = dict.fromkeys(POSITION, F.lit(None).cast("long"))
             self._table.replace(stored.withColumns({**no_position, "deleted": F.lit(False)}))
 
-    def read(self, before: int | None = None, only: Transform | None = None) -> DataFrame:
-        """The flat columns, `written_at` and the position of every stored profile. See `BatchTable.read`."""
-        return self._table.read(before, only).where(~F.col("deleted")).drop("deleted")
+    def read(
+        self, before: int | None = None, only: Transform | None = None, values: Collection[str] = VALUE_COLUMNS
+    ) -> DataFrame:
+        """Email, `written_at` and position of every stored profile, with its `values`. See `BatchTable.read`."""
+
+        def pick(rows: DataFrame) -> DataFrame:
+            # Spark can't prune the columns of a row that wins as a whole, so they go before the merge.
+            rows = rows.drop(*(name for name in VALUE_COLUMNS if name not in values))
+            return only(rows) if only else rows
+
+        return self._table.read(before, pick).where(~F.col("deleted")).drop("deleted")
 
     def upsert(self, profiles: DataFrame, batch_id: int | None = None, deletions: DataFrame | None = None) -> None:
         """Store flat profiles that carry their message's time and position, as one batch.

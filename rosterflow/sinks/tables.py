@@ -95,12 +95,15 @@ class BatchTable:
         rows = only(rows) if only else rows
         return self._merge(rows) if len(folders) > 1 else rows
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one batch, in place of whatever an earlier try of that batch wrote."""
+    def append(self, rows: DataFrame, batch_id: int, is_merged: bool = False) -> None:
+        """Add the rows of one batch, in place of whatever an earlier try of that batch wrote.
+
+        `is_merged` promises one row per key, which saves a keyed table its shuffle.
+        """
         rows = conform(rows, self._schema)
         self._require_latest(batch_id)
         self._compact(batch_id)
-        self._write(self._merge(rows), batch_id, batch_id)
+        self._write(rows if is_merged else self._merge(rows), batch_id, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, **options: object) -> None:
         """Make `rows` the whole table, as of `batch_id` in a stream. Keyed rows must be merged already."""

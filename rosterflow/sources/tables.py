@@ -1,8 +1,23 @@
 """The input tables. Each is a Parquet file or folder called NAME.parquet inside a data folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterflow.schemas import DOUBLE, ENVELOPE, FLAT_PROFILE, LONG, POSITION, PROFILE, TEXT, TIME, conform, record
+from rosterflow.schemas import (
+    DOUBLE,
+    ENVELOPE,
+    FLAT_PROFILE,
+    LONG,
+    POSITION,
+    PROFILE,
+    TEXT,
+    TIME,
+    conform,
+    narrow,
+    record,
+)
 
 _DOCUMENT = record(doc_id=LONG, batch_id=LONG, written_at=TIME)
 
@@ -45,9 +60,24 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "profile_messages"), *POSITION)
 
 
+def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position and time of every message, once each. The bodies aren't read."""
+    return read_table(spark, data_dir, "profile_messages").select(*POSITION, "msg_ts").distinct()
+
+
+def read_fetched(spark: SparkSession, data_dir: str, leaves: Iterable[str]) -> DataFrame:
+    """The fetched profiles with only the given leaves. The others aren't read from the files."""
+    schema = narrow(TABLES["fetched_users"], ["fetch_id", "fetched_at", *(f"profile.{path}" for path in leaves)])
+    return spark.read.schema(schema).parquet(table_path(data_dir, "fetched_users"))
+
+
 def use_all_cores(table: DataFrame, *keys: str) -> DataFrame:
-    """Spread a table that has fewer splits than there are cores. Any larger table is left unshuffled."""
+    """Spread a table whose rows lie in too few splits to keep the cores busy. Any other is left unshuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) < cores and table.rdd.getNumPartitions() < cores:
-        return table.repartition(cores, *keys)
-    return table
+    enough = cores // 2 + 1
+    if len(table.inputFiles()) >= enough:
+        return table
+    # A split is empty unless a row group falls into it, so a large file may still be read by one task.
+    if table.rdd.getNumPartitions() >= enough and table.select(F.spark_partition_id()).distinct().count() >= enough:
+        return table
+    return table.repartition(cores, *keys)

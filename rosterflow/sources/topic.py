@@ -55,10 +55,16 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs Spark's Kafka connector on the class path; `options` are passed to it."""
+    """A topic on a broker. Needs Spark's Kafka connector on the class path; `options` are passed to it.
+
+    Published messages all have the same key, which would put them on one partition. Give the
+    topic's number of `partitions` to deal them out evenly instead.
+    """
 
     servers: str
     name: str = TOPIC_NAME
+    partitions: int | None = None
+    messages_per_batch: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -72,7 +78,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send the messages, at least once each. The broker assigns their positions."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        to_kafka(messages).write.format("kafka").options(**options).mode("append").save()
+        to_kafka(messages, self.partitions).write.format("kafka").options(**options).mode("append").save()
 
     def backlog(self, spark: SparkSession, progress: SourceProgress | None, rows_read: int) -> int | None:
         """Offsets between the end of a micro-batch and the end of the topic; None if the broker didn't say."""
@@ -82,8 +88,13 @@ class KafkaTopic:
         return sum(offset - taken.get(partition, 0) for partition, offset in latest.items())
 
     def _reader_options(self) -> dict[str, str]:
-        defaults = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return {**defaults, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
+            **self.options,
+        }
 
 
 Topic = FolderTopic | KafkaTopic
@@ -102,11 +113,12 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Message envelopes as rows for the Kafka connector."""
+def to_kafka(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Message envelopes as rows for the Kafka connector. A null `partition` leaves the choice to the broker."""
     return messages.select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
+        F.pmod(F.xxhash64(*POSITION), F.lit(partitions).cast("long")).cast("int").alias("partition"),
         F.timestamp_micros(epoch_micros(F.col("msg_ts"))).alias("timestamp"),
     )
 

@@ -4,14 +4,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.config import Config, replay_config
 from rosterflow.functions.numbers import total
 from rosterflow.operators.aggregates import AGGREGATE_INPUTS, merged
 from rosterflow.operators.frames import stack
 from rosterflow.operators.profiles import accepted_deliveries
-from rosterflow.session import cached, output_folder
+from rosterflow.session import cached
 from rosterflow.sinks.collections import Collections, batch_documents
-from rosterflow.sources.topic import Topic, replay
-from rosterflow.streaming.runner import DRAIN, BatchWriter, Schedule, first_deliveries, run_stream
+from rosterflow.streaming.runner import BatchWriter, first_deliveries, run_stream
 
 
 class DrillCrash(RuntimeError):
@@ -20,15 +20,14 @@ class DrillCrash(RuntimeError):
 
 def aggregate_store_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the topic into the three aggregate collections, and return them merged over all batches."""
-    out_dir = output_folder(spark, out_dir, "aggregate_store_stream")
-    return merged(keep_collections(spark, replay(spark, data_dir, out_dir), out_dir).read())
+    return keep_collections(spark, replay_config(spark, data_dir, out_dir, "aggregate_store_stream"))
 
 
-def keep_collections(spark: SparkSession, topic: Topic, out_dir: str, schedule: Schedule = DRAIN) -> Collections:
+def keep_collections(spark: SparkSession, config: Config) -> DataFrame:
     """Append each micro-batch's three results to the collections, counting every message once."""
-    collections = Collections(spark, out_dir)
-    _run(spark, topic, out_dir, collections.append, schedule)
-    return collections
+    collections = Collections(spark, config.out_dir)
+    _run(spark, config, collections.append)
+    return merged(collections.read())
 
 
 def aggregate_replay_recovery(
@@ -38,10 +37,11 @@ def aggregate_replay_recovery(
 
     The totals must be those of an unbroken run, whichever batch crashes and however far it got.
     """
-    out_dir = output_folder(spark, out_dir, "aggregate_replay_recovery")
-    topic = replay(spark, data_dir, out_dir)
-    crash_between_writes(spark, topic, out_dir, crash_batch, crash_after_writes)
-    return stack(*keep_collections(spark, topic, out_dir).read()).agg(
+    config = replay_config(spark, data_dir, out_dir, "aggregate_replay_recovery")
+    crash_between_writes(spark, config, crash_batch, crash_after_writes)
+    collections = Collections(spark, config.out_dir)
+    _run(spark, config, collections.append)
+    return stack(*collections.read()).agg(
         total("age_count").alias("age_count"),
         total("age_sum").alias("age_sum"),
         total("user_count").alias("nationality_total"),
@@ -51,9 +51,9 @@ def aggregate_replay_recovery(
     )
 
 
-def crash_between_writes(spark: SparkSession, topic: Topic, out_dir: str, crash_batch: int, writes: int) -> None:
+def crash_between_writes(spark: SparkSession, config: Config, crash_batch: int, writes: int) -> None:
     """Run the collections' stream until `crash_batch` has made only `writes` of its writes, and leave it so."""
-    collections = Collections(spark, out_dir)
+    collections = Collections(spark, config.out_dir)
 
     def write(profiles: DataFrame, batch_id: int) -> None:
         if batch_id != crash_batch:
@@ -64,16 +64,16 @@ def crash_between_writes(spark: SparkSession, topic: Topic, out_dir: str, crash_
         raise DrillCrash(f"recovery drill: batch {batch_id} crashes after {writes} of its writes")
 
     try:
-        _run(spark, topic, out_dir, write, DRAIN)
+        _run(spark, config, write)
     except StreamingQueryException as failure:
         if DrillCrash.__name__ not in str(failure):
             raise
 
 
-def _run(spark: SparkSession, topic: Topic, out_dir: str, write: BatchWriter, schedule: Schedule) -> None:
+def _run(spark: SparkSession, config: Config, write: BatchWriter) -> None:
     def write_cached(profiles: DataFrame, batch_id: int) -> None:
         with cached(profiles):
             write(profiles, batch_id)
 
-    profiles = first_deliveries(accepted_deliveries(topic.stream(spark), *AGGREGATE_INPUTS))
-    run_stream(profiles.select(*AGGREGATE_INPUTS), write_cached, f"{out_dir}/progress/collections", schedule)
+    profiles = first_deliveries(accepted_deliveries(config.topic.stream(spark), *AGGREGATE_INPUTS), config)
+    run_stream(profiles.select(*AGGREGATE_INPUTS), write_cached, config, "collections")

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.config import Config, replay_config
 from rosterflow.functions.json_text import utf8_text
 from rosterflow.functions.numbers import total
 from rosterflow.operators.profiles import parse
 from rosterflow.schemas import LONG, POSITION, TEXT, TIME, record
-from rosterflow.session import output_folder
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.sources.topic import Topic, replay
-from rosterflow.streaming.runner import DRAIN, Schedule, run_stream
+from rosterflow.streaming.runner import run_stream
 
 _RECORD = record(topic=TEXT, msg_partition=LONG, msg_offset=LONG, msg_ts=TIME, value_bytes=LONG, outcome=TEXT)
 
@@ -26,15 +25,12 @@ _OUTCOME_COLUMNS = {
 
 def topic_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the topic until it is drained, record every delivery, and report per partition what the bodies were."""
-    out_dir = output_folder(spark, out_dir, "topic_audit")
-    return keep_audit(spark, replay(spark, data_dir, out_dir), out_dir)
+    return keep_audit(spark, replay_config(spark, data_dir, out_dir, "topic_audit"))
 
 
-def keep_audit(
-    spark: SparkSession, topic: Topic, out_dir: str, schedule: Schedule = DRAIN, progress_dir: str | None = None
-) -> DataFrame:
+def keep_audit(spark: SparkSession, config: Config) -> DataFrame:
     """Append position and outcome of every delivery to the audit table, never the body, and return the report."""
-    records = BatchTable(spark, f"{out_dir}/audit_records", _RECORD)
+    records = BatchTable(spark, f"{config.out_dir}/audit_records", _RECORD)
     body = F.col("msg_value")
     outcome = (
         F.when(F.col("profile").isNotNull(), "json_object")
@@ -43,10 +39,10 @@ def keep_audit(
         .when(utf8_text(body).isNull(), "undecodable")
         .otherwise("other")
     )
-    deliveries = parse(topic.stream(spark), paths=()).select(
+    deliveries = parse(config.topic.stream(spark), paths=()).select(
         "topic", *POSITION, "msg_ts", F.octet_length(body).cast("long").alias("value_bytes"), outcome.alias("outcome")
     )
-    run_stream(deliveries, records.append, f"{progress_dir or out_dir + '/progress'}/audit", schedule)
+    run_stream(deliveries, records.append, config, "audit")
     return audit_report(records.read())
 
 

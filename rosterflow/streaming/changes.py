@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rosterflow.config import Config, replay_config
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import possible_matches
 from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.operators.sequences import by_send_order, with_previous
 from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, LONG, POSITION, SEND_ORDER, TEXT, TIME, VALUE_COLUMNS, record
-from rosterflow.session import cached, output_folder, run_together
+from rosterflow.session import cached, run_together
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.sources.topic import Topic, replay
-from rosterflow.streaming.runner import DRAIN, Schedule, first_deliveries, run_stream
+from rosterflow.streaming.runner import first_deliveries, run_stream
 
 _MESSAGE = record(msg_partition=LONG, msg_offset=LONG, msg_ts=TIME)
 _CHANGE = record(column_name=TEXT, old_value=TEXT, new_value=TEXT)
@@ -24,47 +24,55 @@ _FEED = record(_MESSAGE, email=TEXT, changes=ArrayType(_CHANGE), batch_id=LONG)
 
 def stream_profile_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the stream into one row per message and column that differs from its email's message before."""
-    out_dir = output_folder(spark, out_dir, "stream_profile_changes")
-    return keep_changes(spark, replay(spark, data_dir, out_dir), out_dir)
+    return keep_changes(spark, replay_config(spark, data_dir, out_dir, "stream_profile_changes"))
 
 
-def keep_changes(spark: SparkSession, topic: Topic, out_dir: str, schedule: Schedule = DRAIN) -> DataFrame:
+def keep_changes(spark: SparkSession, config: Config) -> DataFrame:
     """Keep the change table up to date and return it.
 
     A message can be late by any amount, so all messages are kept in a table, not in the stream's
-    state. The change table has one row per message, which is written again when a late message
-    slips in just before it.
+    state. The change table has one row per message with changes, which is written again when a late
+    message slips in just before it.
     """
-    history = BatchTable(spark, f"{out_dir}/sent_profiles", record(_MESSAGE, FLAT_PROFILE))
-    feed = BatchTable(spark, f"{out_dir}/changes", _FEED, partial(greatest_per_key, keys=POSITION, order=["batch_id"]))
+    history = BatchTable(spark, f"{config.out_dir}/sent_profiles", record(_MESSAGE, FLAT_PROFILE))
+    last_written = partial(greatest_per_key, keys=POSITION, order=["batch_id"])
+    feed = BatchTable(spark, f"{config.out_dir}/changes", _FEED, last_written)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            changes = _changes(batch, history.read(before=batch_id)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            run_together(spark, partial(history.append, batch, batch_id), partial(feed.append, changes, batch_id))
+            changes = _changes(batch, _neighbours(batch, history.read(before=batch_id)))
+            marked = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            run_together(
+                spark, partial(history.append, batch, batch_id), partial(feed.append, marked, batch_id, is_merged=True)
+            )
 
-    profiles = first_deliveries(accepted_deliveries(topic.stream(spark), *FLAT_COLUMNS))
-    run_stream(profiles, write, f"{out_dir}/progress/changes", schedule)
+    profiles = first_deliveries(accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS), config)
+    run_stream(profiles, write, config, "changes")
     changes = feed.read().select("*", F.inline("changes")).withColumnRenamed("msg_ts", "changed_at")
     return changes.select(*POSITION, "column_name", "email", "changed_at", "old_value", "new_value")
 
 
-def _changes(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The changes of the batch's messages, and the corrected ones of the messages that now follow them."""
+def _neighbours(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The earlier arrivals that may stand next to a message of the batch.
+
+    Of all that was sent before the batch's first message, that is only each email's last message.
+    """
     email, sent = F.col("email"), F.col("msg_ts")
-    relevant = possible_matches(history, email, batch, email)
-    # Of all that was sent before the batch's first message, only each email's last message matters.
-    batch_start = batch.agg(F.min(sent)).scalar()
-    own_position = F.when(sent >= batch_start, F.struct(*POSITION)).alias("own_position")
-    nearby = greatest_per_key(relevant.select("*", own_position), ["email", "own_position"], SEND_ORDER)
+    own_position = F.when(sent >= batch.agg(F.min(sent)).scalar(), F.struct(*POSITION)).alias("own_position")
+    relevant = possible_matches(history, email, batch, email).select("*", own_position)
+    return greatest_per_key(relevant, ["email", "own_position"], SEND_ORDER).drop("own_position")
 
-    messages = stack(batch.withColumn("is_new", F.lit(True)), nearby.drop("own_position"))
+
+def _changes(batch: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The changes of the batch's messages, and the corrected ones of the messages that now follow them."""
+    messages = stack(batch.withColumn("is_new", F.lit(True)), neighbours.withColumn("is_new", F.lit(False)))
     linked = with_previous(messages, by_send_order("email"), [*VALUE_COLUMNS, "is_new"])
     differences = ", ".join(
         f"if({name} <=> previous.{name}, null,"
         f" ('{name}' as column_name, string(previous.{name}) as old_value, string({name}) as new_value))"
         for name in VALUE_COLUMNS
     )
-    return linked.where("previous is not null and (is_new or previous.is_new)").select(
-        *SEND_ORDER, "email", F.expr(f"array_compact(array({differences}))").alias("changes")
-    )
+    is_same = " and ".join(f"{name} <=> previous.{name}" for name in VALUE_COLUMNS)
+    # A corrected message is written even without changes, to cancel those that it had.
+    affected = linked.where(f"if(is_new, previous is not null and not ({is_same}), previous.is_new)")
+    return affected.select(*SEND_ORDER, "email", F.expr(f"array_compact(array({differences}))").alias("changes"))

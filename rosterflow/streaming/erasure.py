@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.config import Config, replay_config
 from rosterflow.functions.text import subject_of
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import possible_matches
@@ -12,33 +13,29 @@ from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.operators.subjects import requests_of_kind
 from rosterflow.schemas import FLAT_COLUMNS, SEND_ORDER, TEXT, TIME, record
-from rosterflow.session import cached, output_folder, run_together
+from rosterflow.session import cached, run_together
 from rosterflow.sinks.profile_store import ProfileStore
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.sources.topic import FolderTopic, Topic, replay
-from rosterflow.streaming.runner import DRAIN, Schedule, run_stream
+from rosterflow.sources.topic import FolderTopic, replay
+from rosterflow.streaming.runner import run_stream
 
 _ERASURE = record(subject_email=TEXT, erase_until=TIME)
 
 
 def stream_erasure_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream profiles and erasure requests into one store, so that no late message brings an erased person back."""
-    out_dir = output_folder(spark, out_dir, "stream_erasure_filter")
-    feeds = (partial(replay, spark, data_dir, out_dir, table) for table in ("profile_messages", "subject_requests"))
-    topic, requests = run_together(spark, *feeds)
-    return keep_erased_out(spark, topic, requests, out_dir)
+    config = replay_config(spark, data_dir, out_dir, "stream_erasure_filter")
+    return keep_erased_out(spark, config, replay(spark, data_dir, config.out_dir, "subject_requests"))
 
 
-def keep_erased_out(
-    spark: SparkSession, topic: Topic, requests: FolderTopic, out_dir: str, schedule: Schedule = DRAIN
-) -> DataFrame:
+def keep_erased_out(spark: SparkSession, config: Config, requests: FolderTopic) -> DataFrame:
     """Upsert profiles and delete erased ones as both streams arrive, and return the store.
 
     A request deletes what is stored and is remembered against messages that are still to come. A
     message sent after the request is stored again. One saved progress covers both streams.
     """
-    store = ProfileStore(spark, out_dir)
-    erasures = BatchTable(spark, f"{out_dir}/erasures", _ERASURE, _latest_requests)
+    store = ProfileStore(spark, config.out_dir)
+    erasures = BatchTable(spark, f"{config.out_dir}/erasures", _ERASURE, _latest_requests)
     subject, requester = subject_of("email"), F.col("subject_email")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -51,16 +48,18 @@ def keep_erased_out(
             is_barred = (subject == requester) & (F.col("msg_ts") <= F.col("erase_until"))
             allowed = greatest_per_key(sent, ["email"], SEND_ORDER).join(barred, is_barred, "anti")
 
-            stored = store.read(batch_id, only=lambda rows: possible_matches(rows, subject, asked, requester))
+            stored = store.read(batch_id, lambda rows: possible_matches(rows, subject, asked, requester), values=())
             is_erased = (subject == requester) & (F.col("written_at") <= F.col("erase_until"))
             erased = stored.join(_latest_requests(asked), is_erased, "semi")
-            run_together(spark, partial(store.upsert, allowed, batch_id, erased), partial(erasures.append, asked, batch_id))
+            run_together(
+                spark, partial(store.upsert, allowed, batch_id, erased), partial(erasures.append, asked, batch_id)
+            )
 
     both = stack(
-        accepted_deliveries(topic.stream(spark), *FLAT_COLUMNS),
+        accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS),
         requests_of_kind(requests.stream(spark), "erase").withColumnRenamed("requested_at", "erase_until"),
     )
-    run_stream(both, write, f"{out_dir}/progress/erasure", schedule)
+    run_stream(both, write, config, "erasure")
     return store.read().select(*FLAT_COLUMNS, F.col("written_at").alias("msg_ts"))
 
 

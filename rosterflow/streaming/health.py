@@ -4,17 +4,15 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from rosterflow.config import Config
+from rosterflow.config import Config, replay_config
 from rosterflow.functions.numbers import total
 from rosterflow.schemas import DOUBLE, LONG, TEXT, TIME, record
-from rosterflow.session import output_folder
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.sources.topic import Topic, replay
 from rosterflow.streaming.main import SCREENING_METRICS, run_main_stream
 from rosterflow.streaming.windows import MAX_REJECT_SHARE
 
@@ -45,21 +43,25 @@ class Limits:
     reject_share: float = MAX_REJECT_SHARE
 
 
+DEFAULT_LIMITS = Limits()
+
+
 class HealthMonitor:
     """Turns the main stream's progress reports into a table with a row per micro-batch, and logs alerts.
 
     It reads only what Spark has measured anyway, and never the messages.
     """
 
-    def __init__(self, spark: SparkSession, topic: Topic, out_dir: str, limits: Limits = Limits()) -> None:
+    def __init__(self, spark: SparkSession, config: Config, limits: Limits = DEFAULT_LIMITS) -> None:
         self._spark = spark
-        self._topic = topic
+        self._topic = config.topic
         self._limits = limits
-        self._table = BatchTable(spark, f"{out_dir}/stream_health", _READING)
+        self._table = BatchTable(spark, f"{config.out_dir}/stream_health", _READING)
         self._last_batch, self._rows_read = -1, 0
         if not self._table.is_new():
             done = self._table.read().where(F.col("sink_error").isNull())
-            self._last_batch, self._rows_read = done.agg(F.coalesce(F.max("batch_id"), F.lit(-1)), total("input_rows")).first()
+            so_far = done.agg(F.coalesce(F.max("batch_id"), F.lit(-1)), total("input_rows"))
+            self._last_batch, self._rows_read = so_far.first()
 
     def read(self) -> DataFrame:
         """All readings. A batch that failed has a row for the failure, and another once its replay succeeds."""
@@ -115,12 +117,15 @@ class HealthMonitor:
 
 def live_stream_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the topic through the main stream, and report rate, duration, backlog and alerts per micro-batch."""
-    out_dir = output_folder(spark, out_dir, "live_stream_health")
-    topic = replay(spark, data_dir, out_dir)
-    monitor = HealthMonitor(spark, topic, out_dir)
-    run_main_stream(spark, Config(topic, out_dir, f"{out_dir}/progress"), monitor.watch)
+    return keep_health(spark, replay_config(spark, data_dir, out_dir, "live_stream_health"))
+
+
+def keep_health(spark: SparkSession, config: Config, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Run the main stream under a monitor, and return the monitor's readings."""
+    monitor = HealthMonitor(spark, config, limits)
+    run_main_stream(spark, config, monitor.watch)
     return monitor.read()
 
 
-def _literal(reading: dict, name: str):
+def _literal(reading: dict, name: str) -> Column:
     return F.lit(reading.get(name)).cast(_READING[name].dataType).alias(name)

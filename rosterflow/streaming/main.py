@@ -1,14 +1,12 @@
 """The main stream: the topic feeds the profile store, the aggregate collections and the quarantine."""
 
-from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.config import Config
+from rosterflow.config import Config, Schedule, replay_config
 from rosterflow.operators.aggregates import merged
 from rosterflow.operators.frames import stack, stack_named
 from rosterflow.operators.profiles import rejects, screen
@@ -19,8 +17,8 @@ from rosterflow.sinks.collections import Collections, Dashboard
 from rosterflow.sinks.connectors import Mirror
 from rosterflow.sinks.profile_store import ProfileStore
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.sources.topic import TOPIC_NAME, FolderTopic, paced, replay
-from rosterflow.streaming.runner import Schedule, first_deliveries, run_stream
+from rosterflow.sources.topic import TOPIC_NAME, FolderTopic, paced
+from rosterflow.streaming.runner import Watcher, first_deliveries, run_stream
 
 # The name under which each micro-batch's progress report carries its numbers of messages and rejects.
 SCREENING_METRICS = "screening"
@@ -38,6 +36,8 @@ class Outputs:
         self.collections = Collections(spark, out_dir)
         self.quarantine = BatchTable(spark, f"{out_dir}/quarantine", _QUARANTINE)
         self._mirrors = mirrors
+        for mirror in mirrors:
+            mirror.prepare(spark)
 
     def write(self, screened: DataFrame, batch_id: int) -> None:
         """Write one micro-batch to all sinks. It is read and parsed once, and fails if any of them fails."""
@@ -53,7 +53,7 @@ class Outputs:
 
     def summary(self) -> DataFrame:
         """The merged collections, the stored users per nationality and the size of the quarantine."""
-        users = self.store.read().groupBy(F.col("nat").alias("group_label"))
+        users = self.store.read(values=["nat", "age"]).groupBy(F.col("nat").alias("group_label"))
         others = {
             "profiles": users.agg(F.count("*").alias("n"), F.avg("age").alias("avg_age")),
             "quarantine": self.quarantine.read().agg(F.lit("all").alias("group_label"), F.count("*").alias("n")),
@@ -62,22 +62,19 @@ class Outputs:
         return stack(totals, stack_named(others, "output_name"))
 
 
-def run_main_stream(
-    spark: SparkSession, config: Config, watch: Callable[[StreamingQuery], None] | None = None
-) -> Outputs:
+def run_main_stream(spark: SparkSession, config: Config, watch: Watcher | None = None) -> Outputs:
     """Run the main stream. One saved progress covers all sinks, so they never drift apart by more than a batch."""
     outputs = Outputs(spark, config.out_dir, config.mirrors)
-    screened = first_deliveries(screen(config.topic.stream(spark)), config.redelivery_horizon).observe(
+    screened = first_deliveries(screen(config.topic.stream(spark)), config).observe(
         SCREENING_METRICS, F.count("*").alias("messages"), F.count_if(~F.col("accepted")).alias("rejected")
     )
-    run_stream(screened, outputs.write, f"{config.progress_dir}/main", config.schedule, watch=watch)
+    run_stream(screened, outputs.write, config, "main", watch=watch)
     return outputs
 
 
 def profile_stream_main(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the topic through the main stream, with a stop and a restart on the way, and sum up its outputs."""
-    out_dir = output_folder(spark, out_dir, "profile_stream_main")
-    config = Config(replay(spark, data_dir, out_dir), out_dir, f"{out_dir}/progress")
+    config = replay_config(spark, data_dir, out_dir, "profile_stream_main")
     run_main_stream(spark, replace(config, schedule=Schedule(stop_after=1)))
     return run_main_stream(spark, config).summary()
 

@@ -5,16 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.config import Config, replay_config
 from rosterflow.operators.batches import partition_progress, with_batch
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import Lookup
 from rosterflow.operators.profiles import flat, is_complete, parse_for
 from rosterflow.schemas import FLAG, LONG, POSITION, TEXT, record
-from rosterflow.session import cached, output_folder, run_together
+from rosterflow.session import cached, run_together
 from rosterflow.sinks.tables import BatchTable
 from rosterflow.sources.tables import read_table
-from rosterflow.sources.topic import Topic, replay
-from rosterflow.streaming.runner import DRAIN, Schedule, run_stream
+from rosterflow.streaming.runner import run_stream
 
 _DELIVERED = record(msg_partition=LONG, msg_offset=LONG, replayed_batch_id=LONG, accepted=FLAG, email=TEXT, full_name=TEXT)
 _POSITIONS = record(msg_partition=LONG, next_offset=LONG)
@@ -22,20 +22,18 @@ _POSITIONS = record(msg_partition=LONG, next_offset=LONG)
 
 def stream_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver what a stopped reader never committed: its unfinished batches, then the rest of the topic."""
-    out_dir = output_folder(spark, out_dir, "stream_resume")
-    return resume(spark, replay(spark, data_dir, out_dir), read_table(spark, data_dir, "batch_offsets"), out_dir)
+    config = replay_config(spark, data_dir, out_dir, "stream_resume")
+    return resume(spark, config, read_table(spark, data_dir, "batch_offsets"))
 
 
-def resume(
-    spark: SparkSession, topic: Topic, batch_offsets: DataFrame, out_dir: str, schedule: Schedule = DRAIN
-) -> DataFrame:
+def resume(spark: SparkSession, config: Config, batch_offsets: DataFrame) -> DataFrame:
     """Stream every message at or above its partition's committed offset into the table `delivered`.
 
     `replayed_batch_id` names the uncommitted batch that had already taken a message. The table
     `positions` holds every partition's new position, and a further start delivers nothing again.
     """
-    delivered = BatchTable(spark, f"{out_dir}/delivered", _DELIVERED, merge=lambda rows: rows.distinct())
-    positions = BatchTable(spark, f"{out_dir}/positions", _POSITIONS)
+    delivered = BatchTable(spark, f"{config.out_dir}/delivered", _DELIVERED, merge=lambda rows: rows.distinct())
+    positions = BatchTable(spark, f"{config.out_dir}/positions", _POSITIONS)
     saved = Lookup.of(partition_progress(batch_offsets).selectExpr("msg_partition", "committed_offset as next_offset").dropna())
     # A batch that reaches beyond a partition's committed offset can't have been committed there.
     unfinished = batch_offsets.where(F.col("committed_at").isNull())
@@ -48,11 +46,11 @@ def resume(
             furthest = known.groupBy("msg_partition").agg(F.max("next_offset").alias("next_offset"))
             run_together(spark, partial(delivered.append, rows, batch_id), partial(positions.replace, furthest, batch_id))
 
-    stream, start = topic.stream(spark).alias("message"), saved.hinted().alias("start")
+    stream, start = config.topic.stream(spark).alias("message"), saved.hinted().alias("start")
     is_done = F.expr("message.msg_partition = start.msg_partition and msg_offset < next_offset")
     shown = ("email", "full_name")
     pending = parse_for(stream.join(start, is_done, "anti"), shown).select(
         *POSITION, is_complete().alias("accepted"), *(F.when(is_complete(), flat(name)).alias(name) for name in shown)
     )
-    run_stream(pending, write, f"{out_dir}/progress/resume", schedule)
+    run_stream(pending, write, config, "resume")
     return delivered.read()

@@ -1,74 +1,60 @@
 """Running a stream into a batch writer, with saved progress."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterflow.config import Config
 from rosterflow.schemas import POSITION
 from rosterflow.session import session_settings
 from rosterflow.sinks.folders import Folder
 
 BatchWriter = Callable[[DataFrame, int], None]
-
-DEFAULT_REDELIVERY_HORIZON = "60 days"
+Watcher = Callable[[StreamingQuery], None]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _WATCH_SECONDS = 5.0
 _STOP_SECONDS = 0.01
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """When a stream reads and when it ends.
-
-    Without `interval_seconds` it takes what is there and ends; with it, it looks for more that
-    often. `stop_after` stops it once that many micro-batches are committed.
-    """
-
-    interval_seconds: float | None = None
-    stop_after: int | None = None
-
-
-DRAIN = Schedule()
-
-
-def first_deliveries(deliveries: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
+def first_deliveries(deliveries: DataFrame, config: Config) -> DataFrame:
     """A stream without the repeated deliveries of a message, also across batches and restarts.
 
-    A position is remembered for `horizon` after it arrived, which should be the topic's retention:
-    a message that the topic no longer holds can't come again. Going by arrival rather than by the
-    sender's clock bounds the state without ever dropping a message for being late.
+    A position is remembered for the redelivery horizon after it arrived: a message that the topic
+    no longer holds can't come again. Going by arrival rather than by the sender's clock bounds the
+    state without ever dropping a message for being late.
     """
-    arrived = deliveries.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", horizon)
-    return arrived.dropDuplicatesWithinWatermark(list(POSITION)).drop("_arrived_at")
+    arrived = deliveries.withColumn("_arrived_at", F.current_timestamp())
+    watermarked = arrived.withWatermark("_arrived_at", config.redelivery_horizon)
+    return watermarked.dropDuplicatesWithinWatermark(list(POSITION)).drop("_arrived_at")
 
 
 def run_stream(
     rows: DataFrame,
     write_batch: BatchWriter,
-    progress_dir: str,
-    schedule: Schedule = DRAIN,
+    config: Config,
+    name: str,
     output_mode: str = "append",
-    watch: Callable[[StreamingQuery], None] | None = None,
+    watch: Watcher | None = None,
 ) -> None:
-    """Feed `rows` to `write_batch`, from the progress saved in `progress_dir` until the schedule ends.
+    """Feed `rows` to `write_batch`, from the progress saved under `name` until the schedule ends.
 
     An error in `write_batch` leaves its batch uncommitted and is raised; the next run replays that
     batch under the same number. `watch` sees the query every few seconds and once after its end.
     """
     spark = rows.sparkSession
     batches = _BatchCounter(write_batch)
-    seconds = schedule.interval_seconds
+    progress_dir = f"{config.progress_dir}/{name}"
+    seconds, stop_after = config.schedule.interval_seconds, config.schedule.stop_after
     trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress_dir).trigger(**trigger)
     with session_settings(spark, _stream_settings(spark, progress_dir)):
         query = writer.foreachBatch(batches.write).start()
     try:
-        while not query.awaitTermination(_WATCH_SECONDS if schedule.stop_after is None else _STOP_SECONDS):
-            if schedule.stop_after is not None and batches.committed(query, schedule.stop_after):
+        while not query.awaitTermination(_WATCH_SECONDS if stop_after is None else _STOP_SECONDS):
+            if stop_after is not None and batches.committed(query, stop_after):
                 break
             if watch:
                 watch(query)

@@ -1,19 +1,17 @@
 """Bursts of traffic on each partition."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterflow.config import Config, replay_config
 from rosterflow.functions.numbers import total
 from rosterflow.functions.times import period_number
-from rosterflow.operators.frames import stack
-from rosterflow.operators.sequences import Ordering, running_max
-from rosterflow.schemas import LONG, SEND_ORDER, TIME, record
-from rosterflow.session import cached, output_folder
+from rosterflow.schemas import LONG, POSITION, TIME, record
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.sources.topic import Topic, replay
-from rosterflow.streaming.runner import DRAIN, Schedule, first_deliveries, run_stream
+from rosterflow.streaming.runner import first_deliveries, run_stream
 
 # A consumer calls the topic idle after three empty polls of five seconds.
 IDLE_LIMIT = timedelta(seconds=15)
@@ -23,41 +21,38 @@ _SESSION = record(msg_partition=LONG, first_ts=TIME, last_ts=TIME, messages=LONG
 
 def stream_idle_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split each partition's traffic into sessions, which end where it is idle for more than 15 seconds."""
-    out_dir = output_folder(spark, out_dir, "stream_idle_sessions")
-    return keep_sessions(spark, replay(spark, data_dir, out_dir), out_dir)
+    return keep_sessions(spark, replay_config(spark, data_dir, out_dir, "stream_idle_sessions"))
 
 
-def keep_sessions(
-    spark: SparkSession, topic: Topic, out_dir: str, schedule: Schedule = DRAIN, idle_limit: timedelta = IDLE_LIMIT
-) -> DataFrame:
+def keep_sessions(spark: SparkSession, config: Config, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
     """Merge every micro-batch into the session table. A late message can extend a session or join two.
 
-    Spark's own session windows would close for good at a watermark and put a whole partition into
-    one task. Here a batch is first reduced to one span per idle limit of time, so the work that
-    follows grows with the calendar and not with the traffic.
+    Spark's own session windows would close for good at a watermark. Here a batch writes the sessions
+    of its own messages, and the table joins those that touch, so no batch rewrites the history.
     """
-    table = BatchTable(spark, f"{out_dir}/sessions", _SESSION)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        singles = batch.selectExpr("*", "msg_ts as first_ts", "msg_ts as last_ts", "1L as messages")
-        spans = _combine(singles, period_number(F.col("msg_ts"), idle_limit))
-        with cached(stack(spans, table.read(before=batch_id))) as all_spans:
-            table.replace(join_spans(all_spans, idle_limit), batch_id)
-
-    deliveries = topic.stream(spark).select(*SEND_ORDER, F.octet_length("msg_value").alias("value_bytes"))
-    run_stream(first_deliveries(deliveries), write, f"{out_dir}/progress/sessions", schedule)
+    table = BatchTable(spark, f"{config.out_dir}/sessions", _SESSION, partial(join_spans, idle_limit=idle_limit))
+    singles = config.topic.stream(spark).selectExpr(
+        *POSITION, "msg_ts as first_ts", "msg_ts as last_ts", "bigint(octet_length(msg_value)) as value_bytes"
+    )
+    spans = first_deliveries(singles, config).withColumn("messages", F.lit(1).cast("long"))
+    run_stream(spans, table.append, config, "sessions")
     return table.read()
 
 
 def join_spans(spans: DataFrame, idle_limit: timedelta) -> DataFrame:
-    """Join the spans of a partition that overlap or lie at most `idle_limit` apart."""
-    start, busy_until = F.col("first_ts"), F.col("busy_until")
-    ordering = Ordering(["msg_partition"], [start], period_number(start, timedelta(days=1)))
-    reach = running_max(spans, ordering, "busy_until", F.col("last_ts"), own_row=False)
-    opens = busy_until.isNull() | (start - busy_until > idle_limit)
-    # Of spans that start together only one opens the session, and it has to come first.
-    ordering = Ordering(ordering.keys, [start, ~opens], ordering.block)
-    return _combine(running_max(reach, ordering, "session", F.when(opens, start)), F.col("session"))
+    """Join the spans of a partition that overlap or lie at most `idle_limit` apart.
+
+    Spans that start within the same stretch of one idle limit belong together, and are summed up
+    before the shuffle. However busy a partition is, its window then holds one row per such stretch.
+    """
+    start = F.col("first_ts")
+    stretches = _combine(spans, period_number(start, idle_limit))
+    in_order = Window.partitionBy("msg_partition").orderBy(start)
+    busy_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = stretches.withColumn("opens", start - busy_until > idle_limit).withColumn(
+        "session", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return _combine(numbered, F.col("session"))
 
 
 def _combine(spans: DataFrame, group: Column) -> DataFrame:

@@ -5,18 +5,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.config import Config, replay_config
 from rosterflow.functions.numbers import total
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import possible_matches
 from rosterflow.operators.keyed import least_per_key
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.schemas import FLAT_COLUMNS, LONG, POSITION, TEXT, TIME, record
-from rosterflow.session import cached, output_folder, run_together
+from rosterflow.session import cached, run_together
 from rosterflow.sinks.profile_store import VERSION, ProfileStore
 from rosterflow.sinks.tables import BatchTable
 from rosterflow.sources.tables import read_checked, read_table
-from rosterflow.sources.topic import Topic, replay
-from rosterflow.streaming.runner import DRAIN, Schedule, run_stream
+from rosterflow.streaming.runner import run_stream
 
 _NEW_USER = record(email=TEXT, first_seen=TIME, msg_partition=LONG, msg_offset=LONG, full_name=TEXT, nat=TEXT)
 _TOTALS = record(nat=TEXT, users=LONG, age_count=LONG, age_sum=LONG)
@@ -24,31 +24,27 @@ _TOTALS = record(nat=TEXT, users=LONG, age_count=LONG, age_sum=LONG)
 
 def profile_store_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the topic into the profile store, so that each email holds its latest profile."""
-    out_dir = output_folder(spark, out_dir, "profile_store_stream")
-    return keep_store(spark, replay(spark, data_dir, out_dir), out_dir)
+    return keep_store(spark, replay_config(spark, data_dir, out_dir, "profile_store_stream"))
 
 
-def keep_store(spark: SparkSession, topic: Topic, out_dir: str, schedule: Schedule = DRAIN) -> DataFrame:
+def keep_store(spark: SparkSession, config: Config) -> DataFrame:
     """Upsert every micro-batch by email and return the store. Repeats do no harm, so the stream has no state."""
-    store = ProfileStore(spark, out_dir)
-    profiles = accepted_deliveries(topic.stream(spark), *FLAT_COLUMNS)
-    run_stream(profiles, store.upsert, f"{out_dir}/progress/profiles", schedule)
+    store = ProfileStore(spark, config.out_dir)
+    profiles = accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS)
+    run_stream(profiles, store.upsert, config, "profiles")
     return store.read().select(*FLAT_COLUMNS)
 
 
 def stream_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pick out of the stream the first profile of each person whom the store doesn't know."""
-    out_dir = output_folder(spark, out_dir, "stream_new_users")
-    stored = read_table(spark, data_dir, "stored_profiles")
-    return keep_new_users(spark, replay(spark, data_dir, out_dir), stored, out_dir)
+    config = replay_config(spark, data_dir, out_dir, "stream_new_users")
+    return keep_new_users(spark, config, read_table(spark, data_dir, "stored_profiles"))
 
 
-def keep_new_users(
-    spark: SparkSession, topic: Topic, stored: DataFrame, out_dir: str, schedule: Schedule = DRAIN
-) -> DataFrame:
+def keep_new_users(spark: SparkSession, config: Config, stored: DataFrame) -> DataFrame:
     """Keep a table of each unknown email's earliest message. One that arrives late takes the place of a later one."""
     earliest = partial(least_per_key, keys=["email"], order=["first_seen", *POSITION])
-    table = BatchTable(spark, f"{out_dir}/new_users", _NEW_USER, earliest)
+    table = BatchTable(spark, f"{config.out_dir}/new_users", _NEW_USER, earliest)
     email = F.col("email")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -56,28 +52,25 @@ def keep_new_users(
             known = possible_matches(stored.select("email"), email, senders, email)
             table.append(senders.join(known, "email", "anti"), batch_id)
 
-    profiles = accepted_deliveries(topic.stream(spark), "email", "full_name", "nat")
-    run_stream(profiles, write, f"{out_dir}/progress/new_users", schedule)
+    profiles = accepted_deliveries(config.topic.stream(spark), "email", "full_name", "nat")
+    run_stream(profiles, write, config, "new_users")
     return table.read()
 
 
 def stream_current_user_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep users and average age per nationality in step with a store that starts from the stored profiles."""
-    out_dir = output_folder(spark, out_dir, "stream_current_user_totals")
-    stored = read_checked(spark, data_dir, "stored_profiles")
-    return keep_user_totals(spark, replay(spark, data_dir, out_dir), stored, out_dir)
+    config = replay_config(spark, data_dir, out_dir, "stream_current_user_totals")
+    return keep_user_totals(spark, config, read_checked(spark, data_dir, "stored_profiles"))
 
 
-def keep_user_totals(
-    spark: SparkSession, topic: Topic, stored: DataFrame, out_dir: str, schedule: Schedule = DRAIN
-) -> DataFrame:
+def keep_user_totals(spark: SparkSession, config: Config, stored: DataFrame) -> DataFrame:
     """Upsert every micro-batch, and move each updated user's contribution from the old profile to the new.
 
     The store is never aggregated again. A batch starts from the store and the totals as they were
     before it, so its replay gives the same result wherever the first try broke off.
     """
-    store = ProfileStore(spark, out_dir)
-    totals = BatchTable(spark, f"{out_dir}/user_totals", _TOTALS)
+    store = ProfileStore(spark, config.out_dir)
+    totals = BatchTable(spark, f"{config.out_dir}/user_totals", _TOTALS)
 
     def seed_totals() -> None:
         if totals.is_new():
@@ -86,13 +79,13 @@ def keep_user_totals(
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             email = F.col("email")
-            touched = store.read(before=batch_id, only=lambda rows: possible_matches(rows, email, batch, email))
+            touched = store.read(batch_id, lambda rows: possible_matches(rows, email, batch, email), ["nat", "age"])
             updated = _sum_up(stack(totals.read(before=batch_id), _moves(touched, batch)))
             run_together(spark, partial(store.upsert, batch, batch_id), partial(totals.replace, updated, batch_id))
 
     run_together(spark, partial(store.seed, stored), seed_totals)
-    profiles = accepted_deliveries(topic.stream(spark), *FLAT_COLUMNS)
-    run_stream(profiles, write, f"{out_dir}/progress/user_totals", schedule)
+    profiles = accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS)
+    run_stream(profiles, write, config, "user_totals")
     return totals.read().select("nat", "users", "age_count", F.try_divide("age_sum", "age_count").alias("avg_age"))
 
 

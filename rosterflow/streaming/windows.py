@@ -9,13 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.config import Config, replay_config
 from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.profiles import accepted_deliveries, is_complete, parse_for
 from rosterflow.schemas import DOUBLE, LONG, SEND_ORDER, TEXT, TIME, record
-from rosterflow.session import output_folder
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.sources.topic import Topic, replay
-from rosterflow.streaming.runner import DRAIN, Schedule, first_deliveries, run_stream
+from rosterflow.streaming.runner import first_deliveries, run_stream
 
 MAX_REJECT_SHARE = 0.25
 MIN_MESSAGES_FOR_ALERT = 5
@@ -26,43 +25,39 @@ _ALERT = record(window_start=TIME, messages=LONG, rejected=LONG, reject_share=DO
 
 def stream_hourly_nationalities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count profiles and average their ages per clock hour and nationality, as they arrive."""
-    out_dir = output_folder(spark, out_dir, "stream_hourly_nationalities")
-    return keep_hourly_nationalities(spark, replay(spark, data_dir, out_dir), out_dir)
+    return keep_hourly_nationalities(spark, replay_config(spark, data_dir, out_dir, "stream_hourly_nationalities"))
 
 
-def keep_hourly_nationalities(spark: SparkSession, topic: Topic, out_dir: str, schedule: Schedule = DRAIN) -> DataFrame:
+def keep_hourly_nationalities(spark: SparkSession, config: Config) -> DataFrame:
     """Keep the hourly table up to date. A micro-batch writes only the hours that it changed."""
     # A count only grows, so the greatest is the current one.
     current = partial(greatest_per_key, keys=["window_start", "nat"], order=["user_count"])
-    table = BatchTable(spark, f"{out_dir}/hourly_nationalities", _HOUR, current)
+    table = BatchTable(spark, f"{config.out_dir}/hourly_nationalities", _HOUR, current)
     hours = (
-        first_deliveries(accepted_deliveries(topic.stream(spark), "nat", "age"))
+        first_deliveries(accepted_deliveries(config.topic.stream(spark), "nat", "age"), config)
         .groupBy(F.window("msg_ts", "1 hour"), "nat")
         .agg(F.count("*").alias("user_count"), F.avg("age").alias("avg_age"))
         .withColumn("window_start", F.col("window.start"))
     )
-    run_stream(hours, table.append, f"{out_dir}/progress/hourly_nationalities", schedule, "update")
+    run_stream(hours, partial(table.append, is_merged=True), config, "hourly_nationalities", "update")
     return table.read()
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert on every hour, sliding by quarters, in which too large a share of the messages was rejected."""
-    out_dir = output_folder(spark, out_dir, "stream_reject_alerts")
-    return keep_reject_alerts(spark, replay(spark, data_dir, out_dir), out_dir)
+    return keep_reject_alerts(spark, replay_config(spark, data_dir, out_dir, "stream_reject_alerts"))
 
 
-def keep_reject_alerts(
-    spark: SparkSession, topic: Topic, out_dir: str, schedule: Schedule = DRAIN, max_share: float = MAX_REJECT_SHARE
-) -> DataFrame:
+def keep_reject_alerts(spark: SparkSession, config: Config, max_share: float = MAX_REJECT_SHARE) -> DataFrame:
     """Replace the alert table after every micro-batch, so that an alert which later messages undo disappears."""
-    table = BatchTable(spark, f"{out_dir}/reject_alerts", _ALERT)
-    deliveries = parse_for(topic.stream(spark), ()).select(*SEND_ORDER, is_complete().alias("accepted"))
+    table = BatchTable(spark, f"{config.out_dir}/reject_alerts", _ALERT)
+    deliveries = parse_for(config.topic.stream(spark), ()).select(*SEND_ORDER, is_complete().alias("accepted"))
     alerts = (
-        first_deliveries(deliveries)
+        first_deliveries(deliveries, config)
         .groupBy(F.window("msg_ts", "60 minutes", "15 minutes"))
         .agg(F.count("*").alias("messages"), F.count_if(~F.col("accepted")).alias("rejected"))
         .withColumns({"window_start": F.col("window.start"), "reject_share": F.col("rejected") / F.col("messages")})
         .where((F.col("messages") >= MIN_MESSAGES_FOR_ALERT) & (F.col("reject_share") > max_share))
     )
-    run_stream(alerts, table.replace, f"{out_dir}/progress/reject_alerts", schedule, "complete")
+    run_stream(alerts, table.replace, config, "reject_alerts", "complete")
     return table.read()

@@ -10,12 +10,12 @@ from rosterflow import catalog, cli
 from rosterflow.config import load_config
 from rosterflow.operators.frames import stack
 from rosterflow.operators.profiles import accepted_deliveries
-from rosterflow.schemas import FLAT_COLUMNS
+from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE
 from rosterflow.session import shared_folder
 from rosterflow.sinks.connectors import CassandraProfiles, MongoCollections
 from rosterflow.sinks.tables import read_published
 from rosterflow.sources.topic import KafkaTopic, from_kafka, to_kafka
-from tests.builders import at, message, profile, table
+from tests.builders import add_segment, at, message, profile, stored, table, write_tables
 from tests.compare import assert_matches_sql, tuples
 
 
@@ -51,6 +51,23 @@ def test_the_commands_take_fetched_profiles_to_the_dashboard(spark, command, con
     assert sorted(folder.name for folder in (tmp_path / "progress").iterdir()) == ["audit", "main"]
 
 
+def test_further_streams_follow_the_same_topic_with_their_own_progress(spark, command, config_file, tmp_path):
+    add_segment(tmp_path / "topic", [message(1, profile()), message(2, profile(email="ben@example.com"))])
+    data = write_tables(tmp_path / "data", stored_profiles=[stored("ana@example.com")])
+    request = {"request_id": 1, "email": "ben@example.com", "kind": "erase", "requested_at": at(5)}
+    add_segment(tmp_path / "desk" / "subject_requests.parquet", [request], "subject_requests")
+
+    command("stream", "sessions", "--config", config_file)
+    command("stream", "new_users", "--config", config_file, "--data", data)
+    command("stream", "erasure", "--config", config_file, "--data", tmp_path / "desk")
+    assert tuples(read_published(spark, f"{tmp_path}/out/sessions"), "messages") == [(2,)]
+    assert tuples(read_published(spark, f"{tmp_path}/out/new_users"), "email") == [("ben@example.com",)]
+    assert tuples(read_published(spark, f"{tmp_path}/out/profiles"), "email") == [("ana@example.com",)]
+    assert sorted(folder.name for folder in (tmp_path / "progress").iterdir()) == ["erasure", "new_users", "sessions"]
+    with pytest.raises(SystemExit, match="--data"):
+        command("stream", "user_totals", "--config", config_file)
+
+
 def test_the_dashboard_refreshes_every_minute_and_keeps_two_versions(command, config_file, small_data, tmp_path, monkeypatch):
     pauses = []
 
@@ -86,7 +103,7 @@ def test_the_example_configuration_takes_its_secrets_from_the_environment(pytest
     config = load_config(path)
     assert isinstance(config.topic, KafkaTopic)
     assert [type(mirror) for mirror in config.mirrors] == [CassandraProfiles, MongoCollections]
-    assert "made-up-secret" in config.mirrors[0].options.values() and "made-up-secret" not in repr(config)
+    assert "made-up-secret" in config.mirrors[1].options.values() and "made-up-secret" not in repr(config)
 
     monkeypatch.delenv("MONGODB_URI")
     with pytest.raises(ValueError, match="MONGODB_URI"):
@@ -113,6 +130,13 @@ def test_envelopes_survive_the_columns_of_the_kafka_connector(spark):
     assert tuples(from_kafka(records)) == tuples(messages)
 
 
+def test_messages_with_one_key_are_dealt_out_over_the_partitions(spark):
+    messages = table(spark, "profile_messages", [message(offset, None) for offset in range(400)])
+    assert tuples(to_kafka(messages).select("partition").distinct()) == [(None,)]
+    sizes = dict(to_kafka(messages, partitions=4).groupBy("partition").count().collect())
+    assert sorted(sizes) == [0, 1, 2, 3] and max(sizes.values()) < 150
+
+
 def test_the_backlog_of_a_broker_sums_its_partitions(spark):
     progress = SimpleNamespace(latestOffset='{"user_profiles":{"0":9,"1":4}}', endOffset='{"user_profiles":{"0":7}}')
     assert KafkaTopic("broker.example:9092").backlog(spark, progress, rows_read=0) == 6
@@ -130,7 +154,17 @@ def test_cassandra_gets_one_row_per_email_dated_by_its_message(spark, batch, tmp
     sent_micros = int(at(9).replace(tzinfo=UTC).timestamp()) * 10**6
     written = spark.read.parquet(str(tmp_path))
     assert tuples(written, "email", "nat", "sent_micros") == [("ana@example.com", "XB", sent_micros)]
-    assert "people.profiles (gender text," in mirror.create_statement() and "age int" in mirror.create_statement()
+
+
+def test_a_missing_profile_table_is_created_with_the_email_as_its_key(spark):
+    mirror = CassandraProfiles("people", "profiles", catalog="spark_catalog", connector="parquet")
+    mirror.prepare(spark)
+    mirror.prepare(spark)
+    columns = spark.catalog.listColumns("people.profiles")
+    assert {column.name: column.dataType for column in columns} == {
+        field.name: field.dataType.simpleString() for field in FLAT_PROFILE
+    }
+    assert [column.name for column in columns if column.isPartition] == ["email"]
 
 
 def test_mongodb_documents_keep_their_ids_in_a_replay(spark, batch, tmp_path):

@@ -1,16 +1,16 @@
 """Streams under restarts, replays, late messages and failing sinks."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterflow.config import Config
-from rosterflow.operators.aggregates import merged
+from rosterflow.config import Config, Schedule, replay_config
 from rosterflow.sinks.collections import Collections
 from rosterflow.sinks.tables import read_published
 from rosterflow.sources.tables import table_path
-from rosterflow.sources.topic import FolderTopic, replay
+from rosterflow.sources.topic import FolderTopic
 from rosterflow.streaming import runner
 from rosterflow.streaming.aggregates import aggregate_store_stream, crash_between_writes, keep_collections
 from rosterflow.streaming.audit import topic_audit
@@ -19,7 +19,6 @@ from rosterflow.streaming.erasure import keep_erased_out, stream_erasure_filter
 from rosterflow.streaming.health import HealthMonitor, Limits, live_stream_health
 from rosterflow.streaming.main import run_main_stream
 from rosterflow.streaming.resume import stream_resume
-from rosterflow.streaming.runner import Schedule
 from rosterflow.streaming.sessions import keep_sessions, stream_idle_sessions
 from rosterflow.streaming.store import (
     keep_store,
@@ -51,6 +50,9 @@ class FailingMirror:
     def __init__(self, batch_id: int) -> None:
         self._batch_id = batch_id
 
+    def prepare(self, spark) -> None:
+        pass
+
     def write(self, profiles, batch_id: int) -> None:
         if batch_id == self._batch_id:
             raise OSError("the database is down")
@@ -66,6 +68,11 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def live(topic, out) -> Config:
+    return Config(topic.source, out, f"{out}/progress")
+
+
 def batches(out: str, stream: str, log: str = "commits") -> list[int]:
     return sorted(int(file.name) for file in Path(out, "progress", stream, log).glob("[0-9]*"))
 
@@ -104,39 +111,39 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward_d
 
 @pytest.mark.parametrize(("crash_batch", "writes"), [(0, 2), (2, 1)])
 def test_the_collections_recover_from_a_crash_between_their_writes(spark, small_data, out, crash_batch, writes):
-    source = replay(spark, small_data, out)
-    crash_between_writes(spark, source, out, crash_batch, writes)
+    config = replay_config(spark, small_data, out, "drill")
+    crash_between_writes(spark, config, crash_batch, writes)
     reached = [not rows.where(rows.batch_id == crash_batch).isEmpty() for rows in Collections(spark, out).read()]
     assert sum(reached) == writes and batches(out, "collections") == list(range(crash_batch))
-    assert_matches_sql(merged(keep_collections(spark, source, out).read()), small_data, "aggregate_store_stream")
+    assert_matches_sql(keep_collections(spark, config), small_data, "aggregate_store_stream")
 
 
 @pytest.mark.parametrize("interval_seconds", [None, 0.5])
-def test_a_stopped_stream_goes_on_where_it_was(spark, topic, out, interval_seconds):
+def test_a_stopped_stream_goes_on_where_it_was(spark, topic, live, out, interval_seconds):
     for offset in range(6):
         topic.send(message(offset, profile(email=f"user{offset}")))
-    stopped = keep_store(spark, topic.source, out, Schedule(interval_seconds, stop_after=2))
+    stopped = keep_store(spark, replace(live, schedule=Schedule(interval_seconds, stop_after=2)))
     assert 2 <= stopped.count() < 6
-    assert keep_store(spark, topic.source, out).count() == 6
+    assert keep_store(spark, live).count() == 6
     assert tuples(read_published(spark, f"{out}/profiles"), "msg_offset") == [(offset,) for offset in range(6)]
 
 
-def test_a_message_delivered_again_after_a_restart_counts_once(spark, topic, out):
+def test_a_message_delivered_again_after_a_restart_counts_once(spark, topic, live):
     topic.send(message(1, profile()))
-    keep_collections(spark, topic.source, out)
+    keep_collections(spark, live)
     topic.send(message(1, profile()), message(2, profile(), seconds=-10**9))
-    assert tuples(merged(keep_collections(spark, topic.source, out).read()), "n") == [(2,)] * 3
+    assert tuples(keep_collections(spark, live), "n") == [(2,)] * 3
 
 
 def test_a_sink_error_ends_the_main_stream_and_is_recorded(spark, small_data, out):
-    source = replay(spark, small_data, out)
-    failing = Config(source, out, f"{out}/progress", mirrors=(FailingMirror(1),))
+    config = replay_config(spark, small_data, out, "main")
+    failing = replace(config, mirrors=(FailingMirror(1),))
     with pytest.raises(StreamingQueryException, match="the database is down"):
-        run_main_stream(spark, failing, HealthMonitor(spark, source, out).watch)
+        run_main_stream(spark, failing, HealthMonitor(spark, config).watch)
     assert batches(out, "main") == [0]
 
-    monitor = HealthMonitor(spark, source, out, Limits(batch_seconds=0, backlog_batches=0.5, reject_share=1))
-    outputs = run_main_stream(spark, Config(source, out, f"{out}/progress"), monitor.watch)
+    monitor = HealthMonitor(spark, config, Limits(batch_seconds=0, backlog_batches=0.5, reject_share=1))
+    outputs = run_main_stream(spark, config, monitor.watch)
     assert_matches_sql(outputs.summary(), small_data, "profile_stream_main")
     assert tuples(monitor.read(), "batch_id", "alerts") == [
         (0, ""),
@@ -168,40 +175,40 @@ def test_a_resumed_reader_saves_its_positions_and_then_delivers_nothing(spark, a
     assert tuples(read_published(spark, f"{out}/positions")) == sorted(ends.fetchall())
 
 
-def test_a_late_message_corrects_the_change_of_its_successor(spark, topic, out):
+def test_a_late_message_corrects_the_change_of_its_successor(spark, topic, live):
     shown = ("msg_offset", "old_value", "new_value")
     topic.send(message(1, profile(nat="XA"), 0), message(2, profile(nat="XB"), 9000))
-    assert tuples(keep_changes(spark, topic.source, out), *shown) == [(2, "XA", "XB")]
+    assert tuples(keep_changes(spark, live), *shown) == [(2, "XA", "XB")]
     topic.send(message(3, profile(nat="XB"), 4000))
-    assert tuples(keep_changes(spark, topic.source, out), *shown) == [(3, "XA", "XB")]
+    assert tuples(keep_changes(spark, live), *shown) == [(3, "XA", "XB")]
 
 
-def test_a_late_message_joins_two_sessions_across_midnight(spark, topic, out):
+def test_a_late_message_joins_two_sessions_across_midnight(spark, topic, live):
     topic.send(message(1, "a", -15), message(2, None, 15))
-    assert keep_sessions(spark, topic.source, out).count() == 2
+    assert keep_sessions(spark, live).count() == 2
     topic.send(message(3, "bc", 0), message(4, "d", -15))
-    assert tuples(keep_sessions(spark, topic.source, out)) == [(0, at(-15), at(15), 4, 4)]
+    assert tuples(keep_sessions(spark, live)) == [(0, at(-15), at(15), 4, 4)]
 
 
-def test_later_messages_undo_an_alert(spark, topic, out):
+def test_later_messages_undo_an_alert(spark, topic, live):
     topic.send(*(message(offset, None) for offset in range(5)))
-    assert keep_reject_alerts(spark, topic.source, out).count() == 4
+    assert keep_reject_alerts(spark, live).count() == 4
     topic.send(*(message(offset, profile()) for offset in range(5, 20)))
-    assert keep_reject_alerts(spark, topic.source, out).isEmpty()
+    assert keep_reject_alerts(spark, live).isEmpty()
 
 
-def test_a_user_who_changes_nationality_leaves_no_empty_group(spark, topic, out):
+def test_a_user_who_changes_nationality_leaves_no_empty_group(spark, topic, live):
     store = table(spark, "stored_profiles", [stored("ana@example.com", nat="XC", age=20)])
     topic.send(message(1, profile(nat="XA")))
     topic.send(message(2, profile(nat="XB", dob__age=None)))
-    assert tuples(keep_user_totals(spark, topic.source, store, out)) == [("XB", 1, 0, None)]
+    assert tuples(keep_user_totals(spark, live, store)) == [("XB", 1, 0, None)]
 
 
-def test_an_erased_person_returns_only_by_sending_again(spark, topic, out, tmp_path):
+def test_an_erased_person_returns_only_by_sending_again(spark, topic, live, tmp_path):
     requests = LiveTopic(tmp_path / "requests", "subject_requests")
 
     def stored_times() -> list[tuple]:
-        return tuples(keep_erased_out(spark, topic.source, requests.source, out), "msg_ts")
+        return tuples(keep_erased_out(spark, live, requests.source), "msg_ts")
 
     topic.send(message(10, profile()))
     assert stored_times() == [(at(10),)]
