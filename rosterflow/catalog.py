@@ -5,174 +5,131 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rosterflow.plans.audience.estimates import (
-    approx_age_quantiles,
-    approx_distinct_users,
-    approx_frequent_domains,
-    approx_rolling_users,
-)
-from rosterflow.plans.audience.growth import daily_user_growth
-from rosterflow.plans.audience.population import (
-    age_pyramid,
-    current_user_cube,
-    location_rollup,
-    top_domains_per_nationality,
-)
-from rosterflow.plans.dashboard.collections import (
-    batch_aggregates_backfill,
-    collection_compaction,
-    collection_consistency,
-    dashboard_refresh,
-)
-from rosterflow.plans.dashboard.snapshots import daily_dashboard_snapshots
-from rosterflow.plans.dashboard.totals import (
-    average_age,
-    common_email_domains,
-    top_email_domains,
-    user_count_by_nationality,
-)
-from rosterflow.plans.ingest.load import envelope_decode, profile_ingest, profile_parse, sink_reconcile
-from rosterflow.plans.ingest.producer import publish_profiles
-from rosterflow.plans.ingest.quarantine import profile_quarantine, quarantine_repair
-from rosterflow.plans.models.field_classes import personal_data_classifier
-from rosterflow.plans.models.nationality import nationality_imputation
-from rosterflow.plans.models.regions import user_regions
-from rosterflow.plans.models.volume import message_volume_forecast
-from rosterflow.plans.monitoring.logs import log_error_summary, log_parse
-from rosterflow.plans.monitoring.progress import approx_commit_delay, batch_metrics, consumer_lag, lost_batch_writes
-from rosterflow.plans.monitoring.topic import fetch_delivery_check, late_messages, offset_gaps, resent_messages
-from rosterflow.plans.privacy.identities import erasure_reach, identity_groups
-from rosterflow.plans.privacy.lake import lake_redaction, log_redaction, personal_data_scan
-from rosterflow.plans.privacy.names import free_text_name_discovery
-from rosterflow.plans.privacy.register import message_minimization, processing_register_report
-from rosterflow.plans.privacy.requests import erasure_leftovers, subject_access_export, subject_erasure
-from rosterflow.plans.privacy.retention import retention_classify, retention_purge
-from rosterflow.plans.privacy.safeguards import anonymous_release, credential_exposure, pseudonymize_profiles
-from rosterflow.plans.quality.addresses import full_address, postcode_recovery
-from rosterflow.plans.quality.ages import age_mismatch_report, age_validation
-from rosterflow.plans.quality.fields import field_completeness, schema_drift
-from rosterflow.plans.quality.mix import nationality_mix_drift
-from rosterflow.plans.store.accounts import email_collisions, near_duplicate_profiles, superseded_emails
-from rosterflow.plans.store.checks import store_contract_check, store_verification
-from rosterflow.plans.store.history import profile_history
-from rosterflow.plans.store.upsert import latest_profiles, profile_store_merge, store_key_cleanup
-from rosterflow.streaming.aggregates import aggregate_replay_recovery, aggregate_store_stream
-from rosterflow.streaming.audit import topic_audit
-from rosterflow.streaming.changes import stream_profile_changes
-from rosterflow.streaming.erasure import stream_erasure_filter
-from rosterflow.streaming.health import live_stream_health
-from rosterflow.streaming.main import fetch_to_dashboard, profile_stream_main
-from rosterflow.streaming.resume import stream_resume
-from rosterflow.streaming.sessions import stream_idle_sessions
-from rosterflow.streaming.store import profile_store_stream, stream_current_user_totals, stream_new_users
-from rosterflow.streaming.windows import stream_hourly_nationalities, stream_reject_alerts
+from rosterflow.plans.audience import estimates, growth, population
+from rosterflow.plans.dashboard import collections, snapshots, totals
+from rosterflow.plans.ingest import load, producer, quarantine
+from rosterflow.plans.models import field_classes, nationality, regions, volume
+from rosterflow.plans.monitoring import flow, logs, progress, topic
+from rosterflow.plans.privacy import identities, lake, names, register, requests, retention, safeguards
+from rosterflow.plans.quality import addresses, ages, fields, mix
+from rosterflow.plans.store import accounts, checks, history, repairs, upsert
+from rosterflow.streaming import aggregates, audit, changes, erasure, health, main, resume, sessions, store, windows
 
 Job = Callable[..., DataFrame]
 
 JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     "ingest": (
-        envelope_decode,
-        profile_ingest,
-        profile_parse,
-        sink_reconcile,
-        publish_profiles,
-        profile_quarantine,
-        quarantine_repair,
+        producer.publish_profiles,
+        load.envelope_decode,
+        load.profile_parse,
+        load.profile_ingest,
+        load.sink_reconcile,
+        quarantine.profile_quarantine,
+        quarantine.quarantine_repair,
     ),
     "streaming": (
-        aggregate_replay_recovery,
-        aggregate_store_stream,
-        topic_audit,
-        stream_profile_changes,
-        stream_erasure_filter,
-        live_stream_health,
-        fetch_to_dashboard,
-        profile_stream_main,
-        stream_resume,
-        stream_idle_sessions,
-        profile_store_stream,
-        stream_current_user_totals,
-        stream_new_users,
-        stream_hourly_nationalities,
-        stream_reject_alerts,
+        main.profile_stream_main,
+        main.fetch_to_dashboard,
+        store.profile_store_stream,
+        store.stream_new_users,
+        store.stream_current_user_totals,
+        aggregates.aggregate_store_stream,
+        aggregates.aggregate_replay_recovery,
+        audit.topic_audit,
+        resume.stream_resume,
+        health.live_stream_health,
+        windows.stream_hourly_nationalities,
+        windows.stream_reject_alerts,
+        sessions.stream_idle_sessions,
+        changes.stream_profile_changes,
+        erasure.stream_erasure_filter,
     ),
     "store": (
-        email_collisions,
-        near_duplicate_profiles,
-        superseded_emails,
-        store_contract_check,
-        store_verification,
-        profile_history,
-        latest_profiles,
-        profile_store_merge,
-        store_key_cleanup,
+        upsert.latest_profiles,
+        upsert.profile_store_merge,
+        history.profile_history,
+        checks.store_verification,
+        checks.store_contract_check,
+        accounts.email_collisions,
+        accounts.superseded_emails,
+        accounts.near_duplicate_profiles,
+        repairs.store_key_cleanup,
+        repairs.store_age_refresh,
+        repairs.lost_write_repair,
     ),
     "dashboard": (
-        batch_aggregates_backfill,
-        collection_compaction,
-        collection_consistency,
-        dashboard_refresh,
-        daily_dashboard_snapshots,
-        average_age,
-        common_email_domains,
-        top_email_domains,
-        user_count_by_nationality,
+        totals.average_age,
+        totals.user_count_by_nationality,
+        totals.common_email_domains,
+        totals.top_email_domains,
+        collections.dashboard_refresh,
+        collections.collection_compaction,
+        collections.collection_consistency,
+        collections.batch_aggregates_backfill,
+        snapshots.daily_dashboard_snapshots,
     ),
     "quality": (
-        full_address,
-        postcode_recovery,
-        age_mismatch_report,
-        age_validation,
-        field_completeness,
-        schema_drift,
-        nationality_mix_drift,
+        ages.age_validation,
+        ages.age_mismatch_report,
+        addresses.full_address,
+        addresses.postcode_recovery,
+        fields.field_completeness,
+        fields.schema_drift,
+        mix.nationality_mix_drift,
+        mix.missing_field_spikes,
     ),
     "monitoring": (
-        log_error_summary,
-        log_parse,
-        approx_commit_delay,
-        batch_metrics,
-        consumer_lag,
-        lost_batch_writes,
-        fetch_delivery_check,
-        late_messages,
-        offset_gaps,
-        resent_messages,
+        flow.daily_flow,
+        progress.batch_metrics,
+        progress.batch_timings,
+        progress.consumer_lag,
+        progress.approx_commit_delay,
+        progress.lost_batch_writes,
+        topic.partition_balance,
+        topic.offset_gaps,
+        topic.late_messages,
+        topic.resent_messages,
+        topic.fetch_delivery_check,
+        logs.log_parse,
+        logs.log_error_summary,
     ),
     "audience": (
-        approx_age_quantiles,
-        approx_distinct_users,
-        approx_frequent_domains,
-        approx_rolling_users,
-        daily_user_growth,
-        age_pyramid,
-        current_user_cube,
-        location_rollup,
-        top_domains_per_nationality,
+        population.current_user_cube,
+        population.age_pyramid,
+        population.location_rollup,
+        population.top_domains_per_nationality,
+        growth.daily_user_growth,
+        estimates.approx_distinct_users,
+        estimates.approx_rolling_users,
+        estimates.approx_age_quantiles,
+        estimates.approx_frequent_domains,
     ),
     "privacy": (
-        erasure_reach,
-        identity_groups,
-        lake_redaction,
-        log_redaction,
-        personal_data_scan,
-        free_text_name_discovery,
-        message_minimization,
-        processing_register_report,
-        erasure_leftovers,
-        subject_access_export,
-        subject_erasure,
-        retention_classify,
-        retention_purge,
-        anonymous_release,
-        credential_exposure,
-        pseudonymize_profiles,
+        register.processing_register_report,
+        register.message_minimization,
+        lake.personal_data_scan,
+        lake.lake_redaction,
+        lake.log_redaction,
+        names.free_text_name_discovery,
+        retention.retention_classify,
+        retention.retention_purge,
+        retention.archive_purge,
+        requests.subject_access_export,
+        requests.subject_erasure,
+        requests.erasure_deadlines,
+        requests.erasure_leftovers,
+        identities.identity_groups,
+        identities.erasure_reach,
+        safeguards.pseudonymize_profiles,
+        safeguards.reidentification_risk,
+        safeguards.anonymous_release,
+        safeguards.credential_exposure,
     ),
     "models": (
-        personal_data_classifier,
-        nationality_imputation,
-        user_regions,
-        message_volume_forecast,
+        nationality.nationality_imputation,
+        field_classes.personal_data_classifier,
+        regions.user_regions,
+        volume.message_volume_forecast,
     ),
 }
 

@@ -15,6 +15,7 @@ from rosterflow.plans.dashboard.collections import read_documents
 from rosterflow.plans.ingest.producer import publish_fetched
 from rosterflow.session import build_session
 from rosterflow.sinks.collections import Collections, Dashboard
+from rosterflow.sinks.profile_store import ProfileStore
 from rosterflow.sinks.tables import publish
 from rosterflow.sources.tables import read_checked, table_path
 from rosterflow.sources.topic import FolderTopic
@@ -69,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
     configured("produce", _produce).add_argument("--data", required=True, help="folder with fetched_users.parquet")
     configured("audit", _audit)
+    configured("compact", _compact)
 
     stream = configured("stream", _stream)
     stream.add_argument("name", nargs="?", default="main", choices=STREAMS)
@@ -116,6 +118,13 @@ def _audit(options: argparse.Namespace) -> None:
     _show(keep_audit(build_session(config.spark), replace(config, schedule=Schedule())))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the store of a drained stream without its deleted rows, and list the folders that can then go."""
+    config = load_config(options.config)
+    for folder in ProfileStore(build_session(config.spark), config.out_dir).compact():
+        print(folder)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Keep the dashboard's chart tables up to date."""
     config = load_config(options.config)

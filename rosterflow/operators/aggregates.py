@@ -67,7 +67,8 @@ def merged(documents: Aggregates, *keys: str) -> DataFrame:
         counts(documents.user_count_by_nationality, "nat", "user_count"),
         counts(documents.common_email_domains, "email_domain", "domain_count"),
     )
-    return stack_named(parts._asdict(), "collection_name").select(*keys, "collection_name", "group_label", "n", "avg_age")
+    named = stack_named(parts._asdict(), "collection_name")
+    return named.select(*keys, "collection_name", "group_label", "n", "avg_age")
 
 
 def share_of_total(rows: DataFrame, amount: str) -> Column:

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.joins import Lookup, lookup_join
+from rosterflow.operators.logs import first_lines
 from rosterflow.operators.sequences import NUMBERS_PER_BLOCK, with_least_ahead
 
+# How the store begins its log entry about a batch.
+_STORE_REPORT = r"\Abatch (0|-?[1-9][0-9]*) (written|failed)"
+
 
 def with_batch(messages: DataFrame, batch_offsets: DataFrame) -> DataFrame:
     """Add `batch_id` and `committed_at` of the lowest batch that read past each message, or nulls.
@@ -32,3 +37,19 @@ def partition_progress(batch_offsets: DataFrame) -> DataFrame:
         F.max(F.when(F.col("committed_at").isNotNull(), F.col("end_offset"))).alias("committed_offset"),
         F.max("end_offset").alias("planned_offset"),
     )
+
+
+def uncommitted(messages: DataFrame, progress: Lookup) -> DataFrame:
+    """The messages that the reader with this `partition_progress` has yet to commit."""
+    joined = lookup_join(messages, progress, ["msg_partition"], ["msg_offset"], "left")
+    return joined.where("committed_offset is null or msg_offset >= committed_offset").select(*messages.columns)
+
+
+def lost_batches(log_lines: DataFrame, batch_offsets: DataFrame) -> DataFrame:
+    """The ids of the committed batches for which the store logged a failure and never a success."""
+    reports = first_lines(log_lines).where((F.col("component") == "store") & F.col("text").rlike(_STORE_REPORT))
+    outcomes = reports.groupBy(F.regexp_extract("text", _STORE_REPORT, 1).try_cast("long").alias("batch_id")).agg(
+        F.every(F.regexp_extract("text", _STORE_REPORT, 2) == "failed").alias("only_failed")
+    )
+    judged = outcomes.join(batch_states(batch_offsets), "batch_id")
+    return judged.where("only_failed and is_committed").select("batch_id")

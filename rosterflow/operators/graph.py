@@ -80,7 +80,7 @@ def _rename(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
     """Replace the nodes in `column` by their components; nodes that `merge` doesn't list stay."""
     names = merge.view(lambda pairs: pairs.toDF(column, "_new_name"))
     joined = lookup_join(rows, names, [column], rows.columns, "left")
-    return joined.selectExpr(*(f"coalesce(_new_name, {name}) as {name}" if name == column else name for name in rows.columns))
+    return joined.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
 
 
 def _relax(known: DataFrame, frontier: Lookup, arcs: DataFrame) -> tuple[DataFrame, Lookup]:
@@ -116,5 +116,7 @@ def _bridge_chains(core: DataFrame, seed: int) -> DataFrame:
         "true as is_shortcut",
     )
     combined = core.withColumn("is_shortcut", F.lit(False)).union(_both_ways(changes.where("a != b")))
-    shortest = combined.groupBy("a", "b").agg(F.min("length").alias("length"), F.max("is_shortcut").alias("is_shortcut"))
+    shortest = combined.groupBy("a", "b").agg(
+        F.min("length").alias("length"), F.max("is_shortcut").alias("is_shortcut")
+    )
     return materialize(shortest.where(F.col("length") > 0))

@@ -14,6 +14,9 @@ from rosterflow.session import materialize, materialize_with
 
 _BYTES_PER_FIELD = 16
 
+# Salts are hashed to partitions, which only evens out if each partition gets many of them.
+_SLICES_PER_PARTITION = 16
+
 # The key filter has at most this many 64-bit words, about 32 MB with their numbers, whatever the input.
 _FILTER_WORDS = 1 << 21
 
@@ -62,33 +65,60 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to `lookup`; `how` is inner, left, semi or anti.
 
-    A lookup that is small enough is broadcast. Otherwise each key's rows are salted by their
-    `spread_by` columns, and a lookup row is copied only to the salts that its key really has:
-    a busy key spreads over all tasks while a rare key costs no copy. That way reads `rows` twice,
-    so `costly` ones, such as freshly parsed messages, are materialized first. Where only matches
-    are wanted, most other rows are left behind before either step.
+    A lookup that is small enough is broadcast. Otherwise the rows of each busy key are salted by
+    their `spread_by` columns, and its lookup rows are copied to every salt. That way reads `rows`
+    twice, so `costly` ones, such as freshly parsed messages, are materialized first. Where only
+    matches are wanted, most other rows are left behind before either step.
     """
     if lookup.fits_broadcast():
         return rows.join(lookup.hinted(), list(keys), how)
     if how in ("inner", "semi") and lookup.fits_key_filter():
         rows = possible_matches(rows, F.struct(*keys), lookup.rows, F.struct(*keys))
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = (materialize(rows) if costly else rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup.hinted(), list(keys))
+    if costly:
+        rows = materialize(rows)
+    busy = F.broadcast(_busy_keys(rows, lookup.rows, keys))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(busy, F.xxhash64(*keys) == F.col("_hash"), "left").select(*side.columns, salt.alias("_salt"))
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = with_salt(lookup.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def without_keys(table: DataFrame, unwanted: Lookup, keys: Sequence[str]) -> DataFrame:
-    """The rows of a wide `table` whose `keys` aren't in `unwanted`.
+def _busy_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`_hash` and number of `_salts` of the keys that cause more than one slice of a join's work.
 
-    If those are too many to broadcast, `table` is read twice, so that only the few rows which might
-    have to go are shuffled. Only beyond the key filter's capacity is all of it.
+    There are fewer such keys than slices, a fixed number per shuffle partition, so they can be broadcast.
     """
-    key = F.struct(*keys)
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = F.xxhash64(*keys).alias("_hash")
+    sides = rows.select(hashed, F.lit(True).alias("is_row")).union(lookup.select(hashed, F.lit(False)))
+    own_rows, partners = F.count_if("is_row"), F.count_if(~F.col("is_row"))
+    loads = sides.groupBy("_hash").agg(
+        own_rows.alias("rows"), (own_rows * F.greatest(partners, F.lit(1.0))).alias("work")
+    )
+    needed = F.ceil(slices * F.try_divide("work", loads.agg(F.sum("work")).scalar()))
+    return loads.select("_hash", F.least("rows", needed).alias("_salts")).where(F.col("_salts") > 1)
+
+
+def with_keys(table: DataFrame, wanted: Lookup, keys: Sequence[str]) -> DataFrame:
+    """The rows of a wide `table` whose `keys`, which identify a record, are in `wanted`.
+
+    If those are too many to broadcast, only the rows that pass the key filter are shuffled.
+    """
+    if not wanted.fits_broadcast() and wanted.fits_key_filter():
+        table = possible_matches(table, F.struct(*keys), wanted.rows, F.struct(*keys))
+    return table.join(wanted.hinted(), list(keys), "semi").select(*table.columns)
+
+
+def without_keys(table: DataFrame, unwanted: Lookup, keys: Sequence[str]) -> DataFrame:
+    """The rows that `with_keys` leaves out. Those that the key filter clears bypass the shuffle in a second scan."""
     if unwanted.fits_broadcast() or not unwanted.fits_key_filter():
         return table.join(unwanted.hinted(), list(keys), "anti").select(*table.columns)
-    cleared = _filter_keys(table, key, unwanted.rows, key, "anti")
-    doubtful = possible_matches(table, key, unwanted.rows, key)
+    key = F.struct(*keys)
+    cleared, doubtful = (_filter_keys(table, key, unwanted.rows, key, how) for how in ("anti", "semi"))
     return cleared.unionByName(doubtful.join(unwanted.hinted(), list(keys), "anti"))
 
 

@@ -41,6 +41,14 @@ def first_lines(lines: DataFrame) -> DataFrame:
     return split.where(opens).union(least_per_key(split, ["log_file"], ["line_no"]).where(~opens))
 
 
+def errors(lines: DataFrame) -> DataFrame:
+    """The first lines of the entries with level ERROR and a real time `logged_at`, each once."""
+    # The cheap test comes first because it reaches the scan.
+    split = split_lines(lines.where(F.col("line_text").contains("ERROR")))
+    timed = split.where(log_level(F.col("prefix")) == "ERROR").withColumn("logged_at", logged_at(F.col("prefix")))
+    return timed.drop("prefix").dropna(subset="logged_at").distinct()
+
+
 def entries(lines: DataFrame) -> DataFrame:
     """One row per entry, with its continuation lines joined into `message`.
 
@@ -48,7 +56,7 @@ def entries(lines: DataFrame) -> DataFrame:
     """
     split = split_lines(lines.distinct())
     opener_no = F.when(F.col("prefix").isNotNull(), F.col("line_no"))
-    owned = running_max(split, by_number("log_file", "line_no"), "opener_no", opener_no)
+    owned = running_max(split, by_number(["log_file"], "line_no"), "opener_no", opener_no)
     grouped = owned.groupBy("log_file", "opener_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "component", "prefix", "text"))).alias("lines")
     )

@@ -15,8 +15,9 @@ leaves AS (
         doc ->> '$.name.title' AS name_title,
         doc ->> '$.name.first' AS name_first,
         doc ->> '$.name.last' AS name_last,
-        if(json_type(doc, '$.location.street.number') LIKE '%INT', TRY_CAST(doc ->> '$.location.street.number' AS INT), NULL)
-            AS location_street_number,
+        CASE WHEN json_type(doc, '$.location.street.number') LIKE '%INT'
+            THEN TRY_CAST(doc ->> '$.location.street.number' AS INT)
+        END AS location_street_number,
         doc ->> '$.location.street.name' AS location_street_name,
         doc ->> '$.location.city' AS location_city,
         doc ->> '$.location.state' AS location_state,
@@ -53,7 +54,8 @@ leaves AS (
         [
             f FOR f IN ['cell', 'dob', 'email', 'gender', 'id', 'location', 'login', 'name', 'nat', 'phone', 'picture']
             IF coalesce(json_type(doc, '$.' || f), 'NULL') = 'NULL'
-                OR (f IN ('dob', 'id', 'location', 'login', 'name', 'picture') AND json_type(doc, '$.' || f) <> 'OBJECT')
+                OR (f IN ('dob', 'id', 'location', 'login', 'name', 'picture')
+                    AND json_type(doc, '$.' || f) <> 'OBJECT')
         ] AS missing
     FROM candidates
 )

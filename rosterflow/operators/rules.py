@@ -71,7 +71,8 @@ def _with_rule_keys(rows: DataFrame, cues: Sequence[Cue]) -> DataFrame:
     """One row per cue that a row has, and one for the default rule, which applies to all."""
     hashes = [F.when(cue.value.isNotNull(), F.xxhash64(cue.value)) for cue in cues]
     keyed = rows.withColumn("_hashes", F.array(*hashes, F.lit(0).cast("long")))
-    return keyed.select(*rows.columns, F.posexplode_outer("_hashes").alias("cue", "cue_value")).dropna(subset="cue_value")
+    per_cue = keyed.select(*rows.columns, F.posexplode_outer("_hashes").alias("cue", "cue_value"))
+    return per_cue.dropna(subset="cue_value")
 
 
 def _lower_bound(precision: Column, support: Column) -> Column:

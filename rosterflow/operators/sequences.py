@@ -1,14 +1,14 @@
 """Ordered calculations that don't put all rows of a key into one task.
 
 A plain window over a topic partition or a busy email sorts a large share of the data in a single
-task. Here each key's rows are cut into consecutive blocks that are processed in parallel, and
-only one or two rows per block take part in a second step that connects the blocks.
+task. Here each key's rows are cut into consecutive blocks that are processed in parallel, and only
+one or two rows per block take part in connecting them, which may again be done in blocks.
 
 The running figures read their input twice, so input that comes from parsing is materialized first.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +22,7 @@ from rosterflow.session import materialize
 
 # Offsets or line numbers per block, and the span of a block of messages in send order.
 NUMBERS_PER_BLOCK = 16_384
-TIME_PER_BLOCK = timedelta(minutes=10)
+TIME_PER_BLOCK = timedelta(minutes=1)
 
 # `monotonically_increasing_id` keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -30,37 +30,45 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by `keys` and sorted by `order`. `block` must never decrease along that order."""
+    """Rows grouped by `keys` and sorted by `order`.
+
+    `blocks` cut that order into stretches, from the finest cut to the coarsest. None of them may
+    decrease along the order, and each block must lie within one block of the next cut.
+    """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    block: Column
+    blocks: Sequence[Column]
 
 
-def by_number(key: str, number: str) -> Ordering:
+def by_number(keys: Sequence[str], number: str) -> Ordering:
     """Each key's rows in the order of a counter, such as an offset or a line number."""
-    return Ordering([key], [number], floor_div(F.col(number), NUMBERS_PER_BLOCK))
+    return Ordering(keys, [number], [floor_div(F.col(number), NUMBERS_PER_BLOCK)])
 
 
 def by_send_order(key: str) -> Ordering:
-    """Each key's messages by time, then position."""
-    return Ordering([key], SEND_ORDER, period_number(F.col("msg_ts"), TIME_PER_BLOCK))
+    """Each key's messages by time, then position. Even a burst with a single timestamp is cut, by its offsets."""
+    burst = F.struct("msg_ts", "msg_partition", floor_div(F.col("msg_offset"), NUMBERS_PER_BLOCK))
+    return Ordering([key], SEND_ORDER, [burst, period_number(F.col("msg_ts"), TIME_PER_BLOCK)])
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Add `previous`: a struct of the `columns` of the row just before, null for a key's first row.
 
-    Rows are first linked within their blocks. The first and last rows of all of a key's blocks
-    then meet in a block of their own, where each first row finds the last one before it.
+    Rows are linked within their blocks. The first and last row of each then move on to the next
+    coarser block, and at last to one for the whole key, where they find their neighbours.
     """
-    in_block = Window.partitionBy(*ordering.keys, "_block").orderBy(*ordering.order)
-    row_before = F.lag(F.struct(*columns)).over(in_block)
-    linked = rows.withColumn("_block", ordering.block).withColumns(
-        {"previous": row_before, "_has_next": F.lead("_block").over(in_block).isNotNull()}
-    )
-    is_inner = F.col("previous").isNotNull() & F.col("_has_next")
-    regrouped = linked.withColumn("_block", F.when(is_inner, F.col("_block")))
-    return regrouped.select(*rows.columns, F.coalesce("previous", row_before).alias("previous"))
+    own_block = (F.when(F.col("_cut") == cut, block) for cut, block in enumerate(ordering.blocks))
+    in_block = Window.partitionBy(*ordering.keys, *own_block).orderBy(*ordering.order)
+    links = {
+        "previous": F.coalesce("previous", F.lag(F.struct(*columns)).over(in_block)),
+        "_has_next": F.col("_has_next") | F.lead(F.lit(True), default=False).over(in_block),
+    }
+    is_settled = F.col("previous").isNotNull() & F.col("_has_next")
+    linked = rows.withColumns({"previous": F.lit(None), "_has_next": F.lit(False), "_cut": F.lit(0)})
+    for cut in range(len(ordering.blocks) + 1):
+        linked = linked.withColumn("_cut", F.when(is_settled, F.col("_cut")).otherwise(cut)).withColumns(links)
+    return linked.select(*rows.columns, "previous")
 
 
 def running_max(rows: DataFrame, ordering: Ordering, name: str, value: Column, own_row: bool = True) -> DataFrame:
@@ -87,17 +95,17 @@ def _running(
     own_row: bool = True,
 ) -> DataFrame:
     """Open each block with one extra row that carries the aggregate of all blocks before it."""
-    block_keys = [*ordering.keys, "_block"]
-    blocked = rows.withColumns({"_block": ordering.block, "_value": value, "_is_carry": F.lit(False)})
-    earlier_blocks = Window.partitionBy(*ordering.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        blocked.groupBy(*block_keys)
-        .agg(aggregate("_value").alias("_value"))
-        .withColumns({"_value": aggregate("_value").over(earlier_blocks), "_is_carry": F.lit(True)})
-    )
-    in_block = Window.partitionBy(*block_keys).orderBy(F.desc("_is_carry"), *ordering.order)
+    blocks = {f"_block_{len(ordering.blocks) - cut}": block for cut, block in enumerate(ordering.blocks)}
+    valued = rows.withColumns({**blocks, "_value": value, "_is_carry": F.lit(False)})
+    if blocks:
+        finest, *coarser = blocks
+        summaries = valued.groupBy(*ordering.keys, *blocks).agg(aggregate("_value").alias("_summary"))
+        of_blocks = replace(ordering, order=[finest], blocks=[F.col(block) for block in coarser])
+        carries = _running(summaries, of_blocks, "_value", F.col("_summary"), aggregate, own_row=False)
+        valued = stack(valued, carries.drop("_summary").withColumn("_is_carry", F.lit(True)))
+    in_block = Window.partitionBy(*ordering.keys, *blocks).orderBy(F.desc("_is_carry"), *ordering.order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow if own_row else -1)
-    result = stack(blocked, carries).withColumn("_value", aggregate("_value").over(so_far))
+    result = valued.withColumn("_value", aggregate("_value").over(so_far))
     return result.where(~F.col("_is_carry")).select(*rows.columns, F.col("_value").alias(name))
 
 
@@ -113,7 +121,7 @@ def with_least_ahead(
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(
         events.select(key, position, value, F.lit(False).alias("_is_row")), allowMissingColumns=True
     )
-    backwards = Ordering([key], [F.desc(position), is_row], -floor_div(F.col(position), block_size))
+    backwards = Ordering([key], [F.desc(position), is_row], [-floor_div(F.col(position), block_size)])
     matched = running_min(both, backwards, "_least", F.col(value))
     return matched.where(is_row).select(*rows.columns, F.col("_least").alias(value))
 

@@ -30,6 +30,16 @@ def erasures(requests: DataFrame) -> DataFrame:
     )
 
 
+def is_erased(time: str) -> Column:
+    """The join condition between a row with an `email` and a `time`, and the `erasures` that cover it."""
+    return (subject_of("email") == F.col("subject_email")) & (F.col(time) <= F.col("erase_until"))
+
+
+def without_erased(profiles: DataFrame, erased: DataFrame) -> DataFrame:
+    """The profiles, one per email, that were sent after their subject's last request in `erased`, if any."""
+    return profiles.join(erased, is_erased("msg_ts"), "anti")
+
+
 def identifiers(messages: DataFrame) -> DataFrame:
     """The distinct pairs of `subject_email` and `identifier`: an account or an identity number, or null for none."""
     deliveries = accepted_deliveries(messages, "email", uuid="login.uuid", id_name="id.name", id_value="id.value")

@@ -28,9 +28,8 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact message counts and estimated distinct emails per nationality, and overall with a null `nat`."""
     deliveries = accepted_deliveries(read_messages(spark, data_dir), "nat", "email")
     messages = deliveries.select(*POSITION, "nat", _email_hash().alias("user")).distinct()
-    per_nat = materialize(
-        messages.groupBy("nat").agg(F.count("*").alias("messages"), F.hll_sketch_agg("user", _REGISTER_BITS).alias("users"))
-    )
+    users = F.hll_sketch_agg("user", _REGISTER_BITS).alias("users")
+    per_nat = materialize(messages.groupBy("nat").agg(F.count("*").alias("messages"), users))
     overall = per_nat.agg(total("messages").alias("messages"), F.hll_union_agg("users").alias("users"))
     return stack(per_nat, overall).select("nat", "messages", F.hll_sketch_estimate("users").alias("approx_users"))
 

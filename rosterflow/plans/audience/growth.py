@@ -20,7 +20,11 @@ def daily_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         visits.withColumn("first_date", F.min("msg_date").over(Window.partitionBy("email")))
         .join(stored, "email", "left")
         .groupBy("msg_date")
-        .agg(F.sum("count").alias("messages"), F.count("*").alias("active_users"), F.count_if(is_new).alias("new_users"))
+        .agg(
+            F.sum("count").alias("messages"),
+            F.count("*").alias("active_users"),
+            F.count_if(is_new).alias("new_users"),
+        )
     )
     return days.withColumns(
         {

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.functions.text import email_domain
 from rosterflow.functions.times import DEFAULT_AS_OF, age_on, leading_date
+from rosterflow.operators.aggregates import domain_counts
 from rosterflow.operators.profiles import current_users
 from rosterflow.session import materialize
 from rosterflow.sources.tables import read_messages, read_table
@@ -76,7 +76,7 @@ def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_domains_per_nationality(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The most common email domains among the current users of each nationality."""
     users = current_users(read_messages(spark, data_dir), "nat")
-    counts = materialize(users.groupBy("nat", email_domain("email").alias("email_domain")).agg(F.count("*").alias("users")))
+    counts = materialize(domain_counts(users, "nat").withColumnRenamed("domain_count", "users"))
     totals = counts.groupBy("nat").agg(F.sum("users").alias("all_users"))
     # Spark applies a limit on the rank within each task first, so only `top` rows per task are shuffled.
     rank = F.row_number().over(Window.partitionBy("nat").orderBy(F.desc("users"), "email_domain"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.logs import entries, log_level, logged_at, split_lines
+from rosterflow.operators.logs import entries, errors
 from rosterflow.session import output_folder
 from rosterflow.sinks.tables import publish
 from rosterflow.sources.tables import read_table
@@ -17,22 +17,9 @@ def log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def log_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged errors per day, component and signature, which is their first line with every number as '#'."""
-    # Only an entry's first line matters here, and the cheap test on it reaches the scan.
-    lines = read_table(spark, data_dir, "log_lines").where(F.col("line_text").contains("ERROR"))
-    errors = (
-        split_lines(lines)
-        .where(log_level(F.col("prefix")) == "ERROR")
-        .select(
-            "log_file",
-            "line_no",
-            "component",
-            logged_at(F.col("prefix")).alias("logged_at"),
-            F.regexp_replace(F.substring_index("text", "\n", 1), "[0-9]+", "#").alias("signature"),
-        )
-        .dropna(subset="logged_at")
-        .distinct()
-    )
-    return errors.groupBy(F.to_date("logged_at").alias("log_date"), "component", "signature").agg(
+    signature = F.regexp_replace(F.substring_index("text", "\n", 1), "[0-9]+", "#").alias("signature")
+    logged = errors(read_table(spark, data_dir, "log_lines"))
+    return logged.groupBy(F.to_date("logged_at").alias("log_date"), "component", signature).agg(
         F.count("*").alias("entries"),
         F.count_distinct("log_file").alias("files"),
         F.min("logged_at").alias("first_at"),

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import total
 from rosterflow.functions.times import millis_between
-from rosterflow.operators.batches import batch_states, partition_progress, with_batch
+from rosterflow.operators.batches import batch_states, lost_batches, partition_progress, uncommitted, with_batch
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import Lookup, lookup_join
 from rosterflow.operators.keyed import greatest_per_key
-from rosterflow.operators.logs import first_lines
 from rosterflow.operators.profiles import accepted, flat, is_complete, parse_for
+from rosterflow.operators.sequences import by_number, running_max, with_previous
 from rosterflow.schemas import POSITION, SEND_ORDER
 from rosterflow.session import materialize, output_folder, run_together
 from rosterflow.sinks.tables import publish
@@ -42,6 +42,29 @@ def batch_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return publish(metrics, f"{output_folder(spark, out_dir, 'batch_metrics')}/batch_metrics")
 
 
+def batch_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recorded batch, how far it advanced, how long it took and how long the reader was idle before it.
+
+    A reader that is never idle can't keep up. Where a partition appears for the first time its start
+    is unknown, and it adds nothing to `offsets_read`.
+    """
+    progress = read_table(spark, data_dir, "batch_offsets")
+    end = F.col("end_offset")
+    ranges = running_max(progress, by_number(["msg_partition"], "batch_id"), "start_offset", end, own_row=False)
+    batches = ranges.groupBy("batch_id").agg(
+        F.min("planned_at").alias("planned_at"),
+        F.when(F.count("committed_at") == F.count("*"), F.max("committed_at")).alias("committed_at"),
+        F.sum(F.greatest(end - F.col("start_offset"), F.lit(0))).alias("offsets_read"),
+    )
+    duration = millis_between(F.col("planned_at"), F.col("committed_at"))
+    return with_previous(batches, by_number([], "batch_id"), ["committed_at"]).select(
+        *batches.columns,
+        duration.alias("duration_ms"),
+        F.when(duration > 0, F.col("offsets_read") / duration * 1000).alias("offsets_per_second"),
+        millis_between(F.col("previous.committed_at"), F.col("planned_at")).alias("idle_ms"),
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, the messages and bytes that lie beyond the reader's committed offset.
 
@@ -52,13 +75,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_table(spark, data_dir, "profile_messages").select(
         *POSITION, "msg_ts", F.octet_length("msg_value").alias("value_bytes")
     )
-
-    def uncommitted(rows: DataFrame) -> DataFrame:
-        joined = lookup_join(rows, progress, ["msg_partition"], ["msg_offset"], "left")
-        return joined.where("committed_offset is null or msg_offset >= committed_offset").select(*rows.columns)
-
-    oldest = uncommitted(deliveries).agg(F.min("msg_ts")).scalar()
-    pending = uncommitted(deliveries.where(F.col("msg_ts") >= oldest)).distinct()
+    oldest = uncommitted(deliveries, progress).agg(F.min("msg_ts")).scalar()
+    pending = uncommitted(deliveries.where(F.col("msg_ts") >= oldest), progress).distinct()
     ends = deliveries.select("msg_partition", (F.col("msg_offset") + 1).alias("end_offset"))
     return (
         stack(progress.rows, ends, pending)
@@ -106,13 +124,3 @@ def lost_batch_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unwritten.join(latest, list(POSITION), "left").select(
         *POSITION, "batch_id", "email", F.col("is_latest").isNotNull().alias("needs_rewrite")
     )
-
-
-def lost_batches(log_lines: DataFrame, batch_offsets: DataFrame) -> DataFrame:
-    """The ids of the committed batches for which the store logged a failure and never a success."""
-    report = r"\Abatch (0|-?[1-9][0-9]*) (written|failed)"
-    reports = first_lines(log_lines).where((F.col("component") == "store") & F.col("text").rlike(report))
-    outcomes = reports.groupBy(F.regexp_extract("text", report, 1).try_cast("long").alias("batch_id")).agg(
-        F.every(F.regexp_extract("text", report, 2) == "failed").alias("only_failed")
-    )
-    return outcomes.join(batch_states(batch_offsets), "batch_id").where("only_failed and is_committed").select("batch_id")

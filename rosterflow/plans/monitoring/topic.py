@@ -1,10 +1,12 @@
-"""Lost, late and re-sent messages."""
+"""Lost, late and re-sent messages, and how evenly the partitions are loaded."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterflow.functions.json_text import utf8_text
+from rosterflow.functions.numbers import total
 from rosterflow.functions.text import is_filled
 from rosterflow.functions.times import epoch_micros, millis_between
 from rosterflow.operators.frames import stack
@@ -22,10 +24,33 @@ from rosterflow.session import materialize
 from rosterflow.sources.tables import read_messages, read_positions, read_table
 
 
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, its load relative to an even spread, and the key that weighs most on it.
+
+    A key always goes to the same partition, so a busy or constant key overloads one reader.
+    """
+    messages = read_table(spark, data_dir, "profile_messages").select(*POSITION, "msg_key").distinct()
+    key, count = F.col("msg_key"), F.col("count")
+    partitions = (
+        messages.groupBy("msg_partition", key)
+        .count()
+        .groupBy("msg_partition")
+        .agg(
+            F.sum(count).alias("messages"),
+            total(F.when(key.isNull(), count)).alias("unkeyed_messages"),
+            F.count(key).alias("distinct_keys"),
+            utf8_text(F.min_by(key, F.when(key.isNotNull(), F.struct(-count, key)))).alias("top_key"),
+            F.max(F.when(key.isNotNull(), count).otherwise(0)).alias("top_key_messages"),
+        )
+    )
+    # The window holds one row per partition.
+    return partitions.withColumn("relative_load", F.col("messages") / F.avg("messages").over(Window.partitionBy()))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that are missing inside each partition, with the times on either side."""
     linked = with_previous(
-        read_positions(spark, data_dir), by_number("msg_partition", "msg_offset"), ["msg_offset", "msg_ts"]
+        read_positions(spark, data_dir), by_number(["msg_partition"], "msg_offset"), ["msg_offset", "msg_ts"]
     )
     before, after = F.col("previous.msg_offset"), F.col("msg_offset")
     return linked.where(after - 1 > before).select(
@@ -41,7 +66,8 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_messages(spark: SparkSession, data_dir: str, tolerance_seconds: int = 60) -> DataFrame:
     """Messages older than an earlier offset of their partition by more than one dashboard refresh."""
     sent, high_water = F.col("msg_ts"), F.col("high_water_ts")
-    marked = running_max(read_positions(spark, data_dir), by_number("msg_partition", "msg_offset"), "high_water_ts", sent)
+    positions = read_positions(spark, data_dir)
+    marked = running_max(positions, by_number(["msg_partition"], "msg_offset"), "high_water_ts", sent)
     late = marked.where(high_water - sent > timedelta(seconds=tolerance_seconds))
     return late.withColumn("late_ms", millis_between(sent, high_water))
 
@@ -71,7 +97,8 @@ def fetch_delivery_check(spark: SparkSession, data_dir: str, deadline_seconds: i
     uuid = field("login.uuid").alias("uuid")
     traceable = is_filled(field("login.uuid"))
     messages = parse(read_messages(spark, data_dir), ["login.uuid"]).where(traceable)
-    sent = messages.select(uuid, epoch_micros(F.col("msg_ts")).alias("micros"), F.struct(*SEND_ORDER).alias("message"))
+    moments = messages.groupBy(uuid, epoch_micros(F.col("msg_ts")).alias("micros"))
+    sent = moments.agg(F.min(F.struct(*SEND_ORDER)).alias("message"))
 
     fetches = read_table(spark, data_dir, "fetched_users")
     wanted = fetches.where(traceable).select(

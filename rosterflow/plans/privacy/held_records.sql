@@ -1,6 +1,7 @@
 -- uses: parsed_messages
 SELECT
-    translate(nullif(trim(email, ' '), ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS subject_email,
+    translate(nullif(trim(email, ' '), ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        AS subject_email,
     * EXCLUDE (email)
 FROM (
     SELECT email, 'stored_profiles' AS dataset, email AS record_ref, written_at AS recorded_at, nat, city

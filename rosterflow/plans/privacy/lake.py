@@ -44,7 +44,8 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         {table.name: table.read(spark, data_dir).select(F.col(table.text).alias("text")) for table in TEXT_TABLES},
         "dataset",
     )
-    searches = (F.struct(F.lit(name).alias("data_class"), matches(F.col("text"), name).alias("found")) for name in PATTERNS)
+    text = F.col("text")
+    searches = (F.struct(F.lit(name).alias("data_class"), matches(text, name).alias("found")) for name in PATTERNS)
     found = texts.select("dataset", F.inline(F.array(*searches))).select(
         "dataset", "data_class", F.posexplode_outer("found").alias("match_no", "value")
     )

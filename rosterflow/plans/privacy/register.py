@@ -44,7 +44,8 @@ def message_minimization(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write a new archive of the messages with only the fields for which the register states a purpose."""
     needed = needed_leaves(read_table(spark, data_dir, "processing_register"))
     minimized = minimize(read_messages(spark, data_dir), needed)
-    return publish(minimized, f"{output_folder(spark, out_dir, 'message_minimization')}/minimized_messages").drop("msg_ts")
+    path = f"{output_folder(spark, out_dir, 'message_minimization')}/minimized_messages"
+    return publish(minimized, path).drop("msg_ts")
 
 
 def needed_leaves(register: DataFrame) -> set[str]:
@@ -82,7 +83,8 @@ def _message_holdings(messages: DataFrame) -> DataFrame:
     # One bit per leaf is all that needs to be shuffled to count each message once.
     bits = " + ".join(f"if(profile.{path} is null, 0L, {1 << at}L)" for at, path in enumerate(LEAVES))
     present = parse(messages).select(*POSITION, F.expr(bits).alias("bits")).distinct()
-    return _count_per_field(present, {path: F.expr(f"count_if(getbit(bits, {at}) = 1)") for at, path in enumerate(LEAVES)})
+    counts = {path: F.expr(f"count_if(getbit(bits, {at}) = 1)") for at, path in enumerate(LEAVES)}
+    return _count_per_field(present, counts)
 
 
 def _count_per_field(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Answering people's requests to see or to erase their data."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.json_text import lenient_text
 from rosterflow.functions.personal_data import matches
 from rosterflow.functions.text import ascii_lower, subject_of
+from rosterflow.functions.times import DEFAULT_AS_OF
 from rosterflow.operators.frames import stack, stack_named
 from rosterflow.operators.joins import Lookup, lookup_join, without_keys
 from rosterflow.operators.profiles import field, parse
@@ -40,11 +42,12 @@ class Holding(NamedTuple):
         return read_messages(spark, data_dir) if self is TOPIC else read_table(spark, data_dir, self.table)
 
     def records_of(self, rows: DataFrame, subjects: Lookup) -> DataFrame:
-        """The keys of the given subjects' records, with `subject_email` and whether each `is_due` for erasure."""
-        owned = self.with_email(rows).select(*self.keys, self.time, subject_of("email").alias("subject_email"))
+        """Keys, `subject_email` and `recorded_at` of the given subjects' records, and whether each `is_due` to go."""
+        owned = self.with_email(rows).select(
+            *self.keys, subject_of("email").alias("subject_email"), F.col(self.time).alias("recorded_at")
+        )
         requested = lookup_join(owned, subjects, ["subject_email"], self.keys, costly=True)
-        is_due = F.col(self.time) <= F.col("erase_until")
-        return requested.select(*self.keys, "subject_email", is_due.alias("is_due")).distinct()
+        return requested.selectExpr(*owned.columns, "recorded_at <= erase_until as is_due").distinct()
 
 
 def _profile_email(rows: DataFrame) -> DataFrame:
@@ -71,8 +74,7 @@ def subject_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     subjects = Lookup.of(erasures(read_table(spark, data_dir, "subject_requests")))
 
     def erase(holding: Holding) -> DataFrame:
-        rows = holding.read(spark, data_dir)
-        due = Lookup.of(holding.records_of(rows, subjects).where("is_due"))
+        due = Lookup.of(holding.records_of(holding.read(spark, data_dir), subjects).where("is_due"))
         kept = without_keys(read_table(spark, data_dir, holding.table), due, holding.keys)
         written = publish(kept, f"{out_dir}/{holding.table}")
         deleted = due.rows.select("subject_email", F.lit(holding.table).alias("deleted_from"))
@@ -92,6 +94,29 @@ def subject_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return publish(report.drop("overdue"), f"{out_dir}/erasure_report")
 
 
+def erasure_deadlines(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The people whose erasure is still to be done, with the days left until it is due; negative ones are overdue.
+
+    It is due one month after the earliest request that covers a record which is still held.
+    """
+    requests = read_table(spark, data_dir, "subject_requests")
+    subjects = Lookup.of(erasures(requests))
+    records = stack(*(holding.records_of(holding.read(spark, data_dir), subjects) for holding in HOLDINGS))
+    waiting = Lookup.of(
+        records.where("is_due")
+        .groupBy("subject_email")
+        .agg(F.count("*").alias("records_held"), F.min("recorded_at").alias("oldest_record_at"))
+    )
+    unmet = (
+        lookup_join(requests_of_kind(requests, "erase"), waiting, ["subject_email"], ["requested_at"])
+        .where("requested_at >= oldest_record_at")
+        .groupBy("subject_email", "records_held")
+        .agg(F.min("requested_at").alias("requested_at"))
+    )
+    due_on = F.add_months(F.to_date("requested_at"), 1)
+    return unmet.withColumns({"due_on": due_on, "days_left": F.datediff(due_on, F.lit(as_of))})
+
+
 def subject_access_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write, as JSON lines, every record held about each person who asked for access, without credentials.
 

@@ -1,4 +1,4 @@
-"""Deleting the profiles of people who have been inactive for too long."""
+"""Deleting outdated personal data: the profiles of inactive people, and raw records that have done their job."""
 
 from datetime import date, timedelta
 
@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import DEFAULT_AS_OF, instant
-from rosterflow.operators.frames import stack
+from rosterflow.operators.batches import partition_progress, uncommitted
+from rosterflow.operators.frames import stack, stack_named
+from rosterflow.operators.joins import Lookup, lookup_join
+from rosterflow.operators.logs import logged_at, split_lines
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.operators.sequences import with_rank
 from rosterflow.session import materialize, output_folder
 from rosterflow.sinks.profile_store import STORED_COLUMNS, ProfileStore
-from rosterflow.sinks.tables import publish
+from rosterflow.sinks.tables import publish, publish_all
 from rosterflow.sources.tables import read_checked, read_messages, read_table
 
 RETENTION_DAYS = 365
+RAW_RETENTION_DAYS = 30
 
 
 def retention_classify(
@@ -22,12 +26,13 @@ def retention_classify(
 ) -> DataFrame:
     """Decide for every stored person whether to keep or expire them, and number the expired, oldest first."""
     stored = read_table(spark, data_dir, "stored_profiles")
+    is_outdated = F.col("last_activity") < _cutoff(as_of, retention_days)
     people = materialize(
         _with_last_activity(stored, read_messages(spark, data_dir)).select(
             "email",
             "last_activity",
             F.datediff(F.lit(as_of), F.to_date("last_activity")).alias("idle_days"),
-            F.when(F.col("last_activity") < _cutoff(as_of, retention_days), "expire").otherwise("keep").alias("decision"),
+            F.when(is_outdated, "expire").otherwise("keep").alias("decision"),
         )
     )
     expired = with_rank(people.where("decision = 'expire'"), ["last_activity", "email"], "deletion_order")
@@ -65,6 +70,42 @@ def retention_purge(
     return store.read().select(*STORED_COLUMNS)
 
 
+def archive_purge(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    retention_days: int = RAW_RETENTION_DAYS,
+) -> DataFrame:
+    """Write the raw messages, fetches and logs without their outdated rows, and count what went.
+
+    They hold passwords and identity numbers, so they are kept for much less long than the store.
+    A message stays until the reader has committed it, and a log file until its last entry is outdated.
+    """
+    out_dir = output_folder(spark, out_dir, "archive_purge")
+    cutoff = _cutoff(as_of, retention_days)
+    archives = {name: read_table(spark, data_dir, name) for name in ("profile_messages", "fetched_users", "log_lines")}
+    messages, fetches, lines = archives.values()
+
+    progress = Lookup.of(partition_progress(read_table(spark, data_dir, "batch_offsets")))
+    is_recent = F.col("msg_ts") >= cutoff
+    last_entries = split_lines(lines).groupBy("log_file").agg(F.max(logged_at(F.col("prefix"))).alias("logged_at"))
+    old_files = Lookup.of(last_entries.where(F.col("logged_at") < cutoff).select("log_file"))
+    kept = {
+        "profile_messages": stack(messages.where(is_recent), uncommitted(messages.where(~is_recent), progress)),
+        "fetched_users": fetches.where(F.col("fetched_at") >= cutoff),
+        "log_lines": lookup_join(lines, old_files, ["log_file"], ["line_no"], "anti"),
+    }
+
+    counts = {
+        name: written.agg(F.count("*").alias("kept")).withColumn(
+            "deleted", archives[name].agg(F.count("*")).scalar() - F.col("kept")
+        )
+        for name, written in publish_all(kept, out_dir).items()
+    }
+    return publish(stack_named(counts, "dataset"), f"{out_dir}/archive_purge_counts")
+
+
 def _cutoff(as_of: date, retention_days: int) -> Column:
     return instant(as_of - timedelta(days=retention_days))
 

@@ -2,13 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.numbers import total
 from rosterflow.functions.text import email_domain, is_filled
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import Lookup, lookup_join
-from rosterflow.operators.profiles import accepted, field, parse
+from rosterflow.operators.profiles import accepted, current_users, field, parse
 from rosterflow.schemas import POSITION, SEND_ORDER
 from rosterflow.session import materialize, output_folder
 from rosterflow.sinks.tables import publish
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 SALT_SETTING = "spark.rosterflow.pseudonym.secret"
 DEMO_SALT = "demo-salt"
 
+# What the pseudonymous table tells about a person, from the most to the least widely known.
+QUASI_IDENTIFIERS = ("gender", "nat", "age", "email_domain")
+
 # The columns by which people are grouped for release, from the finest stage to the coarsest.
 RELEASE_STAGES = (
     ("gender", "age_band", "country", "state", "city"),
@@ -37,11 +41,10 @@ def pseudonymize_profiles(spark: SparkSession, data_dir: str, out_dir: str | Non
     salt = spark.conf.get(SALT_SETTING, DEMO_SALT)
     if salt == DEMO_SALT:
         log.warning("%s isn't set; anyone can recompute pseudonyms made with the demonstration salt", SALT_SETTING)
-    email = F.col("email")
     pseudonymous = accepted(read_messages(spark, data_dir), "email", "gender", "nat", "age").select(
         *POSITION,
-        F.sha2(F.concat(email, F.lit(salt)), 256).alias("email_hash"),
-        F.when(email.contains("@"), email_domain(email)).alias("email_domain"),
+        F.sha2(F.concat("email", F.lit(salt)), 256).alias("email_hash"),
+        _shareable_domain(),
         "gender",
         "nat",
         "age",
@@ -49,6 +52,29 @@ def pseudonymize_profiles(spark: SparkSession, data_dir: str, out_dir: str | Non
     return publish(pseudonymous, f"{output_folder(spark, out_dir, 'pseudonymize_profiles')}/pseudonymous_profiles")
 
 
+def reidentification_risk(spark: SparkSession, data_dir: str, min_users: int = 5) -> DataFrame:
+    """How many current users the columns of the pseudonymous table single out, as more of them are known.
+
+    `users_at_risk` are in a group of fewer than `min_users`, and `guess_rate` is the chance of
+    picking the right person from within their group.
+    """
+    users = current_users(read_messages(spark, data_dir), "gender", "nat", "age").select("*", _shareable_domain())
+    known = len(QUASI_IDENTIFIERS) - F.bit_count(F.grouping_id())
+    groups = users.rollup(*QUASI_IDENTIFIERS).agg(known.alias("known"), F.count("*").alias("size"))
+    size = F.col("size")
+    names = F.array_join(F.slice(F.lit(list(QUASI_IDENTIFIERS)), 1, F.col("known")), ",")
+    return (
+        groups.where(F.col("known") > 0)
+        .groupBy(names.alias("known_columns"))
+        .agg(
+            F.sum(size).alias("users"),
+            F.count_if(size == 1).alias("unique_users"),
+            total(F.when(size < min_users, size)).alias("users_at_risk"),
+            (F.count("*") / F.sum(size)).alias("guess_rate"),
+        )
+    )
+
+
 def anonymous_release(spark: SparkSession, data_dir: str, min_users: int = 5) -> DataFrame:
     """User counts in groups of at least `min_users`. Smaller groups are pooled stage by stage, and at last withheld."""
     age = F.col("age")
@@ -91,3 +117,8 @@ def credential_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = accounts.groupBy("digest").agg((F.count("*") - 1).alias("shared_with")).where(F.col("shared_with") > 0)
     counted = lookup_join(accounts, Lookup.of(shared), ["digest"], ["account_uuid"], "left")
     return counted.drop("digest").fillna(0, "shared_with")
+
+
+def _shareable_domain() -> Column:
+    """The email's domain; null if it has no '@', because that would show the whole address."""
+    return F.when(F.col("email").contains("@"), email_domain("email")).alias("email_domain")

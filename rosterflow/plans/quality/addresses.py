@@ -31,7 +31,8 @@ def postcode_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     body = F.col("msg_value").cast("string")
     typed = lost.withColumn("sent", F.explode(F.array(_postcode(body, "variant"))))
     json_type = F.schema_of_variant("sent")
-    text = F.when(json_type == "STRING", F.col("sent").cast("string")).otherwise(_postcode(quote_numbers(body), "string"))
+    number_as_written = _postcode(quote_numbers(body), "string")
+    text = F.when(json_type == "STRING", F.col("sent").cast("string")).otherwise(number_as_written)
     recovered = typed.where(json_type.rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)")).select(
         *POSITION, flat("email"), flat("country"), text.alias("postcode_text")
     )

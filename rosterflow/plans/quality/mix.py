@@ -1,11 +1,12 @@
-"""Shifts in who is being sent."""
+"""Days on which the messages are unlike those of other days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.aggregates import nationality_counts, share_of_total
-from rosterflow.operators.profiles import accepted
+from rosterflow.operators.profiles import accepted, field, parse_for
 from rosterflow.plans.dashboard.collections import read_documents
+from rosterflow.schemas import REQUIRED_FIELDS, SEND_ORDER
 from rosterflow.session import materialize, run_together
 from rosterflow.sources.tables import read_messages
 
@@ -34,3 +35,28 @@ def nationality_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum(excess).alias("distance"), F.count_if(F.col("usual_share").isNull()).alias("new_labels"))
     )
     return days.withColumn("distance", F.when(history.exists(), F.col("distance")))
+
+
+def missing_field_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0, min_missing: int = 5) -> DataFrame:
+    """The days on which a required field was missing far more often than usual, as after a bad release upstream.
+
+    That is `min_missing` times or more, and in over `factor` times its share of the JSON objects of all other days.
+    """
+    objects = parse_for(read_messages(spark, data_dir), ()).dropna(subset="profile")
+    flags = objects.select(*SEND_ORDER, *(field(name).isNull().alias(name) for name in REQUIRED_FIELDS)).distinct()
+    days = flags.groupBy(F.to_date("msg_ts").alias("msg_date")).agg(
+        F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in REQUIRED_FIELDS)
+    )
+
+    def on_other_days(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("field_name")) - F.col(name)
+
+    shares = days.unpivot(["msg_date", "messages"], list(REQUIRED_FIELDS), "field_name", "missing").select(
+        "msg_date",
+        "field_name",
+        "messages",
+        "missing",
+        (F.col("missing") / F.col("messages")).alias("share"),
+        F.try_divide(on_other_days("missing"), on_other_days("messages")).alias("usual_share"),
+    )
+    return shares.where((F.col("missing") >= min_missing) & (F.col("share") > factor * F.col("usual_share")))

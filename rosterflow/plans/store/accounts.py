@@ -80,7 +80,7 @@ def near_duplicates(stored: DataFrame) -> DataFrame:
         )
     )
     names = people.rows.groupBy(*keys, "name").count()
-    repeated = names.where(F.col("count") > 1).selectExpr(*keys, "name as name_a", "name as name_b", "0 as name_distance")
+    repeated = names.where("count > 1").selectExpr(*keys, "name as name_a", "name as name_b", "0 as name_distance")
     pairs = stack(repeated, similar_names(names, keys))
 
     def with_emails(rows: DataFrame, side: str, spread_by: str) -> DataFrame:

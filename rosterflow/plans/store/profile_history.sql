@@ -1,6 +1,9 @@
 -- uses: accepted_messages
 WITH marked AS (
-    SELECT *, lag(flat_row) OVER (PARTITION BY email ORDER BY msg_ts, msg_partition, msg_offset) IS DISTINCT FROM flat_row AS opens
+    SELECT
+        *,
+        lag(flat_row) OVER (PARTITION BY email ORDER BY msg_ts, msg_partition, msg_offset)
+            IS DISTINCT FROM flat_row AS opens
     FROM (
         SELECT *, (gender, full_name, birthdate, age, street, city, state, country, postcode, timezone, nat) AS flat_row
         FROM accepted_messages

@@ -2,7 +2,8 @@
 WITH actions AS (
     SELECT
         email,
-        CASE WHEN written_at IS NULL THEN 'inserted' WHEN msg_ts >= written_at THEN 'updated' ELSE 'kept' END AS merge_action
+        CASE WHEN written_at IS NULL THEN 'inserted' WHEN msg_ts >= written_at THEN 'updated' ELSE 'kept' END
+            AS merge_action
     FROM stored_profiles FULL JOIN current_users USING (email)
 )
 SELECT

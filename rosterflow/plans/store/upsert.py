@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.text import normalized_email
-from rosterflow.functions.times import epoch_micros
 from rosterflow.operators.profiles import accepted_deliveries, current_users
-from rosterflow.schemas import FLAT_COLUMNS, SEND_ORDER, VALUE_COLUMNS
+from rosterflow.schemas import FLAT_COLUMNS, SEND_ORDER
 from rosterflow.session import output_folder
 from rosterflow.sinks.profile_store import STORED_COLUMNS, ProfileStore
-from rosterflow.sinks.tables import publish
-from rosterflow.sources.tables import read_checked, read_messages, read_table
+from rosterflow.sources.tables import read_checked, read_messages
 
 
 def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,27 +22,9 @@ def profile_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     whether a row was inserted, updated or kept.
     """
     store = ProfileStore(spark, output_folder(spark, out_dir, "profile_store_merge"))
-    store.seed(read_checked(spark, data_dir, "stored_profiles"))
-    seeded = store.read(before=0, values=()).select("email", F.lit(True).alias("was_stored"))
+    stored = read_checked(spark, data_dir, "stored_profiles")
+    store.seed(stored)
+    seeded = stored.select("email", F.lit(True).alias("was_stored"))
     store.upsert(accepted_deliveries(read_messages(spark, data_dir), *FLAT_COLUMNS))
     action = F.when(F.col("msg_offset").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     return store.read().join(seeded, "email", "left").select(*STORED_COLUMNS, action.alias("merge_action"))
-
-
-def store_key_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the store with one row for all emails that differ only in case or padding."""
-    cleaned = collapse_keys(read_table(spark, data_dir, "stored_profiles"))
-    return publish(cleaned, f"{output_folder(spark, out_dir, 'store_key_cleanup')}/cleaned_profiles")
-
-
-def collapse_keys(stored: DataFrame) -> DataFrame:
-    """Per normalized email the row written last, ties going to the least original email."""
-    row = F.struct(*VALUE_COLUMNS, "written_at", "source_email")
-    preference = F.struct(-epoch_micros(F.col("written_at")), "source_email")
-    return (
-        stored.withColumnRenamed("email", "source_email")
-        .groupBy(normalized_email("source_email").alias("email"))
-        .agg(F.min_by(row, preference).alias("winner"), F.count("*").alias("merged_rows"))
-        .select("email", "winner.*", "merged_rows")
-        .select(*STORED_COLUMNS, "source_email", "merged_rows")
-    )

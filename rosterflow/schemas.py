@@ -79,6 +79,9 @@ ENVELOPE = record(
     msg_offset=LONG, msg_partition=LONG, topic=TEXT, msg_key=BYTES, msg_value=BYTES, msg_ts=TIME, ts_type=INT
 )
 
+# What every table about messages starts with.
+SENT = record(msg_partition=LONG, msg_offset=LONG, msg_ts=TIME)
+
 
 def walk(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     """Dotted path and type of every field at any depth, parents before their children."""

@@ -82,8 +82,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They are computed on entry. Writers that started on an empty cache would each compute them anew.
     """
+    # Without this setting, even a few rows would be kept, and written, in as many parts as a full shuffle has.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        rows.persist().count()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.times import epoch_micros
 from rosterflow.operators.keyed import greatest_per_key
-from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, SEND_ORDER, TEXT, conform
+from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, SEND_ORDER, conform
 from rosterflow.sinks.collections import batch_documents
 
 

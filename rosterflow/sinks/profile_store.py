@@ -52,7 +52,7 @@ class ProfileStore:
         return self._table.read(before, pick).where(~F.col("deleted")).drop("deleted")
 
     def upsert(self, profiles: DataFrame, batch_id: int | None = None, deletions: DataFrame | None = None) -> None:
-        """Store flat profiles that carry their message's time and position, as one batch.
+        """Store flat profiles that carry their message's time and position, in a stream under its `batch_id`.
 
         `deletions` are rows read from this store that leave it in the same atomic write.
         """
@@ -60,7 +60,11 @@ class ProfileStore:
         if deletions is not None:
             markers = deletions.drop(*VALUE_COLUMNS).withColumn("deleted", F.lit(True))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._table.append(rows, self._table.last_batch() + 1 if batch_id is None else batch_id)
+        self._table.append(rows, batch_id)
+
+    def compact(self) -> list[str]:
+        """Rewrite the store as one folder, without its overwritten and deleted rows. See `rewrite`."""
+        return self.rewrite(self.read())
 
     def rewrite(self, kept: DataFrame) -> list[str]:
         """Keep only the given rows of this store, and remove the files that held the others.

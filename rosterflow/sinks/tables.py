@@ -27,24 +27,32 @@ INITIAL_BATCH = -1
 # This many neighbouring writes are merged into one, and this many of those again, and so on.
 COMPACTION_WIDTH = 16
 
-_WRITE_NAME = re.compile(r"write_(\d+)_batches_(-?\d+)_to_(-?\d+)")
+_WRITE_NAME = re.compile(r"write_(\d+)(?:_batches_(-?\d+)_to_(-?\d+))?")
 
 
 class _Write(NamedTuple):
+    """One subfolder. An addition stands for no batch: it replaces nothing, and counts with the initial rows."""
+
     serial: int
-    first_batch: int
-    last_batch: int
+    first_batch: int = INITIAL_BATCH
+    last_batch: int = INITIAL_BATCH
+    is_addition: bool = False
 
     @property
     def name(self) -> str:
-        return f"write_{self.serial:08d}_batches_{self.first_batch}_to_{self.last_batch}"
+        batches = "" if self.is_addition else f"_batches_{self.first_batch}_to_{self.last_batch}"
+        return f"write_{self.serial:08d}{batches}"
 
     def covers(self, other: "_Write") -> bool:
-        return self.first_batch <= other.first_batch and other.last_batch <= self.last_batch
+        return not self.is_addition and self.first_batch <= other.first_batch and other.last_batch <= self.last_batch
 
 
 def _writes(names: list[str]) -> list[_Write]:
-    return sorted(_Write(*map(int, found.groups())) for found in map(_WRITE_NAME.fullmatch, names) if found)
+    found = (match.groups() for match in map(_WRITE_NAME.fullmatch, names) if match)
+    return sorted(
+        _Write(int(serial), int(first), int(last)) if first else _Write(int(serial), is_addition=True)
+        for serial, first, last in found
+    )
 
 
 class BatchTable:
@@ -95,15 +103,20 @@ class BatchTable:
         rows = only(rows) if only else rows
         return self._merge(rows) if len(folders) > 1 else rows
 
-    def append(self, rows: DataFrame, batch_id: int, is_merged: bool = False) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, is_merged: bool = False) -> None:
         """Add the rows of one batch, in place of whatever an earlier try of that batch wrote.
 
+        Rows from outside a stream have no `batch_id`, and leave the stream's numbering alone.
         `is_merged` promises one row per key, which saves a keyed table its shuffle.
         """
         rows = conform(rows, self._schema)
-        self._require_latest(batch_id)
-        self._compact(batch_id)
-        self._write(rows if is_merged else self._merge(rows), batch_id, batch_id)
+        if batch_id is None:
+            write = _Write(self._next_serial(), is_addition=True)
+        else:
+            self._require_latest(batch_id)
+            self._compact(batch_id)
+            write = _Write(self._next_serial(), batch_id, batch_id)
+        self._write(rows if is_merged else self._merge(rows), write)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, **options: object) -> None:
         """Make `rows` the whole table, as of `batch_id` in a stream. Keyed rows must be merged already."""
@@ -113,7 +126,7 @@ class BatchTable:
         else:
             self._require_latest(batch_id)
             self.discard_replaced(before=batch_id)
-        self._write(rows, INITIAL_BATCH, batch_id, **options)
+        self._write(rows, _Write(self._next_serial(), INITIAL_BATCH, batch_id), **options)
 
     def discard_replaced(self, before: int | None = None) -> None:
         """Remove the folders that this object wrote itself and that the table no longer reads."""
@@ -152,11 +165,12 @@ class BatchTable:
             self.discard_replaced(before=batch_id)
             reader = self._spark.read.schema(self._schema).format(self._file_format)
             rows = self._merge(reader.load([self._path(write) for write in recent]))
-            self._write(rows, min(write.first_batch for write in recent), batch_id - 1)
+            self._write(rows, _Write(self._next_serial(), min(write.first_batch for write in recent), batch_id - 1))
+
+    def _next_serial(self) -> int:
+        return 1 + max((write.serial for write in _writes(self._folder.children())), default=0)
 
-    def _write(self, rows: DataFrame, first_batch: int, last_batch: int, **options: object) -> None:
-        serial = 1 + max((write.serial for write in _writes(self._folder.children())), default=0)
-        write = _Write(serial, first_batch, last_batch)
+    def _write(self, rows: DataFrame, write: _Write, **options: object) -> None:
         writer = rows.write.format(self._file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.options(**options).save(self._path(write))
         self._own_writes.add(write)

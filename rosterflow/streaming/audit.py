@@ -7,11 +7,11 @@ from rosterflow.config import Config, replay_config
 from rosterflow.functions.json_text import utf8_text
 from rosterflow.functions.numbers import total
 from rosterflow.operators.profiles import parse
-from rosterflow.schemas import LONG, POSITION, TEXT, TIME, record
+from rosterflow.schemas import LONG, POSITION, SENT, TEXT, record
 from rosterflow.sinks.tables import BatchTable
 from rosterflow.streaming.runner import run_stream
 
-_RECORD = record(topic=TEXT, msg_partition=LONG, msg_offset=LONG, msg_ts=TIME, value_bytes=LONG, outcome=TEXT)
+_RECORD = record(SENT, topic=TEXT, value_bytes=LONG, outcome=TEXT)
 
 # The column of the report that counts each outcome.
 _OUTCOME_COLUMNS = {

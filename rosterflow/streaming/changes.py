@@ -12,14 +12,13 @@ from rosterflow.operators.joins import possible_matches
 from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.operators.sequences import by_send_order, with_previous
-from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, LONG, POSITION, SEND_ORDER, TEXT, TIME, VALUE_COLUMNS, record
+from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, LONG, POSITION, SEND_ORDER, SENT, TEXT, VALUE_COLUMNS, record
 from rosterflow.session import cached, run_together
 from rosterflow.sinks.tables import BatchTable
 from rosterflow.streaming.runner import first_deliveries, run_stream
 
-_MESSAGE = record(msg_partition=LONG, msg_offset=LONG, msg_ts=TIME)
 _CHANGE = record(column_name=TEXT, old_value=TEXT, new_value=TEXT)
-_FEED = record(_MESSAGE, email=TEXT, changes=ArrayType(_CHANGE), batch_id=LONG)
+_FEED = record(SENT, email=TEXT, changes=ArrayType(_CHANGE), batch_id=LONG)
 
 
 def stream_profile_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +33,7 @@ def keep_changes(spark: SparkSession, config: Config) -> DataFrame:
     state. The change table has one row per message with changes, which is written again when a late
     message slips in just before it.
     """
-    history = BatchTable(spark, f"{config.out_dir}/sent_profiles", record(_MESSAGE, FLAT_PROFILE))
+    history = BatchTable(spark, f"{config.out_dir}/sent_profiles", record(SENT, FLAT_PROFILE))
     last_written = partial(greatest_per_key, keys=POSITION, order=["batch_id"])
     feed = BatchTable(spark, f"{config.out_dir}/changes", _FEED, last_written)
 

@@ -11,7 +11,7 @@ from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import possible_matches
 from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.profiles import accepted_deliveries
-from rosterflow.operators.subjects import requests_of_kind
+from rosterflow.operators.subjects import is_erased, requests_of_kind, without_erased
 from rosterflow.schemas import FLAT_COLUMNS, SEND_ORDER, TEXT, TIME, record
 from rosterflow.session import cached, run_together
 from rosterflow.sinks.profile_store import ProfileStore
@@ -25,14 +25,15 @@ _ERASURE = record(subject_email=TEXT, erase_until=TIME)
 def stream_erasure_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream profiles and erasure requests into one store, so that no late message brings an erased person back."""
     config = replay_config(spark, data_dir, out_dir, "stream_erasure_filter")
-    return keep_erased_out(spark, config, replay(spark, data_dir, config.out_dir, "subject_requests"))
+    return keep_erased_out(spark, config, replay(spark, data_dir, config.out_dir, "subject_requests"), compact=True)
 
 
-def keep_erased_out(spark: SparkSession, config: Config, requests: FolderTopic) -> DataFrame:
+def keep_erased_out(spark: SparkSession, config: Config, requests: FolderTopic, compact: bool = False) -> DataFrame:
     """Upsert profiles and delete erased ones as both streams arrive, and return the store.
 
     A request deletes what is stored and is remembered against messages that are still to come. A
     message sent after the request is stored again. One saved progress covers both streams.
+    `compact` rewrites the store at the end, so that its files from this run hold no erased profile.
     """
     store = ProfileStore(spark, config.out_dir)
     erasures = BatchTable(spark, f"{config.out_dir}/erasures", _ERASURE, _latest_requests)
@@ -45,12 +46,10 @@ def keep_erased_out(spark: SparkSession, config: Config, requests: FolderTopic)
 
             asked_before = erasures.read(batch_id, only=lambda rows: possible_matches(rows, requester, sent, subject))
             barred = _latest_requests(stack(asked, asked_before))
-            is_barred = (subject == requester) & (F.col("msg_ts") <= F.col("erase_until"))
-            allowed = greatest_per_key(sent, ["email"], SEND_ORDER).join(barred, is_barred, "anti")
+            allowed = without_erased(greatest_per_key(sent, ["email"], SEND_ORDER), barred)
 
             stored = store.read(batch_id, lambda rows: possible_matches(rows, subject, asked, requester), values=())
-            is_erased = (subject == requester) & (F.col("written_at") <= F.col("erase_until"))
-            erased = stored.join(_latest_requests(asked), is_erased, "semi")
+            erased = stored.join(_latest_requests(asked), is_erased("written_at"), "semi")
             run_together(
                 spark, partial(store.upsert, allowed, batch_id, erased), partial(erasures.append, asked, batch_id)
             )
@@ -60,6 +59,8 @@ def keep_erased_out(spark: SparkSession, config: Config, requests: FolderTopic)
         requests_of_kind(requests.stream(spark), "erase").withColumnRenamed("requested_at", "erase_until"),
     )
     run_stream(both, write, config, "erasure")
+    if compact:
+        store.compact()
     return store.read().select(*FLAT_COLUMNS, F.col("written_at").alias("msg_ts"))
 
 

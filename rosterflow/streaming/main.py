@@ -11,7 +11,7 @@ from rosterflow.operators.aggregates import merged
 from rosterflow.operators.frames import stack, stack_named
 from rosterflow.operators.profiles import rejects, screen
 from rosterflow.plans.ingest.producer import publish_fetched
-from rosterflow.schemas import BYTES, LONG, TEXT, TIME, record
+from rosterflow.schemas import BYTES, LONG, SENT, TEXT, record
 from rosterflow.session import cached, output_folder, run_together
 from rosterflow.sinks.collections import Collections, Dashboard
 from rosterflow.sinks.connectors import Mirror
@@ -23,9 +23,7 @@ from rosterflow.streaming.runner import Watcher, first_deliveries, run_stream
 # The name under which each micro-batch's progress report carries its numbers of messages and rejects.
 SCREENING_METRICS = "screening"
 
-_QUARANTINE = record(
-    msg_partition=LONG, msg_offset=LONG, msg_ts=TIME, reason=TEXT, missing_fields=TEXT, value_bytes=LONG, msg_value=BYTES
-)
+_QUARANTINE = record(SENT, reason=TEXT, missing_fields=TEXT, value_bytes=LONG, msg_value=BYTES)
 
 
 class Outputs:

@@ -16,7 +16,9 @@ from rosterflow.sinks.tables import BatchTable
 from rosterflow.sources.tables import read_table
 from rosterflow.streaming.runner import run_stream
 
-_DELIVERED = record(msg_partition=LONG, msg_offset=LONG, replayed_batch_id=LONG, accepted=FLAG, email=TEXT, full_name=TEXT)
+_DELIVERED = record(
+    msg_partition=LONG, msg_offset=LONG, replayed_batch_id=LONG, accepted=FLAG, email=TEXT, full_name=TEXT
+)
 _POSITIONS = record(msg_partition=LONG, next_offset=LONG)
 
 
@@ -34,7 +36,8 @@ def resume(spark: SparkSession, config: Config, batch_offsets: DataFrame) -> Dat
     """
     delivered = BatchTable(spark, f"{config.out_dir}/delivered", _DELIVERED, merge=lambda rows: rows.distinct())
     positions = BatchTable(spark, f"{config.out_dir}/positions", _POSITIONS)
-    saved = Lookup.of(partition_progress(batch_offsets).selectExpr("msg_partition", "committed_offset as next_offset").dropna())
+    committed = partition_progress(batch_offsets).selectExpr("msg_partition", "committed_offset as next_offset")
+    saved = Lookup.of(committed.dropna())
     # A batch that reaches beyond a partition's committed offset can't have been committed there.
     unfinished = batch_offsets.where(F.col("committed_at").isNull())
 
@@ -44,7 +47,9 @@ def resume(spark: SparkSession, config: Config, batch_offsets: DataFrame) -> Dat
             reached = batch.select("msg_partition", (F.col("msg_offset") + 1).alias("next_offset"))
             known = stack(reached, saved.rows, positions.read(before=batch_id))
             furthest = known.groupBy("msg_partition").agg(F.max("next_offset").alias("next_offset"))
-            run_together(spark, partial(delivered.append, rows, batch_id), partial(positions.replace, furthest, batch_id))
+            run_together(
+                spark, partial(delivered.append, rows, batch_id), partial(positions.replace, furthest, batch_id)
+            )
 
     stream, start = config.topic.stream(spark).alias("message"), saved.hinted().alias("start")
     is_done = F.expr("message.msg_partition = start.msg_partition and msg_offset < next_offset")

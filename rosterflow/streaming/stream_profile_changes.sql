@@ -8,7 +8,8 @@ WITH cells AS (
         FROM accepted_messages
     )
     UNPIVOT INCLUDE NULLS (
-        value FOR column_name IN (gender, full_name, birthdate, age, street, city, state, country, postcode, timezone, nat)
+        value FOR column_name
+        IN (gender, full_name, birthdate, age, street, city, state, country, postcode, timezone, nat)
     )
 )
 SELECT

@@ -15,5 +15,6 @@ SELECT
     min(msg_ts) AS first_ts,
     max(msg_ts) AS last_ts
 FROM parsed_messages
-JOIN (SELECT topic, msg_partition, count(*) AS deliveries FROM profile_messages GROUP BY ALL) USING (topic, msg_partition)
+JOIN (SELECT topic, msg_partition, count(*) AS deliveries FROM profile_messages GROUP BY ALL)
+    USING (topic, msg_partition)
 GROUP BY ALL

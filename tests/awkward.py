@@ -23,6 +23,7 @@ BIRTHDATES = [
     *("1934-01-01", "0001-01-01", "0000-01-01", "1582-10-10", "1990-6-17T0", " 1990-06-17", "", None),
 ]
 AGES = [33, 33, 31, 0, 90, -1, 2**31 - 1, None]
+POSTCODES = ["0123", "AB1 2CD", " ", "", "true", 2**31, 1.5, [1], False]
 TEXTS = [
     *("write to user1@example.com or USER1@example.com.", "a@b.cc@d.ee x.y@example.com1z@example.org", "", None),
     *("é192.0.2.1é _192.0.2.1 1.2.3.4.5 1234.1.1.1", "1234567890123456é 12345678901234567 x1234567890123456"),
@@ -111,7 +112,7 @@ def _body(random: Random):
             _profile(random, nat=ABSENT, Nat="XA"),
             _profile(random, name=random.choice([{}, "Ana", [1]])),
             _profile(random, dob__age=random.choice(["33", 33.5, 2**31, True, {"years": 3}])),
-            _profile(random, location__postcode=random.choice(["0123", "AB1 2CD", " ", "", "true", 2**31, 1.5, [1], False])),
+            _profile(random, location__postcode=random.choice(POSTCODES)),
             _profile(random, location__coordinates__longitude=12.5, tags={"nat": 5}, **{"name.first": None}),
         ]
     )
@@ -143,7 +144,8 @@ def _fetches(random: Random) -> list[dict]:
 
 def _stored(random: Random) -> list[dict]:
     cutoff = datetime(2023, 1, 1)
-    names = ["Ms Ana Velko", "MS ANA VELKO", "Ms Ana Velk😀", "Mr Ana Velk", "Ms Ána Velkoo", "Ms ána Velko", "", "ab", None]
+    names = ["Ms Ana Velko", "MS ANA VELKO", "Ms Ana Velk😀", "Mr Ana Velk", "Ms Ána Velkoo", "Ms ána Velko"]
+    names += ["", "ab", None]
     return [
         {
             "email": email,
@@ -195,7 +197,8 @@ def _documents(random: Random, label: str, values: list, count: str) -> list[dic
 
 
 def _log_lines(random: Random) -> list[dict]:
-    stamps = ["2023-12-01 10:00:00,123", "2024-03-10 02:30:00,000", "2023-02-30 10:00:00,000", "0000-01-01 00:00:00,000"]
+    stamps = ["2023-12-01 10:00:00,123", "2024-03-10 02:30:00,000"]
+    stamps += ["2023-02-30 10:00:00,000", "0000-01-01 00:00:00,000"]
     levels = [" - ERROR - ", " [ERROR] ", " - INFO - ", " [ERRORS] ", " - error - ", " [ERROR]"]
     texts = [
         *(text for text in TEXTS if text is not None),

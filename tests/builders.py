@@ -90,6 +90,17 @@ def stored(email: str, seconds: float = 0, **columns) -> dict:
     return {"email": email, "written_at": at(seconds), **columns}
 
 
+def request(request_id: int, kind: str, email: str, seconds: float = 100) -> dict:
+    """A data-protection request."""
+    return {"request_id": request_id, "email": email, "kind": kind, "requested_at": at(seconds)}
+
+
+def batch_end(batch_id: int, end_offset: int, is_committed: bool = True, partition: int = 0) -> dict:
+    """A row of the reader's saved progress."""
+    times = {"planned_at": START, "committed_at": at(1) if is_committed else None}
+    return {"batch_id": batch_id, "msg_partition": partition, "end_offset": end_offset, **times}
+
+
 def log_file(name: str, *lines: str, component: str = "store") -> list[dict]:
     """The rows of one log file."""
     return [

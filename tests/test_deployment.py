@@ -13,9 +13,10 @@ from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE
 from rosterflow.session import shared_folder
 from rosterflow.sinks.connectors import CassandraProfiles, MongoCollections
+from rosterflow.sinks.profile_store import ProfileStore
 from rosterflow.sinks.tables import read_published
 from rosterflow.sources.topic import KafkaTopic, from_kafka, to_kafka
-from tests.builders import add_segment, at, message, profile, stored, table, write_tables
+from tests.builders import add_segment, at, message, profile, request, stored, table, write_tables
 from tests.compare import assert_matches_sql, tuples
 
 
@@ -50,12 +51,18 @@ def test_the_commands_take_fetched_profiles_to_the_dashboard(spark, command, con
     assert "Average Age: " in capsys.readouterr().out
     assert sorted(folder.name for folder in (tmp_path / "progress").iterdir()) == ["audit", "main"]
 
+    profiles = tuples(ProfileStore(spark, f"{tmp_path}/out").read())
+    batch_folders = sorted(map(str, (tmp_path / "out" / "profiles").iterdir()))
+    command("compact", "--config", config_file)
+    assert capsys.readouterr().out.split() == batch_folders
+    assert tuples(read_published(spark, f"{tmp_path}/out/profiles").drop("deleted")) == profiles
+
 
 def test_further_streams_follow_the_same_topic_with_their_own_progress(spark, command, config_file, tmp_path):
     add_segment(tmp_path / "topic", [message(1, profile()), message(2, profile(email="ben@example.com"))])
     data = write_tables(tmp_path / "data", stored_profiles=[stored("ana@example.com")])
-    request = {"request_id": 1, "email": "ben@example.com", "kind": "erase", "requested_at": at(5)}
-    add_segment(tmp_path / "desk" / "subject_requests.parquet", [request], "subject_requests")
+    requests = [request(1, "erase", "ben@example.com")]
+    add_segment(tmp_path / "desk" / "subject_requests.parquet", requests, "subject_requests")
 
     command("stream", "sessions", "--config", config_file)
     command("stream", "new_users", "--config", config_file, "--data", data)
@@ -68,7 +75,9 @@ def test_further_streams_follow_the_same_topic_with_their_own_progress(spark, co
         command("stream", "user_totals", "--config", config_file)
 
 
-def test_the_dashboard_refreshes_every_minute_and_keeps_two_versions(command, config_file, small_data, tmp_path, monkeypatch):
+def test_the_dashboard_refreshes_every_minute_and_keeps_two_versions(
+    command, config_file, small_data, tmp_path, monkeypatch
+):
     pauses = []
 
     def sleep(seconds: float) -> None:
@@ -90,6 +99,12 @@ def test_a_job_runs_by_name_with_its_parameters(spark, command, small_data, tmp_
             command("run", "top_email_domains", "--data", small_data, "--set", setting)
 
 
+def test_the_readme_describes_every_job_and_stream(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert not [name for name, job in catalog.JOBS.items() if f"| `{name}` | {catalog.purpose(job)} |" not in readme]
+    assert not [name for name in cli.STREAMS if f"\n| `{name}` " not in readme]
+
+
 def test_every_job_is_listed_with_its_purpose(command, capsys):
     command("list")
     listing = capsys.readouterr().out

@@ -53,7 +53,8 @@ def test_rolling_users_come_from_small_daily_sketches(spark, data, tmp_path):
     assert sorted(row.msg_date for row in rows) == sorted({day for day, _ in pairs})
     for row in rows:
         for estimate, days in ((row.users_day, 1), (row.users_week, 7), (row.users_total, 10_000)):
-            assert_near(estimate, (email for day, email in pairs if row.msg_date - timedelta(days) < day <= row.msg_date))
+            since = row.msg_date - timedelta(days)
+            assert_near(estimate, (email for day, email in pairs if since < day <= row.msg_date))
     sketches = [row.users for row in read_published(spark, f"{tmp_path}/daily_users").collect()]
     assert all(len(sketch) < 17_000 and b"example" not in sketch for sketch in sketches)
 
@@ -70,7 +71,8 @@ def test_age_quantiles(spark, data):
 def test_commit_delays(spark, data):
     delays = grouped(expected(data, "commit_delays").fetchall())
     rows = approx_commit_delay(spark, data).collect()
-    assert {row.msg_date: row[1:3] for row in rows} == {day: (len(values), max(values)) for day, values in delays.items()}
+    exact = {day: (len(values), max(values)) for day, values in delays.items()}
+    assert {row.msg_date: row[1:3] for row in rows} == exact
     for row in rows:
         for estimate, quantile in ((row.p50_ms, 0.5), (row.p95_ms, 0.95), (row.p99_ms, 0.99)):
             assert_quantile(estimate, delays[row.msg_date], quantile, 0.005)
@@ -79,7 +81,8 @@ def test_commit_delays(spark, data):
 def assert_frequent_domains(spark, data: str, counts: Counter) -> None:
     rows = approx_frequent_domains(spark, data).collect()
     messages = counts.total()
-    assert {domain for domain, count in counts.items() if count >= 0.01 * messages} <= {row.email_domain for row in rows}
+    frequent = {domain for domain, count in counts.items() if count >= 0.01 * messages}
+    assert frequent <= {row.email_domain for row in rows}
     for row in rows:
         assert counts[row.email_domain] >= 0.005 * messages and row.total_messages == messages
         assert abs(row.approx_count - counts[row.email_domain]) <= 0.005 * messages

@@ -6,6 +6,7 @@ from rosterflow import expected_sql
 from rosterflow.catalog import JOBS
 from rosterflow.session import session_settings
 from tests.compare import assert_matches_sql
+from tests.plans import UNSCALABLE, physical_plan, record_plans
 
 EXACT_JOBS = [name for name in JOBS if expected_sql.has_statement(name)]
 
@@ -15,10 +16,15 @@ def test_on_sample_data(spark, sample_data, name):
     assert_matches_sql(JOBS[name](spark, sample_data), sample_data, name)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_data_with_the_joins_of_large_inputs(spark, awkward_data, name):
+@pytest.mark.parametrize("name", JOBS)
+def test_on_awkward_data_with_the_joins_of_large_inputs(spark, awkward_data, monkeypatch, name):
+    plans = record_plans(spark, monkeypatch)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, name)
+        result = JOBS[name](spark, awkward_data)
+        plans.append(physical_plan(result))
+        if name in EXACT_JOBS:
+            assert_matches_sql(result, awkward_data, name)
+    assert not [operator for operator in UNSCALABLE for plan in plans if operator in plan]
 
 
 @pytest.mark.parametrize("name", JOBS)

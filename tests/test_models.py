@@ -34,7 +34,8 @@ def test_nationalities_are_predicted_at_least_as_well_as_by_country_alone(spark,
     for _, _, role, nat, country in profiles:
         seen[country][nat] += role == "train"
     usual = {country: min(+nats, key=lambda nat: (-nats[nat], nat), default=None) for country, nats in seen.items()}
-    baseline = [country is not None and usual[country] == nat for _, _, role, nat, country in profiles if role == "test"]
+    held_out = [(nat, country) for _, _, role, nat, country in profiles if role == "test"]
+    baseline = [country is not None and usual[country] == nat for nat, country in held_out]
     right = sum(row.predicted_nat == row.actual_nat for row in predictions)
     assert right >= sum(baseline) - 0.02 * len(baseline)
     trained = {nat for nats in seen.values() for nat in +nats}

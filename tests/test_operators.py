@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import floor_div
-from rosterflow.operators import graph
-from rosterflow.operators.joins import Lookup, lookup_join, possible_matches
+from rosterflow.operators import graph, joins
+from rosterflow.operators.joins import Lookup, lookup_join, possible_matches, with_keys, without_keys
 from rosterflow.operators.sequences import (
+    NUMBERS_PER_BLOCK,
     Ordering,
+    by_send_order,
     running_count,
     running_max,
     with_least_ahead,
@@ -34,17 +36,22 @@ def series() -> dict[str, list[tuple[int, int]]]:
     }
 
 
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def series_rows(spark, series):
     rows = [(key, *point) for key, points in series.items() for point in points]
     return frame(spark, "key string, position long, value long", rows)
 
 
-def small_blocks() -> Ordering:
-    return Ordering(["key"], ["position"], floor_div(F.col("position"), 7))
+@pytest.fixture(params=[(7,), (5, 40)], ids=["one cut", "two cuts"])
+def small_blocks(request) -> Ordering:
+    return Ordering(["key"], ["position"], [floor_div(F.col("position"), size) for size in request.param])
 
 
-def test_the_previous_row_is_found_across_blocks(spark, series):
-    linked = with_previous(series_rows(spark, series), small_blocks(), ["value"])
+def test_the_previous_row_is_found_across_blocks(spark, series, small_blocks):
+    linked = with_previous(series_rows(spark, series), small_blocks, ["value"])
     wanted = [
         (key, position, before)
         for key, points in series.items()
@@ -53,9 +60,9 @@ def test_the_previous_row_is_found_across_blocks(spark, series):
     assert_same_rows(tuples(linked, "key", "position", "previous.value"), wanted)
 
 
-def test_running_figures_carry_across_blocks(spark, series):
-    rows = running_max(series_rows(spark, series), small_blocks(), "highest", F.col("value"), own_row=False)
-    rows = running_count(rows, small_blocks(), "odd", F.col("value") % 2 == 1)
+def test_running_figures_carry_across_blocks(spark, series, small_blocks):
+    rows = running_max(series_rows(spark, series), small_blocks, "highest", F.col("value"), own_row=False)
+    rows = running_count(rows, small_blocks, "odd", F.col("value") % 2 == 1)
     wanted = []
     for key, points in series.items():
         positions, values = zip(*points)
@@ -64,6 +71,21 @@ def test_running_figures_carry_across_blocks(spark, series):
     assert_same_rows(tuples(rows, "key", "position", "highest", "odd"), wanted)
 
 
+def test_a_burst_with_one_key_and_one_timestamp_is_ordered_by_many_tasks(spark):
+    size = 24 * NUMBERS_PER_BLOCK
+    burst = spark.range(size).selectExpr(
+        "'busy' as key", "timestamp_ntz '2023-12-01' as msg_ts", "0L as msg_partition", "id as msg_offset"
+    )
+    ordering = by_send_order("key")
+    checked = (
+        with_previous(burst, ordering, ["msg_offset"]).where("coalesce(previous.msg_offset, -1) = msg_offset - 1"),
+        running_count(burst, ordering, "number", F.lit(True)).where("number = msg_offset + 1"),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for per_task in map(rows_per_task, checked):
+            assert sum(per_task) == size and max(per_task) < size / 3
+
+
 def test_the_as_of_join_takes_the_least_value_ahead(spark, series):
     probes = [(key, position) for key in (*series, "unknown") for position in range(-210, 210, 3)]
     rows = frame(spark, "key string, position long", probes)
@@ -96,14 +118,23 @@ def test_a_lookup_beyond_the_threshold_spreads_a_busy_key_over_the_tasks(spark):
         assert Lookup.of(frame(spark, "key int, text string", [(1, "short")])).fits_broadcast()
         lookup = Lookup.of(frame(spark, "key int, text string", [(1, "long" * 300)]))
         rows = frame(spark, "id int, key int", [(number, 1) for number in range(4000)])
-        plain, salted = (
-            [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-            for joined in (rows.join(lookup.hinted(), "key"), lookup_join(rows, lookup, ["key"], ["id"]))
-        )
+        plain = rows_per_task(rows.join(lookup.hinted(), "key"))
+        salted = rows_per_task(lookup_join(rows, lookup, ["key"], ["id"]))
     assert plain == [4000]
     assert sum(salted) == 4000 and max(salted) < 2000
 
 
+@pytest.mark.parametrize("filter_words", [1, 2, 1000], ids=["overfull", "crowded", "sparse"])
+def test_keys_split_a_table_exactly_however_full_the_key_filter_is(spark, either_join, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    rows = [(f"text{number}", number % 2, number) for number in range(400)]
+    wide = frame(spark, "text string, part long, id long", rows)
+    chosen = Lookup.of(frame(spark, "id long, part long", [(number, 0) for number in range(50)]))
+    inside = {row for row in rows if row[1] == 0 and row[2] < 50}
+    assert tuples(with_keys(wide, chosen, ["part", "id"])) == sorted(inside)
+    assert tuples(without_keys(wide, chosen, ["part", "id"])) == sorted(set(rows) - inside)
+
+
 def test_possible_matches_keep_every_wanted_row_and_few_others(spark):
     key = F.col("id")
     found = {row.id for row in possible_matches(spark.range(100_000), key, spark.range(0, 100_000, 97), key).collect()}

@@ -110,7 +110,8 @@ def test_published_messages_parse_back_to_the_fetched_profiles(spark, data, tmp_
     published = publish_profiles(spark, data, str(tmp_path))
     assert_matches_sql(published.drop("msg_value"), data, "published_fields")
     parsed = published.select("fetch_id", F.when(~F.col("is_null_body"), F.from_json("msg_value", PROFILE)))
-    assert dict(parsed.collect()) == dict(read_table(spark, data, "fetched_users").select("fetch_id", "profile").collect())
+    fetched = read_table(spark, data, "fetched_users").select("fetch_id", "profile")
+    assert dict(parsed.collect()) == dict(fetched.collect())
 
 
 def test_the_domain_follows_the_last_at_sign(spark):

@@ -20,7 +20,8 @@ from rosterflow.plans.privacy.safeguards import SALT_SETTING, pseudonymize_profi
 from rosterflow.session import session_settings
 from rosterflow.sinks.tables import read_published
 from rosterflow.sources.tables import read_table, table_path
-from tests.builders import at, log_file, message, profile, stored, table, write_tables
+from rosterflow.streaming.erasure import stream_erasure_filter
+from tests.builders import at, log_file, message, profile, request, stored, table, write_tables
 from tests.compare import assert_matches_sql, expected, tuples
 
 YEAR = 365 * 86_400
@@ -31,10 +32,6 @@ def everything_in(folder: Path) -> str:
     return "".join(str(pq.read_table(file).to_pylist()) for file in folder.rglob("*.parquet"))
 
 
-def request(kind: str, email: str, seconds: float = 100) -> dict:
-    return {"request_id": 1, "email": email, "kind": kind, "requested_at": at(seconds)}
-
-
 @pytest.fixture
 def two_people(tmp_path) -> str:
     ana, ben = profile(), profile(email="ben@example.com")
@@ -43,14 +40,15 @@ def two_people(tmp_path) -> str:
         profile_messages=[message(1, ana), message(1, ana), message(2, ben), message(2, ben), message(3, b"\xff")],
         fetched_users=[{"fetch_id": 1, "fetched_at": at(100), "profile": ana}, {"fetch_id": 2, "fetched_at": at(1)}],
         stored_profiles=[stored("Ana@example.com "), stored("ben@example.com")],
-        subject_requests=[request("erase", "ANA@example.com"), request("access", "ana@example.com") | {"request_id": 2}],
+        subject_requests=[request(1, "erase", "ANA@example.com"), request(2, "access", "ana@example.com")],
     )
 
 
 def test_erasure_removes_every_copy_and_nothing_else(spark, two_people, tmp_path):
     out, again = tmp_path / "out", tmp_path / "again"
     subject_erasure(spark, two_people, str(out))
-    for name, others in (("profile_messages", "msg_offset > 1"), ("fetched_users", "fetch_id = 2"), ("stored_profiles", "email > 'b'")):
+    kept = {"profile_messages": "msg_offset > 1", "fetched_users": "fetch_id = 2", "stored_profiles": "email > 'b'"}
+    for name, others in kept.items():
         assert "ana@" not in everything_in(out / name).lower()
         written = read_published(spark, str(out / name))
         assert tuples(written) == tuples(read_table(spark, two_people, name).where(others))
@@ -65,6 +63,17 @@ def test_erasure_fails_if_a_written_table_still_holds_the_records(spark, two_peo
         subject_erasure(spark, two_people)
 
 
+def test_no_file_of_the_streamed_store_holds_an_erased_profile(spark, tmp_path):
+    others = [request(number, "access", "ben@example.com") for number in (1, 2)]
+    data = write_tables(
+        tmp_path / "data",
+        profile_messages=[message(1, profile()), message(2, profile(email="ben@example.com"))],
+        subject_requests=[*others, request(3, "erase", "ana@example.com")],
+    )
+    assert tuples(stream_erasure_filter(spark, data, str(tmp_path)), "email") == [("ben@example.com",)]
+    assert "ana@" not in everything_in(tmp_path / "profiles")
+
+
 def test_the_access_export_lists_every_record(spark, data, either_join):
     assert_matches_sql(subject_access_export(spark, data).drop("content"), data, "access_records")
 
@@ -93,7 +102,11 @@ def test_a_minimized_message_holds_only_the_needed_values(spark):
 def aging_store(tmp_path) -> str:
     return write_tables(
         tmp_path / "data",
-        stored_profiles=[stored("gone@example.com", -2 * YEAR), stored("ana@example.com", -2 * YEAR), stored("recent", -YEAR / 2)],
+        stored_profiles=[
+            stored("gone@example.com", -2 * YEAR),
+            stored("ana@example.com", -2 * YEAR),
+            stored("recent", -YEAR / 2),
+        ],
         profile_messages=[message(1, profile())],
     )
 
@@ -177,11 +190,18 @@ def test_names_and_addresses_are_found_in_prose_markup_and_logged_json(spark, tm
 
 
 def test_stored_people_are_found_in_the_records_that_the_consumer_logged(spark, sample_data):
-    known = {name.split(" ", 1)[1] for (name,) in read_table(spark, sample_data, "stored_profiles").select("full_name").dropna().collect()}
-    logged = expected(sample_data, "log_parse").filter("line_count = 1").select(
-        "log_file || ':' || line_no, TRY_CAST(split_part(message, 'got record: ', 2) AS JSON) ->> ['$.name.first', '$.name.last']"
+    full_names = read_table(spark, sample_data, "stored_profiles").select("full_name").dropna().collect()
+    known = {name.split(" ", 1)[1] for (name,) in full_names}
+    entries = expected(sample_data, "log_parse").filter("line_count = 1")
+    logged = entries.select(
+        "log_file || ':' || line_no,"
+        " TRY_CAST(split_part(message, 'got record: ', 2) AS JSON) ->> ['$.name.first', '$.name.last']"
     )
-    names = {(line, " ".join(parts)) for line, parts in logged.fetchall() if parts and all(part and part.isalpha() for part in parts)}
+    names = {
+        (line, " ".join(parts))
+        for line, parts in logged.fetchall()
+        if parts and all(part and part.isalpha() for part in parts)
+    }
     wanted = {(line, name) for line, name in names if name in known}
     found = set(tuples(free_text_name_discovery(spark, sample_data), "record_ref", "mention"))
     assert len(wanted) > 20 and wanted <= found

@@ -10,7 +10,8 @@ from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.plans.dashboard.collections import batch_aggregates_backfill, collection_compaction, dashboard_refresh
 from rosterflow.plans.ingest.load import Unbalanced, profile_ingest, sink_reconcile
 from rosterflow.plans.store.checks import store_contract_check
-from rosterflow.plans.store.upsert import collapse_keys, profile_store_merge, store_key_cleanup
+from rosterflow.plans.store.repairs import collapse_keys, store_key_cleanup
+from rosterflow.plans.store.upsert import profile_store_merge
 from rosterflow.schemas import FLAT_COLUMNS, LONG, SchemaMismatch, record
 from rosterflow.sinks import tables
 from rosterflow.sinks.profile_store import STORED_COLUMNS, ProfileStore
@@ -41,6 +42,16 @@ def test_a_batch_written_again_replaces_its_first_try(spark, tmp_path):
     assert numbers(second_run, before=1) == [0, 1]
 
 
+def test_rows_from_outside_a_stream_outlast_its_next_batch_and_its_replays(spark, tmp_path):
+    batch_table = BatchTable(spark, str(tmp_path), NUMBERS)
+    batch_table.replace(spark.range(1))
+    for number, batch_id in ((1, 0), (2, None), (3, None), (1, 0), (4, 1)):
+        batch_table.append(spark.range(number, number + 1), batch_id)
+    assert numbers(batch_table) == [0, 1, 2, 3, 4]
+    batch_table.replace(spark.range(9, 10))
+    assert numbers(batch_table) == [9]
+
+
 def test_a_stream_with_other_progress_cannot_overwrite_batches(spark, tmp_path):
     batch_table = BatchTable(spark, str(tmp_path), NUMBERS)
     batch_table.append(spark.range(1), 3)
@@ -101,7 +112,8 @@ def test_the_store_refuses_missing_and_mistyped_columns(spark, tmp_path):
 
 def test_the_check_of_the_store_fails_on_a_missing_column(spark, small_data, tmp_path):
     Path(table_path(tmp_path, "profile_messages")).symlink_to(table_path(small_data, "profile_messages"))
-    read_table(spark, small_data, "stored_profiles").drop("state").write.parquet(table_path(tmp_path, "stored_profiles"))
+    incomplete = read_table(spark, small_data, "stored_profiles").drop("state")
+    incomplete.write.parquet(table_path(tmp_path, "stored_profiles"))
     with pytest.raises(SchemaMismatch, match="state"):
         store_contract_check(spark, str(tmp_path))
 
