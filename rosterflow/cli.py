@@ -17,6 +17,7 @@ from rosterflow.session import build_session
 from rosterflow.sinks.collections import Collections, Dashboard
 from rosterflow.sinks.profile_store import ProfileStore
 from rosterflow.sinks.tables import publish
+from rosterflow.snapshot import write_snapshot
 from rosterflow.sources.tables import read_checked, table_path
 from rosterflow.sources.topic import FolderTopic
 from rosterflow.streaming.aggregates import keep_collections
@@ -31,6 +32,9 @@ from rosterflow.streaming.windows import keep_hourly_nationalities, keep_reject_
 
 REFRESH_SECONDS = 60
 
+# One of the two forms that the log jobs can parse.
+LOG_FORMAT = "%(asctime)s - %(levelname)s - %(message)s"
+
 # The streams that can follow a topic, each with the table that it needs besides, if any.
 STREAMS = {
     "main": (keep_health, None),
@@ -49,7 +53,8 @@ STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
+    logging.basicConfig(format=LOG_FORMAT)
+    logging.getLogger("rosterflow").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     options.command(options)
 
@@ -81,6 +86,10 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--interval", type=float, default=REFRESH_SECONDS, help="seconds between refreshes")
     dashboard.add_argument("--once", action="store_true", help="refresh once and end")
 
+    snapshot = configured("snapshot", _snapshot)
+    snapshot.add_argument("--data", required=True, help="a new folder for the tables")
+    snapshot.add_argument("--logs", help="folder with a subfolder of log files per component")
+
     command("list", _list)
     run = command("run", _run)
     run.add_argument("job", choices=catalog.JOBS, metavar="JOB")
@@ -139,6 +148,12 @@ def _dashboard(options: argparse.Namespace) -> None:
         time.sleep(max(due - time.monotonic(), 0))
 
 
+def _snapshot(options: argparse.Namespace) -> None:
+    """Copy the deployment's topic, outputs, progress and logs into input tables for the jobs."""
+    config = load_config(options.config)
+    write_snapshot(build_session(config.spark), config, options.data, options.logs)
+
+
 def _list(options: argparse.Namespace) -> None:
     """List the jobs with their parameters."""
     for subject, jobs in catalog.JOBS_BY_SUBJECT.items():

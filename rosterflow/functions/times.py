@@ -39,6 +39,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return instant(_EPOCH) + F.lit(_MICROSECOND) * micros
 
 
+def without_zone(moment: Column) -> Column:
+    """One of Spark's ordinary timestamps as the zone-less one that shows its time in UTC."""
+    return from_epoch_micros(F.unix_micros(moment))
+
+
 def period_number(moment: Column, length: timedelta) -> Column:
     """How many whole periods of the given length lie between 1970 and `moment`."""
     return floor_div(epoch_micros(moment), length // _MICROSECOND)

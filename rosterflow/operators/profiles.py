@@ -13,7 +13,17 @@ from pyspark.sql.types import ArrayType, DataType
 from rosterflow.functions.json_text import STANDARD_JSON, utf8_text
 from rosterflow.functions.text import names_where, spaced
 from rosterflow.operators.keyed import greatest_per_key
-from rosterflow.schemas import FLAT_COLUMNS, LEAVES, POSITION, PROFILE, REQUIRED_FIELDS, SEND_ORDER, narrow
+from rosterflow.schemas import (
+    FLAT_COLUMNS,
+    LEAVES,
+    POSITION,
+    PROFILE,
+    REQUIRED_FIELDS,
+    SEND_ORDER,
+    TEXT,
+    narrow,
+    record,
+)
 
 # The profile leaves behind each flat column. Several leaves are joined by spaces.
 FLAT_SOURCES = {
@@ -37,15 +47,24 @@ QUARANTINE_COLUMNS = (*POSITION, "msg_ts", "reason", "missing_fields", "value_by
 def with_json(rows: DataFrame, name: str, text: Column, schema: DataType) -> DataFrame:
     """Add the column `name`: `text` parsed by `schema`, or null unless it is exactly one such JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the head of a two-element array, whose end is only reached if nothing follows.
+    Spark's parser is lenient in two ways. It ignores whatever follows the first value, so the text
+    is parsed as the head of a pair, whose end is only reached if nothing follows. And it passes over
+    a syntax error inside a field as over a wrong type, so a text with any such fault is scanned again.
     """
     if rows.sparkSession.conf.get("spark.sql.json.enablePartialResults").lower() != "true":
         raise RuntimeError("spark.sql.json.enablePartialResults must be on, or one mistyped field voids its neighbours")
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), STANDARD_JSON)
-    # Filters aren't pushed below a generator; without one, each of them would parse the text again.
-    parsed = rows.withColumn("_pair", F.explode(F.array(pair)))
-    return parsed.withColumn(name, F.expr("if(size(_pair) = 2, get(_pair, 0), null)")).drop("_pair")
+
+    def read_pair(kind: DataType) -> Column:
+        wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+        options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "fault"}
+        return F.from_json(wrapped, record(pair=ArrayType(kind), fault=TEXT), options)
+
+    def checked(parsed: Column) -> Column:
+        is_well_formed = parsed["fault"].isNull() | read_pair(record())["fault"].isNull()
+        return F.when((F.size(parsed["pair"]) == 2) & is_well_formed, F.get(parsed["pair"], 0))
+
+    # The array has one element. Without a generator around it, every later filter would parse the text again.
+    return rows.withColumn(name, F.explode(F.transform(F.array(read_pair(schema)), checked)))
 
 
 def parse(messages: DataFrame, paths: Iterable[str] = LEAVES) -> DataFrame:

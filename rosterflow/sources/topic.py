@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
-from rosterflow.functions.times import epoch_micros, from_epoch_micros
+from rosterflow.functions.times import epoch_micros, without_zone
 from rosterflow.schemas import ENVELOPE, POSITION, conform
 from rosterflow.sinks.folders import Folder
 from rosterflow.sinks.tables import BatchTable
@@ -108,7 +108,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
         "topic",
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        from_epoch_micros(F.unix_micros("timestamp")).alias("msg_ts"),
+        without_zone(F.col("timestamp")).alias("msg_ts"),
         F.col("timestampType").alias("ts_type"),
     )
 

@@ -1,5 +1,6 @@
 """Running a stream into a batch writer, with saved progress."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from rosterflow.schemas import POSITION
 from rosterflow.session import session_settings
 from rosterflow.sinks.folders import Folder
 
+log = logging.getLogger(__name__)
+
 BatchWriter = Callable[[DataFrame, int], None]
 Watcher = Callable[[StreamingQuery], None]
 
@@ -73,7 +76,13 @@ class _BatchCounter:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream, but the writers run plain batch queries.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self._write_batch(batch, batch_id)
+            try:
+                self._write_batch(batch, batch_id)
+            except Exception as error:
+                # The error's text can quote a profile, so only its kind is logged here.
+                log.error("batch %d failed: %s", batch_id, type(error).__name__)
+                raise
+        log.info("batch %d written", batch_id)
         self._last_id = batch_id
         self._written += 1
 

@@ -1,5 +1,6 @@
 """The command line, its configuration and the connectors. Host names and passwords are made up for the tests."""
 
+import logging
 from datetime import UTC
 from types import SimpleNamespace
 
@@ -58,6 +59,27 @@ def test_the_commands_take_fetched_profiles_to_the_dashboard(spark, command, con
     assert tuples(read_published(spark, f"{tmp_path}/out/profiles").drop("deleted")) == profiles
 
 
+def test_a_snapshot_of_a_healthy_deployment_passes_the_checks(spark, command, config_file, small_data, tmp_path):
+    (tmp_path / "logs" / "store").mkdir(parents=True)
+    log_file = logging.FileHandler(tmp_path / "logs" / "store" / "today.log")
+    log_file.setFormatter(logging.Formatter(cli.LOG_FORMAT))
+    command("produce", "--config", config_file, "--data", small_data)
+    logging.getLogger("rosterflow").addHandler(log_file)
+    try:
+        command("stream", "--config", config_file)
+    finally:
+        logging.getLogger("rosterflow").removeHandler(log_file)
+        log_file.close()
+
+    data = str(tmp_path / "snapshot")
+    command("snapshot", "--config", config_file, "--data", data, "--logs", tmp_path / "logs")
+    assert set(tuples(catalog.JOBS["store_verification"](spark, data), "status")) == {("equal",)}
+    batches = tuples(catalog.JOBS["collection_consistency"](spark, data), "batch_id", "status")
+    assert {status for _, status in batches} == {"ok"}
+    logged = tuples(catalog.JOBS["log_parse"](spark, data), "log_level", "message")
+    assert logged == sorted(("INFO", f"batch {batch_id} written") for batch_id, _ in batches)
+
+
 def test_further_streams_follow_the_same_topic_with_their_own_progress(spark, command, config_file, tmp_path):
     add_segment(tmp_path / "topic", [message(1, profile()), message(2, profile(email="ben@example.com"))])
     data = write_tables(tmp_path / "data", stored_profiles=[stored("ana@example.com")])

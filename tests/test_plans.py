@@ -48,7 +48,8 @@ def plans_of(spark, archive, monkeypatch):
 )
 def test_bodies_are_parsed_once_and_before_any_shuffle(plans_of, name, shuffles):
     plan = plans_of(name)
-    assert plan.count("from_json(") == 1 and plan.count("Exchange ") == shuffles
+    scans_after_a_fault = plan.count(".fault) OR isnull(from_json(")
+    assert plan.count("from_json(") == 2 and scans_after_a_fault == 1 and plan.count("Exchange ") == shuffles
     assert plan.rindex("Exchange ") < plan.index("from_json(")
 
 
