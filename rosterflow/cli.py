@@ -16,7 +16,7 @@ from rosterflow.plans.ingest.producer import publish_fetched
 from rosterflow.session import build_session
 from rosterflow.sinks.collections import Collections, Dashboard
 from rosterflow.sinks.profile_store import ProfileStore
-from rosterflow.sinks.tables import publish
+from rosterflow.sinks.tables import publish, stale_folders
 from rosterflow.snapshot import write_snapshot
 from rosterflow.sources.tables import read_checked, table_path
 from rosterflow.sources.topic import FolderTopic
@@ -90,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--data", required=True, help="a new folder for the tables")
     snapshot.add_argument("--logs", help="folder with a subfolder of log files per component")
 
+    command("stale", _stale).add_argument("--out", required=True, help="an output folder")
     command("list", _list)
     run = command("run", _run)
     run.add_argument("job", choices=catalog.JOBS, metavar="JOB")
@@ -154,6 +155,12 @@ def _snapshot(options: argparse.Namespace) -> None:
     write_snapshot(build_session(config.spark), config, options.data, options.logs)
 
 
+def _stale(options: argparse.Namespace) -> None:
+    """List the folders that later writes have replaced. Nothing reads them, so their owner can remove them."""
+    for folder in stale_folders(build_session(), options.out):
+        print(folder)
+
+
 def _list(options: argparse.Namespace) -> None:
     """List the jobs with their parameters."""
     for subject, jobs in catalog.JOBS_BY_SUBJECT.items():

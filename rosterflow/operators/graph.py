@@ -38,11 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         edges = _rename(_rename(edges, "a", merge), "b", merge)
 
-    # Later merges are the smaller ones, so they are composed from the last to the first.
-    components = merges.pop() if merges else merge
-    for merge in reversed(merges):
-        components = Lookup.of(_rename(merge.rows, "component", components))
-    return components.rows
+    return _compose(merges) if merges else merge.rows
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -83,6 +79,24 @@ def _rename(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
 
 
+def _compose(merges: list[Lookup]) -> DataFrame:
+    """Follow the nodes of the first merge through all later ones.
+
+    Later merges are smaller, so this works backwards: the large ones are each shuffled only twice,
+    and all that can be broadcast are applied in one go.
+    """
+    later: list[Lookup] = []
+    for merge in reversed(merges):
+        if merge.fits_broadcast() and merge is not merges[0]:
+            later.insert(0, merge)
+            continue
+        members = merge.rows
+        for step in later:
+            members = _rename(members, "component", step)
+        later = [Lookup.of(members)]
+    return later[0].rows
+
+
 def _relax(known: DataFrame, frontier: Lookup, arcs: DataFrame) -> tuple[DataFrame, Lookup]:
     leaving = lookup_join(arcs, frontier, ["a"], ["b"])
     route = F.struct((F.col("route.distance") + F.col("length")).alias("distance"), "route.source")

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType
 
 from rosterflow.functions.numbers import total
 from rosterflow.schemas import walk
-from rosterflow.session import materialize, materialize_with
+from rosterflow.session import materialize, materialize_with, shuffle_partitions
 
 _BYTES_PER_FIELD = 16
 
@@ -92,7 +92,7 @@ def _busy_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
 
     There are fewer such keys than slices, a fixed number per shuffle partition, so they can be broadcast.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hashed = F.xxhash64(*keys).alias("_hash")
     sides = rows.select(hashed, F.lit(True).alias("is_row")).union(lookup.select(hashed, F.lit(False)))
     own_rows, partners = F.count_if("is_row"), F.count_if(~F.col("is_row"))

@@ -1,6 +1,7 @@
 """Sharing profiles without giving people away, and finding the credentials that already are exposed."""
 
 import logging
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,11 +93,12 @@ def anonymous_release(spark: SparkSession, data_dir: str, min_users: int = 5) ->
 def credential_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose plain password lies in the topic, and with how many others they share the latest one."""
     uuid, password = field("login.uuid"), field("login.password")
-    # Passwords are only compared, so the plain text never reaches a shuffle or checkpoint file.
+    # Passwords are only compared. A key for this run alone makes their digests useless to anyone who finds them.
+    digest = F.unhex(F.sha2(F.concat(F.lit(secrets.token_hex(16)), password), 256))
     exposures = (
         parse(read_messages(spark, data_dir), ["email", "login.uuid", "login.password"])
         .where(is_filled(uuid) & is_filled(password))
-        .select(*SEND_ORDER, field("email"), uuid.alias("account_uuid"), F.unhex(F.sha2(password, 256)).alias("digest"))
+        .select(*SEND_ORDER, field("email"), uuid.alias("account_uuid"), digest.alias("digest"))
         .distinct()
     )
     per_password = exposures.groupBy("account_uuid", "digest").agg(

@@ -20,6 +20,13 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CACHE_SETTINGS = {
+    # Otherwise even a few rows are kept, and written, in as many parts as a full shuffle has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Trying to compress names, streets and emails adds a fifth to the cost of a load.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, overridden by `settings`."""
@@ -42,6 +49,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks are meant to run at once. A cluster may not have started all its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
@@ -50,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rosterflow-")
     if context.getCheckpointDir() is None:
@@ -82,11 +105,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They are computed on entry. Writers that started on an empty cache would each compute them anew.
     """
-    # Without this setting, even a few rows would be kept, and written, in as many parts as a full shuffle has.
-    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
     try:
-        rows.count()
+        with session_settings(rows.sparkSession, _CACHE_SETTINGS):
+            rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

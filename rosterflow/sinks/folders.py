@@ -33,6 +33,10 @@ class Folder:
         """The names of the subfolders that hold a file called `file_name`."""
         return [entry.getPath().getParent().getName() for entry in self._glob(f"*/{file_name}")]
 
+    def parents_of(self, pattern: str) -> set[str]:
+        """The full paths of the folders that hold a match of the glob `pattern`."""
+        return {entry.getPath().getParent().toString() for entry in self._glob(pattern)}
+
     def remove_child(self, name: str) -> None:
         """Remove a subfolder with everything in it."""
         self._files.delete(self._hadoop_path(self._root, name), True)

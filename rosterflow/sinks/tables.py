@@ -137,7 +137,9 @@ class BatchTable:
     def replaced_folders(self) -> list[str]:
         """Folders that the table no longer reads. Those of earlier runs are left to the storage's owner."""
         current = self._current()
-        return [self._path(write) for write in _writes(self._folder.children()) if write not in current]
+        # A write that began after the last complete one may still be under way.
+        ended = (write for write in _writes(self._folder.children()) if current and write < current[-1])
+        return [self._path(write) for write in ended if write not in current]
 
     def _current(self, before: int | None = None) -> list[_Write]:
         current: list[_Write] = []
@@ -195,4 +197,13 @@ def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows that a job has written to the Parquet table at `path`. Keyed tables aren't merged."""
+    if not Folder(spark, path).holds("write_*/_SUCCESS"):
+        raise FileNotFoundError(f"no table has been written to {path}")
     return spark.read.parquet(*BatchTable(spark, path, StructType()).folders())
+
+
+def stale_folders(spark: SparkSession, out_dir: str) -> list[str]:
+    """The folders that are no longer read, of all tables in `out_dir` and its subfolders."""
+    root = Folder(spark, out_dir)
+    paths = sorted({*root.parents_of("*/write_*"), *root.parents_of("*/*/write_*")})
+    return [folder for path in paths for folder in BatchTable(spark, path, StructType()).replaced_folders()]

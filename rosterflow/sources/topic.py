@@ -11,6 +11,7 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from rosterflow.functions.times import epoch_micros, without_zone
 from rosterflow.schemas import ENVELOPE, POSITION, conform
+from rosterflow.session import task_slots
 from rosterflow.sinks.folders import Folder
 from rosterflow.sinks.tables import BatchTable
 from rosterflow.sources.tables import TABLES, read_table, table_path
@@ -32,7 +33,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream, oldest files first."""
-        reader = spark.readStream.schema(TABLES[self.table])
+        # By default Spark skips a new file whose time lies more than a week before that of the newest.
+        reader = spark.readStream.schema(TABLES[self.table]).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -137,7 +139,7 @@ def replay(
     segments = BatchTable(spark, f"{out_dir}/segments/{table}", TABLES[table])
     if segments.is_new():
         batch_rows = max(archive.count() / batches, 1)
-        files_per_batch = min(math.ceil(batch_rows / _MIN_SEGMENT_ROWS), spark.sparkContext.defaultParallelism)
+        files_per_batch = min(math.ceil(batch_rows / _MIN_SEGMENT_ROWS), task_slots(spark))
         segments.replace(archive, maxRecordsPerFile=math.ceil(batch_rows / files_per_batch))
     return paced(spark, FolderTopic(segments.folders()[0], table=table), batches)
 
@@ -145,5 +147,5 @@ def replay(
 def paced(spark: SparkSession, topic: FolderTopic, batches: int = REPLAY_BATCHES) -> FolderTopic:
     """The same topic, read in about `batches` micro-batches, but never more than a few files per core at once."""
     files = len(topic.read(spark).inputFiles())
-    limit = _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = _MAX_FILES_PER_CORE * task_slots(spark)
     return FolderTopic(topic.path, max(min(math.ceil(files / batches), limit), 1), topic.table)

@@ -34,8 +34,7 @@ def keep_changes(spark: SparkSession, config: Config) -> DataFrame:
     message slips in just before it.
     """
     history = BatchTable(spark, f"{config.out_dir}/sent_profiles", record(SENT, FLAT_PROFILE))
-    last_written = partial(greatest_per_key, keys=POSITION, order=["batch_id"])
-    feed = BatchTable(spark, f"{config.out_dir}/changes", _FEED, last_written)
+    feed = _feed(spark, config.out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -47,10 +46,19 @@ def keep_changes(spark: SparkSession, config: Config) -> DataFrame:
 
     profiles = first_deliveries(accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS), config)
     run_stream(profiles, write, config, "changes")
-    changes = feed.read().select("*", F.inline("changes")).withColumnRenamed("msg_ts", "changed_at")
+    return read_changes(spark, config.out_dir)
+
+
+def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The changes that `keep_changes` has written, one row per message and column."""
+    changes = _feed(spark, out_dir).read().select("*", F.inline("changes")).withColumnRenamed("msg_ts", "changed_at")
     return changes.select(*POSITION, "column_name", "email", "changed_at", "old_value", "new_value")
 
 
+def _feed(spark: SparkSession, out_dir: str) -> BatchTable:
+    return BatchTable(spark, f"{out_dir}/changes", _FEED, partial(greatest_per_key, keys=POSITION, order=["batch_id"]))
+
+
 def _neighbours(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The earlier arrivals that may stand next to a message of the batch.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.config import Config
 from rosterflow.schemas import POSITION
-from rosterflow.session import session_settings
+from rosterflow.session import session_settings, task_slots
 from rosterflow.sinks.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -101,7 +101,8 @@ def _stream_settings(spark: SparkSession, progress_dir: str) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # No output waits for a watermark, so batches without data would do nothing.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Each partition has a state store of its own, and Spark never merges small ones.
+        "spark.sql.shuffle.partitions": str(task_slots(spark)),
     }
     if Folder(spark, progress_dir).is_mounted():
         # On a mounted disk the default manager starts several shell commands for every file that it renames.

@@ -30,7 +30,7 @@ def keep_sessions(spark: SparkSession, config: Config, idle_limit: timedelta = I
     Spark's own session windows would close for good at a watermark. Here a batch writes the sessions
     of its own messages, and the table joins those that touch, so no batch rewrites the history.
     """
-    table = BatchTable(spark, f"{config.out_dir}/sessions", _SESSION, partial(join_spans, idle_limit=idle_limit))
+    table = session_table(spark, config.out_dir, idle_limit)
     singles = config.topic.stream(spark).selectExpr(
         *POSITION, "msg_ts as first_ts", "msg_ts as last_ts", "bigint(octet_length(msg_value)) as value_bytes"
     )
@@ -39,6 +39,11 @@ def keep_sessions(spark: SparkSession, config: Config, idle_limit: timedelta = I
     return table.read()
 
 
+def session_table(spark: SparkSession, out_dir: str, idle_limit: timedelta = IDLE_LIMIT) -> BatchTable:
+    """The table that `keep_sessions` writes."""
+    return BatchTable(spark, f"{out_dir}/sessions", _SESSION, partial(join_spans, idle_limit=idle_limit))
+
+
 def join_spans(spans: DataFrame, idle_limit: timedelta) -> DataFrame:
     """Join the spans of a partition that overlap or lie at most `idle_limit` apart.
 

@@ -43,20 +43,24 @@ def stream_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def keep_new_users(spark: SparkSession, config: Config, stored: DataFrame) -> DataFrame:
     """Keep a table of each unknown email's earliest message. One that arrives late takes the place of a later one."""
-    earliest = partial(least_per_key, keys=["email"], order=["first_seen", *POSITION])
-    table = BatchTable(spark, f"{config.out_dir}/new_users", _NEW_USER, earliest)
+    table = new_user_table(spark, config.out_dir)
     email = F.col("email")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(earliest(batch.withColumnRenamed("msg_ts", "first_seen"))) as senders:
+        with cached(_earliest(batch.withColumnRenamed("msg_ts", "first_seen"))) as senders:
             known = possible_matches(stored.select("email"), email, senders, email)
-            table.append(senders.join(known, "email", "anti"), batch_id)
+            table.append(senders.join(known, "email", "anti"), batch_id, is_merged=True)
 
     profiles = accepted_deliveries(config.topic.stream(spark), "email", "full_name", "nat")
     run_stream(profiles, write, config, "new_users")
     return table.read()
 
 
+def new_user_table(spark: SparkSession, out_dir: str) -> BatchTable:
+    """The table that `keep_new_users` writes."""
+    return BatchTable(spark, f"{out_dir}/new_users", _NEW_USER, _earliest)
+
+
 def stream_current_user_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep users and average age per nationality in step with a store that starts from the stored profiles."""
     config = replay_config(spark, data_dir, out_dir, "stream_current_user_totals")
@@ -89,6 +93,10 @@ def keep_user_totals(spark: SparkSession, config: Config, stored: DataFrame) ->
     return totals.read().select("nat", "users", "age_count", F.try_divide("age_sum", "age_count").alias("avg_age"))
 
 
+def _earliest(senders: DataFrame) -> DataFrame:
+    return least_per_key(senders, ["email"], ["first_seen", *POSITION])
+
+
 def _moves(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Minus the contribution of each stored row, plus that of the row that wins over it or stays."""
     rows = stack(stored.withColumn("is_stored", F.lit(True)), batch.withColumnRenamed("msg_ts", "written_at"))

@@ -30,9 +30,7 @@ def stream_hourly_nationalities(spark: SparkSession, data_dir: str, out_dir: str
 
 def keep_hourly_nationalities(spark: SparkSession, config: Config) -> DataFrame:
     """Keep the hourly table up to date. A micro-batch writes only the hours that it changed."""
-    # A count only grows, so the greatest is the current one.
-    current = partial(greatest_per_key, keys=["window_start", "nat"], order=["user_count"])
-    table = BatchTable(spark, f"{config.out_dir}/hourly_nationalities", _HOUR, current)
+    table = hourly_table(spark, config.out_dir)
     hours = (
         first_deliveries(accepted_deliveries(config.topic.stream(spark), "nat", "age"), config)
         .groupBy(F.window("msg_ts", "1 hour"), "nat")
@@ -43,6 +41,12 @@ def keep_hourly_nationalities(spark: SparkSession, config: Config) -> DataFrame:
     return table.read()
 
 
+def hourly_table(spark: SparkSession, out_dir: str) -> BatchTable:
+    """The table that `keep_hourly_nationalities` writes. A count only grows, so the greatest is the current one."""
+    current = partial(greatest_per_key, keys=["window_start", "nat"], order=["user_count"])
+    return BatchTable(spark, f"{out_dir}/hourly_nationalities", _HOUR, current)
+
+
 def stream_reject_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert on every hour, sliding by quarters, in which too large a share of the messages was rejected."""
     return keep_reject_alerts(spark, replay_config(spark, data_dir, out_dir, "stream_reject_alerts"))

@@ -12,7 +12,7 @@ from rosterflow.config import load_config
 from rosterflow.operators.frames import stack
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE
-from rosterflow.session import shared_folder
+from rosterflow.session import shared_folder, task_slots
 from rosterflow.sinks.connectors import CassandraProfiles, MongoCollections
 from rosterflow.sinks.profile_store import ProfileStore
 from rosterflow.sinks.tables import read_published
@@ -159,6 +159,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cluster_that_is_still_starting_is_sized_by_its_shuffles():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert task_slots(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "4000"}, sparkContext=context)) == 4000
+
+
 def test_envelopes_survive_the_columns_of_the_kafka_connector(spark):
     messages = table(spark, "profile_messages", [message(5, profile(), 0.25, partition=3)])
     assigned_by_broker = {"topic": "user_profiles", "partition": 3, "offset": 5, "timestampType": 0}

@@ -15,7 +15,7 @@ from rosterflow.plans.store.upsert import profile_store_merge
 from rosterflow.schemas import FLAT_COLUMNS, LONG, SchemaMismatch, record
 from rosterflow.sinks import tables
 from rosterflow.sinks.profile_store import STORED_COLUMNS, ProfileStore
-from rosterflow.sinks.tables import BatchTable, read_published
+from rosterflow.sinks.tables import BatchTable, publish, read_published, stale_folders
 from rosterflow.sources.tables import read_table, table_path
 from tests.builders import message, profile, stored, table
 from tests.compare import assert_matches_sql, tuples
@@ -84,6 +84,18 @@ def test_only_folders_of_the_same_run_are_removed(spark, tmp_path):
     assert this_run.replaced_folders() == earlier_folders
 
 
+def test_replaced_and_failed_writes_are_stale_but_not_one_under_way(spark, tmp_path):
+    for name in ("plain", "group/nested"):
+        (tmp_path / name / "write_00000001_batches_-1_to_-1").mkdir(parents=True)
+        for _ in range(2):
+            publish(spark.range(1), str(tmp_path / name))
+        (tmp_path / name / "write_00000004_batches_0_to_0").mkdir()
+    stale = [(Path(folder).parent.name, Path(folder).name[:14]) for folder in stale_folders(spark, str(tmp_path))]
+    assert stale == [(name, f"write_0000000{serial}") for name in ("nested", "plain") for serial in (1, 2)]
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, str(tmp_path / "missing"))
+
+
 def test_the_newest_row_wins_whole_whatever_the_order_of_arrival(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path))
     store.seed(table(spark, "stored_profiles", [stored("tie", 50, age=1), stored("newer", 51, age=1)]))

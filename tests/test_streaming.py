@@ -1,5 +1,7 @@
 """Streams under restarts, replays, late messages and failing sinks."""
 
+import os
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterflow.config import Config, Schedule, replay_config
+from rosterflow.sinks import collections
 from rosterflow.sinks.collections import Collections
 from rosterflow.sinks.tables import read_published
 from rosterflow.sources.tables import table_path
 from rosterflow.sources.topic import FolderTopic
-from rosterflow.streaming import runner
+from rosterflow.streaming import aggregates, runner
 from rosterflow.streaming.aggregates import aggregate_store_stream, crash_between_writes, keep_collections
 from rosterflow.streaming.audit import topic_audit
 from rosterflow.streaming.changes import keep_changes, stream_profile_changes
@@ -135,6 +138,14 @@ def test_a_message_delivered_again_after_a_restart_counts_once(spark, topic, liv
     assert tuples(keep_collections(spark, live), "n") == [(2,)] * 3
 
 
+def test_an_old_file_that_is_moved_into_the_topic_is_read(spark, topic, live):
+    topic.send(message(1, profile()))
+    keep_store(spark, live)
+    topic.send(message(2, profile(email="ben@example.com")))
+    os.utime(max(Path(topic.source.path).iterdir()), (1, 1))
+    assert keep_store(spark, live).count() == 2
+
+
 def test_a_sink_error_ends_the_main_stream_and_is_recorded(spark, small_data, out):
     config = replay_config(spark, small_data, out, "main")
     failing = replace(config, mirrors=(FailingMirror(1),))
@@ -154,6 +165,20 @@ def test_a_sink_error_ends_the_main_stream_and_is_recorded(spark, small_data, ou
     assert monitor.read().where("contains(sink_error, 'the database is down')").count() == 1
 
 
+def test_a_batch_whose_cached_rows_are_lost_is_computed_again_alike(spark, awkward_data, out, monkeypatch):
+    @contextmanager
+    def cached_then_lost(rows):
+        rows.persist().count()
+        yield rows.unpersist(blocking=True)
+
+    def one_by_one(spark, *actions):
+        return [action() for action in actions]
+
+    monkeypatch.setattr(aggregates, "cached", cached_then_lost)
+    monkeypatch.setattr(collections, "run_together", one_by_one)
+    assert_matches_sql(aggregate_store_stream(spark, awkward_data, out), awkward_data, "aggregate_store_stream")
+
+
 def test_health_readings_account_for_the_whole_topic(spark, small_data):
     readings = live_stream_health(spark, small_data).orderBy("batch_id").collect()
     counts = expected(small_data, "sink_reconcile").select("deliveries, messages, rejected")
