@@ -2,22 +2,30 @@
 
 A name is cut into three or more segments. Two edits touch at most two of them, so leaving the right
 two out gives pieces that the other name contains as well, at a place that is known to within one
-character. Names are joined on a hash of these pieces, and only names that meet are compared.
-The larger the group, the more segments, and so the more of the name the pieces have to agree on.
+character. Names fall into buckets by these pieces, and only names that meet in one are compared.
+
+Where many names are so alike that a bucket is crowded, it is split again in the same way, by the
+segments that were left out. That ends at two characters, where all names of a bucket do match.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import Lookup, lookup_join
 from rosterflow.session import materialize
 
 MAX_EDITS = 2
 
-# How much longer the other name can be, and how far the piece between the two edits has then moved.
-_GROWTH_AND_SHIFT = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
+# A bucket of more names than this is split.
+_NAMES_PER_BUCKET = 100
+
+# How far the piece between the two edits can have moved in a name that is longer by 0, 1 and 2.
+_SHIFTS = "array(array(-1, 0, 1), array(0, 1), array(1))[growth]"
+_NO_SHIFT = "array(0)"
 
 
 def similar_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,26 +34,59 @@ def similar_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
     `names` has one row per `keys` and `name`, and is read more than once. The result has the `keys`,
     `name_a`, `name_b` and `name_distance`.
     """
-    groups = names.groupBy(*keys).count().where(F.col("count") > 1)
-    layouts = groups.select(*keys, (MAX_EDITS + F.ceil(F.log10("count"))).cast("int").alias("segments"))
-    crowded = materialize(lookup_join(names.select(*keys, "name"), Lookup.of(layouts), keys, ["name"]))
-
-    shorter = _signatures(crowded, keys, ((0, 0),)).withColumnRenamed("name", "name_a")
-    longer = _signatures(crowded, keys, _GROWTH_AND_SHIFT).withColumnRenamed("name", "name_b")
-    in_order = F.expr("(length(name_a), name_a) < (length(name_b), name_b)")
-    # Spark's size estimate doesn't see that each name became many signatures, so it must not broadcast.
-    # The signature comes first so that the sort seldom has to compare the keys' text.
-    met = shorter.hint("merge").join(longer, ["signature", *keys]).where(in_order)
-    distance = F.levenshtein("name_a", "name_b", MAX_EDITS).alias("name_distance")
-    return met.select(*keys, "name_a", "name_b", distance).where(F.col("name_distance") >= 0).distinct()
-
-
-def _signatures(names: DataFrame, keys: Sequence[str], alignments: Sequence[tuple[int, int]]) -> DataFrame:
-    """One row per name, alignment and choice of two left-out segments `i` and `j`."""
-    options = ", ".join(f"({growth} as growth, {shift} as shift)" for growth, shift in alignments)
+    distance = F.levenshtein("name_a", "name_b", MAX_EDITS)
+    return candidate_pairs(names, keys).withColumn("name_distance", distance).where("name_distance >= 0").distinct()
+
+
+def candidate_pairs(names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs whose distance has to be computed. They include all that match, some of them several times."""
+    grouped = names.select(*keys, "name", F.col("name").alias("rest"), F.xxhash64(*keys).alias("bucket"))
+    grouped = materialize(_join_buckets(grouped, _buckets_over(1, grouped), "inner").withColumn("parity", _parity()))
+    shorter = grouped.withColumn("growth", F.lit(0))
+    longer = grouped.withColumn("growth", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
+    found = []
+    while True:
+        sides = _split(shorter, keys, _NO_SHIFT), _split(longer, keys, _SHIFTS)
+        crowded = _buckets_over(_NAMES_PER_BUCKET, sides[0].where(F.length("rest") > MAX_EDITS))
+        if crowded.row_count == 0:
+            return stack(*found, _meet(*sides, keys))
+        found.append(_meet(*(_join_buckets(side, crowded, "anti") for side in sides), keys))
+        shorter, longer = (materialize(_join_buckets(side, crowded, "inner")) for side in sides)
+
+
+def _parity() -> Column:
+    """64 bits, of which each character of the name flips one. An edit changes two of them at most."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 64))
+
+    return F.aggregate(F.regexp_extract_all("name", F.lit("(?s)."), 0), F.lit(0).cast("long"), flip)
+
+
+def _buckets_over(size: int, names: DataFrame) -> Lookup:
+    """The buckets of more than `size` names. The larger one is, the more `segments` it is split by."""
+    large = names.groupBy("bucket").count().where(F.col("count") > size)
+    return Lookup.of(large.select("bucket", (MAX_EDITS + F.ceil(F.log10("count"))).cast("int").alias("segments")))
+
+
+def _join_buckets(names: DataFrame, buckets: Lookup, how: str) -> DataFrame:
+    return lookup_join(names, buckets, ["bucket"], ["name"], how)
+
+
+def _meet(shorter: DataFrame, longer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # The bucket comes first so that the sort seldom has to compare the keys' text.
+    shared = ["bucket", *keys]
+    # Spark's size estimate doesn't see that each name went into many buckets, so it must not broadcast.
+    first = shorter.selectExpr(*shared, "name as name_a", "parity as parity_a").hint("merge")
+    pairs = first.join(longer.selectExpr(*shared, "name as name_b", "parity as parity_b"), shared)
+    close = pairs.where(f"bit_count(parity_a ^ parity_b) <= {2 * MAX_EDITS}")
+    return close.where("(length(name_a), name_a) < (length(name_b), name_b)").select(*keys, "name_a", "name_b")
+
+
+def _split(names: DataFrame, keys: Sequence[str], shifts: str) -> DataFrame:
+    """One row per name, shift and choice of two segments `i` and `j`, which become the new `rest`."""
     choices = (
-        names.selectExpr("*", f"inline(array({options}))")
-        .withColumn("size", F.length("name") - F.col("growth"))
+        names.selectExpr("*", "length(rest) - growth as size", f"explode({shifts}) as shift")
         .withColumn("i", F.expr("explode(sequence(0, segments - 2))"))
         .withColumn("j", F.expr("explode(sequence(i + 1, segments - 1))"))
         # Nothing lies between neighbouring segments, so one shift per growth is enough for them.
@@ -55,7 +96,9 @@ def _signatures(names: DataFrame, keys: Sequence[str], alignments: Sequence[tupl
     def start(segment: str) -> str:
         return f"int(({segment}) * size div segments)"
 
-    head = F.expr(f"left(name, {start('i')})")
-    middle = F.expr(f"substring(name, {start('i + 1')} + shift + 1, {start('j')} - {start('i + 1')})")
-    tail = F.expr(f"right(name, size - {start('j + 1')})")
-    return choices.select(*keys, "name", F.xxhash64("size", "i", "j", head, middle, tail).alias("signature"))
+    cuts = ["0", start("i"), f"{start('i + 1')} + shift", f"{start('j')} + shift", f"{start('j + 1')} + growth"]
+    head, first, middle, second, tail = (
+        F.expr(f"substring(rest, {begin} + 1, {end} - ({begin}))") for begin, end in pairwise([*cuts, "size + growth"])
+    )
+    bucket = F.xxhash64("bucket", "size", "i", "j", head, middle, tail).alias("bucket")
+    return choices.select(*keys, "name", "parity", "growth", F.concat(first, second).alias("rest"), bucket)

@@ -1,7 +1,6 @@
 """Bursts of traffic on each partition."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,41 +29,53 @@ def keep_sessions(spark: SparkSession, config: Config, idle_limit: timedelta = I
     Spark's own session windows would close for good at a watermark. Here a batch writes the sessions
     of its own messages, and the table joins those that touch, so no batch rewrites the history.
     """
-    table = session_table(spark, config.out_dir, idle_limit)
     singles = config.topic.stream(spark).selectExpr(
         *POSITION, "msg_ts as first_ts", "msg_ts as last_ts", "bigint(octet_length(msg_value)) as value_bytes"
     )
     spans = first_deliveries(singles, config).withColumn("messages", F.lit(1).cast("long"))
-    run_stream(spans, table.append, config, "sessions")
-    return table.read()
+    run_stream(spans, _table(spark, config.out_dir, idle_limit).append, config, "sessions")
+    return read_sessions(spark, config.out_dir, idle_limit)
 
 
-def session_table(spark: SparkSession, out_dir: str, idle_limit: timedelta = IDLE_LIMIT) -> BatchTable:
-    """The table that `keep_sessions` writes."""
-    return BatchTable(spark, f"{out_dir}/sessions", _SESSION, partial(join_spans, idle_limit=idle_limit))
+def read_sessions(spark: SparkSession, out_dir: str, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
+    """The sessions that `keep_sessions` has written.
 
+    They are stored day by day. Only a day's first and last can be near midnight and go on in another.
+    """
+    day = _day(F.col("first_ts"))
+    is_inside = (_day(F.col("first_ts") - idle_limit) == day) & (_day(F.col("last_ts") + idle_limit) == day)
+    sessions = _table(spark, out_dir, idle_limit).read()
+    return _join_spans(sessions.withColumn("day", F.when(is_inside, day)), idle_limit)
 
-def join_spans(spans: DataFrame, idle_limit: timedelta) -> DataFrame:
-    """Join the spans of a partition that overlap or lie at most `idle_limit` apart.
 
-    Spans that start within the same stretch of one idle limit belong together, and are summed up
-    before the shuffle. However busy a partition is, its window then holds one row per such stretch.
-    """
-    start = F.col("first_ts")
-    stretches = _combine(spans, period_number(start, idle_limit))
-    in_order = Window.partitionBy("msg_partition").orderBy(start)
+def _table(spark: SparkSession, out_dir: str, idle_limit: timedelta) -> BatchTable:
+    def join_within_days(spans: DataFrame) -> DataFrame:
+        # Spans that start within the same stretch of one idle limit belong together, and are summed
+        # up before the shuffle. However busy a partition is, a day then has one row per stretch.
+        start = F.col("first_ts")
+        return _join_spans(_combine(spans.withColumn("day", _day(start)), period_number(start, idle_limit)), idle_limit)
+
+    return BatchTable(spark, f"{out_dir}/sessions", _SESSION, join_within_days)
+
+
+def _day(moment: Column) -> Column:
+    return period_number(moment, timedelta(days=1))
+
+
+def _join_spans(spans: DataFrame, idle_limit: timedelta) -> DataFrame:
+    """Join the spans of a partition and `day` that overlap or lie at most `idle_limit` apart."""
+    in_order = Window.partitionBy("msg_partition", "day").orderBy("first_ts")
     busy_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = stretches.withColumn("opens", start - busy_until > idle_limit).withColumn(
+    numbered = spans.withColumn("opens", F.col("first_ts") - busy_until > idle_limit).withColumn(
         "session", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return _combine(numbered, F.col("session"))
+    return _combine(numbered, F.col("session")).select(*_SESSION.names)
 
 
 def _combine(spans: DataFrame, group: Column) -> DataFrame:
-    combined = spans.groupBy("msg_partition", group).agg(
+    return spans.groupBy("msg_partition", "day", group).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("messages").alias("messages"),
         total("value_bytes").alias("value_bytes"),
     )
-    return combined.select(*_SESSION.names)

@@ -3,12 +3,13 @@
 from collections import deque
 from itertools import accumulate, combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import floor_div
-from rosterflow.operators import graph, joins
+from rosterflow.operators import graph, joins, similarity
 from rosterflow.operators.joins import Lookup, lookup_join, possible_matches, with_keys, without_keys
 from rosterflow.operators.sequences import (
     NUMBERS_PER_BLOCK,
@@ -201,7 +202,16 @@ def edit_distance(first: str, second: str) -> int:
     return row[-1]
 
 
-def test_near_duplicates_equal_the_comparison_of_all_pairs(spark):
+def test_names_that_differ_only_at_the_end_are_not_all_compared(spark):
+    random = Random(4)
+    names = {"ms anna velkova-lind of orin " + "".join(random.choices(ascii_lowercase, k=8)) for _ in range(3000)}
+    rows = frame(spark, "country string, name string", [("Norland", name) for name in names])
+    assert similarity.candidate_pairs(rows, ["country"]).count() < len(names)
+
+
+@pytest.mark.parametrize("names_per_bucket", [100, 2])
+def test_near_duplicates_equal_the_comparison_of_all_pairs(spark, monkeypatch, names_per_bucket):
+    monkeypatch.setattr(similarity, "_NAMES_PER_BUCKET", names_per_bucket)
     random = Random(3)
 
     def edited(name: str) -> str:

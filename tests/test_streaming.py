@@ -3,7 +3,10 @@
 import os
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import timedelta
+from itertools import accumulate, pairwise
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -215,6 +218,23 @@ def test_a_late_message_joins_two_sessions_across_midnight(spark, topic, live):
     assert tuples(keep_sessions(spark, live)) == [(0, at(-15), at(15), 4, 4)]
 
 
+def test_sessions_that_last_for_days_equal_those_of_one_sorted_pass(spark, topic, live):
+    random, limit = Random(6), 5 * 3600
+    times = list(accumulate(random.choices([0, 7200, limit, limit + 1], weights=[1, 8, 8, 1], k=300)))
+    rows = random.sample([message(offset, None, seconds) for offset, seconds in enumerate(times)], len(times))
+    for start in range(3):
+        topic.send(*rows[start::3])
+
+    sessions = [[times[0]]]
+    for before, seconds in pairwise(times):
+        if seconds - before > limit:
+            sessions.append([])
+        sessions[-1].append(seconds)
+    found = keep_sessions(spark, live, timedelta(seconds=limit))
+    assert tuples(found) == [(0, at(session[0]), at(session[-1]), len(session), 0) for session in sessions]
+    assert max(session[-1] - session[0] for session in sessions) > 3 * 86_400
+
+
 def test_later_messages_undo_an_alert(spark, topic, live):
     topic.send(*(message(offset, None) for offset in range(5)))
     assert keep_reject_alerts(spark, live).count() == 4
