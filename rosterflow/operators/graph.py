@@ -7,7 +7,7 @@ its length. Every pass is materialized, and a node may have any number of neighb
 from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import total
@@ -15,6 +15,12 @@ from rosterflow.operators.joins import Lookup, lookup_join, row_bytes
 from rosterflow.session import materialize, materialize_with, output_folder, run_together
 from rosterflow.sinks.tables import BatchTable
 
+# Nodes with up to this many neighbours are bridged, which also shortens chains of double links.
+_MAX_BRIDGED_NEIGHBOURS = 4
+
+# The shortcuts of this many passes are added to the edges by a union before they are written together.
+_PASSES_PER_REWRITE = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node with an edge to another. A component is named after one of its nodes.
@@ -49,7 +55,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     are bridged by ever longer shortcuts. These are real paths, so they only save passes.
     """
     spark = edges.sparkSession
-    arcs = core = materialize(_both_ways(edges).groupBy("a", "b").agg(F.min("length").cast("long").alias("length")))
+    arcs = core = materialize(_shortest(_both_ways(edges)))
     start = F.struct(F.lit(0).cast("long").alias("distance"), F.col("node").alias("source"))
     known, frontier = _keep_best(sources.select("node", start.alias("route"), F.lit(True).alias("improved")))
     for seed in count():
@@ -60,6 +66,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
         core = bridged.drop("is_shortcut")
         arcs = arcs.union(bridged.where("is_shortcut").drop("is_shortcut"))
+        if (seed + 1) % _PASSES_PER_REWRITE == 0:
+            arcs = materialize(_shortest(arcs))
     return known.select("node", "route.*")
 
 
@@ -72,6 +80,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) as (a, b)", *others)
 
 
+def _shortest(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy("a", "b").agg(F.min("length").cast("long").alias("length"))
+
+
 def _rename(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
     """Replace the nodes in `column` by their components; nodes that `merge` doesn't list stay."""
     names = merge.view(lambda pairs: pairs.toDF(column, "_new_name"))
@@ -115,21 +127,22 @@ def _keep_best(routes: DataFrame) -> tuple[DataFrame, Lookup]:
 
 
 def _bridge_chains(core: DataFrame, seed: int) -> DataFrame:
-    """Drop some nodes with at most two neighbours, never two adjacent ones, and connect their neighbours."""
-    arc = F.struct(F.col("b").alias("node"), "length")
-    nodes = core.groupBy("a").agg(
-        F.count("*").alias("degree"),
-        F.min(_priority("b", seed)).alias("first_neighbour"),
-        F.min(arc).alias("x"),
-        F.max(arc).alias("y"),
+    """Drop some nodes with few neighbours, never two adjacent ones, and connect their neighbours directly."""
+    # One neighbour more than the limit rules a node out, and Spark leaves the rest of a hub's behind before shuffling.
+    place = F.row_number().over(Window.partitionBy("a").orderBy("b"))
+    nodes = (
+        core.withColumn("place", place)
+        .where(F.col("place") <= _MAX_BRIDGED_NEIGHBOURS + 1)
+        .groupBy("a")
+        .agg(F.min(_priority("b", seed)).alias("first"), F.collect_list(F.struct("b", "length")).alias("arcs"))
     )
-    dropped = nodes.where((F.col("degree") <= 2) & (_priority("a", seed) < F.col("first_neighbour")))
-    # An edge of length 0 cancels the real edge between the same nodes.
-    changes = dropped.selectExpr(
-        "stack(3, x.node, y.node, x.length + y.length, a, x.node, 0L, a, y.node, 0L) as (a, b, length)",
-        "true as is_shortcut",
+    dropped = nodes.where((F.size("arcs") <= _MAX_BRIDGED_NEIGHBOURS) & (_priority("a", seed) < F.col("first")))
+    ways_through = dropped.withColumn("x", F.explode("arcs")).withColumn("y", F.explode("arcs")).where("x.b <= y.b")
+    # An edge of length 0 cancels the real edge between a dropped node and its neighbour.
+    changes = ways_through.selectExpr(
+        "if(x = y, a, x.b) as a", "y.b", "if(x = y, 0L, x.length + y.length) as length", "true as is_shortcut"
     )
-    combined = core.withColumn("is_shortcut", F.lit(False)).union(_both_ways(changes.where("a != b")))
+    combined = core.withColumn("is_shortcut", F.lit(False)).union(_both_ways(changes))
     shortest = combined.groupBy("a", "b").agg(
         F.min("length").alias("length"), F.max("is_shortcut").alias("is_shortcut")
     )

@@ -54,6 +54,14 @@ class Lookup:
         """The rows, marked for a broadcast join if they fit one and for a shuffled join if not."""
         return self.rows.hint("broadcast" if self.fits_broadcast() else "merge")
 
+    def sift(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Leave out as many rows of `table` without a match here as can be done without a shuffle."""
+        if self.fits_broadcast():
+            return table.join(self.hinted(), list(keys), "semi")
+        if self.fits_key_filter():
+            return possible_matches(table, F.struct(*keys), self.rows, F.struct(*keys))
+        return table
+
 
 def lookup_join(
     rows: DataFrame,
@@ -72,8 +80,8 @@ def lookup_join(
     """
     if lookup.fits_broadcast():
         return rows.join(lookup.hinted(), list(keys), how)
-    if how in ("inner", "semi") and lookup.fits_key_filter():
-        rows = possible_matches(rows, F.struct(*keys), lookup.rows, F.struct(*keys))
+    if how in ("inner", "semi"):
+        rows = lookup.sift(rows, keys)
     if costly:
         rows = materialize(rows)
     busy = F.broadcast(_busy_keys(rows, lookup.rows, keys))
@@ -108,8 +116,8 @@ def with_keys(table: DataFrame, wanted: Lookup, keys: Sequence[str]) -> DataFram
 
     If those are too many to broadcast, only the rows that pass the key filter are shuffled.
     """
-    if not wanted.fits_broadcast() and wanted.fits_key_filter():
-        table = possible_matches(table, F.struct(*keys), wanted.rows, F.struct(*keys))
+    if not wanted.fits_broadcast():
+        table = wanted.sift(table, keys)
     return table.join(wanted.hinted(), list(keys), "semi").select(*table.columns)
 
 

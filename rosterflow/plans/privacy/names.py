@@ -11,10 +11,12 @@ from rosterflow.sources.tables import read_table
 
 _LETTER = r"[\p{L}\p{M}]"
 _WORD = rf"{_LETTER}++(?:['-]{_LETTER}++)*+"
+_WORD_START = rf"(?<!{_LETTER})(?<!{_LETTER}['-])"
 _NAME_WORD = rf"(?=[\p{{Lu}}\p{{Lt}}\p{{Lo}}]){_WORD}"
 
-# Two words that start with a capital, or are in a script without case. The lookahead lets pairs overlap.
-_NAME = rf"(?=[^\x00-@a-z])(?<!{_LETTER})(?=({_NAME_WORD}\s++{_NAME_WORD}))"
+# Two words that start with a capital, or are in a script without case, perhaps after a third that
+# could be a title. The lookahead lets matches overlap.
+_NAME = rf"(?=[^\x00-@a-z]){_WORD_START}(?=((?:{_NAME_WORD}\.?\s++)?{_NAME_WORD}\s++{_NAME_WORD}))"
 
 # Street names in the dictionary may have up to this many words.
 _STREET_WORDS = 6
@@ -24,6 +26,7 @@ _ADDRESS = rf"(?=[0-9])(?<![\p{{L}}0-9])([0-9]++,?(?:\s++{_WORD}){{1,{_STREET_WO
 _BETWEEN_VALUES = r'"?\s?,\s*+"?\w++["\s]:\s*+"?'
 
 _RECORD = ("dataset", "record_ref")
+_PARTS = ("title", "first", "last", "street")
 
 
 def free_text_name_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,25 +45,29 @@ def find_mentions(texts: DataFrame, stored: DataFrame) -> DataFrame:
 
     `evidence` is 'stored_profile' if the store has someone of just that name or at just that
     address, and `stored_profiles` says how many. It is 'known_parts' for a stranger whose first and
-    last name both occur in the store, and for another house in a known street.
+    last name both occur in the store, and for another house in a known street. It is 'title' for
+    any other name that follows one of the store's forms of address.
     """
     dictionary = Lookup.of(_dictionary(stored))
-    candidates = _candidates(texts).select("*", F.posexplode("terms").alias("term_no", "term")).drop("terms")
+    candidates = _candidates(texts).select("*", F.explode("terms").alias("role", "term")).drop("terms")
     known = lookup_join(candidates, dictionary, ["term"], [*_RECORD, "match_no"], costly=True)
-
-    # The first term of a candidate is the whole of it, and the others are its parts.
-    is_whole = F.col("term_no") == 0
     weighed = known.groupBy(*_RECORD, "kind", "mention").agg(
         F.count_distinct("match_no").alias("occurrences"),
-        F.zeroifnull(F.max(F.when(is_whole, F.col("profiles")))).alias("stored_profiles"),
-        (F.bit_count(F.bit_or(F.col("term_no"))) == F.max("parts")).alias("parts_known"),
+        F.max(F.when(F.col("role").isin("name", "address"), F.col("profiles")).otherwise(0)).alias("stored_profiles"),
+        *(F.some(F.col("role") == role).alias(role) for role in _PARTS),
+    )
+    evidence = (
+        F.when(F.col("stored_profiles") > 0, "stored_profile")
+        .when(F.col("first") & F.col("last") | F.col("street"), "known_parts")
+        .when(F.col("title"), "title")
     )
-    evidence = F.when(F.col("stored_profiles") > 0, "stored_profile").when(F.col("parts_known"), "known_parts")
-    return weighed.withColumn("evidence", evidence).dropna(subset="evidence").drop("parts_known")
+    return weighed.withColumn("evidence", evidence).dropna(subset="evidence").drop(*_PARTS)
 
 
-def _term(role: str, words: Column) -> Column:
-    return F.xxhash64(F.lit(role), F.lower(F.array_join(words, " ")))
+def _terms(**roles: Column) -> Column:
+    """A map from each role to the hash of its words in that role."""
+    hashes = (F.xxhash64(F.lit(role), F.lower(F.array_join(words, " "))) for role, words in roles.items())
+    return F.map_from_arrays(F.lit(list(roles)), F.array(*hashes))
 
 
 def _words(text: Column | str) -> Column:
@@ -68,11 +75,15 @@ def _words(text: Column | str) -> Column:
 
 
 def _name_terms(words: Column) -> Column:
-    return F.array(_term("name", words), _term("first", F.slice(words, 1, 1)), _term("last", F.slice(words, 2, 1)))
+    return _terms(name=words, first=F.slice(words, 1, 1), last=F.slice(words, 2, 1))
+
+
+def _title_terms(words: Column) -> Column:
+    return _terms(title=F.slice(words, 1, 1))
 
 
 def _address_terms(words: Column) -> Column:
-    return F.array(_term("address", words), _term("street", F.slice(words, 2, F.size(words))))
+    return _terms(address=words, street=F.slice(words, 2, F.size(words)))
 
 
 def _dictionary(stored: DataFrame) -> DataFrame:
@@ -81,9 +92,11 @@ def _dictionary(stored: DataFrame) -> DataFrame:
     name, street = F.col("name"), F.col("street")
     # A stored name starts with a title, and a stored street with a house number.
     terms = F.array(
-        F.when(F.size(name) > 2, _name_terms(F.slice(name, -2, 2))), F.when(F.size(street) > 1, _address_terms(street))
+        F.when(F.size(name) > 2, _title_terms(name)),
+        F.when(F.size(name) > 2, _name_terms(F.slice(name, -2, 2))),
+        F.when(F.size(street) > 1, _address_terms(street)),
     )
-    each = words.select(F.explode(terms).alias("terms")).select(F.explode("terms").alias("term"))
+    each = words.select(F.explode(terms).alias("terms")).select(F.explode(F.map_values("terms")).alias("term"))
     return each.groupBy("term").agg(F.count("*").alias("profiles"))
 
 
@@ -105,11 +118,13 @@ def _candidates(texts: DataFrame) -> DataFrame:
         "length", F.explode(F.sequence(F.lit(2), F.size("words")))
     )
     words, is_name = F.col("words"), F.col("kind") == "name"
+    # The name after a title is also the next match, so the title counts as evidence for that one.
+    is_titled = is_name & (F.col("length") == 3)
+    terms = F.when(is_titled, _title_terms(words)).when(is_name, _name_terms(words)).otherwise(_address_terms(words))
     return stretches.withColumn("words", F.slice(words, 1, F.col("length"))).select(
         *_RECORD,
         "kind",
-        "match_no",
-        F.array_join(words, " ").alias("mention"),
-        F.when(is_name, 2).otherwise(1).alias("parts"),
-        F.when(is_name, _name_terms(words)).otherwise(_address_terms(words)).alias("terms"),
+        (F.col("match_no") + is_titled.cast("int")).alias("match_no"),
+        F.array_join(F.when(is_name, F.slice(words, -2, 2)).otherwise(words), " ").alias("mention"),
+        terms.alias("terms"),
     )

@@ -125,27 +125,25 @@ def subject_access_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     requests = requests_of_kind(read_table(spark, data_dir, "subject_requests"), "access")
     subjects = Lookup.of(requests.select("subject_email").distinct())
 
-    def requested(rows: DataFrame, holding: Holding, *details: Column | str) -> DataFrame:
-        records = holding.with_email(rows).select(
-            subject_of("email").alias("subject_email"),
+    def export(profiles: DataFrame, holding: Holding, city: str) -> DataFrame:
+        records = profiles.select(
+            subject_of(field("email")).alias("subject_email"),
             F.concat_ws(":", *holding.keys).alias("record_ref"),
             F.col(holding.time).alias("recorded_at"),
-            *details,
+            "profile",
         )
-        return lookup_join(records, subjects, ["subject_email"], ["record_ref"], "semi", costly=True)
-
-    def disclose(records: DataFrame, city: str) -> DataFrame:
+        requested = lookup_join(records, subjects, ["subject_email"], ["record_ref"], "semi", costly=True)
         content = F.to_json("profile", {"ignoreNullFields": "false"})
-        return records.withColumns({"nat": field("nat"), "city": field(city), "content": content}).drop("profile")
+        return requested.withColumns({"nat": field("nat"), "city": field(city), "content": content}).drop("profile")
 
-    # Credentials are neither read from the fetches nor parsed from the bodies.
-    fetches = read_fetched(spark, data_dir, DISCLOSABLE_LEAVES)
-    bodies = requested(TOPIC.read(spark, data_dir), TOPIC, "msg_value").distinct()
-    stored = requested(STORE.read(spark, data_dir), STORE, F.struct(*FLAT_COLUMNS).alias("profile"))
+    stored = STORE.read(spark, data_dir).withColumn("profile", F.struct(*FLAT_COLUMNS))
+    # Most bodies are parsed for their email alone. Credentials are neither parsed nor read from the fetches.
+    senders = _body_email(TOPIC.read(spark, data_dir)).withColumn("subject_email", subject_of("email"))
+    messages = parse(subjects.sift(senders, ["subject_email"]), DISCLOSABLE_LEAVES)
     held = {
-        STORE.table: disclose(stored, "city"),
-        FETCHES.table: disclose(requested(fetches, FETCHES, "profile"), "location.city"),
-        TOPIC.table: disclose(parse(bodies, DISCLOSABLE_LEAVES).drop("msg_value"), "location.city"),
+        STORE.table: export(stored, STORE, "city"),
+        FETCHES.table: export(read_fetched(spark, data_dir, DISCLOSABLE_LEAVES), FETCHES, "location.city"),
+        TOPIC.table: export(messages, TOPIC, "location.city").distinct(),
     }
     with cached(stack_named(held, "dataset")) as records:
         unknown = subjects.rows.join(records.select("subject_email").distinct(), "subject_email", "anti")

@@ -1,7 +1,7 @@
 """The distributed operators against plain Python."""
 
 from collections import deque
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, count
 from random import Random
 from string import ascii_lowercase
 
@@ -21,9 +21,10 @@ from rosterflow.operators.sequences import (
     with_previous,
     with_rank,
 )
+from rosterflow.plans.privacy.identities import erasure_reach
 from rosterflow.plans.store.accounts import near_duplicates
 from rosterflow.session import session_settings
-from tests.builders import frame, stored, table
+from tests.builders import frame, message, profile, request, stored, table, write_tables
 from tests.compare import assert_same_rows, tuples
 
 
@@ -38,7 +39,7 @@ def series() -> dict[str, list[tuple[int, int]]]:
 
 
 def rows_per_task(rows) -> list[int]:
-    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
 def series_rows(spark, series):
@@ -193,6 +194,29 @@ def test_nearest_sources_equal_a_breadth_first_search_in_far_fewer_passes_than_h
     assert routes[-1][0] == 300 and len(passes) < 40
 
 
+def test_a_long_chain_of_accounts_with_several_emails_each_takes_few_passes(spark, tmp_path, monkeypatch):
+    relax, passes = graph._relax, count(1)
+
+    def relax_a_few_times(*arguments):
+        assert next(passes) < 40
+        return relax(*arguments)
+
+    monkeypatch.setattr(graph, "_relax", relax_a_few_times)
+    # Each account takes over the last email of the one before, so both its identifiers link three emails.
+    bodies = [
+        profile(email=f"user{2 * account + step}", login__uuid=f"account-{account}", id__value=f"number-{account}")
+        for account in range(400)
+        for step in range(3)
+    ]
+    data = write_tables(
+        tmp_path,
+        profile_messages=[message(offset, body) for offset, body in enumerate(bodies)],
+        subject_requests=[request(1, "erase", "user0")],
+    )
+    wanted = [(f"user{number}", (number + 1) // 2, "user0") for number in range(801)]
+    assert tuples(erasure_reach(spark, data)) == sorted(wanted)
+
+
 def edit_distance(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
     for i, a in enumerate(first, start=1):

@@ -173,6 +173,7 @@ def test_names_and_addresses_are_found_in_prose_markup_and_logged_json(spark, tm
             {"doc_id": 1, "text": "Filler. " * 5000 + "Ask Ana Velko, of 7 Mill Lane in Orin. Or Ana\nVelko again."},
             {"doc_id": 2, "text": "Ana went down Mill Lane with 7 Other People and Velko Ana."},
             {"doc_id": 3, "text": None},
+            {"doc_id": 4, "text": "Dr. Tova Renn met Ms Ana Velko and Sir Tam Oske at The Old Mill."},
         ],
         pages=[{"page_id": 1, "html": "<p>Ana O'Dorn</p><p>99 mill lane</p>"}],
         conversations=[{"conv_id": 4, "turn": 2, "text": "I am JEAN-LUC O'DORN"}] * 2,
@@ -182,6 +183,8 @@ def test_names_and_addresses_are_found_in_prose_markup_and_logged_json(spark, tm
         ("conversations", "4:2", "name", "JEAN-LUC O'DORN", 1, 1, "stored_profile"),
         ("documents", "1", "address", "7 Mill Lane", 1, 1, "stored_profile"),
         ("documents", "1", "name", "Ana Velko", 2, 2, "stored_profile"),
+        ("documents", "4", "name", "Ana Velko", 1, 2, "stored_profile"),
+        ("documents", "4", "name", "Tova Renn", 1, 0, "title"),
         ("log_lines", "a.log:1", "address", "7 Old Harbour Road", 1, 0, "known_parts"),
         ("log_lines", "a.log:1", "name", "Иван Петров", 1, 1, "stored_profile"),
         ("pages", "1", "address", "99 mill lane", 1, 0, "known_parts"),
