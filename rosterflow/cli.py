@@ -156,7 +156,7 @@ def _snapshot(options: argparse.Namespace) -> None:
 
 
 def _stale(options: argparse.Namespace) -> None:
-    """List the folders that later writes have replaced. Nothing reads them, so their owner can remove them."""
+    """List the folders that later writes have replaced. Their owner can remove them while the streams are drained."""
     for folder in stale_folders(build_session(), options.out):
         print(folder)
 

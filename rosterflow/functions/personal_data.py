@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's \b treats letters of every script as word characters; these boundaries are ASCII only.
-_WORD_START = r"(?<![A-Za-z0-9_])"
+# Looking behind only once a digit is found saves doing so at every other character.
+_FIRST_DIGIT = r"\d(?<![A-Za-z0-9_]\d)"
 _WORD_END = r"(?![A-Za-z0-9_])"
 
 # An email can only start where a run of its characters starts or the last match ended. Saying so
@@ -15,15 +16,15 @@ _EMAIL_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))"
 PATTERNS = {
     "email": _EMAIL_START + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
     "phone": r"\+1 \(\d{3}\) \d{3}-\d{4}",
-    "ipv4": _WORD_START + r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}" + _WORD_END,
-    "number16": _WORD_START + r"\d{16}" + _WORD_END,
+    "ipv4": _FIRST_DIGIT + r"\d{0,2}\.\d{1,3}\.\d{1,3}\.\d{1,3}" + _WORD_END,
+    "number16": _FIRST_DIGIT + r"\d{15}" + _WORD_END,
 }
 
-# A piece of every match of a class. It is much cheaper to look for, and most text doesn't have it.
-_TELLTALES = {"email": "@", "phone": r"\+1 \(", "ipv4": r"\.\d", "number16": r"\d\d{15}"}
+# A fixed piece of every match of a class. It is much cheaper to look for, and most text doesn't have it.
+_TELLTALES = {"email": "@", "phone": "+1 ("}
 
 
 def matches(text: Column, data_class: str) -> Column:
     """All matches of one class in the text, left to right; empty for null text."""
     found = F.regexp_extract_all(text, F.lit(PATTERNS[data_class]), 0)
-    return F.when(text.rlike(_TELLTALES[data_class]), found).otherwise(F.array().cast("array<string>"))
+    return F.when(text.contains(_TELLTALES.get(data_class, "")), found).otherwise(F.array().cast("array<string>"))

@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ class FolderTopic:
     files_per_batch: int = 1000
     table: str = "profile_messages"
 
+    repeats_within_batch: ClassVar[bool] = True
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream, oldest files first."""
         # By default Spark skips a new file whose time lies more than a week before that of the newest.
@@ -69,6 +72,8 @@ class KafkaTopic:
     messages_per_batch: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    repeats_within_batch: ClassVar[bool] = False
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest unless saved progress says otherwise."""
         return from_kafka(spark.readStream.format("kafka").options(**self._reader_options()).load())

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +30,8 @@ def first_deliveries(deliveries: DataFrame, config: Config) -> DataFrame:
     no longer holds can't come again. Going by arrival rather than by the sender's clock bounds the
     state without ever dropping a message for being late.
     """
+    if config.topic.repeats_within_batch:
+        deliveries = _thin_copies(deliveries)
     arrived = deliveries.withColumn("_arrived_at", F.current_timestamp())
     watermarked = arrived.withWatermark("_arrived_at", config.redelivery_horizon)
     return watermarked.dropDuplicatesWithinWatermark(list(POSITION)).drop("_arrived_at")
@@ -67,6 +70,20 @@ def run_stream(
             watch(query)
 
 
+def _thin_copies(deliveries: DataFrame) -> DataFrame:
+    """Keep one copy of a message per Arrow batch, so that a flood of copies doesn't all go to one task.
+
+    A stream's deduplication has no step before its shuffle, and no built-in can add one.
+    Only the positions go to Python.
+    """
+
+    @F.pandas_udf("boolean")
+    def is_first(partitions: pd.Series, offsets: pd.Series) -> pd.Series:
+        return ~pd.DataFrame({"partition": partitions, "offset": offsets}).duplicated()
+
+    return deliveries.where(is_first.asNondeterministic()(*POSITION))
+
+
 class _BatchCounter:
     def __init__(self, write_batch: BatchWriter) -> None:
         self._write_batch = write_batch

@@ -2,8 +2,10 @@
 
 import hashlib
 import json
+import re
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +23,7 @@ from rosterflow.session import session_settings
 from rosterflow.sinks.tables import read_published
 from rosterflow.sources.tables import read_table, table_path
 from rosterflow.streaming.erasure import stream_erasure_filter
-from tests.builders import at, log_file, message, profile, request, stored, table, write_tables
+from tests.builders import at, frame, log_file, message, profile, request, stored, table, write_tables
 from tests.compare import assert_matches_sql, expected, tuples
 
 YEAR = 365 * 86_400
@@ -153,6 +155,22 @@ def test_redacted_copies_keep_their_other_columns(spark, tmp_path):
     assert "Ana" not in everything_in(tmp_path / "redacted_log_entries")
 
 
+def test_the_tuned_patterns_find_what_the_plain_ones_do(spark):
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
+        "phone": r"\+1 \(\d{3}\) \d{3}-\d{4}",
+        "ipv4": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
+        "number16": r"\b\d{16}\b",
+    }
+    random = Random(8)
+    pieces = [*"@@..  -_é٣\n😀", "ab", "x.yz", "7", "1.2.3", "12345678", "12345678", "+1 (555) 555-0100"]
+    texts = ["".join(random.choices(pieces, k=25)) for _ in range(5000)]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    for name, pattern in plain.items():
+        wanted = {text: re.findall(pattern, text, re.ASCII) for text in texts}
+        assert any(wanted.values()) and dict(rows.select("text", matches(F.col("text"), name)).collect()) == wanted
+
+
 def test_an_email_is_found_after_a_very_long_word(spark):
     text = F.concat(F.repeat(F.lit("x"), 2_000_000), F.lit(" ana@example.com"))
     assert spark.range(1).select(matches(text, "email")).first()[0] == ["ana@example.com"]

@@ -4,6 +4,7 @@ import os
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 from random import Random
@@ -16,7 +17,7 @@ from rosterflow.sinks import collections
 from rosterflow.sinks.collections import Collections
 from rosterflow.sinks.tables import read_published
 from rosterflow.sources.tables import table_path
-from rosterflow.sources.topic import FolderTopic
+from rosterflow.sources.topic import FolderTopic, replay
 from rosterflow.streaming import aggregates, runner
 from rosterflow.streaming.aggregates import aggregate_store_stream, crash_between_writes, keep_collections
 from rosterflow.streaming.audit import topic_audit
@@ -115,6 +116,24 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward_d
     assert written == [0, 1, 1, 2]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_hourly_nationalities,
+        stream_profile_changes,
+        stream_current_user_totals,
+        stream_idle_sessions,
+        stream_erasure_filter,
+    ],
+)
+def test_more_batches_and_compaction_change_no_result(spark, awkward_data, out, monkeypatch, job):
+    monkeypatch.setattr("rosterflow.sinks.tables.COMPACTION_WIDTH", 2)
+    monkeypatch.setattr("rosterflow.config.replay", partial(replay, batches=5))
+    monkeypatch.setattr("rosterflow.streaming.erasure.replay", partial(replay, batches=5))
+    assert_matches_sql(job(spark, awkward_data, out), awkward_data, job.__name__)
+    assert list(Path(out).glob("progress/*/commits/4"))
+
+
 @pytest.mark.parametrize(("crash_batch", "writes"), [(0, 2), (2, 1)])
 def test_the_collections_recover_from_a_crash_between_their_writes(spark, small_data, out, crash_batch, writes):
     config = replay_config(spark, small_data, out, "drill")
@@ -141,6 +160,16 @@ def test_a_message_delivered_again_after_a_restart_counts_once(spark, topic, liv
     assert tuples(keep_collections(spark, live), "n") == [(2,)] * 3
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, topic, live):
+    others = [message(2**60 + offset, None, 0, partition) for offset in range(500) for partition in (0, 1)]
+    topic.send(*[message(1, None)] * 50_000, *others)
+    counts, queries = [], []
+    once = runner.first_deliveries(topic.source.stream(spark), live)
+    runner.run_stream(once, lambda batch, _: counts.append(batch.count()), live, "flood", watch=queries.append)
+    [deduplication] = queries[-1].lastProgress.stateOperators
+    assert counts == [1001] and deduplication.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_an_old_file_that_is_moved_into_the_topic_is_read(spark, topic, live):
     topic.send(message(1, profile()))
     keep_store(spark, live)
