@@ -81,9 +81,14 @@ def running_min(rows: DataFrame, ordering: Ordering, name: str, value: Column) -
     return _running(rows, ordering, name, value, F.min)
 
 
+def running_sum(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
+    """Add `name`: the sum of `value` up to and including the row."""
+    return _running(rows, ordering, name, value, F.sum)
+
+
 def running_count(rows: DataFrame, ordering: Ordering, name: str, condition: Column) -> DataFrame:
     """Add `name`: how often `condition` held, up to and including the row."""
-    return _running(rows, ordering, name, F.when(condition, 1).otherwise(0), F.sum)
+    return running_sum(rows, ordering, name, F.when(condition, 1).otherwise(0))
 
 
 def _running(

@@ -37,6 +37,16 @@ class Folder:
         """The full paths of the folders that hold a match of the glob `pattern`."""
         return {entry.getPath().getParent().toString() for entry in self._glob(pattern)}
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a new small file and return its full address."""
+        target = self._hadoop_path(self._root, name)
+        stream = self._files.create(target, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._files.makeQualified(target).toString()
+
     def remove_child(self, name: str) -> None:
         """Remove a subfolder with everything in it."""
         self._files.delete(self._hadoop_path(self._root, name), True)
