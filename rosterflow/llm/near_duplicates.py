@@ -32,7 +32,9 @@ from rosterflow.llm.workers import Columns, chunks, map_batches
 from rosterflow.operators.joins import Lookup, with_keys
 from rosterflow.session import materialize
 
-_SUMMARY = "doc_id long, text_hash long, n_shingles long, fingerprint binary, buckets array<long>, sketch binary"
+_SUMMARY = (
+    "key struct<doc_id: long, text_hash: long>, n_shingles long, fingerprint binary, buckets array<long>, sketch binary"
+)
 
 
 @dataclass(frozen=True)
@@ -58,27 +60,29 @@ def near_duplicate_groups(
     Words lie between ASCII white space, with A-Z lower-cased, and every text is read whole. `component_id`
     is the smallest integer `doc_id` that links lead to, and that document is the one `kept`. A pair
     right at the threshold is linked. A row whose text is null or has no word, or whose id is null, is
-    linked with nothing and kept. Repeated rows get equal results; different texts under one id may join
-    their groups. Other columns are ignored, and an empty table gives no rows.
+    linked with nothing and kept. Repeated rows get equal results, and different texts under one id are
+    each judged on their own. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_hash(), whole_text().cast("binary").alias("text"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()).alias("key")
+    texts = docs.select(key, whole_text().cast("binary").alias("text"))
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         summaries = scratch.keep(map_batches(texts, partial(_summarize, similarity), _SUMMARY))
         alike = (F.any_value(name).alias(name) for name in ("n_shingles", "buckets", "sketch"))
         classes = scratch.keep(
             summaries.where(F.col("fingerprint").isNotNull())
             .groupBy("fingerprint")
-            .agg(F.min("doc_id").alias("doc_id"), *alike)
+            .agg(F.min("key").alias("key"), *alike)
+            .withColumn("node", F.monotonically_increasing_id())
         )
-        search = _Search(texts.drop("text_hash"), classes, similarity, limits, scratch)
-        roots = search.confirm(search.clusters())
-        components = classes.join(roots, "doc_id", "left").select(
-            "fingerprint", F.coalesce("root", "doc_id").alias("root")
+        search = _Search(texts, classes, similarity, limits, scratch)
+        grouped = search.confirm(search.clusters()).join(classes.select("node", "key.doc_id"), "node")
+        firsts = scratch.keep(grouped.groupBy("root").agg(F.min("doc_id").alias("first_id")))
+        components = classes.join(grouped.join(firsts, "root"), "node", "left").select(
+            "fingerprint", F.coalesce("first_id", "key.doc_id").alias("first_id")
         )
-        component_id = F.coalesce("root", "doc_id")
-        verdict = component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-        rows = summaries.join(components, "fingerprint", "left")
-        return materialize(rows.select("doc_id", "text_hash", "n_shingles", *verdict))
+        component_id = F.coalesce("first_id", "key.doc_id")
+        verdict = component_id.alias("component_id"), component_id.eqNullSafe(F.col("key.doc_id")).alias("kept")
+        return materialize(summaries.join(components, "fingerprint", "left").select("key.*", "n_shingles", *verdict))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -97,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps between the `classes` of equal sets, each under its smallest id, and their groups."""
+    """The steps between the `classes` of equal sets, each a `node` with the `key` of one of its texts, and their groups."""
 
     texts: DataFrame
     classes: DataFrame
@@ -106,65 +110,69 @@ class _Search:
     scratch: Scratch
 
     def clusters(self) -> DataFrame:
-        """`doc_id`, `cluster` and `crowd`, the summed size of its buckets, for every document with a candidate."""
+        """`node`, `cluster` and `crowd`, the summed size of its buckets, for every document with a candidate."""
         members = self._shared_buckets(self.classes)
         links = self._sketch_links(members)
         is_overfull = F.col("size") > self.limits.bucket_docs
-        crowded = Lookup.of(members.where(is_overfull).select("doc_id").distinct())
+        crowded = Lookup.of(self.classes.select("node", "key").join(members.where(is_overfull), "node", "semi"))
         if crowded.row_count:
             regrouped = self._shared_buckets(self._rarest_shingles(crowded))
-            still_overfull = regrouped.where(is_overfull).select("doc_id", "first")
+            still_overfull = regrouped.where(is_overfull).select("node", "first")
             links = links.union(self._sketch_links(regrouped)).union(still_overfull)
-        clusters = smallest_reachable(links, self.scratch).toDF("doc_id", "cluster")
-        return clusters.join(members.groupBy("doc_id").agg(F.sum("size").alias("crowd")), "doc_id")
+        clusters = smallest_reachable(links, self.scratch).toDF("node", "cluster")
+        return clusters.join(members.groupBy("node").agg(F.sum("size").alias("crowd")), "node")
 
     def confirm(self, clusters: DataFrame) -> DataFrame:
-        """`doc_id` and `root`, the smallest id that confirmed links lead to, wherever the two differ."""
-        members = self.scratch.keep(clusters.join(self.classes.select("doc_id", "n_shingles", "sketch"), "doc_id"))
-        anchor = F.max_by("doc_id", F.struct("crowd", "doc_id")).alias("anchor")
+        """`node` and `root`, the smallest node that confirmed links lead to, for every node of the clusters."""
+        members = self.scratch.keep(clusters.join(self.classes.drop("fingerprint", "buckets"), "node"))
+        anchor = F.max_by("node", F.struct("crowd", "node")).alias("anchor")
         layout = self.scratch.keep(members.groupBy("cluster").agg(self._blocks(F.lit(True)).alias("blocks"), anchor))
-        texts = Lookup.of(members.select("doc_id")).sift(self.texts, ["doc_id"])
-        placed = self.scratch.keep(members.join(layout, "cluster").join(texts, "doc_id"))
+        texts = self._texts_of(Lookup.of(members.select("key")))
+        placed = self.scratch.keep(members.join(layout, "cluster").join(texts, "key"))
 
-        is_anchor = F.col("doc_id") == F.col("anchor")
+        is_anchor = F.col("node") == F.col("anchor")
         own_blocks = F.when(is_anchor, _below("blocks")).otherwise(F.array(_hashed_into("blocks")))
         entries = placed.withColumns(
-            {"tile": F.explode(own_blocks), "label": F.col("doc_id"), "side": (~is_anchor).cast("int")}
+            {"tile": F.explode(own_blocks), "label": F.col("node"), "side": (~is_anchor).cast("int")}
         )
         labels = self.scratch.keep(self._confirmed(entries, across_sides=False))
-        whole = labels.where("blocks = 1 and doc_id != label").groupBy("doc_id").agg(F.min("label").alias("root"))
+        whole = labels.where("blocks = 1").groupBy("node").agg(F.min("label").alias("root"))
         split = labels.where("blocks > 1")
         if split.isEmpty():
             return whole
-        links = split.union(self._confirm_loose(placed, split)).select(F.col("doc_id").alias("a"), "label")
+        links = split.union(self._confirm_loose(placed, split)).select(F.col("node").alias("a"), "label")
         return whole.union(smallest_reachable(links.toDF("a", "b"), self.scratch))
 
+    def _texts_of(self, wanted: Lookup) -> DataFrame:
+        """The `wanted` texts and few others, each once. The rest of the corpus isn't shuffled."""
+        return wanted.sift(self.texts, ["key"]).dropDuplicates(["key"])
+
     def _shared_buckets(self, bucketed: DataFrame) -> DataFrame:
-        """`bucket`, `doc_id`, and the bucket's `size` and `first` document, for buckets of two or more."""
-        entries = bucketed.select("doc_id", F.explode("buckets").alias("bucket"))
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+        """`bucket`, `node`, and the bucket's `size` and `first` document, for buckets of two or more."""
+        entries = bucketed.select("node", F.explode("buckets").alias("bucket"))
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
         return self.scratch.keep(entries.join(self.scratch.keep(sizes.where(F.col("size") > 1)), "bucket"))
 
     def _sketch_links(self, members: DataFrame) -> DataFrame:
         small = members.where(F.col("size") <= self.limits.bucket_docs)
-        sketched = small.join(self.classes.select("doc_id", "sketch"), "doc_id")
-        buckets = sketched.groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "sketch"))).drop("bucket")
+        sketched = small.join(self.classes.select("node", "sketch"), "node")
+        buckets = sketched.groupBy("bucket").agg(F.collect_list(F.struct("node", "sketch"))).drop("bucket")
         return map_batches(buckets, partial(_connect_buckets, self.similarity), "a long, b long")
 
     def _rarest_shingles(self, crowded: Lookup) -> DataFrame:
-        """`doc_id` and new `buckets`. Any order of the shingles is exact; their frequencies only keep buckets small."""
-        texts = self.scratch.keep(with_keys(self.texts, crowded, ["doc_id"]))
+        """`node` and new `buckets`. Any order of the shingles is exact; their frequencies only keep buckets small."""
+        texts = self.scratch.keep(self._texts_of(crowded).join(crowded.hinted(), "key").select("node", "text"))
         repeats = map_batches(texts.select("text"), partial(_count_repeats, self.similarity), "shingle long, n long")
         totals = repeats.groupBy("shingle").agg(F.sum("n").alias("n"))
         frequent = totals.orderBy(F.desc("n"), "shingle").limit(self.limits.counted_shingles).toArrow()
         shared = texts.sparkSession.sparkContext.broadcast(frequent.sort_by("shingle"))
-        prefixes = map_batches(texts, partial(_prefixes, self.similarity, shared), "doc_id long, buckets array<long>")
+        prefixes = map_batches(texts, partial(_prefixes, self.similarity, shared), "node long, buckets array<long>")
         return self.scratch.keep(prefixes)
 
     def _confirm_loose(self, placed: DataFrame, labels: DataFrame) -> DataFrame:
         """Check the documents that didn't reach their anchor against all of their cluster, block by block."""
-        state = labels.groupBy("doc_id").agg(F.min("label").alias("label"), F.min("anchored").alias("anchored"))
-        rows = placed.where("blocks > 1").join(state, "doc_id")
+        state = labels.groupBy("node").agg(F.min("label").alias("label"), F.min("anchored").alias("anchored"))
+        rows = placed.where("blocks > 1").join(state, "node")
         is_loose = ~F.col("anchored")
         sizes = rows.groupBy("cluster").agg(self._blocks(is_loose).alias("loose"), self._blocks(~is_loose).alias("firm"))
         rows = rows.join(self.scratch.keep(sizes.where(F.col("loose") > 0)), "cluster")
@@ -184,10 +192,10 @@ class _Search:
 
     def _confirmed(self, entries: DataFrame, across_sides: bool) -> DataFrame:
         """Each entry's `label` after merging along the confirmed links of its tile, and whether the first shares it."""
-        documents = F.sort_array(F.collect_list(F.struct("side", "doc_id", "label", "sketch", "text")))
+        documents = F.sort_array(F.collect_list(F.struct("side", "node", "label", "sketch", "text")))
         tiles = entries.groupBy("cluster", "tile", "blocks").agg(documents).drop("cluster", "tile")
         merge = partial(_merge_tiles, self.similarity, across_sides)
-        return map_batches(tiles, merge, "blocks long, doc_id long, label long, anchored boolean")
+        return map_batches(tiles, merge, "blocks long, node long, label long, anchored boolean")
 
     def _blocks(self, is_counted: Column) -> Column:
         load = F.when(is_counted, F.greatest("n_shingles", F.lit(self.limits.doc_shingles))).otherwise(0)
@@ -195,23 +203,23 @@ class _Search:
 
 
 def _hashed_into(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
 def _below(limit: Column | str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.try_subtract(limit, F.lit(1)))
 
 
-def _summarize(similarity: Similarity, doc_ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> Iterator[Columns]:
+def _summarize(similarity: Similarity, keys: pa.Array, texts: pa.Array) -> Iterator[Columns]:
     for rows in chunks(texts):
         sets = similarity.shingle_sets(texts[rows])
         buckets, sketches = similarity.summarize(sets)
         fingerprints = [
             hashlib.sha256(shingles).digest()[:16] if len(shingles) and has_id else None
-            for shingles, has_id in zip(sets, doc_ids[rows].is_valid().to_pylist())
+            for shingles, has_id in zip(sets, keys[rows].field("doc_id").is_valid().to_pylist())
         ]
         sizes = [len(shingles) for shingles in sets]
-        yield doc_ids[rows], hashes[rows], sizes, fingerprints, list(buckets), [bits.tobytes() for bits in sketches]
+        yield keys[rows], sizes, fingerprints, list(buckets), [bits.tobytes() for bits in sketches]
 
 
 def _sketches(members: pa.StructArray) -> np.ndarray:
@@ -221,7 +229,7 @@ def _sketches(members: pa.StructArray) -> np.ndarray:
 def _connect_buckets(similarity: Similarity, buckets: pa.ListArray) -> Iterator[Columns]:
     """Link each member to the smallest one in its bucket that a chain of close sketches leads to."""
     members = buckets.flatten()
-    doc_ids, sketches = members.field("doc_id").to_numpy(), _sketches(members)
+    nodes, sketches = members.field("node").to_numpy(), _sketches(members)
     sizes = buckets.value_lengths().to_numpy()
     ends = np.repeat(np.cumsum(sizes), sizes)
     leader = np.arange(len(members))
@@ -238,10 +246,10 @@ def _connect_buckets(similarity: Similarity, buckets: pa.ListArray) -> Iterator[
             while not np.array_equal(higher := leader[leader], leader):
                 leader = higher
             close = close[leader[close] != leader[close + distance]]
-    smallest = doc_ids.copy()
-    np.minimum.at(smallest, leader, doc_ids)
-    is_link = smallest[leader] != doc_ids
-    yield doc_ids[is_link], smallest[leader][is_link]
+    smallest = nodes.copy()
+    np.minimum.at(smallest, leader, nodes)
+    is_link = smallest[leader] != nodes
+    yield nodes[is_link], smallest[leader][is_link]
 
 
 def _count_repeats(similarity: Similarity, texts: pa.Array) -> Iterator[Columns]:
@@ -251,7 +259,7 @@ def _count_repeats(similarity: Similarity, texts: pa.Array) -> Iterator[Columns]
         yield shingles[firsts[counts > 1]], counts[counts > 1]
 
 
-def _prefixes(similarity: Similarity, frequent: Broadcast, doc_ids: pa.Array, texts: pa.Array) -> Iterator[Columns]:
+def _prefixes(similarity: Similarity, frequent: Broadcast, nodes: pa.Array, texts: pa.Array) -> Iterator[Columns]:
     known = np.append(frequent.value["shingle"].to_numpy(), np.iinfo(np.int64).max)
     counts = np.append(frequent.value["n"].to_numpy(), 0)
 
@@ -260,7 +268,7 @@ def _prefixes(similarity: Similarity, frequent: Broadcast, doc_ids: pa.Array, te
         return similarity.prefix(shingles, counts[places] * (known[places] == shingles))
 
     for rows in chunks(texts):
-        yield doc_ids[rows], [prefix(shingles.view(np.int64)) for shingles in similarity.shingle_sets(texts[rows])]
+        yield nodes[rows], [prefix(shingles.view(np.int64)) for shingles in similarity.shingle_sets(texts[rows])]
 
 
 def _merge_tiles(similarity: Similarity, across_sides: bool, blocks: pa.Array, tiles: pa.Array) -> Iterator[Columns]:
@@ -285,4 +293,4 @@ def _merge_tiles(similarity: Similarity, across_sides: bool, blocks: pa.Array, t
         merged.append(labels)
     anchored = np.concatenate([labels == labels[0] for labels in merged])
     n_blocks = np.repeat(blocks.to_numpy(), tiles.value_lengths().to_numpy())
-    yield n_blocks, tiles.flatten().field("doc_id"), np.concatenate(merged), anchored
+    yield n_blocks, tiles.flatten().field("node"), np.concatenate(merged), anchored
