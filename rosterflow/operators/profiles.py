@@ -4,16 +4,18 @@ Parsing is the costliest step of almost every job, so callers name the columns t
 the parser skips the rest. Functions that keep repeated deliveries also work on streams.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rosterflow.functions.json_text import STANDARD_JSON, utf8_text
 from rosterflow.functions.text import names_where, spaced
 from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.schemas import (
+    FLAG,
     FLAT_COLUMNS,
     LEAVES,
     POSITION,
@@ -43,28 +45,38 @@ FLAT_SOURCES = {
 
 QUARANTINE_COLUMNS = (*POSITION, "msg_ts", "reason", "missing_fields", "value_bytes", "msg_value")
 
+# A key that no body can know, since every run draws its own.
+_SEAL = f"k{secrets.token_hex(8)}"
+
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: DataType) -> DataFrame:
     """Add the column `name`: `text` parsed by `schema`, or null unless it is exactly one such JSON value.
 
     Spark's parser is lenient in two ways. It ignores whatever follows the first value, so the text
-    is parsed as the head of a pair, whose end is only reached if nothing follows. And it passes over
-    a syntax error inside a field as over a wrong type, so a text with any such fault is scanned again.
+    is parsed as the head of a pair, whose end is only reached if nothing follows. The pair's name and its
+    second element hold a seal, so a text can't end the pair itself or begin another. And the parser passes
+    over a syntax error inside a field as over a wrong type, so a text with any such fault is scanned again.
     """
     if rows.sparkSession.conf.get("spark.sql.json.enablePartialResults").lower() != "true":
         raise RuntimeError("spark.sql.json.enablePartialResults must be on, or one mistyped field voids its neighbours")
 
+    is_object = isinstance(schema, StructType)
+
     def read_pair(kind: DataType) -> Column:
-        wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+        wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
         options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "fault"}
-        return F.from_json(wrapped, record(pair=ArrayType(kind), fault=TEXT), options)
+        return F.from_json(wrapped, record(**{_SEAL: ArrayType(kind)}, fault=TEXT), options)
 
     def checked(parsed: Column) -> Column:
+        head, tail = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        is_sealed = tail[_SEAL] if is_object else tail.contains(_SEAL)
         is_well_formed = parsed["fault"].isNull() | read_pair(record())["fault"].isNull()
-        return F.when((F.size(parsed["pair"]) == 2) & is_well_formed, F.get(parsed["pair"], 0))
+        value = F.struct(*(head[name].alias(name) for name in schema.names)) if is_object else head
+        return F.when(is_sealed & head.isNotNull() & is_well_formed, value)
 
+    element = record(schema, **{_SEAL: FLAG}) if is_object else schema
     # The array has one element. Without a generator around it, every later filter would parse the text again.
-    return rows.withColumn(name, F.explode(F.transform(F.array(read_pair(schema)), checked)))
+    return rows.withColumn(name, F.explode(F.transform(F.array(read_pair(element)), checked)))
 
 
 def parse(messages: DataFrame, paths: Iterable[str] = LEAVES) -> DataFrame:
