@@ -13,10 +13,6 @@ from rosterflow.sources.tables import read_messages, read_table, use_all_cores
 # The kinds of character by which a value's alphabet is described.
 _CHARACTER_KINDS = {"digit": "[0-9]", "upper": r"\p{Lu}", "lower": r"[\p{Ll}\p{Lo}]"}
 
-# Values up to this length are also learned one by one: a town and a surname look alike. Longer
-# ones, such as hashes and timestamps, hardly ever recur and are told apart by their shape.
-_MAX_WORD_LENGTH = 20
-
 
 def personal_data_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a class of personal data for each field of the fetched profiles, which aren't in the register.
@@ -68,10 +64,9 @@ def _with_shape(values: DataFrame) -> DataFrame:
 
 def _cues() -> list[Cue]:
     """From the most to the least specific: the value itself, then less and less of its shape."""
-    length = F.length("value")
     values = (
-        F.when(length <= _MAX_WORD_LENGTH, F.col("value")),
-        F.struct("outline", "alphabet", length),
+        F.col("value"),
+        F.struct("outline", "alphabet", F.length("value")),
         F.struct("outline", "alphabet"),
         F.col("alphabet"),
     )

@@ -11,8 +11,6 @@ from rosterflow.operators.profiles import current_users
 from rosterflow.session import materialize, materialize_with, run_together
 from rosterflow.sources.tables import read_messages
 
-_CELLS_PER_DEGREE = 10
-_MIN_CELLS_PER_REGION = 100
 _STARTS = 3
 _MAX_ITERATIONS = 200
 
@@ -32,15 +30,8 @@ def user_regions(spark: SparkSession, data_dir: str, regions: int = 8) -> DataFr
 
 
 def learn_centres(points: DataFrame, regions: int) -> list[Point]:
-    """Up to `regions` centres, from the best of several k-means runs.
-
-    The runs see one weighted point per cell of a fine grid, so their cost doesn't grow with the
-    number of users. Only users who crowd into a few cells are clustered by their exact positions.
-    """
-    cells = [F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in ("latitude", "longitude")]
-    weighted, places = _weighted_points(points, cells)
-    if places < regions * _MIN_CELLS_PER_REGION:
-        weighted, places = _weighted_points(points, [F.col("latitude"), F.col("longitude")])
+    """Up to `regions` centres, from the best of several k-means runs over the distinct points, weighted by users."""
+    weighted, places = _weighted_points(points)
     if places <= regions:
         return sorted(tuple(map(float, row.features)) for row in weighted.take(regions))
 
@@ -72,8 +63,8 @@ def _degrees(name: str, limit: int) -> Column:
     return F.when(F.abs(value) <= limit, value).alias(name)
 
 
-def _weighted_points(points: DataFrame, place: list[Column]) -> tuple[DataFrame, int]:
-    mean = array_to_vector(F.array(F.avg("latitude"), F.avg("longitude")))
-    grouped = points.groupBy(*place).agg(mean.alias("features"), F.count("*").alias("users"))
-    weighted, size = materialize_with(grouped.select("features", "users"), places=F.count("*"))
+def _weighted_points(points: DataFrame) -> tuple[DataFrame, int]:
+    grouped = points.groupBy("latitude", "longitude").agg(F.count("*").alias("users"))
+    features = array_to_vector(F.array("latitude", "longitude")).alias("features")
+    weighted, size = materialize_with(grouped.select(features, "users"), places=F.count("*"))
     return weighted, size["places"]
