@@ -1,32 +1,35 @@
-"""Names and postal addresses in free text. They have no fixed form, so the store serves as a dictionary."""
+"""Names and postal addresses in free text. They have no fixed form, so the store serves as a dictionary.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Store and texts are cut into words alike. The leading words of a stored term say where in a text it
+could begin and how many words it has, however many. The whole stretch is then compared.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.json_text import unescape_unicode
 from rosterflow.operators.frames import stack_named
 from rosterflow.operators.joins import Lookup, lookup_join
 from rosterflow.plans.privacy.lake import TEXT_TABLES
+from rosterflow.session import run_together
 from rosterflow.sources.tables import read_table
 
-_LETTER = r"[\p{L}\p{M}]"
-_WORD = rf"{_LETTER}++(?:['-]{_LETTER}++)*+"
-_WORD_START = rf"(?<!{_LETTER})(?<!{_LETTER}['-])"
-_NAME_WORD = rf"(?=[\p{{Lu}}\p{{Lt}}\p{{Lo}}]){_WORD}"
+_WORD = r"[\p{L}\p{M}\p{N}]++(?:['-][\p{L}\p{M}\p{N}]++)*+"
+_NAME_START = r"^[\p{Lu}\p{Lt}\p{Lo}]"
+_NUMBER_START = r"^\p{N}"
 
-# Two words that start with a capital, or are in a script without case, perhaps after a third that
-# could be a title. The lookahead lets matches overlap.
-_NAME = rf"(?=[^\x00-@a-z]){_WORD_START}(?=((?:{_NAME_WORD}\.?\s++)?{_NAME_WORD}\s++{_NAME_WORD}))"
+# In a text a word keeps the mark after it, which shows that it isn't the first half of a stranger's name.
+_MARKS = ".,;:!?<"
 
-# Street names in the dictionary may have up to this many words.
-_STREET_WORDS = 6
-_ADDRESS = rf"(?=[0-9])(?<![\p{{L}}0-9])([0-9]++,?(?:\s++{_WORD}){{1,{_STREET_WORDS}}})"
+# Common forms of address, with which a stored name may begin.
+_TITLES = ("dr", "madame", "mademoiselle", "miss", "monsieur", "mr", "mrs", "ms", "mx", "prof", "sir")
 
 # What stands between two neighbouring values of a JSON object, with or without its quotes.
 _BETWEEN_VALUES = r'"?\s?,\s*+"?\w++["\s]:\s*+"?'
 
 _RECORD = ("dataset", "record_ref")
-_PARTS = ("title", "first", "last", "street")
+_TEXT = (*_RECORD, "text_hash")
+_ROLES = ("name", "address", "street", "first", "last", "title")
 
 
 def free_text_name_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,90 +44,137 @@ def free_text_name_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_mentions(texts: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per record of `texts` and name or address in it.
+    """One row per record of `texts` and name or address in it. A mention inside a longer one isn't listed.
 
     `evidence` is 'stored_profile' if the store has someone of just that name or at just that
-    address, and `stored_profiles` says how many. It is 'known_parts' for a stranger whose first and
-    last name both occur in the store, and for another house in a known street. It is 'title' for
-    any other name that follows one of the store's forms of address.
+    address, in any case, and `stored_profiles` says how many. It is 'known_parts' for a stranger whose
+    first and last name both occur in the store, and for another house in a known street. It is 'title'
+    for any other name that follows one of the store's forms of address. The texts are read twice.
     """
-    dictionary = Lookup.of(_dictionary(stored))
-    candidates = _candidates(texts).select("*", F.explode("terms").alias("role", "term")).drop("terms")
-    known = lookup_join(candidates, dictionary, ["term"], [*_RECORD, "match_no"], costly=True)
-    weighed = known.groupBy(*_RECORD, "kind", "mention").agg(
-        F.count_distinct("match_no").alias("occurrences"),
-        F.max(F.when(F.col("role").isin("name", "address"), F.col("profiles")).otherwise(0)).alias("stored_profiles"),
-        *(F.some(F.col("role") == role).alias(role) for role in _PARTS),
+    parts = _stored_parts(stored)
+    heads, dictionary = run_together(
+        texts.sparkSession,
+        lambda: Lookup.of(parts.select(F.inline("heads")).dropna().distinct()),
+        lambda: Lookup.of(parts.select(F.explode("terms").alias("term")).dropna().groupBy("term").count()),
+    )
+    stretches = _stretches(texts.withColumn("text_hash", F.xxhash64("text")), heads)
+    candidates = stretches.select("*", F.explode("terms").alias("role", "term")).drop("terms").dropna(subset="term")
+    known = lookup_join(candidates, dictionary, ["term"], [*_RECORD, "place"], costly=True)
+    weighed = known.groupBy(*_TEXT, "place", "length", "mention").agg(
+        *(F.max(F.when(F.col("role") == role, F.col("count")).otherwise(0)).alias(role) for role in _ROLES)
     )
     evidence = (
-        F.when(F.col("stored_profiles") > 0, "stored_profile")
-        .when(F.col("first") & F.col("last") | F.col("street"), "known_parts")
-        .when(F.col("title"), "title")
+        F.when(F.greatest("name", "address") > 0, "stored_profile")
+        .when((F.least("first", "last") > 0) | (F.col("street") > 0), "known_parts")
+        .when(F.col("title") > 0, "title")
+    )
+    end = F.col("place") + F.col("length")
+    earlier = Window.partitionBy(*_TEXT).orderBy("place", F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
+    mentions = (
+        weighed.withColumn("evidence", evidence)
+        .dropna(subset="evidence")
+        .withColumn("is_inner", F.coalesce(F.max(end).over(earlier) >= end, F.lit(False)))
+        .where(~F.col("is_inner"))
+    )
+    kind = F.when(F.greatest("address", "street") > 0, "address").otherwise("name").alias("kind")
+    return mentions.groupBy(*_RECORD, kind, "mention").agg(
+        F.count("*").alias("occurrences"),
+        F.max(F.greatest("name", "address")).alias("stored_profiles"),
+        F.min("evidence").alias("evidence"),
     )
-    return weighed.withColumn("evidence", evidence).dropna(subset="evidence").drop(*_PARTS)
-
-
-def _terms(**roles: Column) -> Column:
-    """A map from each role to the hash of its words in that role."""
-    hashes = (F.xxhash64(F.lit(role), F.lower(F.array_join(words, " "))) for role, words in roles.items())
-    return F.map_from_arrays(F.lit(list(roles)), F.array(*hashes))
-
-
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[0-9]++|{_WORD}"), 0)
-
-
-def _name_terms(words: Column) -> Column:
-    return _terms(name=words, first=F.slice(words, 1, 1), last=F.slice(words, 2, 1))
-
 
-def _title_terms(words: Column) -> Column:
-    return _terms(title=F.slice(words, 1, 1))
 
+def _term(role: str, *words: Column) -> Column:
+    """The hash of words, or arrays of them, in a role."""
+    return F.xxhash64(F.lit(role), F.lower(F.concat_ws(" ", *words)))
 
-def _address_terms(words: Column) -> Column:
-    return _terms(address=words, street=F.slice(words, 2, F.size(words)))
 
+def _stored_parts(stored: DataFrame) -> DataFrame:
+    """Per stored profile its `terms`, and the `heads` by which a text can begin one, each with its length in words."""
+    words = stored.withColumns({name: F.regexp_extract_all(name, F.lit(_WORD), 0) for name in ("full_name", "street")})
+    full_name, name, street = F.col("full_name"), F.col("name"), F.col("street")
+    has_title = F.lower(F.get(full_name, 0)).isin(*_TITLES)
+    named = words.withColumn("name", F.when(has_title, F.slice(full_name, 2, F.size(full_name))).otherwise(full_name))
 
-def _dictionary(stored: DataFrame) -> DataFrame:
-    """The hashed terms of all stored names and streets, with the number of profiles that have each."""
-    words = stored.select(_words("full_name").alias("name"), _words("street").alias("street"))
-    name, street = F.col("name"), F.col("street")
-    # A stored name starts with a title, and a stored street with a house number.
-    terms = F.array(
-        F.when(F.size(name) > 2, _title_terms(name)),
-        F.when(F.size(name) > 2, _name_terms(F.slice(name, -2, 2))),
-        F.when(F.size(street) > 1, _address_terms(street)),
+    title = F.when(has_title, _term("title", F.get(full_name, 0)))
+    first = F.when(F.size(name) > 0, _term("first", F.get(name, 0)))
+    has_number = (F.size(street) > 1) & F.get(street, 0).rlike(_NUMBER_START)
+    heads = (
+        (F.when(F.size(name) > 1, _term("pair", F.slice(name, 1, 2))), F.size(name)),
+        (F.when(F.size(street) > 1, _term("pair", F.slice(street, 1, 2))), F.size(street)),
+        (F.when(has_number, _term("after number", F.get(street, 1))), F.size(street)),
+        (first, F.least(F.size(name), F.lit(2))),
+        (title, F.lit(2)),
+    )
+    terms = (
+        title,
+        first,
+        F.when(F.size(name) > 0, _term("name", name)),
+        F.when(F.size(name) > 1, _term("last", F.try_element_at(name, F.lit(-1)))),
+        F.when(F.size(street) > 1, _term("address", street)),
+        F.when(has_number, _term("street", F.slice(street, 2, F.size(street)))),
     )
-    each = words.select(F.explode(terms).alias("terms")).select(F.explode(F.map_values("terms")).alias("term"))
-    return each.groupBy("term").agg(F.count("*").alias("profiles"))
+    sized = (F.struct(head.alias("head"), length.alias("length")) for head, length in heads)
+    return named.select(F.array(*sized).alias("heads"), F.array(*terms).alias("terms"))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Every stretch of text that could be a name or an address, with the terms to look up for it."""
+def _with_words(texts: DataFrame) -> DataFrame:
     text = F.col("text")
     # Logged JSON spreads a name over two fields and escapes its letters; this makes it read like prose.
     prose = F.when(text.contains('":'), F.regexp_replace(text, _BETWEEN_VALUES, " ")).otherwise(text)
-    readable = texts.withColumn("text", prose).withColumn("text", unescape_unicode(text))
-    searches = (
-        F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all(text, F.lit(pattern), 1).alias("found"))
-        for kind, pattern in (("name", _NAME), ("address", _ADDRESS))
-    )
-    found = readable.select(*_RECORD, F.inline(F.array(*searches))).select(
-        *_RECORD, "kind", F.posexplode("found").alias("match_no", "match")
+    words = F.regexp_extract_all(unescape_unicode(text), F.lit(f"{_WORD}[{_MARKS}]?"), 0)
+    return texts.withColumn("text", prose).withColumn("words", words).drop("text")
+
+
+def _bare(word: Column | str) -> Column:
+    return F.rtrim(word, F.lit(_MARKS))
+
+
+def _stretches(texts: DataFrame, heads: Lookup) -> DataFrame:
+    """Every run of words that begins like a stored term and is as long, with the `terms` to look up for it."""
+    word, following = F.col("word"), F.col("following")
+    pairs = _with_words(texts).select(
+        *_TEXT, F.posexplode(F.arrays_zip(F.col("words").alias("word"), _rest("words").alias("following")))
     )
-    # Where a street name ends isn't known, so the house number is tried with one word, two words and so on.
-    stretches = found.withColumn("words", _words("match")).withColumn(
-        "length", F.explode(F.sequence(F.lit(2), F.size("words")))
+    openings = (
+        (_term("pair", _bare(word), _bare(following)), 0),
+        (F.when(word.rlike(_NUMBER_START), _term("after number", _bare(following))), 0),
+        (F.when(word.rlike(_NAME_START), _term("first", _bare(word))), 0),
+        (F.when(following.rlike(_NAME_START), _term("title", _bare(word))), 1),
     )
-    words, is_name = F.col("words"), F.col("kind") == "name"
-    # The name after a title is also the next match, so the title counts as evidence for that one.
-    is_titled = is_name & (F.col("length") == 3)
-    terms = F.when(is_titled, _title_terms(words)).when(is_name, _name_terms(words)).otherwise(_address_terms(words))
-    return stretches.withColumn("words", F.slice(words, 1, F.col("length"))).select(
-        *_RECORD,
-        "kind",
-        (F.col("match_no") + is_titled.cast("int")).alias("match_no"),
-        F.array_join(F.when(is_name, F.slice(words, -2, 2)).otherwise(words), " ").alias("mention"),
-        terms.alias("terms"),
+    placed = F.array(*(F.struct(head.alias("head"), (F.col("pos") + step).alias("place")) for head, step in openings))
+    starts = pairs.select(*_TEXT, "pos", "col.*").select(*_TEXT, F.inline(placed)).dropna(subset="head")
+    found = lookup_join(starts, heads, ["head"], [*_RECORD, "place"], costly=True)
+    spans = Lookup.of(found.select(*_TEXT, F.struct("place", "length").alias("span")).distinct())
+
+    per_text = spans.view(lambda rows: rows.groupBy(*_TEXT).agg(F.collect_list("span").alias("spans")))
+    worded = _with_words(per_text.sift(texts, _TEXT).join(per_text.hinted(), list(_TEXT)))
+
+    def cut(span: Column) -> Column:
+        inside = span.withField("words", F.slice("words", span["place"] + 1, span["length"]))
+        return inside.withField("before", F.get("words", span["place"] - 1))
+
+    # The generator keeps the optimizer from splitting the text again for every span.
+    bound = worded.withColumn("words", F.explode(F.array("words")))
+    stretches = bound.select(*_TEXT, F.inline(F.transform("spans", cut))).where(F.size("words") == F.col("length"))
+    bare, first = F.col("bare"), F.get("bare", 0)
+    is_pair = (F.col("length") == 2) & (first == F.get("words", 0)) & F.forall(bare, lambda x: x.rlike(_NAME_START))
+    terms = {
+        "name": _term("name", bare),
+        "address": _term("address", bare),
+        "street": F.when(first.rlike(_NUMBER_START), _term("street", _rest("bare"))),
+        "first": F.when(is_pair, _term("first", first)),
+        "last": F.when(is_pair, _term("last", F.get(bare, 1))),
+        "title": F.when(is_pair, _term("title", _bare("before"))),
+    }
+    return stretches.withColumn("bare", F.transform("words", lambda x: _bare(x))).select(
+        *_TEXT,
+        "place",
+        "length",
+        F.array_join(bare, " ").alias("mention"),
+        F.map_from_arrays(F.lit(list(terms)), F.array(*terms.values())).alias("terms"),
     )
+
+
+def _rest(words: str) -> Column:
+    return F.slice(words, 2, F.size(words))
