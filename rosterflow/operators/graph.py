@@ -10,15 +10,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.functions.numbers import total
-from rosterflow.operators.joins import Lookup, lookup_join, row_bytes
-from rosterflow.session import materialize, materialize_with, output_folder, run_together
+from rosterflow.operators.joins import Lookup, lookup_join
+from rosterflow.session import materialize, output_folder, run_together
 from rosterflow.sinks.tables import BatchTable
 
 # Nodes with up to this many neighbours are bridged, which also shortens chains of double links.
 _MAX_BRIDGED_NEIGHBOURS = 4
 
-# The shortcuts of this many passes are added to the edges by a union before they are written together.
+# The shortcuts and the routes of this many passes are added by a union before they are written together.
 _PASSES_PER_REWRITE = 16
 
 
@@ -52,23 +51,25 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Edges have a positive integer `length`, and `sources` has the column `node`. Each pass offers
     the distances that have just improved to the neighbours, until none improves. Meanwhile chains
-    are bridged by ever longer shortcuts. These are real paths, so they only save passes.
+    are bridged by ever longer shortcuts. These are real paths, so they only save passes. A pass writes
+    only the routes that it improves.
     """
     spark = edges.sparkSession
     arcs = core = materialize(_shortest(_both_ways(edges)))
     start = F.struct(F.lit(0).cast("long").alias("distance"), F.col("node").alias("source"))
-    known, frontier = _keep_best(sources.select("node", start.alias("route"), F.lit(True).alias("improved")))
+    frontier = Lookup.of(sources.select(F.col("node").alias("a"), start.alias("route")).distinct())
+    known = frontier.rows
     for seed in count():
         if frontier.row_count == 0:
             break
-        (known, frontier), bridged = run_together(
+        frontier, bridged = run_together(
             spark, partial(_relax, known, frontier, arcs), partial(_bridge_chains, core, seed)
         )
-        core = bridged.drop("is_shortcut")
+        known, core = known.union(frontier.rows), bridged.drop("is_shortcut")
         arcs = arcs.union(bridged.where("is_shortcut").drop("is_shortcut"))
         if (seed + 1) % _PASSES_PER_REWRITE == 0:
-            arcs = materialize(_shortest(arcs))
-    return known.select("node", "route.*")
+            arcs, known = materialize(_shortest(arcs)), materialize(_best_routes(known))
+    return _best_routes(known).select(F.col("a").alias("node"), "route.*")
 
 
 def _priority(node: str, seed: int) -> Column:
@@ -109,21 +110,17 @@ def _compose(merges: list[Lookup]) -> DataFrame:
     return later[0].rows
 
 
-def _relax(known: DataFrame, frontier: Lookup, arcs: DataFrame) -> tuple[DataFrame, Lookup]:
+def _relax(known: DataFrame, frontier: Lookup, arcs: DataFrame) -> Lookup:
+    """The routes, keyed by `a`, that one more step makes better than all `known` ones. A tie keeps the known route."""
     leaving = lookup_join(arcs, frontier, ["a"], ["b"])
     route = F.struct((F.col("route.distance") + F.col("length")).alias("distance"), "route.source")
-    offers = leaving.select("b", route, F.lit(True))
-    return _keep_best(known.withColumn("improved", F.lit(False)).union(offers))
+    offers = Lookup.of(_best_routes(leaving.select(F.col("b").alias("a"), route.alias("route"))))
+    rivals = offers.sift(known, ["a"]).toDF("node", "rival")
+    return Lookup.of(offers.rows.join(rivals, F.expr("a = node and rival <= route"), "anti"))
 
 
-def _keep_best(routes: DataFrame) -> tuple[DataFrame, Lookup]:
-    """Each node's best route, and those of them that are new, keyed by `a`. A tie keeps the known route."""
-    best = routes.groupBy("node").agg(F.min(F.struct("route", "improved")).alias("best")).select("node", "best.*")
-    improved = F.col("improved")
-    known, size = materialize_with(
-        best, row_count=F.count(F.when(improved, 1)), size_bytes=total(F.when(improved, row_bytes(best)))
-    )
-    return known, Lookup(known.where(improved).select(F.col("node").alias("a"), "route"), **size)
+def _best_routes(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("a").agg(F.min("route").alias("route"))
 
 
 def _bridge_chains(core: DataFrame, seed: int) -> DataFrame:
