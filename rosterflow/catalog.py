@@ -10,9 +10,19 @@ from rosterflow.plans.dashboard import collections, snapshots, totals
 from rosterflow.plans.ingest import load, producer, quarantine
 from rosterflow.plans.models import field_classes, nationality, regions, volume
 from rosterflow.plans.monitoring import flow, logs, progress, topic
-from rosterflow.plans.privacy import identities, lake, names, register, requests, retention, safeguards
+from rosterflow.plans.privacy import (
+    derived,
+    identities,
+    lake,
+    leftovers,
+    names,
+    register,
+    requests,
+    retention,
+    safeguards,
+)
 from rosterflow.plans.quality import addresses, ages, fields, mix
-from rosterflow.plans.store import accounts, checks, history, repairs, upsert
+from rosterflow.plans.store import accounts, checks, history, repairs, serving, upsert
 from rosterflow.streaming import aggregates, audit, changes, erasure, health, main, resume, sessions, store, windows
 
 Job = Callable[..., DataFrame]
@@ -29,6 +39,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     ),
     "streaming": (
         main.profile_stream_main,
+        main.main_stream_erasure,
         main.fetch_to_dashboard,
         store.profile_store_stream,
         store.stream_new_users,
@@ -56,6 +67,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         repairs.store_key_cleanup,
         repairs.store_age_refresh,
         repairs.lost_write_repair,
+        serving.serving_table_sync,
     ),
     "dashboard": (
         totals.average_age,
@@ -118,6 +130,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         requests.subject_erasure,
         requests.erasure_deadlines,
         requests.erasure_leftovers,
+        leftovers.leftover_erasure,
+        derived.derived_table_purge,
         identities.identity_groups,
         identities.erasure_reach,
         safeguards.pseudonymize_profiles,

@@ -89,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = configured("snapshot", _snapshot)
     snapshot.add_argument("--data", required=True, help="a new folder for the tables")
     snapshot.add_argument("--logs", help="folder with a subfolder of log files per component")
+    snapshot.add_argument("--serving", action="store_true", help="read the store and the collections from the mirrors")
 
     command("stale", _stale).add_argument("--out", required=True, help="an output folder")
     command("list", _list)
@@ -152,7 +153,7 @@ def _dashboard(options: argparse.Namespace) -> None:
 def _snapshot(options: argparse.Namespace) -> None:
     """Copy the deployment's topic, outputs, progress and logs into input tables for the jobs."""
     config = load_config(options.config)
-    write_snapshot(build_session(config.spark), config, options.data, options.logs)
+    write_snapshot(build_session(config.spark), config, options.data, options.logs, options.serving)
 
 
 def _stale(options: argparse.Namespace) -> None:

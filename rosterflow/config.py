@@ -10,11 +10,16 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from rosterflow.session import output_folder
-from rosterflow.sinks.connectors import CassandraProfiles, Mirror, MongoCollections
+from rosterflow.sinks.connectors import CassandraProfiles, FolderCollections, FolderProfiles, Mirror, MongoCollections
 from rosterflow.sources.topic import FolderTopic, KafkaTopic, Topic, replay
 
 _TOPICS = {"folder": FolderTopic, "kafka": KafkaTopic}
-_MIRRORS = {"cassandra": CassandraProfiles, "mongodb": MongoCollections}
+_MIRRORS = {
+    "cassandra": CassandraProfiles,
+    "mongodb": MongoCollections,
+    "profile_folder": FolderProfiles,
+    "collection_folder": FolderCollections,
+}
 
 
 @dataclass(frozen=True)
@@ -22,18 +27,24 @@ class Schedule:
     """When a stream reads and when it ends.
 
     Without `interval_seconds` it takes what is there and ends; with it, it looks for more that
-    often. `stop_after` stops it once that many micro-batches are committed.
+    often. `stop_after` stops it once that many micro-batches are committed. A stream that takes
+    erasure requests rewrites the files with erased records once in `batches_per_purge`.
     """
 
     interval_seconds: float | None = None
     stop_after: int | None = None
+    batches_per_purge: int = 1440
+
+    def purges_before(self, batch_id: int) -> bool:
+        """Whether a purge is due before this micro-batch."""
+        return batch_id > 0 and batch_id % self.batches_per_purge == 0
 
 
 @dataclass(frozen=True)
 class Config:
     """What every stream needs. Each saves its progress in a folder of its own under `progress_dir`.
 
-    `redelivery_horizon` is how long a message can come again, which is the topic's retention.
+    The main stream carries out the erasure requests that arrive in `requests`, if that is given.
     `mirrors` get a copy of the main stream's output, and `spark` holds settings for the command line's session.
     """
 
@@ -41,7 +52,7 @@ class Config:
     out_dir: str
     progress_dir: str
     schedule: Schedule = Schedule()
-    redelivery_horizon: str = "60 days"
+    requests: FolderTopic | None = None
     mirrors: tuple[Mirror, ...] = ()
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -59,6 +70,8 @@ def load_config(path: str) -> Config:
     try:
         settings["topic"] = _build(_TOPICS, settings.get("topic", {}))
         settings["schedule"] = Schedule(**settings.get("schedule", {}))
+        if "requests" in settings:
+            settings["requests"] = FolderTopic(table="subject_requests", **settings["requests"])
         settings["mirrors"] = tuple(_build(_MIRRORS, mirror) for mirror in settings.get("mirrors", []))
         return Config(**settings)
     except TypeError as error:

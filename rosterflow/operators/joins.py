@@ -125,11 +125,16 @@ def without_keys(table: DataFrame, unwanted: Lookup, keys: Sequence[str]) -> Dat
     """The rows that `with_keys` leaves out. Those that the key filter clears bypass the shuffle in a second scan."""
     if unwanted.fits_broadcast() or not unwanted.fits_key_filter():
         return table.join(unwanted.hinted(), list(keys), "anti").select(*table.columns)
-    key = F.struct(*keys)
-    cleared, doubtful = (_filter_keys(table, key, unwanted.rows, key, how) for how in ("anti", "semi"))
+    cleared, doubtful = split_by_keys(table, unwanted.rows, keys)
     return cleared.unionByName(doubtful.join(unwanted.hinted(), list(keys), "anti"))
 
 
+def split_by_keys(table: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of `table` whose `keys` surely aren't in `others`, and those whose may be. Neither is shuffled."""
+    key = F.struct(*keys)
+    return _filter_keys(table, key, others, key, "anti"), _filter_keys(table, key, others, key, "semi")
+
+
 def possible_matches(table: DataFrame, table_key: Column, wanted: DataFrame, wanted_key: Column) -> DataFrame:
     """All rows of `table` whose key occurs in `wanted`, and a few others, found without shuffling `table`.
 

@@ -49,14 +49,25 @@ def errors(lines: DataFrame) -> DataFrame:
     return timed.drop("prefix").dropna(subset="logged_at").distinct()
 
 
-def entries(lines: DataFrame) -> DataFrame:
+def with_opener(split: DataFrame) -> DataFrame:
+    """Add `opener_no` to distinct split lines: the line that opens their entry, or null before a file's first."""
+    opener_no = F.when(F.col("prefix").isNotNull(), F.col("line_no"))
+    return running_max(split, by_number(["log_file"], "line_no"), "opener_no", opener_no)
+
+
+def entries(lines: DataFrame, until: str | None = None) -> DataFrame:
     """One row per entry, with its continuation lines joined into `message`.
 
-    Lines before a file's first opener form one entry without time and level.
+    Lines before a file's first opener form one entry without time and level. An entry ends with its
+    first line that contains `until`; the later ones are dropped before anything is gathered.
     """
     split = split_lines(lines.distinct())
-    opener_no = F.when(F.col("prefix").isNotNull(), F.col("line_no"))
-    owned = running_max(split, by_number(["log_file"], "line_no"), "opener_no", opener_no)
+    if until is not None:
+        opens, ends = F.col("prefix").isNotNull(), F.col("text").contains(until)
+        event = F.when(opens | ends, F.struct("line_no", ends.alias("ends")))
+        marked = running_max(split, by_number(["log_file"], "line_no"), "last_event", event, own_row=False)
+        split = marked.where(opens | ~F.col("last_event.ends").eqNullSafe(True)).drop("last_event")
+    owned = with_opener(split)
     grouped = owned.groupBy("log_file", "opener_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "component", "prefix", "text"))).alias("lines")
     )

@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.json_text import lenient_text
+from rosterflow.functions.personal_data import matches
 from rosterflow.functions.text import is_filled, subject_of
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import Lookup, lookup_join
-from rosterflow.operators.profiles import accepted_deliveries
+from rosterflow.operators.profiles import accepted_deliveries, field, parse
+from rosterflow.schemas import POSITION, TEXT, TIME, record
+
+# A subject's records must go if they are dated at or before this time.
+ERASURE = record(subject_email=TEXT, erase_until=TIME)
 
 # In the identity graph two linked subjects are this far apart: directly, or by two steps through a hub.
 LINK_LENGTH = 2
@@ -30,6 +36,27 @@ def erasures(requests: DataFrame) -> DataFrame:
     )
 
 
+def erasure_requests(requests: DataFrame) -> DataFrame:
+    """Each request for erasure as an `ERASURE`. Also works on a stream."""
+    return requests_of_kind(requests, "erase").withColumnRenamed("requested_at", "erase_until")
+
+
+def latest_erasures(erased: DataFrame) -> DataFrame:
+    """Of each subject's `ERASURE` rows the one that covers the most."""
+    return erased.groupBy("subject_email").agg(F.max("erase_until").alias("erase_until"))
+
+
+def erased_messages(messages: DataFrame, erased: DataFrame) -> DataFrame:
+    """The positions, with repeats, of the raw `messages` that a row of `erased` covers.
+
+    A message concerns the subject of its email or, if none can be parsed, every subject that its body mentions.
+    """
+    email = field("email")
+    emails = F.when(email.isNull(), matches(lenient_text(F.col("msg_value")), "email")).otherwise(F.array(email))
+    concerned = parse(messages, ["email"]).select(*POSITION, "msg_ts", F.explode(emails).alias("email"))
+    return concerned.join(erased, is_erased("msg_ts"), "semi").select(*POSITION)
+
+
 def is_erased(time: str) -> Column:
     """The join condition between a row with an `email` and a `time`, and the `erasures` that cover it."""
     return (subject_of("email") == F.col("subject_email")) & (F.col(time) <= F.col("erase_until"))

@@ -10,6 +10,9 @@ from rosterflow.sources.topic import TOPIC_NAME, FolderTopic, Topic
 
 MESSAGE_KEY = "user"
 
+# Runs of 64 fetches are dealt out over this many partitions, since their one key would put them all on the same.
+PARTITIONS = 64
+
 # The profile fields by which a published message is shown.
 _RECEIPT_FIELDS = {
     "email": "email",
@@ -23,11 +26,11 @@ _RECEIPT_FIELDS = {
 def encode(fetched: DataFrame) -> DataFrame:
     """One message per fetch; a failed fetch is sent as JSON null.
 
-    The fetch id serves as offset, so a folder topic recognizes a fetch that it already holds.
+    The fetch id decides the partition and serves as offset, so a folder topic recognizes a fetch that it already holds.
     """
     return fetched.select(
         F.col("fetch_id").alias("msg_offset"),
-        F.lit(0).cast("long").alias("msg_partition"),
+        F.pmod(F.xxhash64(F.shiftright("fetch_id", 6)), F.lit(PARTITIONS)).alias("msg_partition"),
         F.lit(TOPIC_NAME).alias("topic"),
         F.lit(MESSAGE_KEY).cast("binary").alias("msg_key"),
         F.coalesce(F.to_json("profile"), F.lit("null")).cast("binary").alias("msg_value"),

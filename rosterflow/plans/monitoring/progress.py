@@ -9,6 +9,7 @@ from rosterflow.operators.batches import batch_states, lost_batches, partition_p
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import Lookup, lookup_join
 from rosterflow.operators.keyed import greatest_per_key
+from rosterflow.operators.offsets import from_offsets, start_offsets
 from rosterflow.operators.profiles import accepted, flat, is_complete, parse_for
 from rosterflow.operators.sequences import by_number, running_max, with_previous
 from rosterflow.schemas import POSITION, SEND_ORDER
@@ -68,15 +69,14 @@ def batch_timings(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, the messages and bytes that lie beyond the reader's committed offset.
 
-    The time of the oldest pending message is found first, without reading a body. As a filter on
-    the scan it then skips all files and row groups that hold only older messages.
+    The committed offsets reach the scan, which reads bodies only from row groups with a pending message.
     """
     progress = Lookup.of(partition_progress(read_table(spark, data_dir, "batch_offsets")))
     deliveries = read_table(spark, data_dir, "profile_messages").select(
         *POSITION, "msg_ts", F.octet_length("msg_value").alias("value_bytes")
     )
-    oldest = uncommitted(deliveries, progress).agg(F.min("msg_ts")).scalar()
-    pending = uncommitted(deliveries.where(F.col("msg_ts") >= oldest), progress).distinct()
+    committed = start_offsets(progress.rows.select("msg_partition", "committed_offset"))
+    pending = uncommitted(deliveries.where(from_offsets(committed)), progress).distinct()
     ends = deliveries.select("msg_partition", (F.col("msg_offset") + 1).alias("end_offset"))
     return (
         stack(progress.rows, ends, pending)

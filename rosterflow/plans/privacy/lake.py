@@ -84,7 +84,7 @@ def log_redaction(spark: SparkSession, data_dir: str, out_dir: str | None = None
     message = F.col("message")
     had_record = message.contains(_RECORD_MARKER)
     without_record = F.concat(F.substring_index(message, _RECORD_MARKER, 1), F.lit(f"{_RECORD_MARKER}[record]"))
-    cut = entries(read_table(spark, data_dir, "log_lines")).withColumns(
+    cut = entries(read_table(spark, data_dir, "log_lines"), until=_RECORD_MARKER).withColumns(
         {"had_record": had_record, "redacted": F.when(had_record, without_record).otherwise(message)}
     )
     path = f"{output_folder(spark, out_dir, 'log_redaction')}/redacted_log_entries"

@@ -18,16 +18,12 @@ from rosterflow.operators.profiles import field, parse
 from rosterflow.operators.subjects import erasures, requests_of_kind
 from rosterflow.schemas import DISCLOSABLE_LEAVES, FLAT_COLUMNS, POSITION
 from rosterflow.session import cached, materialize_with, output_folder, run_together
-from rosterflow.sinks.tables import publish
+from rosterflow.sinks.tables import ErasureIncomplete, publish, publish_without
 from rosterflow.sources.tables import read_fetched, read_messages, read_table
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-class ErasureIncomplete(RuntimeError):
-    """A table still holds records that should have been erased."""
-
-
 class Holding(NamedTuple):
     """A table with records about people: their key, their time, and how to get at their `email`."""
 
@@ -68,15 +64,18 @@ def subject_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the store and both archives without the records that people asked to erase, and report per person.
 
     Records dated after a person's last request stay. The written tables are searched again before
-    the report is written, and the job raises if they still hold an erased record.
+    the report is written, and the job raises if they, or the folders of an earlier run, still hold an erased record.
     """
     out_dir = output_folder(spark, out_dir, "subject_erasure")
     subjects = Lookup.of(erasures(read_table(spark, data_dir, "subject_requests")))
 
     def erase(holding: Holding) -> DataFrame:
-        due = Lookup.of(holding.records_of(holding.read(spark, data_dir), subjects).where("is_due"))
+        def overdue(rows: DataFrame) -> DataFrame:
+            return holding.records_of(rows, subjects).where("is_due")
+
+        due = Lookup.of(overdue(holding.read(spark, data_dir)))
         kept = without_keys(read_table(spark, data_dir, holding.table), due, holding.keys)
-        written = publish(kept, f"{out_dir}/{holding.table}")
+        written = publish_without(kept, f"{out_dir}/{holding.table}", overdue)
         deleted = due.rows.select("subject_email", F.lit(holding.table).alias("deleted_from"))
         return stack(deleted, holding.records_of(written, subjects).select("subject_email", "is_due"))
 

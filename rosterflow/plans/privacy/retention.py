@@ -1,6 +1,7 @@
 """Deleting outdated personal data: the profiles of inactive people, and raw records that have done their job."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from rosterflow.operators.batches import partition_progress, uncommitted
 from rosterflow.operators.frames import stack, stack_named
 from rosterflow.operators.joins import Lookup, lookup_join
 from rosterflow.operators.logs import logged_at, split_lines
+from rosterflow.operators.offsets import within_span_of
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.operators.sequences import with_rank
-from rosterflow.session import materialize, output_folder
+from rosterflow.session import materialize, output_folder, run_together
 from rosterflow.sinks.profile_store import STORED_COLUMNS, ProfileStore
-from rosterflow.sinks.tables import publish, publish_all
+from rosterflow.sinks.tables import publish, publish_without
 from rosterflow.sources.tables import read_checked, read_messages, read_table
 
 RETENTION_DAYS = 365
@@ -26,7 +28,7 @@ def retention_classify(
 ) -> DataFrame:
     """Decide for every stored person whether to keep or expire them, and number the expired, oldest first."""
     stored = read_table(spark, data_dir, "stored_profiles")
-    is_outdated = F.col("last_activity") < _cutoff(as_of, retention_days)
+    is_outdated = F.col("last_activity") < retention_cutoff(as_of, retention_days)
     people = materialize(
         _with_last_activity(stored, read_messages(spark, data_dir)).select(
             "email",
@@ -49,16 +51,20 @@ def retention_purge(
     """Delete the expired people from a store that starts from the stored profiles, and return that store.
 
     The numbers kept and deleted go to the table `purge_counts`, with the number of folders from
-    earlier runs that still have to be removed.
+    earlier runs that are no longer read. The job raises if one of those holds a deleted person.
     """
     out_dir = output_folder(spark, out_dir, "retention_purge")
     store = ProfileStore(spark, out_dir)
     store.seed(read_checked(spark, data_dir, "stored_profiles"))
     rows_before = store.read(values=()).count()
 
-    cutoff = _cutoff(as_of, retention_days)
-    recent = read_messages(spark, data_dir).where(F.col("msg_ts") >= cutoff)
+    cutoff = retention_cutoff(as_of, retention_days)
+    # Parquet statistics aren't used for times without a zone, so the recent messages are found by their offsets.
+    is_recent = F.col("msg_ts") >= cutoff
+    span = within_span_of(read_table(spark, data_dir, "profile_messages").where(is_recent))
+    recent = read_messages(spark, data_dir).where(span & is_recent)
     folders_left = store.rewrite(_with_last_activity(store.read(), recent).where(F.col("last_activity") >= cutoff))
+    store.table.require_absent(lambda rows: rows.join(store.read(values=()), "email", "anti"))
 
     counts = store.read().agg(
         cutoff.alias("cutoff"),
@@ -81,9 +87,10 @@ def archive_purge(
 
     They hold passwords and identity numbers, so they are kept for much less long than the store.
     A message stays until the reader has committed it, and a log file until its last entry is outdated.
+    The job raises if a folder of an earlier run still holds an outdated row.
     """
     out_dir = output_folder(spark, out_dir, "archive_purge")
-    cutoff = _cutoff(as_of, retention_days)
+    cutoff = retention_cutoff(as_of, retention_days)
     archives = {name: read_table(spark, data_dir, name) for name in ("profile_messages", "fetched_users", "log_lines")}
     messages, fetches, lines = archives.values()
 
@@ -96,17 +103,23 @@ def archive_purge(
         "fetched_users": fetches.where(F.col("fetched_at") >= cutoff),
         "log_lines": lookup_join(lines, old_files, ["log_file"], ["line_no"], "anti"),
     }
-
-    counts = {
-        name: written.agg(F.count("*").alias("kept")).withColumn(
-            "deleted", archives[name].agg(F.count("*")).scalar() - F.col("kept")
-        )
-        for name, written in publish_all(kept, out_dir).items()
+    is_done = ~is_recent & (F.col("msg_offset") < F.col("committed_offset"))
+    outdated = {
+        "profile_messages": lambda rows: rows.join(progress.hinted(), "msg_partition").where(is_done),
+        "fetched_users": lambda rows: rows.where(F.col("fetched_at") < cutoff),
+        "log_lines": lambda rows: rows.join(old_files.hinted(), "log_file", "semi"),
     }
+
+    def purge(name: str) -> DataFrame:
+        counted = publish_without(kept[name], f"{out_dir}/{name}", outdated[name]).agg(F.count("*").alias("kept"))
+        return counted.withColumn("deleted", archives[name].agg(F.count("*")).scalar() - F.col("kept"))
+
+    counts = dict(zip(kept, run_together(spark, *(partial(purge, name) for name in kept))))
     return publish(stack_named(counts, "dataset"), f"{out_dir}/archive_purge_counts")
 
 
-def _cutoff(as_of: date, retention_days: int) -> Column:
+def retention_cutoff(as_of: date, retention_days: int) -> Column:
+    """The moment before which a record has expired."""
     return instant(as_of - timedelta(days=retention_days))
 
 

@@ -11,7 +11,7 @@ from rosterflow.schemas import DOUBLE, LONG, TEXT, record
 from rosterflow.session import run_together
 from rosterflow.sinks.tables import BatchTable
 
-_DOCUMENTS = {
+DOCUMENTS = {
     "average_age": record(batch_id=LONG, avg_age=DOUBLE, age_count=LONG, age_sum=LONG),
     "user_count_by_nationality": record(batch_id=LONG, nat=TEXT, user_count=LONG),
     "common_email_domains": record(batch_id=LONG, email_domain=TEXT, domain_count=LONG),
@@ -34,7 +34,7 @@ class Collections:
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self._spark = spark
         self._tables = {
-            name: BatchTable(spark, f"{out_dir}/collections/{name}", schema) for name, schema in _DOCUMENTS.items()
+            name: BatchTable(spark, f"{out_dir}/collections/{name}", schema) for name, schema in DOCUMENTS.items()
         }
 
     def read(self) -> Aggregates:

@@ -1,24 +1,67 @@
-"""Copies of the stream's output in serving databases.
+"""Copies of the stream's output in serving databases, and folders that stand in for those.
 
-Each needs its Spark connector on the class path. Addresses and credentials are connector options.
-Both write so that a replayed micro-batch changes nothing.
+A database needs its Spark connector on the class path. Addresses and credentials are connector
+options. All copies are written so that a replayed micro-batch changes nothing, and can be read back.
 """
 
+import logging
+import time
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.times import epoch_micros
+from rosterflow.operators.aggregates import Aggregates
 from rosterflow.operators.keyed import greatest_per_key
-from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, SEND_ORDER, conform
-from rosterflow.sinks.collections import batch_documents
+from rosterflow.schemas import FLAG, FLAT_COLUMNS, FLAT_PROFILE, LONG, VALUE_COLUMNS, conform, record
+from rosterflow.session import cached
+from rosterflow.sinks.collections import DOCUMENTS, Collections, batch_documents
+from rosterflow.sinks.tables import BatchTable
+
+log = logging.getLogger(__name__)
+
+_CHANGE = record(FLAT_PROFILE, deleted=FLAG)
+
+
+class ServingTable(ABC):
+    """A table of flat profiles whose primary key is the email."""
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Create the table if it is missing."""
+
+    def purge(self, spark: SparkSession) -> None:
+        """Take deleted rows out of the table's files, where no database does that by itself."""
+
+    @abstractmethod
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The flat profiles that the table serves."""
+
+    def apply(self, changes: DataFrame) -> int:
+        """Write flat profiles, one per email, or delete those marked `deleted`. Returns how many were refused.
+
+        A database refuses the empty key. All rows of a call get one write time, later than any before,
+        so each replaces its predecessor whole.
+        """
+        with cached(conform(changes, _CHANGE)) as rows:
+            refused = rows.where(F.col("email") == "").count()
+            values = {name: F.when(~F.col("deleted"), F.col(name)) for name in VALUE_COLUMNS}
+            now = F.lit(time.time_ns() // 1000)
+            self._write(rows.where(F.col("email") != "").withColumns({**values, "written_micros": now}))
+        if refused:
+            log.warning("%d profile with an empty email isn't served", refused)
+        return refused
+
+    @abstractmethod
+    def _write(self, changes: DataFrame) -> None:
+        """Store the changes under their `written_micros`."""
 
 
 @dataclass(frozen=True)
-class CassandraProfiles:
-    """A Cassandra table of flat profiles whose primary key is the email.
+class CassandraProfiles(ServingTable):
+    """The serving table in Cassandra.
 
     `catalog` names the connector's Spark catalog, through which a missing table is created with
     `replicas` copies of each row. Without it, the table must exist.
@@ -43,17 +86,50 @@ class CassandraProfiles:
             f" USING {self.connector} PARTITIONED BY (email)"
         )
 
-    def write(self, profiles: DataFrame, batch_id: int) -> None:
-        """Upsert a micro-batch. Its write time is the message time, so a late message never wins.
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The flat profiles that the table serves."""
+        return conform(spark.read.format(self.connector).options(**self._options()).load(), FLAT_PROFILE)
 
-        Cassandra refuses an empty key, so profiles with an empty email stay in the file store only.
-        """
-        conform(profiles, FLAT_PROFILE)
-        keyed = profiles.where(F.col("email") != "").select(*FLAT_COLUMNS, *SEND_ORDER)
-        latest = greatest_per_key(keyed, ["email"], SEND_ORDER)
-        rows = latest.select(*FLAT_COLUMNS, epoch_micros(F.col("msg_ts")).alias("sent_micros"))
-        options = {"keyspace": self.keyspace, "table": self.table, "writetime": "sent_micros", **self.options}
-        rows.write.format(self.connector).options(**options).mode("append").save()
+    def _write(self, changes: DataFrame) -> None:
+        """The connector can't delete through a DataFrame, so a deleted row becomes nulls that expire in a second."""
+        for is_deleted, expiry in ((False, {}), (True, {"ttl": "1"})):
+            writer = changes.where(F.col("deleted") == is_deleted).drop("deleted").write.format(self.connector)
+            writer.options(**self._options(), **expiry, writetime="written_micros").mode("append").save()
+
+    def _options(self) -> dict[str, str]:
+        return {"keyspace": self.keyspace, "table": self.table, **self.options}
+
+
+@dataclass(frozen=True)
+class FolderProfiles(ServingTable):
+    """The serving table as Parquet files under `path`."""
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The flat profiles that the table serves."""
+        return self._live_rows(spark).select(*FLAT_COLUMNS)
+
+    def is_new(self, spark: SparkSession) -> bool:
+        """Whether nothing has been written yet."""
+        return self._table(spark).is_new()
+
+    def purge(self, spark: SparkSession) -> None:
+        """Rewrite the table without overwritten and deleted rows. See `BatchTable.require_absent`."""
+        table = self._table(spark)
+        if len(table.folders()) > 1 or not table.read().where("deleted").isEmpty():
+            table.replace(self._live_rows(spark))
+        table.require_absent(lambda rows: rows.join(self.read(spark), "email", "anti"))
+
+    def _write(self, changes: DataFrame) -> None:
+        self._table(changes.sparkSession).append(changes, is_merged=True)
+
+    def _live_rows(self, spark: SparkSession) -> DataFrame:
+        return self._table(spark).read().where(~F.col("deleted"))
+
+    def _table(self, spark: SparkSession) -> BatchTable:
+        newest = partial(greatest_per_key, keys=["email"], order=["written_micros"])
+        return BatchTable(spark, self.path, record(_CHANGE, written_micros=LONG), newest, keys=["email"])
 
 
 @dataclass(frozen=True)
@@ -67,13 +143,41 @@ class MongoCollections:
     def prepare(self, spark: SparkSession) -> None:
         """Do nothing: MongoDB creates a database and a collection with their first document."""
 
+    def read(self, spark: SparkSession) -> Aggregates:
+        """All documents of all batches."""
+
+        def documents(name: str) -> DataFrame:
+            return spark.read.schema(DOCUMENTS[name]).format(self.connector).options(**self._options(name)).load()
+
+        return Aggregates(**{name: documents(name) for name in DOCUMENTS})
+
     def write(self, profiles: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's documents. Their ids are made of batch and label, so a replay replaces them."""
         for name, documents in batch_documents(profiles, batch_id)._asdict().items():
             labels = [column for column, kind in documents.dtypes if kind == "string"]
-            rows = documents.withColumn("_id", F.concat_ws(":", "batch_id", *labels))
-            options = {"database": self.database, "collection": name, "operationType": "replace", **self.options}
-            rows.write.format(self.connector).options(**options).mode("append").save()
+            writer = documents.withColumn("_id", F.concat_ws(":", "batch_id", *labels)).write.format(self.connector)
+            writer.options(**{"operationType": "replace", **self._options(name)}).mode("append").save()
+
+    def _options(self, collection: str) -> dict[str, str]:
+        return {"database": self.database, "collection": collection, **self.options}
+
+
+@dataclass(frozen=True)
+class FolderCollections:
+    """The three aggregate collections as Parquet files under `path`."""
+
+    path: str
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Do nothing: the folders are created on first use."""
+
+    def read(self, spark: SparkSession) -> Aggregates:
+        """All documents of all batches."""
+        return Collections(spark, self.path).read()
+
+    def write(self, profiles: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's documents, in place of those of an earlier try."""
+        Collections(profiles.sparkSession, self.path).append(profiles, batch_id)
 
 
-Mirror = CassandraProfiles | MongoCollections
+Mirror = ServingTable | MongoCollections | FolderCollections

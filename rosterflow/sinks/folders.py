@@ -37,6 +37,10 @@ class Folder:
         """The full paths of the folders that hold a match of the glob `pattern`."""
         return {entry.getPath().getParent().toString() for entry in self._glob(pattern)}
 
+    def child_bytes(self, name: str) -> int:
+        """The size of all files in a subfolder."""
+        return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength()
+
     def write_file(self, name: str, content: bytes) -> str:
         """Write a new small file and return its full address."""
         target = self._hadoop_path(self._root, name)

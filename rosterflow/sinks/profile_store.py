@@ -1,43 +1,45 @@
 """The profile store: the latest flat profile of every email."""
 
-import logging
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.text import subject_of
 from rosterflow.operators.keyed import greatest_per_key
-from rosterflow.schemas import FLAG, FLAT_COLUMNS, FLAT_PROFILE, LONG, POSITION, TIME, VALUE_COLUMNS, record
+from rosterflow.operators.subjects import ERASURE, is_erased, latest_erasures
+from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, LONG, POSITION, TIME, VALUE_COLUMNS, record
 from rosterflow.sinks.tables import BatchTable, Transform
 
-log = logging.getLogger(__name__)
-
 STORED_COLUMNS = (*FLAT_COLUMNS, "written_at")
 
 # Of two rows for an email the greater by these columns wins. Rows that came from no message have no
 # position, so a message wins a tie in time.
 VERSION = ("written_at", *POSITION)
 
-_ROW = record(FLAT_PROFILE, written_at=TIME, msg_partition=LONG, msg_offset=LONG, deleted=FLAG)
+_ROW = record(FLAT_PROFILE, written_at=TIME, msg_partition=LONG, msg_offset=LONG)
 
 
 class ProfileStore:
-    """A table keyed by exact email. An upsert writes only its own rows, whatever the size of the store.
+    """A table keyed by exact email. An upsert or an erasure writes only its own rows, whatever the size of the store.
 
     The winner is chosen by message time and position, not by arrival, so late messages, repeats and
-    replayed batches never overwrite a newer row.
+    replayed batches never overwrite a newer row. A row that `erasures` covers is gone from every read
+    at once, whether it came before or after the request, and from the files with the next `purge`.
+    A store that is `indexed` keeps its files in an order that `matching` can use.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        newest = partial(greatest_per_key, keys=["email"], order=[*VERSION, "deleted"])
-        self._table = BatchTable(spark, f"{out_dir}/profiles", _ROW, newest)
+    def __init__(self, spark: SparkSession, out_dir: str, indexed: bool = False) -> None:
+        newest = partial(greatest_per_key, keys=["email"], order=VERSION)
+        index = subject_of("email") if indexed else None
+        self.table = BatchTable(spark, f"{out_dir}/profiles", _ROW, newest, keys=["email"], index=index)
+        self.erasures = BatchTable(spark, f"{out_dir}/erasures", ERASURE, latest_erasures)
 
     def seed(self, stored: DataFrame) -> None:
         """Start a new store from rows with unique emails and a `written_at`. A store in use stays as it is."""
-        if self._table.is_new():
-            no_position = dict.fromkeys(POSITION, F.lit(None).cast("long"))
-            self._table.replace(stored.withColumns({**no_position, "deleted": F.lit(False)}))
+        if self.table.is_new():
+            self.table.replace(stored.withColumns(dict.fromkeys(POSITION, F.lit(None).cast("long"))))
 
     def read(
         self, before: int | None = None, only: Transform | None = None, values: Collection[str] = VALUE_COLUMNS
@@ -49,32 +51,48 @@ class ProfileStore:
             rows = rows.drop(*(name for name in VALUE_COLUMNS if name not in values))
             return only(rows) if only else rows
 
-        return self._table.read(before, pick).where(~F.col("deleted")).drop("deleted")
+        rows = self.table.read(before, pick)
+        if self.erasures.is_new():
+            return rows
+        return rows.join(self.erasures.read_unmerged(before), is_erased("written_at"), "anti")
 
-    def upsert(self, profiles: DataFrame, batch_id: int | None = None, deletions: DataFrame | None = None) -> None:
-        """Store flat profiles that carry their message's time and position, in a stream under its `batch_id`.
+    def matching(self, wanted: DataFrame, subject: Column) -> Transform:
+        """A filter for `read` that keeps the profiles of each `subject` in `wanted`, and few others."""
+        return self.table.matching(wanted, subject)
 
-        `deletions` are rows read from this store that leave it in the same atomic write.
-        """
-        rows = profiles.withColumnRenamed("msg_ts", "written_at").withColumn("deleted", F.lit(False))
-        if deletions is not None:
-            markers = deletions.drop(*VALUE_COLUMNS).withColumn("deleted", F.lit(True))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._table.append(rows, batch_id)
+    def current_state(self, wanted: DataFrame, subject: Column) -> DataFrame:
+        """The winning row of every email of each `subject` in `wanted`, and whether it is `deleted` by an erasure."""
+        rows = self.table.read(only=self.matching(wanted, subject))
+        own = rows.join(wanted.select(subject.alias("_subject")).distinct(), _is_subject("_subject"), "semi")
+        marked = own.join(self.erasures.read(), is_erased("written_at"), "left")
+        return marked.select(*FLAT_COLUMNS, F.col("erase_until").isNotNull().alias("deleted"))
+
+    def upsert(self, profiles: DataFrame, batch_id: int | None = None) -> None:
+        """Store flat profiles that carry their message's time and position, in a stream under its `batch_id`."""
+        self.table.append(profiles.withColumnRenamed("msg_ts", "written_at"), batch_id)
+
+    def erased(self, rows: DataFrame) -> DataFrame:
+        """Those of the store's `rows`, current or overwritten, that an erasure covers."""
+        return rows.join(self.erasures.read_unmerged(), is_erased("written_at"), "semi")
+
+    def purge(self, before: int | None = None) -> None:
+        """Take the erased profiles out of the store's files. See `BatchTable.purge`."""
+        self.table.purge(self.erased, ["email", "written_at"], before)
 
     def compact(self) -> list[str]:
-        """Rewrite the store as one folder, without its overwritten and deleted rows. See `rewrite`."""
+        """Rewrite the store as one folder, without its overwritten and erased rows. See `rewrite`."""
         return self.rewrite(self.read())
 
     def rewrite(self, kept: DataFrame) -> list[str]:
-        """Keep only the given rows of this store, and remove the files that held the others.
+        """Keep only the given rows of this store, and remove the files of this run that held the others.
 
-        Only files written in this run are removed. Folders of earlier runs are no longer read, and
-        are logged and returned so that the owner of the storage can remove them.
+        Folders of earlier runs are no longer read. They are returned, for the owner of the storage to remove.
         """
-        self._table.replace(kept.withColumn("deleted", F.lit(False)))
-        self._table.discard_replaced()
-        left = self._table.replaced_folders()
-        if left:
-            log.warning("deleted profiles remain in folders of earlier runs: %s", ", ".join(left))
-        return left
+        self.table.replace(kept)
+        self.table.discard_replaced()
+        return self.table.replaced_folders()
+
+
+def _is_subject(column: str) -> Column:
+    """A blank email has no subject, but is a key of the store all the same."""
+    return subject_of("email").eqNullSafe(F.col(column))

@@ -4,18 +4,22 @@ Every write goes to a new subfolder, named for the batches that it stands for, a
 Spark has marked it complete. It then replaces earlier writes of the same batches. So a failed
 write changes nothing, and a replayed micro-batch or a second run is never counted twice.
 A table has one writer at a time.
+
+A run of the program removes only the subfolders that it wrote itself. If rows that had to be deleted
+lie in those of an earlier run, it raises `ErasureIncomplete` and names them for the storage's owner.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterflow.schemas import conform
+from rosterflow.operators.joins import Lookup, possible_matches, split_by_keys, without_keys
+from rosterflow.schemas import LONG, conform, record
 from rosterflow.session import run_together
 from rosterflow.sinks.folders import Folder
 
@@ -27,9 +31,22 @@ INITIAL_BATCH = -1
 # This many neighbouring writes are merged into one, and this many of those again, and so on.
 COMPACTION_WIDTH = 16
 
+# A folder of this size that outweighs all others of its table together isn't shuffled to be merged with them.
+LARGE_BASE_BYTES = 64 << 20
+
+# Up to this many keys are looked up page by page in an indexed table. For more, it is scanned once.
+MAX_POINT_LOOKUPS = 256
+ROWS_PER_INDEXED_PAGE = 1000
+
+_folders_of_this_run: set[str] = set()
+
 _WRITE_NAME = re.compile(r"write_(\d+)(?:_batches_(-?\d+)_to_(-?\d+))?")
 
 
+class ErasureIncomplete(RuntimeError):
+    """Files still hold records that should have been deleted."""
+
+
 class _Write(NamedTuple):
     """One subfolder. An addition stands for no batch: it replaces nothing, and counts with the initial rows."""
 
@@ -59,7 +76,9 @@ class BatchTable:
     """A table that is added to batch by batch, or replaced as a whole.
 
     `merge` makes it a keyed table: it reduces rows to one per key, and is applied to each appended
-    batch, and across batches on reading. Rows are checked against `schema` before they are written.
+    batch, and across batches on reading. Naming its `keys` lets a read merge only the keys that newer
+    folders have. With an `index`, each file is sorted by a hash of that expression, for `matching`.
+    Rows are checked against `schema` before they are written.
     """
 
     def __init__(
@@ -69,14 +88,17 @@ class BatchTable:
         schema: StructType,
         merge: Transform | None = None,
         file_format: str = "parquet",
+        keys: Sequence[str] = (),
+        index: Column | None = None,
     ) -> None:
         self._spark = spark
         self._schema = schema
         self._merge = merge or (lambda rows: rows)
         self._file_format = file_format
+        self._keys = keys
+        self._index = index
         self._folder = Folder(spark, path)
         self._folder.create()
-        self._own_writes: set[_Write] = set()
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -95,13 +117,37 @@ class BatchTable:
 
         `only` picks the keys of interest, so that the others are never shuffled for merging.
         """
-        folders = self.folders(before)
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self._spark.range(0).select(*nulls).where(F.lit(False))
-        rows = self._spark.read.schema(self._schema).format(self._file_format).load(folders)
-        rows = only(rows) if only else rows
-        return self._merge(rows) if len(folders) > 1 else rows
+
+        def load(writes: list[_Write]) -> DataFrame:
+            rows = self._load(writes)
+            return (only(rows) if only else rows).drop("key_hash")
+
+        current = self._current(before)
+        if len(current) < 2:
+            return load(current)
+        base = self._large_base(current)
+        if base is None:
+            return self._merge(load(current))
+        newer = load([write for write in current if write != base])
+        untouched, touched = split_by_keys(load([base]), newer, self._keys)
+        return untouched.unionByName(self._merge(touched.unionByName(newer)))
+
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
+        """Like `read`, but every row as it was written, also those that a later batch has overridden."""
+        return self._load(self._current(before))
+
+    def matching(self, wanted: DataFrame, key: Column) -> Transform:
+        """A filter for `read` that keeps the rows whose index equals some `key` of `wanted`, and few others.
+
+        A small batch reads only the pages that hold its keys, however large the table. A large one would
+        touch most pages anyway, and shares the cost of one scan among its rows.
+        """
+        hashes = wanted.select(F.xxhash64(key)).distinct().take(MAX_POINT_LOOKUPS + 1)
+        if len(hashes) > MAX_POINT_LOOKUPS:
+            return lambda rows: possible_matches(rows, self._index, wanted, key)
+        # Parquet's page index can use equalities, but not a long `in`. Files written without the index have no hash.
+        condition = " or ".join(["key_hash is null", *(f"key_hash = {value:d}L" for (value,) in hashes)])
+        return lambda rows: rows.where(condition)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, is_merged: bool = False) -> None:
         """Add the rows of one batch, in place of whatever an earlier try of that batch wrote.
@@ -111,6 +157,8 @@ class BatchTable:
         """
         rows = conform(rows, self._schema)
         if batch_id is None:
+            if self._keys and sum(write.is_addition for write in self._current()) >= COMPACTION_WIDTH:
+                self.replace(self.read())
             write = _Write(self._next_serial(), is_addition=True)
         else:
             self._require_latest(batch_id)
@@ -126,21 +174,71 @@ class BatchTable:
         else:
             self._require_latest(batch_id)
             self.discard_replaced(before=batch_id)
-        self._write(rows, _Write(self._next_serial(), INITIAL_BATCH, batch_id), **options)
+        self._write(self._in_ranges(rows), _Write(self._next_serial(), INITIAL_BATCH, batch_id), **options)
+
+    def purge(self, overdue: Transform, identity: Sequence[str], before: int | None = None) -> None:
+        """Delete from all files the rows that `overdue` picks, which the `identity` columns tell from all others.
+
+        The table is rewritten only if it has such a row. A running stream purges the batches `before` its
+        current one; any other purge ends with `require_absent`.
+        """
+        if current := self._current(before):
+            due = Lookup.of(overdue(self._load(current)).select(*identity).distinct())
+            if due.row_count:
+                whole = _Write(self._next_serial(), INITIAL_BATCH, max(write.last_batch for write in current))
+                self._write(self._in_ranges(without_keys(self.read(before), due, identity)), whole)
+        if before is None:
+            self.require_absent(overdue)
+        else:
+            self.discard_replaced(before)
+
+    def require_absent(self, overdue: Transform) -> None:
+        """Remove this run's replaced folders, and raise if an earlier run's may hold a row that `overdue` picks."""
+        self.discard_replaced()
+        current, complete = self._current(), _writes(self._folder.children_holding("_SUCCESS"))
+        replaced = [write for write in complete if write not in current]
+        # What a broken-off write has left can't be read, so it has to be taken for the worst.
+        broken = [write for write in self._all() if write not in complete and self._folder.child_bytes(write.name)]
+        if broken or (replaced and not overdue(self._load(replaced)).isEmpty()):
+            folders = ", ".join(self._path(write) for write in sorted(replaced + broken))
+            raise ErasureIncomplete(f"deleted records remain in these folders of earlier runs: {folders}")
 
     def discard_replaced(self, before: int | None = None) -> None:
-        """Remove the folders that this object wrote itself and that the table no longer reads."""
-        for write in self._own_writes - {*self._current(), *self._current(before)}:
-            self._folder.remove_child(write.name)
-            self._own_writes.remove(write)
+        """Remove the folders that this run wrote itself and that the table no longer reads."""
+        needed = {*self._current(), *self._current(before)}
+        for write in self._all():
+            if write not in needed and self._path(write) in _folders_of_this_run:
+                self._folder.remove_child(write.name)
+                _folders_of_this_run.remove(self._path(write))
 
     def replaced_folders(self) -> list[str]:
         """Folders that the table no longer reads. Those of earlier runs are left to the storage's owner."""
         current = self._current()
         # A write that began after the last complete one may still be under way.
-        ended = (write for write in _writes(self._folder.children()) if current and write < current[-1])
+        ended = (write for write in self._all() if current and write < current[-1])
         return [self._path(write) for write in ended if write not in current]
 
+    def _all(self) -> list[_Write]:
+        return _writes(self._folder.children())
+
+    def _load(self, writes: list[_Write]) -> DataFrame:
+        schema = self._schema if self._index is None else record(self._schema, key_hash=LONG)
+        if not writes:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self._spark.range(0).select(*nulls).where(F.lit(False))
+        return self._spark.read.schema(schema).format(self._file_format).load([self._path(write) for write in writes])
+
+    def _large_base(self, writes: list[_Write]) -> _Write | None:
+        if not self._keys:
+            return None
+        sizes = {write: self._folder.child_bytes(write.name) for write in writes}
+        base = max(sizes, key=sizes.get)
+        return base if sizes[base] >= max(LARGE_BASE_BYTES, sum(sizes.values()) / 2) else None
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give each file of a large write its own range of the index, so that a key is looked for in one of them."""
+        return rows if self._index is None else rows.repartitionByRange(F.xxhash64(self._index))
+
     def _current(self, before: int | None = None) -> list[_Write]:
         current: list[_Write] = []
         for write in _writes(self._folder.children_holding("_SUCCESS")):
@@ -165,17 +263,19 @@ class BatchTable:
         if len(recent) > 1:
             # What this step replaces stays until the next one, for readers that are still on it.
             self.discard_replaced(before=batch_id)
-            reader = self._spark.read.schema(self._schema).format(self._file_format)
-            rows = self._merge(reader.load([self._path(write) for write in recent]))
+            rows = self._in_ranges(self._merge(self._load(recent).drop("key_hash")))
             self._write(rows, _Write(self._next_serial(), min(write.first_batch for write in recent), batch_id - 1))
 
     def _next_serial(self) -> int:
-        return 1 + max((write.serial for write in _writes(self._folder.children())), default=0)
+        return 1 + max((write.serial for write in self._all()), default=0)
 
     def _write(self, rows: DataFrame, write: _Write, **options: object) -> None:
+        if self._index is not None:
+            rows = rows.withColumn("key_hash", F.xxhash64(self._index)).sortWithinPartitions("key_hash")
+            options = {"parquet.page.row.count.limit": ROWS_PER_INDEXED_PAGE, **options}
         writer = rows.write.format(self._file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        _folders_of_this_run.add(self._path(write))
         writer.options(**options).save(self._path(write))
-        self._own_writes.add(write)
 
     def _path(self, write: _Write) -> str:
         return f"{self._folder.path}/{write.name}"
@@ -188,6 +288,13 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options:
     return table.read()
 
 
+def publish_without(kept: DataFrame, path: str, overdue: Transform) -> DataFrame:
+    """Like `publish`, for rows from which some were deleted: no earlier version may keep one that `overdue` picks."""
+    written = publish(kept, path)
+    BatchTable(kept.sparkSession, path, kept.schema).require_absent(overdue)
+    return written
+
+
 def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Publish several tables at once, each under its name in `folder`."""
     spark = next(iter(tables.values())).sparkSession

@@ -11,21 +11,30 @@ from rosterflow.plans.dashboard.collections import DOCUMENT_TABLES
 from rosterflow.schemas import conform
 from rosterflow.session import run_together
 from rosterflow.sinks.collections import Collections
+from rosterflow.sinks.connectors import ServingTable
 from rosterflow.sinks.profile_store import ProfileStore
 from rosterflow.sources.files import read_kafka_progress, read_log_files
 from rosterflow.sources.tables import TABLES, table_path
 from rosterflow.sources.topic import KafkaTopic
 
 
-def write_snapshot(spark: SparkSession, config: Config, data_dir: str, log_dir: str | None = None) -> None:
+def write_snapshot(
+    spark: SparkSession, config: Config, data_dir: str, log_dir: str | None = None, serving: bool = False
+) -> None:
     """Write the topic, the store and the collections to `data_dir`, which mustn't hold these tables yet.
 
     The main stream's progress is added if it reads from Kafka, and the logs if `log_dir` is given.
+    With `serving`, the mirrors are read in place of the files, so that the checks see what users are served.
     """
-    documents = Collections(spark, config.out_dir).read()
+    documents, profiles = Collections(spark, config.out_dir).read(), ProfileStore(spark, config.out_dir).read()
+    for mirror in config.mirrors if serving else ():
+        if isinstance(mirror, ServingTable):
+            profiles = mirror.read(spark).withColumn("written_at", without_zone(F.current_timestamp()))
+        else:
+            documents = mirror.read(spark)
     # The outputs are listed before the topic, so that it holds every message that they reflect.
     tables = {
-        "stored_profiles": ProfileStore(spark, config.out_dir).read(),
+        "stored_profiles": profiles,
         **{table.name: _as_documents(rows) for table, rows in zip(DOCUMENT_TABLES, documents)},
     }
     if isinstance(config.topic, KafkaTopic):

@@ -1,28 +1,43 @@
 """The profile topic, kept by a Kafka broker or as a folder of Parquet segments."""
 
+import hashlib
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
 from rosterflow.functions.times import epoch_micros, without_zone
+from rosterflow.operators.offsets import from_offsets, within_span_of
 from rosterflow.schemas import ENVELOPE, POSITION, conform
 from rosterflow.session import task_slots
 from rosterflow.sinks.folders import Folder
-from rosterflow.sinks.tables import BatchTable
 from rosterflow.sources.tables import TABLES, read_table, table_path
 
 TOPIC_NAME = "user_profiles"
 
 REPLAY_BATCHES = 3
-_MIN_SEGMENT_ROWS = 1000
+_MIN_ROWS_PER_TASK = 1000
 _MAX_FILES_PER_CORE = 4
 
+# The rows still ahead of a reader, from its source's last progress report and the rows that it has taken.
+Backlog = Callable[[SourceProgress | None, int], int | None]
+
+
+class PositionTaken(ValueError):
+    """A message was to be published at a position where the topic holds a different one."""
+
+
+@dataclass
+class _Census:
+    files: set[str] = field(default_factory=set)
+    rows: int = 0
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -31,39 +46,76 @@ class FolderTopic:
     path: str
     files_per_batch: int = 1000
     table: str = "profile_messages"
+    _counted: _Census = field(default_factory=_Census, init=False, repr=False, compare=False)
 
-    repeats_within_batch: ClassVar[bool] = True
+    may_repeat: ClassVar[bool] = True
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows as a stream, oldest files first."""
+    def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
+        """The rows as a stream, oldest files first. What lies below a partition's offset in `starts` is skipped."""
         # By default Spark skips a new file whose time lies more than a week before that of the newest.
         reader = spark.readStream.schema(TABLES[self.table]).option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        rows = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        return rows.where(from_offsets(starts or {}))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows that are there now."""
         return spark.read.schema(TABLES[self.table]).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add the messages whose position is still free, creating the folder if it is missing."""
-        spark = messages.sparkSession
+        """Add the messages that aren't there yet, creating the folder if it is missing.
+
+        Raises `PositionTaken`, and adds none, if the position of one holds a different message.
+        """
+        spark, messages = messages.sparkSession, conform(messages, ENVELOPE)
         folder = Folder(spark, self.path)
         folder.create()
         if folder.holds("*.parquet"):
-            messages = messages.join(self.read(spark), list(POSITION), "anti")
-        conform(messages, ENVELOPE).write.mode("append").parquet(self.path)
+            content = F.struct("msg_ts", "msg_key", F.sha2("msg_value", 256))
+            held = self.read(spark).where(within_span_of(messages)).select(*POSITION, content.alias("held"))
+            pairs = messages.select(*POSITION, content.alias("offered")).join(held, list(POSITION))
+            if conflicts := pairs.where(F.col("offered") != F.col("held")).count():
+                raise PositionTaken(f"{self.path} holds other messages at {conflicts} of the positions")
+            messages = conform(messages.join(held, list(POSITION), "anti"), ENVELOPE)
+        messages.write.mode("append").parquet(self.path)
+
+    def backlog(self, spark: SparkSession) -> Backlog:
+        """The backlog against what the folder holds now. Only files that are new since the last call are counted."""
+        if added := set(self.read(spark).inputFiles()) - self._counted.files:
+            self._counted.rows += spark.read.schema(TABLES[self.table]).parquet(*map(unquote, added)).count()
+            self._counted.files |= added
+        rows = self._counted.rows
+        return lambda progress, rows_read: max(rows - rows_read, 0)
+
+
+@dataclass(frozen=True, kw_only=True)
+class SlicedArchive(FolderTopic):
+    """An archive of too few files to fill several micro-batches, since a file stream can't split a file.
+
+    What is streamed is the folder `slice_dir` of tickets, small files that each hold the number of a slice.
+    A micro-batch takes that slice's rows from the archive where it lies, so no copy of them is written.
+    """
+
+    slice_dir: str
+    slices: int
+    rows_per_slice: int
 
-    def backlog(self, spark: SparkSession, progress: SourceProgress | None, rows_read: int) -> int | None:
-        """Rows still ahead of a reader that has taken `rows_read` of them."""
-        return max(self.read(spark).count() - rows_read, 0)
+    def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
+        """The rows as a stream, one slice of every file per micro-batch."""
+        tickets = spark.readStream.schema("slice long").option("maxFilesPerTrigger", 1).csv(self.slice_dir)
+        own_slice = F.least(F.expr(f"_metadata.row_index div {self.rows_per_slice:d}"), F.lit(self.slices - 1))
+        archive = self.read(spark).withColumn("slice", own_slice).where(from_offsets(starts or {}))
+        # A micro-batch has one ticket, which bounds the broadcast.
+        rows = archive.join(F.broadcast(tickets), "slice").drop("slice")
+        tasks = min(math.ceil(self.rows_per_slice / _MIN_ROWS_PER_TASK), task_slots(spark))
+        return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path; `options` are passed to it.
 
-    Published messages all have the same key, which would put them on one partition. Give the
-    topic's number of `partitions` to deal them out evenly instead.
+    Publishing needs the topic's number of `partitions`: the messages all have the same key, so the
+    broker would put them on one. With it, a stream can also start at given offsets without reading up to them.
     """
 
     servers: str
@@ -72,33 +124,44 @@ class KafkaTopic:
     messages_per_batch: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    repeats_within_batch: ClassVar[bool] = False
+    may_repeat: ClassVar[bool] = False
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest unless saved progress says otherwise."""
-        return from_kafka(spark.readStream.format("kafka").options(**self._reader_options()).load())
+    def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
+        """The messages as a stream, from the saved progress, or else from `starts` or the earliest."""
+        records = spark.readStream.format("kafka").options(**self.reader_options(starts)).load()
+        return from_kafka(records).where(from_offsets(starts or {}))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker retains."""
-        return from_kafka(spark.read.format("kafka").options(**self._reader_options()).load())
+        return from_kafka(spark.read.format("kafka").options(**self.reader_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages, at least once each. The broker assigns their positions."""
+        if self.partitions is None:
+            raise ValueError("give the topic's number of partitions, so that the messages can be spread over them")
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         to_kafka(messages, self.partitions).write.format("kafka").options(**options).mode("append").save()
 
-    def backlog(self, spark: SparkSession, progress: SourceProgress | None, rows_read: int) -> int | None:
-        """Offsets between the end of a micro-batch and the end of the topic; None if the broker didn't say."""
-        if progress is None or not str(progress.latestOffset).startswith("{"):
-            return None
-        latest, taken = (json.loads(offsets)[self.name] for offsets in (progress.latestOffset, progress.endOffset))
-        return sum(offset - taken.get(partition, 0) for partition, offset in latest.items())
+    def backlog(self, spark: SparkSession) -> Backlog:
+        """The offsets between the end of a micro-batch and the end of the topic; None if the broker didn't say."""
+
+        def ahead(progress: SourceProgress | None, rows_read: int) -> int | None:
+            if progress is None or not str(progress.latestOffset).startswith("{"):
+                return None
+            latest, taken = (json.loads(offsets)[self.name] for offsets in (progress.latestOffset, progress.endOffset))
+            return sum(offset - taken.get(partition, 0) for partition, offset in latest.items())
+
+        return ahead
 
-    def _reader_options(self) -> dict[str, str]:
+    def reader_options(self, starts: Mapping[int, int] | None = None) -> dict[str, str]:
+        """What the connector is given. It wants an offset for every partition or for none; -2 means the earliest."""
+        start = "earliest"
+        if starts and self.partitions:
+            start = json.dumps({self.name: {number: starts.get(number, -2) for number in range(self.partitions)}})
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": start,
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
             **self.options,
         }
@@ -135,18 +198,22 @@ def replay(
 ) -> FolderTopic:
     """An archived table as a topic that arrives in `batches` micro-batches, or in more if it is large.
 
-    An archive of many files is streamed where it lies. A file stream can't split a file, so an
-    archive of too few is first cut into segments under `out_dir`, where a restart finds them again.
+    It is read where it lies: file by file or, if it has too few, in slices whose tickets go under `out_dir`.
     """
-    archive = read_table(spark, data_dir, table)
-    if len(archive.inputFiles()) >= batches:
-        return paced(spark, FolderTopic(table_path(data_dir, table), table=table), batches)
-    segments = BatchTable(spark, f"{out_dir}/segments/{table}", TABLES[table])
-    if segments.is_new():
-        batch_rows = max(archive.count() / batches, 1)
-        files_per_batch = min(math.ceil(batch_rows / _MIN_SEGMENT_ROWS), task_slots(spark))
-        segments.replace(archive, maxRecordsPerFile=math.ceil(batch_rows / files_per_batch))
-    return paced(spark, FolderTopic(segments.folders()[0], table=table), batches)
+    archive, path = read_table(spark, data_dir, table), table_path(data_dir, table)
+    files = len(archive.inputFiles())
+    if files >= batches:
+        return paced(spark, FolderTopic(path, table=table), batches)
+    rows = archive.count()
+    slices = batches if rows else 1
+    tickets = Folder(spark, f"{out_dir}/slices/{table}")
+    # The names stand for this version of the archive, so that a changed one is streamed anew.
+    version = hashlib.sha256(f"{path}:{rows}".encode()).hexdigest()[:16]
+    for number in range(slices):
+        if not tickets.holds(name := f"{version}-{number}.csv"):
+            tickets.write_file(name, b"%d\n" % number)
+    per_slice = max(math.ceil(rows / (batches * max(files, 1))), 1)
+    return SlicedArchive(path, table=table, slice_dir=tickets.path, slices=slices, rows_per_slice=per_slice)
 
 
 def paced(spark: SparkSession, topic: FolderTopic, batches: int = REPLAY_BATCHES) -> FolderTopic:

@@ -9,9 +9,9 @@ from rosterflow.functions.numbers import total
 from rosterflow.operators.aggregates import AGGREGATE_INPUTS, merged
 from rosterflow.operators.frames import stack
 from rosterflow.operators.profiles import accepted_deliveries
-from rosterflow.session import cached
 from rosterflow.sinks.collections import Collections, batch_documents
-from rosterflow.streaming.runner import BatchWriter, first_deliveries, run_stream
+from rosterflow.streaming.repeats import run_once_per_message
+from rosterflow.streaming.runner import BatchWriter
 
 
 class DrillCrash(RuntimeError):
@@ -52,12 +52,17 @@ def aggregate_replay_recovery(
 
 
 def crash_between_writes(spark: SparkSession, config: Config, crash_batch: int, writes: int) -> None:
-    """Run the collections' stream until `crash_batch` has made only `writes` of its writes, and leave it so."""
+    """Run the collections' stream until `crash_batch` has made only `writes` of its writes, and leave it so.
+
+    Raises if messages were streamed without reaching that batch, since nothing would then have been drilled.
+    """
     collections = Collections(spark, config.out_dir)
+    survivors = []
 
     def write(profiles: DataFrame, batch_id: int) -> None:
         if batch_id != crash_batch:
             collections.append(profiles, batch_id)
+            survivors.append(batch_id)
             return
         for name, documents in list(batch_documents(profiles, batch_id)._asdict().items())[:writes]:
             collections.append_to(name, documents, batch_id)
@@ -68,12 +73,11 @@ def crash_between_writes(spark: SparkSession, config: Config, crash_batch: int,
     except StreamingQueryException as failure:
         if DrillCrash.__name__ not in str(failure):
             raise
+        return
+    if survivors and not config.topic.read(spark).isEmpty():
+        raise ValueError(f"no batch crashed: batches {survivors[0]} to {survivors[-1]} ran, but not {crash_batch}")
 
 
 def _run(spark: SparkSession, config: Config, write: BatchWriter) -> None:
-    def write_cached(profiles: DataFrame, batch_id: int) -> None:
-        with cached(profiles):
-            write(profiles, batch_id)
-
-    profiles = first_deliveries(accepted_deliveries(config.topic.stream(spark), *AGGREGATE_INPUTS), config)
-    run_stream(profiles.select(*AGGREGATE_INPUTS), write_cached, config, "collections")
+    profiles = accepted_deliveries(config.topic.stream(spark), *AGGREGATE_INPUTS)
+    run_once_per_message(profiles, write, config, "collections")

@@ -8,72 +8,95 @@ from pyspark.sql.types import ArrayType
 
 from rosterflow.config import Config, replay_config
 from rosterflow.operators.frames import stack
-from rosterflow.operators.joins import possible_matches
 from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.operators.sequences import by_send_order, with_previous
-from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, LONG, POSITION, SEND_ORDER, SENT, TEXT, VALUE_COLUMNS, record
+from rosterflow.schemas import (
+    FLAT_COLUMNS,
+    FLAT_PROFILE,
+    LONG,
+    POSITION,
+    SEND_ORDER,
+    SENT,
+    TEXT,
+    TIME,
+    VALUE_COLUMNS,
+    record,
+)
 from rosterflow.session import cached, run_together
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.streaming.runner import first_deliveries, run_stream
+from rosterflow.streaming.repeats import run_once_per_message
 
+_MESSAGE = record(SENT, FLAT_PROFILE)
 _CHANGE = record(column_name=TEXT, old_value=TEXT, new_value=TEXT)
-_FEED = record(SENT, email=TEXT, changes=ArrayType(_CHANGE), batch_id=LONG)
+_FEED = record(SENT, email=TEXT, previous_ts=TIME, changes=ArrayType(_CHANGE), batch_id=LONG)
 
 
-def stream_profile_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the stream into one row per message and column that differs from its email's message before."""
-    return keep_changes(spark, replay_config(spark, data_dir, out_dir, "stream_profile_changes"))
-
+class ChangeFeed:
+    """The `feed`, with one row per message that has changes, and the two tables from which it is kept.
 
-def keep_changes(spark: SparkSession, config: Config) -> DataFrame:
-    """Keep the change table up to date and return it.
-
-    A message can be late by any amount, so all messages are kept in a table, not in the stream's
-    state. The change table has one row per message with changes, which is written again when a late
-    message slips in just before it.
+    A message that is on time is compared with its email's row in `last_sent`. A message can be late by
+    any amount, so `history` has them all, but is read only for the emails that have a late one. The row
+    of the message that a late one slips in before is then written again.
     """
-    history = BatchTable(spark, f"{config.out_dir}/sent_profiles", record(SENT, FLAT_PROFILE))
-    feed = _feed(spark, config.out_dir)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            changes = _changes(batch, _neighbours(batch, history.read(before=batch_id)))
-            marked = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
+        email = F.col("email")
+        latest = partial(greatest_per_key, keys=["email"], order=SEND_ORDER)
+        corrected = partial(greatest_per_key, keys=POSITION, order=["batch_id"])
+        self.history = BatchTable(spark, f"{out_dir}/sent_profiles", _MESSAGE, index=email)
+        self.last_sent = BatchTable(spark, f"{out_dir}/last_sent_profiles", _MESSAGE, latest, index=email)
+        self.feed = BatchTable(spark, f"{out_dir}/changes", _FEED, corrected, keys=POSITION)
+
+    def read(self) -> DataFrame:
+        """The changes, one row per message and column."""
+        changes = self.feed.read().select("*", F.inline("changes")).withColumnRenamed("msg_ts", "changed_at")
+        return changes.select(*POSITION, "column_name", "email", "changed_at", "old_value", "new_value")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a cached micro-batch of messages that no earlier batch had."""
+        run_together(
+            batch.sparkSession,
+            partial(self._write_changes, batch, batch_id, self.last_sent.read_unmerged(batch_id)),
+            partial(self.last_sent.append, batch, batch_id),
+        )
+
+    def _write_changes(self, batch: DataFrame, batch_id: int, last_sent: DataFrame) -> None:
+        email, is_later = F.col("email"), F.struct(*SEND_ORDER) > F.col("earliest")
+        senders = batch.groupBy(email).agg(F.min(F.struct(*SEND_ORDER)).alias("earliest"))
+        known = self.last_sent.matching(batch, email)(last_sent).select(*_MESSAGE.names)
+        with cached(greatest_per_key(known, ["email"], SEND_ORDER).join(senders, "email")) as last:
+            neighbours, late = last.where(~is_later), last.where(is_later).select("email", "earliest")
+            if not late.isEmpty():
+                sent = self.history.read(batch_id, self.history.matching(late, email)).join(late, "email")
+                # Of all that was sent before an email's earliest new message, only the last is a neighbour.
+                apart = sent.withColumn("own", F.when(is_later, F.struct(*POSITION)))
+                neighbours = stack(neighbours, greatest_per_key(apart, ["email", "own"], SEND_ORDER))
+            changes = changes_of(batch, batch_id, neighbours.select(*_MESSAGE.names))
             run_together(
-                spark, partial(history.append, batch, batch_id), partial(feed.append, marked, batch_id, is_merged=True)
+                batch.sparkSession,
+                partial(self.feed.append, changes, batch_id, is_merged=True),
+                partial(self.history.append, batch, batch_id),
             )
 
-    profiles = first_deliveries(accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS), config)
-    run_stream(profiles, write, config, "changes")
-    return read_changes(spark, config.out_dir)
-
-
-def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The changes that `keep_changes` has written, one row per message and column."""
-    changes = _feed(spark, out_dir).read().select("*", F.inline("changes")).withColumnRenamed("msg_ts", "changed_at")
-    return changes.select(*POSITION, "column_name", "email", "changed_at", "old_value", "new_value")
-
-
-def _feed(spark: SparkSession, out_dir: str) -> BatchTable:
-    return BatchTable(spark, f"{out_dir}/changes", _FEED, partial(greatest_per_key, keys=POSITION, order=["batch_id"]))
 
+def stream_profile_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the stream into one row per message and column that differs from its email's message before."""
+    return keep_changes(spark, replay_config(spark, data_dir, out_dir, "stream_profile_changes"))
 
-def _neighbours(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The earlier arrivals that may stand next to a message of the batch.
 
-    Of all that was sent before the batch's first message, that is only each email's last message.
-    """
-    email, sent = F.col("email"), F.col("msg_ts")
-    own_position = F.when(sent >= batch.agg(F.min(sent)).scalar(), F.struct(*POSITION)).alias("own_position")
-    relevant = possible_matches(history, email, batch, email).select("*", own_position)
-    return greatest_per_key(relevant, ["email", "own_position"], SEND_ORDER).drop("own_position")
+def keep_changes(spark: SparkSession, config: Config) -> DataFrame:
+    """Keep the `ChangeFeed` up to date and return its changes."""
+    feed = ChangeFeed(spark, config.out_dir)
+    run_once_per_message(accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS), feed.write, config, "changes")
+    return feed.read()
 
 
-def _changes(batch: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The changes of the batch's messages, and the corrected ones of the messages that now follow them."""
-    messages = stack(batch.withColumn("is_new", F.lit(True)), neighbours.withColumn("is_new", F.lit(False)))
-    linked = with_previous(messages, by_send_order("email"), [*VALUE_COLUMNS, "is_new"])
+def changes_of(batch: DataFrame, batch_id: int, *neighbours: DataFrame) -> DataFrame:
+    """The feed's rows for the batch's messages, and the corrected ones of the earlier arrivals that now follow them."""
+    earlier = (rows.withColumn("is_new", F.lit(False)) for rows in neighbours)
+    messages = stack(batch.withColumn("is_new", F.lit(True)), *earlier)
+    linked = with_previous(messages, by_send_order("email"), [*VALUE_COLUMNS, "msg_ts", "is_new"])
     differences = ", ".join(
         f"if({name} <=> previous.{name}, null,"
         f" ('{name}' as column_name, string(previous.{name}) as old_value, string({name}) as new_value))"
@@ -82,4 +105,10 @@ def _changes(batch: DataFrame, neighbours: DataFrame) -> DataFrame:
     is_same = " and ".join(f"{name} <=> previous.{name}" for name in VALUE_COLUMNS)
     # A corrected message is written even without changes, to cancel those that it had.
     affected = linked.where(f"if(is_new, previous is not null and not ({is_same}), previous.is_new)")
-    return affected.select(*SEND_ORDER, "email", F.expr(f"array_compact(array({differences}))").alias("changes"))
+    return affected.selectExpr(
+        *SEND_ORDER,
+        "email",
+        "previous.msg_ts as previous_ts",
+        f"array_compact(array({differences})) as changes",
+        f"bigint({batch_id:d}) as batch_id",
+    )

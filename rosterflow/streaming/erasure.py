@@ -6,63 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.config import Config, replay_config
-from rosterflow.functions.text import subject_of
 from rosterflow.operators.frames import stack
-from rosterflow.operators.joins import possible_matches
-from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.profiles import accepted_deliveries
-from rosterflow.operators.subjects import is_erased, requests_of_kind, without_erased
-from rosterflow.schemas import FLAT_COLUMNS, SEND_ORDER, TEXT, TIME, record
+from rosterflow.operators.subjects import erasure_requests
+from rosterflow.schemas import FLAT_COLUMNS
 from rosterflow.session import cached, run_together
 from rosterflow.sinks.profile_store import ProfileStore
-from rosterflow.sinks.tables import BatchTable
 from rosterflow.sources.topic import FolderTopic, replay
 from rosterflow.streaming.runner import run_stream
 
-_ERASURE = record(subject_email=TEXT, erase_until=TIME)
-
 
 def stream_erasure_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream profiles and erasure requests into one store, so that no late message brings an erased person back."""
     config = replay_config(spark, data_dir, out_dir, "stream_erasure_filter")
-    return keep_erased_out(spark, config, replay(spark, data_dir, config.out_dir, "subject_requests"), compact=True)
+    return keep_erased_out(spark, config, replay(spark, data_dir, config.out_dir, "subject_requests"))
 
 
-def keep_erased_out(spark: SparkSession, config: Config, requests: FolderTopic, compact: bool = False) -> DataFrame:
+def keep_erased_out(spark: SparkSession, config: Config, requests: FolderTopic) -> DataFrame:
     """Upsert profiles and delete erased ones as both streams arrive, and return the store.
 
     A request deletes what is stored and is remembered against messages that are still to come. A
-    message sent after the request is stored again. One saved progress covers both streams.
-    `compact` rewrites the store at the end, so that its files from this run hold no erased profile.
+    message sent after the request is stored again. One saved progress covers both streams. A
+    micro-batch reads no table; the files are purged as the schedule says, and once the streams are drained.
     """
     store = ProfileStore(spark, config.out_dir)
-    erasures = BatchTable(spark, f"{config.out_dir}/erasures", _ERASURE, _latest_requests)
-    subject, requester = subject_of("email"), F.col("subject_email")
+    is_request = F.col("subject_email").isNotNull()
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if config.schedule.purges_before(batch_id):
+            store.purge(before=batch_id)
         with cached(batch):
-            asked = batch.where(requester.isNotNull()).select(*_ERASURE.names)
-            sent = batch.where(requester.isNull()).drop(*_ERASURE.names)
-
-            asked_before = erasures.read(batch_id, only=lambda rows: possible_matches(rows, requester, sent, subject))
-            barred = _latest_requests(stack(asked, asked_before))
-            allowed = without_erased(greatest_per_key(sent, ["email"], SEND_ORDER), barred)
-
-            stored = store.read(batch_id, lambda rows: possible_matches(rows, subject, asked, requester), values=())
-            erased = stored.join(_latest_requests(asked), is_erased("written_at"), "semi")
             run_together(
-                spark, partial(store.upsert, allowed, batch_id, erased), partial(erasures.append, asked, batch_id)
+                spark,
+                partial(store.upsert, batch.where(~is_request), batch_id),
+                partial(store.erasures.append, batch.where(is_request), batch_id),
             )
 
-    both = stack(
-        accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS),
-        requests_of_kind(requests.stream(spark), "erase").withColumnRenamed("requested_at", "erase_until"),
-    )
-    run_stream(both, write, config, "erasure")
-    if compact:
-        store.compact()
+    profiles = accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS)
+    run_stream(stack(profiles, erasure_requests(requests.stream(spark))), write, config, "erasure")
+    if config.schedule.stop_after is None:
+        store.purge()
     return store.read().select(*FLAT_COLUMNS, F.col("written_at").alias("msg_ts"))
-
-
-def _latest_requests(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("subject_email").agg(F.max("erase_until").alias("erase_until"))

@@ -3,17 +3,19 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from queue import SimpleQueue
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, StreamingQueryProgress
 
 from rosterflow.config import Config, replay_config
 from rosterflow.functions.numbers import total
 from rosterflow.schemas import DOUBLE, LONG, TEXT, TIME, record
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.streaming.main import SCREENING_METRICS, run_main_stream
+from rosterflow.sources.topic import Backlog
+from rosterflow.streaming.main import INPUT_METRICS, Outputs, SinkNotes, run_main_stream
 from rosterflow.streaming.windows import MAX_REJECT_SHARE
 
 log = logging.getLogger(__name__)
@@ -28,7 +30,6 @@ _READING = record(
     sink_ms=LONG,
     rows_per_second=DOUBLE,
     backlog_rows=LONG,
-    state_rows=LONG,
     sink_error=TEXT,
     alerts=TEXT,
 )
@@ -46,15 +47,35 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
+class _Reports(StreamingQueryListener):
+    """Holds every progress report until it is taken, however far the monitor falls behind."""
+
+    def __init__(self) -> None:
+        self._waiting: SimpleQueue[StreamingQueryProgress] = SimpleQueue()
+
+    def take(self) -> list[StreamingQueryProgress]:
+        return [self._waiting.get() for _ in range(self._waiting.qsize())]
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._waiting.put(event.progress)
+
+    def onQueryStarted(self, event: object) -> None:
+        """A start has nothing to report."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """The monitor learns of the end from the query itself."""
+
+
 class HealthMonitor:
     """Turns the main stream's progress reports into a table with a row per micro-batch, and logs alerts.
 
-    It reads only what Spark has measured anyway, and never the messages.
+    The table holds counts, times and the kinds of errors, but no text that could quote a message.
     """
 
     def __init__(self, spark: SparkSession, config: Config, limits: Limits = DEFAULT_LIMITS) -> None:
         self._spark = spark
-        self._topic = config.topic
+        self._config = config
+        self._reports, self._notes = _Reports(), SinkNotes()
         self._limits = limits
         self._table = BatchTable(spark, f"{config.out_dir}/stream_health", _READING)
         self._last_batch, self._rows_read = -1, 0
@@ -67,50 +88,64 @@ class HealthMonitor:
         """All readings. A batch that failed has a row for the failure, and another once its replay succeeds."""
         return self._table.read()
 
-    def watch(self, query: StreamingQuery) -> None:
+    def run(self) -> Outputs:
+        """Run the main stream under this monitor."""
+        self._spark.streams.addListener(self._reports)
+        try:
+            return run_main_stream(self._spark, self._config, self._watch, self._notes)
+        finally:
+            self._spark.streams.removeListener(self._reports)
+
+    def _watch(self, query: StreamingQuery) -> None:
         """Record the micro-batches that have ended since the last call, and the error that ended the query."""
-        finished = (progress for progress in query.recentProgress if "commitOffsets" in progress.durationMs)
-        readings = [self._reading(progress) for progress in finished if progress.batchId > self._last_batch]
-        if (error := query.exception()) is not None:
-            readings.append(self._failure(error))
-        if not readings:
+        # Listeners are told with a delay, so the last reports are taken from the query.
+        reports = self._reports.take() + ([] if query.isActive else query.recentProgress)
+        new = (report for report in reports if str(report.runId) == query.runId and report.batchId > self._last_batch)
+        finished = {report.batchId: report for report in new if "commitOffsets" in report.durationMs}
+        error = query.exception()
+        if not finished and error is None:
             return
+        backlog = self._config.topic.backlog(self._spark)
+        readings = [self._reading(finished[batch_id], backlog) for batch_id in sorted(finished)]
+        if error is not None:
+            readings.append(self._failure(error, backlog))
         for reading in readings:
             if reading["alerts"]:
                 log.warning("batch %s: %s", reading["batch_id"], reading["alerts"])
         rows = F.array(*(F.struct(*(_literal(reading, field.name) for field in _READING)) for reading in readings))
         self._table.append(self._spark.range(0, 1, 1, 1).select(F.inline(rows)), self._table.last_batch() + 1)
 
-    def _reading(self, progress: StreamingQueryProgress) -> dict:
+    def _reading(self, progress: StreamingQueryProgress, ahead: Backlog) -> dict:
+        # A batch that brings only erasure requests reports no figures of the topic.
+        deliveries = getattr(progress.observedMetrics.get(INPUT_METRICS), "deliveries", 0)
         self._last_batch = progress.batchId
-        self._rows_read += progress.numInputRows
-        screening = progress.observedMetrics[SCREENING_METRICS]
-        backlog = self._topic.backlog(self._spark, progress.sources[0], self._rows_read)
+        self._rows_read += deliveries
+        screening = self._notes.screened.pop(progress.batchId)
+        backlog = ahead(progress.sources[0], self._rows_read)
         alerts = {
-            "backlog": (backlog or 0) > self._limits.backlog_batches * max(progress.numInputRows, 1),
+            "backlog": (backlog or 0) > self._limits.backlog_batches * max(deliveries, 1),
             "rejects": screening.rejected > self._limits.reject_share * screening.messages,
             "slow_batch": progress.batchDuration > self._limits.batch_seconds * 1000,
         }
         return {
             "batch_id": progress.batchId,
             "started_at": progress.timestamp.removesuffix("Z"),
-            "input_rows": progress.numInputRows,
+            "input_rows": deliveries,
             "messages": screening.messages,
             "rejected": screening.rejected,
             "duration_ms": progress.batchDuration,
             "sink_ms": progress.durationMs["addBatch"],
-            "rows_per_second": progress.processedRowsPerSecond,
+            "rows_per_second": 1000 * deliveries / max(progress.batchDuration, 1),
             "backlog_rows": backlog,
-            "state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
             "alerts": ",".join(name for name, raised in alerts.items() if raised),
         }
 
-    def _failure(self, error: Exception) -> dict:
+    def _failure(self, error: Exception, ahead: Backlog) -> dict:
         return {
             "batch_id": self._last_batch + 1,
             "started_at": datetime.now(UTC).replace(tzinfo=None).isoformat(),
-            "backlog_rows": self._topic.backlog(self._spark, None, self._rows_read),
-            "sink_error": str(error),
+            "backlog_rows": ahead(None, self._rows_read),
+            "sink_error": ", ".join(sorted(self._notes.failures)) or type(error).__name__,
             "alerts": "sink_error",
         }
 
@@ -123,7 +158,7 @@ def live_stream_health(spark: SparkSession, data_dir: str, out_dir: str | None =
 def keep_health(spark: SparkSession, config: Config, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Run the main stream under a monitor, and return the monitor's readings."""
     monitor = HealthMonitor(spark, config, limits)
-    run_main_stream(spark, config, monitor.watch)
+    monitor.run()
     return monitor.read()
 
 

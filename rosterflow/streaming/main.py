@@ -1,53 +1,84 @@
 """The main stream: the topic feeds the profile store, the aggregate collections and the quarantine."""
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.config import Config, Schedule, replay_config
+from rosterflow.functions.text import subject_of
 from rosterflow.operators.aggregates import merged
 from rosterflow.operators.frames import stack, stack_named
 from rosterflow.operators.profiles import rejects, screen
+from rosterflow.operators.subjects import erased_messages, erasure_requests
 from rosterflow.plans.ingest.producer import publish_fetched
-from rosterflow.schemas import BYTES, LONG, SENT, TEXT, record
-from rosterflow.session import cached, output_folder, run_together
+from rosterflow.schemas import POSITION
+from rosterflow.session import output_folder, run_together
 from rosterflow.sinks.collections import Collections, Dashboard
-from rosterflow.sinks.connectors import Mirror
+from rosterflow.sinks.connectors import FolderCollections, FolderProfiles, ServingTable
 from rosterflow.sinks.profile_store import ProfileStore
-from rosterflow.sinks.tables import BatchTable
-from rosterflow.sources.topic import TOPIC_NAME, FolderTopic, paced
-from rosterflow.streaming.runner import Watcher, first_deliveries, run_stream
+from rosterflow.sinks.quarantine import quarantine_table
+from rosterflow.sources.tables import read_checked
+from rosterflow.sources.topic import TOPIC_NAME, FolderTopic, paced, replay
+from rosterflow.streaming.repeats import run_once_per_message
+from rosterflow.streaming.runner import Watcher
 
-# The name under which each micro-batch's progress report carries its numbers of messages and rejects.
-SCREENING_METRICS = "screening"
+# The name under which each micro-batch's progress report carries its number of `deliveries` from the topic.
+INPUT_METRICS = "topic"
 
-_QUARANTINE = record(SENT, reason=TEXT, missing_fields=TEXT, value_bytes=LONG, msg_value=BYTES)
+
+@dataclass
+class SinkNotes:
+    """What only the sinks know: each batch's `messages` and `rejected`, and which sink raised which kind of error."""
+
+    screened: dict[int, Row] = field(default_factory=dict)
+    failures: list[str] = field(default_factory=list)
 
 
 class Outputs:
-    """The sinks of the main stream under one folder. Missing ones are created."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, mirrors: tuple[Mirror, ...] = ()) -> None:
-        self.store = ProfileStore(spark, out_dir)
-        self.collections = Collections(spark, out_dir)
-        self.quarantine = BatchTable(spark, f"{out_dir}/quarantine", _QUARANTINE)
-        self._mirrors = mirrors
-        for mirror in mirrors:
+    """The sinks of the main stream under one folder, and their mirrors. Missing ones are created."""
+
+    def __init__(self, spark: SparkSession, config: Config, notes: SinkNotes | None = None) -> None:
+        self._spark, self._config, self._notes = spark, config, notes
+        self._serving_tables = [mirror for mirror in config.mirrors if isinstance(mirror, ServingTable)]
+        self.store = ProfileStore(spark, config.out_dir, indexed=bool(self._serving_tables))
+        self.collections = Collections(spark, config.out_dir)
+        self.quarantine = quarantine_table(spark, config.out_dir)
+        for mirror in config.mirrors:
             mirror.prepare(spark)
 
-    def write(self, screened: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch to all sinks. It is read and parsed once, and fails if any of them fails."""
-        with cached(screened):
-            profiles = screened.where("accepted")
-            run_together(
-                screened.sparkSession,
-                partial(self.store.upsert, profiles, batch_id),
-                partial(self.collections.append, profiles, batch_id),
-                partial(self.quarantine.append, rejects(screened), batch_id),
-                *(partial(mirror.write, profiles, batch_id) for mirror in self._mirrors),
-            )
+    def seed(self, stored: DataFrame) -> None:
+        """Start a new store, and its serving tables, from the given stored profiles."""
+        if self.store.table.is_new():
+            for table in self._serving_tables:
+                table.apply(stored.withColumn("deleted", F.lit(False)))
+            self.store.seed(stored)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one cached micro-batch of screened messages and erasures to all sinks. It fails if any fails."""
+        if self._config.requests and self._config.schedule.purges_before(batch_id):
+            self.purge(before=batch_id)
+        profiles = batch.where("accepted")
+        others = (mirror for mirror in self._config.mirrors if not isinstance(mirror, ServingTable))
+        sinks = [
+            ("store", partial(self._write_store, batch, batch_id)),
+            ("collections", partial(self.collections.append, profiles, batch_id)),
+            ("quarantine", partial(self.quarantine.append, rejects(batch), batch_id)),
+            *((type(mirror).__name__, partial(mirror.write, profiles, batch_id)) for mirror in others),
+        ]
+        if self._notes:
+            sinks.append(("monitor", partial(self._count, batch, batch_id)))
+        run_together(batch.sparkSession, *(partial(self._attempt, *sink) for sink in sinks))
+
+    def purge(self, before: int | None = None) -> None:
+        """Take erased people out of the files of the store and the quarantine. See `BatchTable.purge`."""
+        erased = partial(erased_messages, erased=self.store.erasures.read_unmerged())
+        steps = [partial(self.store.purge, before), partial(self.quarantine.purge, erased, POSITION, before)]
+        if before is None:
+            steps += [partial(table.purge, self._spark) for table in self._serving_tables]
+        run_together(self._spark, *steps)
 
     def summary(self) -> DataFrame:
         """The merged collections, the stored users per nationality and the size of the quarantine."""
@@ -59,14 +90,45 @@ class Outputs:
         totals = merged(self.collections.read()).withColumnRenamed("collection_name", "output_name")
         return stack(totals, stack_named(others, "output_name"))
 
-
-def run_main_stream(spark: SparkSession, config: Config, watch: Watcher | None = None) -> Outputs:
-    """Run the main stream. One saved progress covers all sinks, so they never drift apart by more than a batch."""
-    outputs = Outputs(spark, config.out_dir, config.mirrors)
-    screened = first_deliveries(screen(config.topic.stream(spark)), config).observe(
-        SCREENING_METRICS, F.count("*").alias("messages"), F.count_if(~F.col("accepted")).alias("rejected")
-    )
-    run_stream(screened, outputs.write, config, "main", watch=watch)
+    def _write_store(self, batch: DataFrame, batch_id: int) -> None:
+        """The serving tables get the store's own winners, so they settle late messages and ties as it does."""
+        subject = subject_of("email")
+        self.store.upsert(batch.where("accepted"), batch_id)
+        if self._config.requests:
+            self.store.erasures.append(batch.dropna(subset="subject_email"), batch_id)
+            subject = F.coalesce("subject_email", subject)
+        for table in self._serving_tables:
+            self._attempt(type(table).__name__, partial(table.apply, self.store.current_state(batch, subject)))
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        counts = batch.agg(F.count("accepted").alias("messages"), F.count_if(~F.col("accepted")).alias("rejected"))
+        self._notes.screened[batch_id] = counts.first()
+
+    def _attempt(self, sink: str, write: Callable[[], object]) -> None:
+        try:
+            write()
+        except Exception as error:
+            # The error's text can quote a profile, so only its kind is noted.
+            if self._notes:
+                self._notes.failures.append(f"{sink}: {type(error).__name__}")
+            raise
+
+
+def run_main_stream(
+    spark: SparkSession, config: Config, watch: Watcher | None = None, notes: SinkNotes | None = None
+) -> Outputs:
+    """Run the main stream. One saved progress covers the topic, the requests and all sinks.
+
+    So the sinks never drift apart by more than a batch. With a source of requests, erased people are
+    purged from the files as the schedule says, and once more when the sources are drained.
+    """
+    outputs = Outputs(spark, config, notes)
+    arrivals = screen(config.topic.stream(spark)).observe(INPUT_METRICS, F.count("*").alias("deliveries"))
+    if config.requests:
+        arrivals = stack(arrivals, erasure_requests(config.requests.stream(spark)))
+    run_once_per_message(arrivals, outputs.write, config, "main", watch)
+    if config.requests and config.schedule.stop_after is None:
+        outputs.purge()
     return outputs
 
 
@@ -77,6 +139,34 @@ def profile_stream_main(spark: SparkSession, data_dir: str, out_dir: str | None
     return run_main_stream(spark, config).summary()
 
 
+def main_stream_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the topic and the erasure requests through the main stream, into a filled store, and list its outputs.
+
+    The stream is stopped and restarted on the way, and folders stand in for the serving databases.
+    Erased people leave the store and the quarantine. The collections name nobody, and go on counting them.
+    """
+    config = replay_config(spark, data_dir, out_dir, "main_stream_erasure")
+    served = FolderCollections(f"{config.out_dir}/serving")
+    config = replace(
+        config,
+        requests=replay(spark, data_dir, config.out_dir, "subject_requests"),
+        mirrors=(FolderProfiles(f"{config.out_dir}/serving/profiles"), served),
+    )
+    Outputs(spark, config).seed(read_checked(spark, data_dir, "stored_profiles"))
+    run_main_stream(spark, replace(config, schedule=Schedule(stop_after=1)))
+    outputs = run_main_stream(spark, config)
+
+    position = F.concat_ws(":", *POSITION).alias("record_ref")
+    records = {
+        "profiles": outputs.store.read(values=["full_name", "street"]).select(
+            F.col("email").alias("record_ref"), F.col("written_at").alias("recorded_at"), "full_name", "street"
+        ),
+        "quarantine": outputs.quarantine.read().select(position, F.col("msg_ts").alias("recorded_at")),
+    }
+    totals = merged(served.read(spark)).toDF("output_name", "record_ref", "n", "avg_age")
+    return stack(stack_named(records, "output_name"), totals)
+
+
 def fetch_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole flow: publish the fetched profiles, stream them into all sinks, and refresh the dashboard."""
     out_dir = output_folder(spark, out_dir, "fetch_to_dashboard")

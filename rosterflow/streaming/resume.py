@@ -9,6 +9,7 @@ from rosterflow.config import Config, replay_config
 from rosterflow.operators.batches import partition_progress, with_batch
 from rosterflow.operators.frames import stack
 from rosterflow.operators.joins import Lookup
+from rosterflow.operators.offsets import start_offsets
 from rosterflow.operators.profiles import flat, is_complete, parse_for
 from rosterflow.schemas import FLAG, LONG, POSITION, TEXT, record
 from rosterflow.session import cached, run_together
@@ -33,6 +34,7 @@ def resume(spark: SparkSession, config: Config, batch_offsets: DataFrame) -> Dat
 
     `replayed_batch_id` names the uncommitted batch that had already taken a message. The table
     `positions` holds every partition's new position, and a further start delivers nothing again.
+    The source is told the committed offsets, so it doesn't read what lies before them.
     """
     delivered = BatchTable(spark, f"{config.out_dir}/delivered", _DELIVERED, merge=lambda rows: rows.distinct())
     positions = BatchTable(spark, f"{config.out_dir}/positions", _POSITIONS)
@@ -51,7 +53,8 @@ def resume(spark: SparkSession, config: Config, batch_offsets: DataFrame) -> Dat
                 spark, partial(delivered.append, rows, batch_id), partial(positions.replace, furthest, batch_id)
             )
 
-    stream, start = config.topic.stream(spark).alias("message"), saved.hinted().alias("start")
+    stream = config.topic.stream(spark, start_offsets(saved.rows)).alias("message")
+    start = saved.hinted().alias("start")
     is_done = F.expr("message.msg_partition = start.msg_partition and msg_offset < next_offset")
     shown = ("email", "full_name")
     pending = parse_for(stream.join(start, is_done, "anti"), shown).select(

@@ -3,14 +3,11 @@
 import logging
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.config import Config
-from rosterflow.schemas import POSITION
-from rosterflow.session import session_settings, task_slots
+from rosterflow.session import session_settings
 from rosterflow.sinks.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -23,27 +20,8 @@ _WATCH_SECONDS = 5.0
 _STOP_SECONDS = 0.01
 
 
-def first_deliveries(deliveries: DataFrame, config: Config) -> DataFrame:
-    """A stream without the repeated deliveries of a message, also across batches and restarts.
-
-    A position is remembered for the redelivery horizon after it arrived: a message that the topic
-    no longer holds can't come again. Going by arrival rather than by the sender's clock bounds the
-    state without ever dropping a message for being late.
-    """
-    if config.topic.repeats_within_batch:
-        deliveries = _thin_copies(deliveries)
-    arrived = deliveries.withColumn("_arrived_at", F.current_timestamp())
-    watermarked = arrived.withWatermark("_arrived_at", config.redelivery_horizon)
-    return watermarked.dropDuplicatesWithinWatermark(list(POSITION)).drop("_arrived_at")
-
-
 def run_stream(
-    rows: DataFrame,
-    write_batch: BatchWriter,
-    config: Config,
-    name: str,
-    output_mode: str = "append",
-    watch: Watcher | None = None,
+    rows: DataFrame, write_batch: BatchWriter, config: Config, name: str, watch: Watcher | None = None
 ) -> None:
     """Feed `rows` to `write_batch`, from the progress saved under `name` until the schedule ends.
 
@@ -55,7 +33,7 @@ def run_stream(
     progress_dir = f"{config.progress_dir}/{name}"
     seconds, stop_after = config.schedule.interval_seconds, config.schedule.stop_after
     trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress_dir).trigger(**trigger)
+    writer = rows.writeStream.option("checkpointLocation", progress_dir).trigger(**trigger)
     with session_settings(spark, _stream_settings(spark, progress_dir)):
         query = writer.foreachBatch(batches.write).start()
     try:
@@ -70,20 +48,6 @@ def run_stream(
             watch(query)
 
 
-def _thin_copies(deliveries: DataFrame) -> DataFrame:
-    """Keep one copy of a message per Arrow batch, so that a flood of copies doesn't all go to one task.
-
-    A stream's deduplication has no step before its shuffle, and no built-in can add one.
-    Only the positions go to Python.
-    """
-
-    @F.pandas_udf("boolean")
-    def is_first(partitions: pd.Series, offsets: pd.Series) -> pd.Series:
-        return ~pd.DataFrame({"partition": partitions, "offset": offsets}).duplicated()
-
-    return deliveries.where(is_first.asNondeterministic()(*POSITION))
-
-
 class _BatchCounter:
     def __init__(self, write_batch: BatchWriter) -> None:
         self._write_batch = write_batch
@@ -91,7 +55,7 @@ class _BatchCounter:
         self._last_id = -1
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for a stateful stream, but the writers run plain batch queries.
+        # Spark turns adaptive execution off for a stream, but the writers run plain batch queries.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             try:
                 self._write_batch(batch, batch_id)
@@ -111,18 +75,8 @@ class _BatchCounter:
 
 
 def _stream_settings(spark: SparkSession, progress_dir: str) -> dict[str, str]:
-    """Defaults for the settings that the session leaves open."""
-    settings = {
-        # State lives off the heap, and a commit uploads only what has changed.
-        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # No output waits for a watermark, so batches without data would do nothing.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # Each partition has a state store of its own, and Spark never merges small ones.
-        "spark.sql.shuffle.partitions": str(task_slots(spark)),
-    }
-    if Folder(spark, progress_dir).is_mounted():
-        # On a mounted disk the default manager starts several shell commands for every file that it renames.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    """On a mounted disk Spark's default manager of progress files starts several shell commands for every rename."""
+    key = "spark.sql.streaming.checkpointFileManagerClass"
+    if spark.conf.get(key, None) is None and Folder(spark, progress_dir).is_mounted():
+        return {key: f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"}
+    return {}

@@ -10,7 +10,7 @@ from rosterflow.functions.numbers import total
 from rosterflow.functions.times import period_number
 from rosterflow.schemas import LONG, POSITION, TIME, record
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.streaming.runner import first_deliveries, run_stream
+from rosterflow.streaming.repeats import run_once_per_message
 
 # A consumer calls the topic idle after three empty polls of five seconds.
 IDLE_LIMIT = timedelta(seconds=15)
@@ -32,8 +32,8 @@ def keep_sessions(spark: SparkSession, config: Config, idle_limit: timedelta = I
     singles = config.topic.stream(spark).selectExpr(
         *POSITION, "msg_ts as first_ts", "msg_ts as last_ts", "bigint(octet_length(msg_value)) as value_bytes"
     )
-    spans = first_deliveries(singles, config).withColumn("messages", F.lit(1).cast("long"))
-    run_stream(spans, _table(spark, config.out_dir, idle_limit).append, config, "sessions")
+    spans = singles.withColumn("messages", F.lit(1).cast("long"))
+    run_once_per_message(spans, _table(spark, config.out_dir, idle_limit).append, config, "sessions")
     return read_sessions(spark, config.out_dir, idle_limit)
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rosterflow.config import Config, replay_config
 from rosterflow.functions.numbers import total
+from rosterflow.functions.text import subject_of
 from rosterflow.operators.frames import stack
-from rosterflow.operators.joins import possible_matches
 from rosterflow.operators.keyed import least_per_key
 from rosterflow.operators.profiles import accepted_deliveries
-from rosterflow.schemas import FLAT_COLUMNS, LONG, POSITION, TEXT, TIME, record
+from rosterflow.schemas import BYTES, FLAT_COLUMNS, LONG, POSITION, TEXT, TIME, record
 from rosterflow.session import cached, run_together
 from rosterflow.sinks.profile_store import VERSION, ProfileStore
 from rosterflow.sinks.tables import BatchTable
@@ -42,14 +42,20 @@ def stream_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def keep_new_users(spark: SparkSession, config: Config, stored: DataFrame) -> DataFrame:
-    """Keep a table of each unknown email's earliest message. One that arrives late takes the place of a later one."""
+    """Keep a table of each unknown email's earliest message. One that arrives late takes the place of a later one.
+
+    The `stored` emails are read once, at the first start, into an index of their digests.
+    """
     table = new_user_table(spark, config.out_dir)
-    email = F.col("email")
+    digest = F.unhex(F.sha2("email", 256))
+    known = BatchTable(spark, f"{config.progress_dir}/new_users/known", record(digest=BYTES), index=F.col("digest"))
+    if known.is_new():
+        known.replace(stored.select(digest.alias("digest")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(_earliest(batch.withColumnRenamed("msg_ts", "first_seen"))) as senders:
-            known = possible_matches(stored.select("email"), email, senders, email)
-            table.append(senders.join(known, "email", "anti"), batch_id, is_merged=True)
+        with cached(first_messages(batch)) as senders:
+            candidates = known.read(only=known.matching(senders, digest))
+            table.append(senders.join(candidates, digest == F.col("digest"), "anti"), batch_id, is_merged=True)
 
     profiles = accepted_deliveries(config.topic.stream(spark), "email", "full_name", "nat")
     run_stream(profiles, write, config, "new_users")
@@ -58,7 +64,12 @@ def keep_new_users(spark: SparkSession, config: Config, stored: DataFrame) -> Da
 
 def new_user_table(spark: SparkSession, out_dir: str) -> BatchTable:
     """The table that `keep_new_users` writes."""
-    return BatchTable(spark, f"{out_dir}/new_users", _NEW_USER, _earliest)
+    return BatchTable(spark, f"{out_dir}/new_users", _NEW_USER, _earliest, keys=["email"])
+
+
+def first_messages(profiles: DataFrame) -> DataFrame:
+    """Each email's earliest message, as a row of the `new_user_table`."""
+    return _earliest(profiles.withColumnRenamed("msg_ts", "first_seen").select(*_NEW_USER.names))
 
 
 def stream_current_user_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +84,7 @@ def keep_user_totals(spark: SparkSession, config: Config, stored: DataFrame) ->
     The store is never aggregated again. A batch starts from the store and the totals as they were
     before it, so its replay gives the same result wherever the first try broke off.
     """
-    store = ProfileStore(spark, config.out_dir)
+    store = ProfileStore(spark, config.out_dir, indexed=True)
     totals = BatchTable(spark, f"{config.out_dir}/user_totals", _TOTALS)
 
     def seed_totals() -> None:
@@ -82,8 +93,7 @@ def keep_user_totals(spark: SparkSession, config: Config, stored: DataFrame) ->
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            email = F.col("email")
-            touched = store.read(batch_id, lambda rows: possible_matches(rows, email, batch, email), ["nat", "age"])
+            touched = store.read(batch_id, store.matching(batch, subject_of("email")), ["nat", "age"])
             updated = _sum_up(stack(totals.read(before=batch_id), _moves(touched, batch)))
             run_together(spark, partial(store.upsert, batch, batch_id), partial(totals.replace, updated, batch_id))
 

@@ -1,26 +1,27 @@
 """Figures per window of message time.
 
-Windows never close, so a message counts however late it is. Their state grows with the calendar,
-by a few rows per hour, and not with the traffic.
+Windows never close, so a message counts however late it is. Each micro-batch adds its own sums to a
+table, which grows with the calendar, by a few rows per hour, and not with the traffic.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.config import Config, replay_config
-from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.profiles import accepted_deliveries, is_complete, parse_for
 from rosterflow.schemas import DOUBLE, LONG, SEND_ORDER, TEXT, TIME, record
 from rosterflow.sinks.tables import BatchTable
-from rosterflow.streaming.runner import first_deliveries, run_stream
+from rosterflow.streaming.repeats import run_once_per_message
 
 MAX_REJECT_SHARE = 0.25
 MIN_MESSAGES_FOR_ALERT = 5
 
-_HOUR = record(window_start=TIME, nat=TEXT, user_count=LONG, avg_age=DOUBLE)
-_ALERT = record(window_start=TIME, messages=LONG, rejected=LONG, reject_share=DOUBLE)
+_HOUR = record(window_start=TIME, nat=TEXT, user_count=LONG, age_count=LONG, age_sum=LONG)
+_WINDOW = record(window_start=TIME, messages=LONG, rejected=LONG)
+_ALERT = record(_WINDOW, reject_share=DOUBLE)
 
 
 def stream_hourly_nationalities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,21 +31,23 @@ def stream_hourly_nationalities(spark: SparkSession, data_dir: str, out_dir: str
 
 def keep_hourly_nationalities(spark: SparkSession, config: Config) -> DataFrame:
     """Keep the hourly table up to date. A micro-batch writes only the hours that it changed."""
-    table = hourly_table(spark, config.out_dir)
-    hours = (
-        first_deliveries(accepted_deliveries(config.topic.stream(spark), "nat", "age"), config)
-        .groupBy(F.window("msg_ts", "1 hour"), "nat")
-        .agg(F.count("*").alias("user_count"), F.avg("age").alias("avg_age"))
-        .withColumn("window_start", F.col("window.start"))
-    )
-    run_stream(hours, partial(table.append, is_merged=True), config, "hourly_nationalities", "update")
-    return table.read()
+    table = _hourly_table(spark, config.out_dir)
 
+    def write(profiles: DataFrame, batch_id: int) -> None:
+        hours = profiles.groupBy(F.window("msg_ts", "1 hour"), "nat").agg(
+            F.count("*").alias("user_count"), F.count("age").alias("age_count"), F.sum("age").alias("age_sum")
+        )
+        table.append(hours.withColumn("window_start", F.col("window.start")), batch_id, is_merged=True)
 
-def hourly_table(spark: SparkSession, out_dir: str) -> BatchTable:
-    """The table that `keep_hourly_nationalities` writes. A count only grows, so the greatest is the current one."""
-    current = partial(greatest_per_key, keys=["window_start", "nat"], order=["user_count"])
-    return BatchTable(spark, f"{out_dir}/hourly_nationalities", _HOUR, current)
+    profiles = accepted_deliveries(config.topic.stream(spark), "nat", "age")
+    run_once_per_message(profiles, write, config, "hourly_nationalities")
+    return read_hourly_nationalities(spark, config.out_dir)
+
+
+def read_hourly_nationalities(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hours that `keep_hourly_nationalities` has written."""
+    average = F.try_divide("age_sum", "age_count").alias("avg_age")
+    return _hourly_table(spark, out_dir).read().select("window_start", "nat", "user_count", average)
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,14 +57,26 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def keep_reject_alerts(spark: SparkSession, config: Config, max_share: float = MAX_REJECT_SHARE) -> DataFrame:
     """Replace the alert table after every micro-batch, so that an alert which later messages undo disappears."""
-    table = BatchTable(spark, f"{config.out_dir}/reject_alerts", _ALERT)
+    counts = BatchTable(spark, f"{config.out_dir}/reject_counts", _WINDOW, partial(_summed, ["window_start"]))
+    alerts = BatchTable(spark, f"{config.out_dir}/reject_alerts", _ALERT)
+    is_alert = (F.col("messages") >= MIN_MESSAGES_FOR_ALERT) & (F.col("reject_share") > max_share)
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        windows = messages.groupBy(F.window("msg_ts", "60 minutes", "15 minutes")).agg(
+            F.count("*").alias("messages"), F.count_if(~F.col("accepted")).alias("rejected")
+        )
+        counts.append(windows.withColumn("window_start", F.col("window.start")), batch_id, is_merged=True)
+        shares = counts.read().withColumn("reject_share", F.col("rejected") / F.col("messages"))
+        alerts.replace(shares.where(is_alert), batch_id)
+
     deliveries = parse_for(config.topic.stream(spark), ()).select(*SEND_ORDER, is_complete().alias("accepted"))
-    alerts = (
-        first_deliveries(deliveries, config)
-        .groupBy(F.window("msg_ts", "60 minutes", "15 minutes"))
-        .agg(F.count("*").alias("messages"), F.count_if(~F.col("accepted")).alias("rejected"))
-        .withColumns({"window_start": F.col("window.start"), "reject_share": F.col("rejected") / F.col("messages")})
-        .where((F.col("messages") >= MIN_MESSAGES_FOR_ALERT) & (F.col("reject_share") > max_share))
-    )
-    run_stream(alerts, table.replace, config, "reject_alerts", "complete")
-    return table.read()
+    run_once_per_message(deliveries, write, config, "reject_alerts")
+    return alerts.read()
+
+
+def _hourly_table(spark: SparkSession, out_dir: str) -> BatchTable:
+    return BatchTable(spark, f"{out_dir}/hourly_nationalities", _HOUR, partial(_summed, ["window_start", "nat"]))
+
+
+def _summed(keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from rosterflow.session import build_session, session_settings
+from rosterflow.sinks import tables
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -57,6 +58,12 @@ def data(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def start_new_run(monkeypatch):
+    """A function after whose call the tables know none of the folders as their own, like a program started anew."""
+    return lambda: monkeypatch.setattr(tables, "_folders_of_this_run", set())
+
+
 @pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffled"])
 def either_join(request, spark):
     """Run a test with lookups that fit a broadcast, and again as if they were too large for one."""

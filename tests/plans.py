@@ -1,6 +1,8 @@
 """Looking at the physical plans that a job runs."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +16,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the counter has the `rows_read` from files or caches and the `rows_shuffled` by its tasks."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def stages_after(stage_id: int) -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext() and (stage := newest_first.next()).stageId() > stage_id:
+            yield stage
+
+    last_before = next((stage.stageId() for stage in stages_after(-1)), -1)
+    yield work
+    for stage in stages_after(last_before):
+        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def record_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """A list that from now on receives the plan of every write and every checkpoint."""
     plans: list[str] = []

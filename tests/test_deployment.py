@@ -1,5 +1,6 @@
 """The command line, its configuration and the connectors. Host names and passwords are made up for the tests."""
 
+import json
 import logging
 from datetime import UTC
 from types import SimpleNamespace
@@ -11,21 +12,27 @@ from rosterflow import catalog, cli
 from rosterflow.config import load_config
 from rosterflow.operators.frames import stack
 from rosterflow.operators.profiles import accepted_deliveries
+from rosterflow.plans.ingest.producer import encode
 from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE
 from rosterflow.session import shared_folder, task_slots
 from rosterflow.sinks.connectors import CassandraProfiles, MongoCollections
 from rosterflow.sinks.profile_store import ProfileStore
 from rosterflow.sinks.tables import read_published
-from rosterflow.sources.topic import KafkaTopic, from_kafka, to_kafka
+from rosterflow.sources.topic import FolderTopic, KafkaTopic, PositionTaken, from_kafka, to_kafka
 from tests.builders import add_segment, at, message, profile, request, stored, table, write_tables
 from tests.compare import assert_matches_sql, tuples
 
 
 @pytest.fixture
-def command(spark, monkeypatch):
-    """Run the command line in the tests' session."""
+def command(spark, monkeypatch, start_new_run):
+    """Run the command line in the tests' session, each command as a run of its own."""
     monkeypatch.setattr(cli, "build_session", lambda settings=None: spark)
-    return lambda *arguments: cli.main([str(argument) for argument in arguments])
+
+    def run(*arguments) -> None:
+        start_new_run()
+        cli.main([str(argument) for argument in arguments])
+
+    return run
 
 
 @pytest.fixture
@@ -56,7 +63,7 @@ def test_the_commands_take_fetched_profiles_to_the_dashboard(spark, command, con
     batch_folders = sorted(map(str, (tmp_path / "out" / "profiles").iterdir()))
     command("compact", "--config", config_file)
     assert capsys.readouterr().out.split() == batch_folders
-    assert tuples(read_published(spark, f"{tmp_path}/out/profiles").drop("deleted")) == profiles
+    assert tuples(read_published(spark, f"{tmp_path}/out/profiles")) == profiles
 
 
 def test_a_snapshot_of_a_healthy_deployment_passes_the_checks(spark, command, config_file, small_data, tmp_path):
@@ -138,7 +145,8 @@ def test_the_example_configuration_takes_its_secrets_from_the_environment(pytest
     for name in ("KAFKA_JAAS_CONFIG", "CASSANDRA_USER", "CASSANDRA_PASSWORD", "MONGODB_URI"):
         monkeypatch.setenv(name, "made-up-secret")
     config = load_config(path)
-    assert isinstance(config.topic, KafkaTopic)
+    assert isinstance(config.topic, KafkaTopic) and config.requests.table == "subject_requests"
+    assert [package.count(":") for package in config.spark["spark.jars.packages"].split(",")] == [2, 2, 2]
     assert [type(mirror) for mirror in config.mirrors] == [CassandraProfiles, MongoCollections]
     assert "made-up-secret" in config.mirrors[1].options.values() and "made-up-secret" not in repr(config)
 
@@ -181,7 +189,36 @@ def test_messages_with_one_key_are_dealt_out_over_the_partitions(spark):
 
 def test_the_backlog_of_a_broker_sums_its_partitions(spark):
     progress = SimpleNamespace(latestOffset='{"user_profiles":{"0":9,"1":4}}', endOffset='{"user_profiles":{"0":7}}')
-    assert KafkaTopic("broker.example:9092").backlog(spark, progress, rows_read=0) == 6
+    assert KafkaTopic("broker.example:9092").backlog(spark)(progress, 0) == 6
+
+
+def test_the_kafka_reader_starts_at_the_earliest_or_at_the_given_offsets():
+    topic = KafkaTopic("broker.example:9092", partitions=3, messages_per_batch=500, options={"minPartitions": "40"})
+    assert topic.reader_options() == {
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": "user_profiles",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+        "minPartitions": "40",
+    }
+    starts = json.loads(topic.reader_options({0: 7, 2: 2**40})["startingOffsets"])
+    assert starts == {"user_profiles": {"0": 7, "1": -2, "2": 2**40}}
+
+
+def test_a_fetch_is_published_once_and_its_id_cannot_be_taken_by_another(spark, tmp_path):
+    def fetches(*emails: str):
+        rows = [{"fetch_id": n, "fetched_at": at(n), "profile": profile(email=email)} for n, email in enumerate(emails)]
+        return encode(table(spark, "fetched_users", rows))
+
+    topic = FolderTopic(str(tmp_path / "topic"))
+    topic.publish(fetches("ana"))
+    topic.publish(fetches("ana", "ben"))
+    with pytest.raises(PositionTaken, match="at 1 of"):
+        topic.publish(fetches("ana", "cleo", "dan"))
+    assert tuples(accepted_deliveries(topic.read(spark), "email"), "email") == [("ana",), ("ben",)]
+    assert fetches(*["ana"] * 1000).select("msg_partition").distinct().count() > 10
+    with pytest.raises(ValueError, match="partitions"):
+        KafkaTopic("broker.example:9092").publish(fetches("ana"))
 
 
 @pytest.fixture
@@ -190,12 +227,27 @@ def batch(spark):
     return accepted_deliveries(table(spark, "profile_messages", rows), *FLAT_COLUMNS)
 
 
-def test_cassandra_gets_one_row_per_email_dated_by_its_message(spark, batch, tmp_path):
+def test_cassandra_gets_whole_rows_and_deletions_with_growing_write_times(spark, batch, tmp_path):
     mirror = CassandraProfiles("people", "profiles", {"path": str(tmp_path)}, connector="parquet")
-    mirror.write(batch, 0)
-    sent_micros = int(at(9).replace(tzinfo=UTC).timestamp()) * 10**6
-    written = spark.read.parquet(str(tmp_path))
-    assert tuples(written, "email", "nat", "sent_micros") == [("ana@example.com", "XB", sent_micros)]
+    assert mirror.apply(batch.where("msg_offset != 2").withColumn("deleted", F.lit(False))) == 1
+    assert tuples(mirror.read(spark), "email", "nat") == [("ana@example.com", "XB")]
+    assert mirror.apply(batch.where("msg_offset = 2").withColumn("deleted", F.lit(True))) == 0
+    written = spark.read.parquet(str(tmp_path)).orderBy("written_micros").select("email", "nat")
+    assert written.collect() == [("ana@example.com", "XB"), ("ana@example.com", None)]
+
+
+def test_the_mirrors_settle_a_tie_like_the_store_and_can_be_checked(spark, command, config_file, tmp_path):
+    mirrors = [f'{{ kind = "{kind}_folder", path = "{tmp_path}/{kind}" }}' for kind in ("profile", "collection")]
+    config_file.write_text(f"{config_file.read_text()}mirrors = [{', '.join(mirrors)}]")
+    for offset, city in ((2, None), (1, "Zeta")):
+        add_segment(tmp_path / "topic", [message(offset, profile(location__city=city), seconds=5)])
+        command("stream", "--config", config_file)
+
+    data = str(tmp_path / "snapshot")
+    command("snapshot", "--config", config_file, "--data", data, "--serving")
+    assert tuples(load_config(str(config_file)).mirrors[0].read(spark), "email", "city") == [("ana@example.com", None)]
+    assert tuples(catalog.JOBS["store_verification"](spark, data), "status") == [("equal",)]
+    assert tuples(catalog.JOBS["collection_consistency"](spark, data), "status") == [("ok",)] * 2
 
 
 def test_a_missing_profile_table_is_created_with_the_email_as_its_key(spark):
@@ -215,3 +267,4 @@ def test_mongodb_documents_keep_their_ids_in_a_replay(spark, batch, tmp_path):
     mirror.write(batch, 4)
     ids = spark.read.json(str(tmp_path)).groupBy("_id").count()
     assert tuples(ids) == [("4", 2), ("4:", 2), ("4:XA", 2), ("4:XB", 2), ("4:example.com", 2)]
+    assert set(tuples(mirror.read(spark).user_count_by_nationality.dropna())) == {(4, "XA", 2), (4, "XB", 1)}

@@ -65,10 +65,6 @@ def test_jobs_about_positions_and_times_read_no_bodies(plans_of, name):
     assert "msg_value" not in plans_of(name)
 
 
-def test_a_purge_reads_only_the_messages_since_its_cutoff(plans_of):
-    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(msg_ts", plans_of("retention_purge"))
-
-
 def test_the_access_export_never_reads_or_parses_a_credential(plans_of):
     plan = plans_of("subject_access_export")
     assert "username" in plan and "password" not in plan

@@ -7,14 +7,13 @@ from datetime import date
 from pathlib import Path
 from random import Random
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.functions.personal_data import matches
 from rosterflow.plans.privacy import requests
 from rosterflow.plans.privacy.lake import lake_redaction, log_redaction
-from rosterflow.plans.privacy.names import free_text_name_discovery
+from rosterflow.plans.privacy.names import find_mentions, free_text_name_discovery
 from rosterflow.plans.privacy.register import message_minimization, minimize
 from rosterflow.plans.privacy.requests import ErasureIncomplete, subject_access_export, subject_erasure
 from rosterflow.plans.privacy.retention import retention_classify, retention_purge
@@ -24,16 +23,11 @@ from rosterflow.sinks.tables import read_published
 from rosterflow.sources.tables import read_table, table_path
 from rosterflow.streaming.erasure import stream_erasure_filter
 from tests.builders import at, frame, log_file, message, profile, request, stored, table, write_tables
-from tests.compare import assert_matches_sql, expected, tuples
+from tests.compare import assert_matches_sql, everything_in, expected, tuples
 
 YEAR = 365 * 86_400
 
 
-def everything_in(folder: Path) -> str:
-    """The text of all Parquet files under a folder, whether or not a table still reads them."""
-    return "".join(str(pq.read_table(file).to_pylist()) for file in folder.rglob("*.parquet"))
-
-
 @pytest.fixture
 def two_people(tmp_path) -> str:
     ana, ben = profile(), profile(email="ben@example.com")
@@ -60,7 +54,10 @@ def test_erasure_removes_every_copy_and_nothing_else(spark, two_people, tmp_path
 
 
 def test_erasure_fails_if_a_written_table_still_holds_the_records(spark, two_people, monkeypatch):
-    monkeypatch.setattr(requests, "publish", lambda rows, path: read_table(spark, two_people, Path(path).name))
+    def write_nothing(kept, path, overdue):
+        return read_table(spark, two_people, Path(path).name)
+
+    monkeypatch.setattr(requests, "publish_without", write_nothing)
     with pytest.raises(ErasureIncomplete, match="3 erased records"):
         subject_erasure(spark, two_people)
 
@@ -72,8 +69,9 @@ def test_no_file_of_the_streamed_store_holds_an_erased_profile(spark, tmp_path):
         profile_messages=[message(1, profile()), message(2, profile(email="ben@example.com"))],
         subject_requests=[*others, request(3, "erase", "ana@example.com")],
     )
-    assert tuples(stream_erasure_filter(spark, data, str(tmp_path)), "email") == [("ben@example.com",)]
-    assert "ana@" not in everything_in(tmp_path / "profiles")
+    assert tuples(stream_erasure_filter(spark, data, str(tmp_path / "out")), "email") == [("ben@example.com",)]
+    assert "ana@" not in everything_in(tmp_path / "out" / "profiles")
+    assert "made-up-password" not in everything_in(tmp_path / "out")
 
 
 def test_the_access_export_lists_every_record(spark, data, either_join):
@@ -210,6 +208,19 @@ def test_names_and_addresses_are_found_in_prose_markup_and_logged_json(spark, tm
     ]
 
 
+def test_stored_terms_of_any_length_and_form_are_found_whole(spark, sample_data):
+    names = {"Jan van Dijk": "Mr Jan van Dijk", "Tova Renn": "Tova Renn", "ana velko": "Ms Ana Velko", "Oru": "Dr Oru"}
+    names["Maria Lopez Garcia"] = "Maria Lopez Garcia"
+    streets = ["7 Rue de la Place du Vieux Marche", "12 5th Avenue", "3 St. Mary Road", "8" + " Long" * 2000]
+    streets += [street for (street,) in tuples(read_table(spark, sample_data, "stored_profiles"), "street") if street]
+    people = [stored(name, full_name=name) for name in names.values()] + [stored(line, street=line) for line in streets]
+    quoted = sorted({*names, *streets})
+    texts = frame(spark, "dataset string, record_ref string, text string", [("notes", x, f"see {x}.") for x in quoted])
+    found = find_mentions(texts, table(spark, "stored_profiles", people))
+    assert tuples(found, "record_ref", "evidence") == [(term, "stored_profile") for term in quoted]
+    assert all(re.findall(r"\w+", row.mention) == re.findall(r"\w+", row.record_ref) for row in found.collect())
+
+
 def test_stored_people_are_found_in_the_records_that_the_consumer_logged(spark, sample_data):
     full_names = read_table(spark, sample_data, "stored_profiles").select("full_name").dropna().collect()
     known = {name.split(" ", 1)[1] for (name,) in full_names}

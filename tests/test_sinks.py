@@ -19,6 +19,7 @@ from rosterflow.sinks.tables import BatchTable, publish, read_published, stale_f
 from rosterflow.sources.tables import read_table, table_path
 from tests.builders import message, profile, stored, table
 from tests.compare import assert_matches_sql, tuples
+from tests.plans import work_done
 
 NUMBERS = record(id=LONG)
 
@@ -70,12 +71,13 @@ def test_compaction_keeps_the_rows_in_few_folders_also_under_replays(spark, tmp_
     assert len(batch_table.folders()) == 4
 
 
-def test_only_folders_of_the_same_run_are_removed(spark, tmp_path):
+def test_only_folders_of_the_same_run_are_removed(spark, tmp_path, start_new_run):
     (tmp_path / "notes").mkdir()
     earlier_run = BatchTable(spark, str(tmp_path), NUMBERS)
     earlier_run.replace(spark.range(1))
     earlier_folders = earlier_run.folders()
 
+    start_new_run()
     this_run = BatchTable(spark, str(tmp_path), NUMBERS)
     this_run.replace(spark.range(2))
     this_run.replace(spark.range(3))
@@ -105,6 +107,25 @@ def test_the_newest_row_wins_whole_whatever_the_order_of_arrival(spark, tmp_path
     assert tuples(store.read(), "email", "age") == [("newer", 1), ("tie", None)]
 
 
+def test_a_large_store_is_read_without_shuffling_what_no_upsert_touched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_BASE_BYTES", 0)
+    store = ProfileStore(spark, str(tmp_path))
+    store.seed(table(spark, "stored_profiles", [stored(f"user{number}", 5, age=1) for number in range(20_000)]))
+    store.upsert(sent(spark, *(message(number, profile(email=f"user{number}")) for number in (4, 6, 20_000))))
+    with work_done(spark) as work:
+        ages = dict(store.read().select("email", "age").collect())
+    assert len(ages) == 20_001 and [email for email in sorted(ages) if ages[email] > 1] == ["user20000", "user6"]
+    assert work["rows_shuffled"] < 100
+
+
+def test_upserts_from_outside_a_stream_are_compacted_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_WIDTH", 2)
+    store = ProfileStore(spark, str(tmp_path))
+    for number in range(5):
+        store.upsert(sent(spark, message(number, profile(email=f"user{number % 2}"))))
+    assert tuples(store.read(), "msg_offset") == [(3,), (4,)] and len(store.table.folders()) == 2
+
+
 def test_a_failed_upsert_leaves_the_store_as_it_was(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path))
     store.upsert(sent(spark, message(0, profile())))

@@ -11,20 +11,25 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.config import Config, Schedule, replay_config
 from rosterflow.sinks import collections
 from rosterflow.sinks.collections import Collections
 from rosterflow.sinks.tables import read_published
 from rosterflow.sources.tables import table_path
-from rosterflow.sources.topic import FolderTopic, replay
-from rosterflow.streaming import aggregates, runner
-from rosterflow.streaming.aggregates import aggregate_store_stream, crash_between_writes, keep_collections
+from rosterflow.sources.topic import FolderTopic, KafkaTopic, replay
+from rosterflow.streaming import repeats, runner
+from rosterflow.streaming.aggregates import (
+    aggregate_replay_recovery,
+    aggregate_store_stream,
+    crash_between_writes,
+    keep_collections,
+)
 from rosterflow.streaming.audit import topic_audit
 from rosterflow.streaming.changes import keep_changes, stream_profile_changes
 from rosterflow.streaming.erasure import keep_erased_out, stream_erasure_filter
-from rosterflow.streaming.health import HealthMonitor, Limits, live_stream_health
-from rosterflow.streaming.main import run_main_stream
+from rosterflow.streaming.health import HealthMonitor, Limits, keep_health, live_stream_health
 from rosterflow.streaming.resume import stream_resume
 from rosterflow.streaming.sessions import keep_sessions, stream_idle_sessions
 from rosterflow.streaming.store import (
@@ -37,6 +42,7 @@ from rosterflow.streaming.store import (
 from rosterflow.streaming.windows import keep_reject_alerts, stream_hourly_nationalities, stream_reject_alerts
 from tests.builders import add_segment, at, message, profile, stored, table
 from tests.compare import assert_matches_sql, expected, tuples
+from tests.plans import work_done
 
 
 class LiveTopic:
@@ -62,7 +68,7 @@ class FailingMirror:
 
     def write(self, profiles, batch_id: int) -> None:
         if batch_id == self._batch_id:
-            raise OSError("the database is down")
+            raise OSError("the database is down, and ana@example.com wasn't written")
 
 
 @pytest.fixture
@@ -160,14 +166,46 @@ def test_a_message_delivered_again_after_a_restart_counts_once(spark, topic, liv
     assert tuples(keep_collections(spark, live), "n") == [(2,)] * 3
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, topic, live):
-    others = [message(2**60 + offset, None, 0, partition) for offset in range(500) for partition in (0, 1)]
-    topic.send(*[message(1, None)] * 50_000, *others)
-    counts, queries = [], []
-    once = runner.first_deliveries(topic.source.stream(spark), live)
-    runner.run_stream(once, lambda batch, _: counts.append(batch.count()), live, "flood", watch=queries.append)
-    [deduplication] = queries[-1].lastProgress.stateOperators
-    assert counts == [1001] and deduplication.customMetrics["numDroppedDuplicateRows"] < 10
+def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_remembered_in_blocks(spark, topic, live):
+    others = [message(2**60 + offset, None, 0, partition) for offset in range(640) for partition in (0, 1)]
+    topic.send(*[message(-1, None)] * 50_000, *others[::2])
+    topic.send(message(-1, None), *others)
+    counts, deliveries = [], topic.source.stream(spark)
+    with work_done(spark) as work:
+        repeats.run_once_per_message(deliveries, lambda new, _: counts.append(new.count()), live, "flood")
+    assert counts == [641, 640] and work["rows_shuffled"] < 1400
+    assert repeats.seen_offsets(spark, live, "flood").read().count() == 21
+
+
+def test_a_broker_needs_no_record_of_seen_offsets(spark, topic, live, out):
+    topic.send(message(1, None))
+    from_broker = replace(live, topic=KafkaTopic("broker.example:9092"))
+    with work_done(spark) as work:
+        repeats.run_once_per_message(topic.source.stream(spark), lambda new, _: new.collect(), from_broker, "broker")
+    assert work["rows_shuffled"] <= 1 and not Path(out, "progress", "broker", "seen_offsets").exists()
+
+
+def test_a_drill_in_which_no_batch_crashes_fails(spark, small_data):
+    with pytest.raises(ValueError, match="no batch crashed"):
+        aggregate_replay_recovery(spark, small_data, crash_batch=99)
+
+
+def test_the_monitor_keeps_batches_that_the_query_has_forgotten(spark, topic, live, monkeypatch):
+    recent = StreamingQuery.recentProgress.fget
+    monkeypatch.setattr(StreamingQuery, "recentProgress", property(lambda query: recent(query)[-1:]))
+    monkeypatch.setattr(runner, "_WATCH_SECONDS", 600)
+    for offset in range(4):
+        topic.send(message(offset, None))
+    assert tuples(keep_health(spark, live), "batch_id", "backlog_rows") == [(0, 3), (1, 2), (2, 1), (3, 0)]
+
+
+def test_the_backlog_counts_each_file_once(spark, topic):
+    topic.send(*(message(offset, None) for offset in range(100)))
+    assert topic.source.backlog(spark)(None, 30) == 70
+    topic.send(message(100, None))
+    with work_done(spark) as work:
+        assert topic.source.backlog(spark)(None, 30) == 71
+    assert work["rows_read"] == 1
 
 
 def test_an_old_file_that_is_moved_into_the_topic_is_read(spark, topic, live):
@@ -182,11 +220,11 @@ def test_a_sink_error_ends_the_main_stream_and_is_recorded(spark, small_data, ou
     config = replay_config(spark, small_data, out, "main")
     failing = replace(config, mirrors=(FailingMirror(1),))
     with pytest.raises(StreamingQueryException, match="the database is down"):
-        run_main_stream(spark, failing, HealthMonitor(spark, config).watch)
+        HealthMonitor(spark, failing).run()
     assert batches(out, "main") == [0]
 
     monitor = HealthMonitor(spark, config, Limits(batch_seconds=0, backlog_batches=0.5, reject_share=1))
-    outputs = run_main_stream(spark, config, monitor.watch)
+    outputs = monitor.run()
     assert_matches_sql(outputs.summary(), small_data, "profile_stream_main")
     assert tuples(monitor.read(), "batch_id", "alerts") == [
         (0, ""),
@@ -194,7 +232,7 @@ def test_a_sink_error_ends_the_main_stream_and_is_recorded(spark, small_data, ou
         (1, "sink_error"),
         (2, "slow_batch"),
     ]
-    assert monitor.read().where("contains(sink_error, 'the database is down')").count() == 1
+    assert tuples(monitor.read().dropna(subset="sink_error"), "sink_error") == [("FailingMirror: OSError",)]
 
 
 def test_a_batch_whose_cached_rows_are_lost_is_computed_again_alike(spark, awkward_data, out, monkeypatch):
@@ -206,7 +244,7 @@ def test_a_batch_whose_cached_rows_are_lost_is_computed_again_alike(spark, awkwa
     def one_by_one(spark, *actions):
         return [action() for action in actions]
 
-    monkeypatch.setattr(aggregates, "cached", cached_then_lost)
+    monkeypatch.setattr(repeats, "cached", cached_then_lost)
     monkeypatch.setattr(collections, "run_together", one_by_one)
     assert_matches_sql(aggregate_store_stream(spark, awkward_data, out), awkward_data, "aggregate_store_stream")
 
@@ -298,4 +336,4 @@ def test_an_archive_of_many_files_is_streamed_without_a_copy(spark, tmp_path, ou
     for offset in range(6):
         add_segment(Path(table_path(tmp_path, "profile_messages")), [message(offset, profile(email=f"user{offset}"))])
     assert profile_store_stream(spark, str(tmp_path), out).count() == 6
-    assert batches(out, "profiles") == [0, 1, 2] and not Path(out, "segments").exists()
+    assert batches(out, "profiles") == [0, 1, 2] and not Path(out, "slices").exists()
