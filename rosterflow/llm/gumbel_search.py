@@ -122,7 +122,8 @@ class Search:
         firsts = lattice.first_edge[lattice.source[taken]]
         counts = lattice.first_edge[lattice.source[taken] + 1] - firsts
         edges, steps = ranges(firsts, counts), np.repeat(np.arange(len(taken)), counts)
-        noise = _gumbel(mix(streams[texts] + positions.view(np.uint64))[steps] + (edges - firsts[steps]).view(np.uint64))
+        counters = mix(streams[texts] + positions.view(np.uint64))
+        noise = _gumbel(counters[steps] + (edges - firsts[steps]).view(np.uint64))
         perturbed = (masses[steps] + lattice.log_prob[edges]) / LOG_SCALE + noise
         hopeful = np.flatnonzero((edges != taken[steps]) & (perturbed > self._priority_at(room - 1)[texts[steps]]))
 

@@ -91,13 +91,13 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """
     windows = format_chats(turns)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    piece = F.struct("part", "window", F.array_join(lines, "").alias("turns"), F.array_join("targets", "").alias("loss"))
+    texts = F.array_join(lines, "").alias("turns"), F.array_join("targets", "").alias("loss")
     gathered = (
         parse_windows(windows)
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(piece)).alias("pieces"),
+            F.sort_array(F.collect_list(F.struct("part", "window", *texts))).alias("pieces"),
             F.sum(F.length("text")).alias("formatted_chars"),
             F.count("*").alias("n_windows"),
         )

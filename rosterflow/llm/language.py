@@ -118,7 +118,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def drop_unknown_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose text scores above `min_score` in a learned language."""
+    """The rows of `docs`, with all their columns, whose text scores above `min_score` in a learned language.
+
+    If no language was learned there is nothing to judge by, and only the texts without a letter go.
+    """
+    if not filters.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     return docs.where(_prediction(docs.sparkSession, filters)["score"] > min_score)
 
 

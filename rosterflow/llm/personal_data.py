@@ -94,7 +94,8 @@ def _added_values(mentions: DataFrame, seeds: DataFrame | None, settings: Bootst
     values = scratch.keep(
         sightings.groupBy("value").agg(F.min("seed").alias("seed"), F.sum("n").alias("n"), is_listed.alias("is_listed"))
     )
-    pairs = scratch.keep(mentions.select("value", F.explode("patterns").alias("pattern")).groupBy("value", "pattern").count())
+    contexts = mentions.select("value", F.explode("patterns").alias("pattern"))
+    pairs = scratch.keep(contexts.groupBy("value", "pattern").count())
     share = (F.col("count") / F.col("n")).alias("share")
     graph = scratch.keep(pairs.join(values, "value").select("pattern", "value", "seed", share))
 

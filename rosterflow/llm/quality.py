@@ -88,7 +88,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def signal_sketches(counts: DataFrame) -> DataFrame:
-    """The sketches of `text_counts`: `lang`, `source`, `signal`, `bucket` and `docs`. To merge two, take their union."""
+    """The sketches of `text_counts`: `lang`, `source`, `signal`, `bucket` and `docs`. A union merges two sets."""
     values = counts.select("lang", "source", *(signal.value().alias(signal.name) for signal in SIGNALS))
     bucket = F.ceil(F.log(F.greatest("value", F.lit(_SMALLEST_VALUE))) / math.log(_BUCKET_RATIO))
     return (
@@ -117,7 +117,7 @@ def thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         ranked.groupBy(*keys).agg(F.when(is_usable, F.struct(fences.alias("fences"), "basis")).alias("fit"))
     )
 
-    of_language = fitted.where("basis = 'language'").select(F.col("lang").alias("language"), F.col("fit").alias("wider"))
+    of_language = fitted.where("basis = 'language'").selectExpr("lang as language", "fit as wider")
     of_corpus = fitted.where("basis = 'corpus'").select("fit").scalar()
     groups = fitted.where("basis = 'source'").join(of_language, F.col("lang").eqNullSafe(F.col("language")))
     chosen = groups.withColumn("fit", F.coalesce("fit", "wider", of_corpus))

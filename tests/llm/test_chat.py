@@ -44,7 +44,8 @@ def test_the_conversations_are_read_back_from_their_windows_without_python(spark
 
 
 def test_a_later_window_repeats_the_system_turn_and_history_but_not_their_loss(spark):
-    said = [("system", "s"), ("user", "u1"), ("assistant", "a1"), ("user", "u2"), ("assistant", "a2"), ("user", "w " * 30)]
+    said = [("system", "s"), ("user", "u1"), ("assistant", "a1"), ("user", "u2"), ("assistant", "a2")]
+    said.append(("user", "w " * 30))
     turns = frame(spark, [(1, number, *turn) for number, turn in enumerate(said)], TURN)
     budget = Budget(tokens=20, history_tokens=10, count_tokens=word_count)
     first, second, third = parse_windows(format_chats(turns, budget)).orderBy("window").collect()
@@ -59,7 +60,7 @@ def test_windows_keep_the_budget_and_give_each_turn_once(spark, part_tokens):
     draw, rows = random.Random(0), [(0, -1, "system", "be brief"), (2, 0, "system", "alone")]
     for conv_id, size in ((0, 150), (1, 150), (3, 3)):
         lengths = draw.choices([0, 1, 3, 8, 20, 400], [2, 5, 5, 5, 3, 1], k=size)
-        rows += [(conv_id, 1000 * n, ("user", "assistant")[n % 2], prose(n, length)) for n, length in enumerate(lengths)]
+        rows += [(conv_id, 1000 * n, ("user", "assistant")[n % 2], prose(n, count)) for n, count in enumerate(lengths)]
     budget = Budget(tokens=60, history_tokens=20, history_turns=2, part_tokens=part_tokens, count_tokens=word_count)
     windows = sorted(parse_windows(format_chats(frame(spark, rows, TURN), budget)).collect())
     assert [(window.conv_id, *turn) for window in windows for turn in window.turns] == [

@@ -88,7 +88,8 @@ def test_a_twentieth_of_the_words_contaminates_and_no_match_crosses_documents(sp
     halves = passage.split(" ", 6)
     texts = [f"{prose(2, 247)} {passage}", f"{prose(2, 248)} {passage}", " ".join(halves[:6]), halves[6]]
     rows = [(None, text, None, None) for text in [*texts, f"{prose(3, 400_000)} {passage.upper()}"]] * 2
-    docs, benchmark = with_clashing_columns(frame(spark, rows, DOCUMENT)).coalesce(1), frame(spark, [(1, passage)], ITEM)
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENT)).coalesce(1)
+    benchmark = frame(spark, [(1, passage)], ITEM)
     findings = find_contamination(docs, benchmark)
     assert "Exchange" not in physical_plan(findings)
     assert [row.spans for row in findings.collect()] == [[(247, 260)], [(248, 261)], [], [], [(400_000, 400_013)]] * 2

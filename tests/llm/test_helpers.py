@@ -48,7 +48,8 @@ def test_prefix_sums_carry_over_their_blocks(spark):
 def test_spans_are_joined_where_they_overlap_but_not_where_they_touch(spark):
     spans = [(20, 22), (0, 10), (2, 3), (9, 12), (12, 14), (20, 22)]
     rows = frame(spark, [(spans,), ([],)], "spans array<struct<start: long, end: long>>")
-    assert [row[0] for row in rows.select(merged_spans(F.col("spans"))).collect()] == [[(0, 12), (12, 14), (20, 22)], []]
+    found = [row[0] for row in rows.select(merged_spans(F.col("spans"))).collect()]
+    assert found == [[(0, 12), (12, 14), (20, 22)], []]
 
 
 def test_components_are_named_after_their_smallest_node_and_leave_no_files(spark):

@@ -7,7 +7,16 @@ import pytest
 
 from rosterflow.llm.jobs import predicted_languages
 from rosterflow.llm.language import LanguageFilters, drop_unknown_languages, fit_language_filters, identify_languages
-from tests.llm.corpus import DOCUMENT, ODD_TEXTS, by_id, documents, frame, physical_plan, table_rows, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENT,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    frame,
+    physical_plan,
+    table_rows,
+    with_clashing_columns,
+)
 
 
 def invented(language: int, seed: int, count: int = 60) -> str:
@@ -38,7 +47,8 @@ def test_more_languages_than_one_byte_holds_are_told_apart(spark, filters):
 
 
 def test_a_long_text_is_read_to_its_end(spark, filters):
-    [row] = identify_languages(documents(spark, [f"{invented(1, 1, 30_000)} {invented(2, 2, 50_000)}"]), filters).collect()
+    text = f"{invented(1, 1, 30_000)} {invented(2, 2, 50_000)}"
+    [row] = identify_languages(documents(spark, [text]), filters).collect()
     assert row.lang_pred == "l02"
 
 
@@ -67,4 +77,5 @@ def test_filtering_predicts_once_and_keeps_all_columns(spark, filters):
 def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark, filters):
     nothing = fit_language_filters(documents(spark, []))
     assert [row.lang_pred for row in identify_languages(documents(spark, ["text"]), nothing).collect()] == ["und"]
+    assert [row.text for row in drop_unknown_languages(documents(spark, ["text", "1"]), nothing).collect()] == ["text"]
     assert identify_languages(documents(spark, []), filters).collect() == []

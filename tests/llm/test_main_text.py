@@ -24,13 +24,17 @@ CASES = {
     f'<script>if (a<b) x="</p>"</script><STYLE>p{{}}</STYLE><!-- <p>no</p> --><p title="a>b">{STORY}': STORY,
     f"<p>{STORY}<script>never closed": STORY,
     f"<p>{STORY} &#{'9' * 5000};<a href='cut off": f"{STORY} �",
-    f'<article><h1>Hi</h1><p>{STORY}</p><div class="ad-slot">{prose(2, 90)}</div><p>End.</article>': f"Hi\n{STORY}\nEnd.",
+    f'<article><h1>Hi</h1><p>{STORY}</p><div class="ad-slot">{prose(2, 90)}</div><p>End.</article>': (
+        f"Hi\n{STORY}\nEnd."
+    ),
     f'<div id="cookie-notice">{prose(3, 60)}</div><div><p>{STORY}</div><ol class="comments"><li>{prose(4, 99)}': STORY,
     f'<header>{prose(5, 30)}</header><div class="has-sidebar"><p>{STORY}</p><aside>{prose(6, 50)}</aside></div>': STORY,
     f"<form><input><main><p>{STORY}</main><button>Send</button></form>": STORY,
     f'<p class="advert">Buy<p>{STORY}<p hidden>unseen': STORY,
     f"<article><p>Short.</p></article><div><div>{prose(7, 80)}</div></div>": "Short.",
-    f"<div><a href=/>Home</a></div><div><p>{STORY}</p><ul><li>one<li>two</ul></div><div>Imprint</div>": f"{STORY}\none\ntwo",
+    f"<div><a href=/>Home</a></div><div><p>{STORY}</p><ul><li>one<li>two</ul></div><div>Imprint</div>": (
+        f"{STORY}\none\ntwo"
+    ),
 }
 
 
@@ -39,7 +43,8 @@ def table_page(number: int) -> tuple:
     lines = [prose(10 * number + step, 3 + 20 * step) for step in range(3)]
     menu = "".join(f"<td>{word}</td>" for word in words(-number - 1000, 5))
     body = f"<h2>{lines[0]}</h2><p>{lines[1]}</p><p>{lines[2]}</p>"
-    return number, f"<table><tr>{menu}</tr><tr><td>{body}</td></tr><tr><td>All rights reserved</td></tr>", "\n".join(lines)
+    source = f"<table><tr>{menu}</tr><tr><td>{body}</td></tr><tr><td>All rights reserved</td></tr>"
+    return number, source, "\n".join(lines)
 
 
 @settings(deadline=None, database=None)

@@ -60,7 +60,8 @@ def test_the_corpus_groups_are_those_of_all_pairs(spark, sample_data):
 def test_no_link_is_lost_or_invented(spark, similarity, limits):
     texts = hard_corpus()
     found = by_id(near_duplicate_groups(documents(spark, texts), similarity, limits))
-    assert [(found[n].n_shingles, found[n].component_id) for n in range(len(texts))] == grouped_by_hand(texts, similarity)
+    groups = [(found[number].n_shingles, found[number].component_id) for number in range(len(texts))]
+    assert groups == grouped_by_hand(texts, similarity)
     assert all(row.kept == (row.doc_id == row.component_id) for row in found.values())
 
 
@@ -78,7 +79,7 @@ def test_sketch_distances_estimate_high_similarities():
     first, *others = sets = THREE_WORDS.shingle_sets(pa.array(texts))
     _, sketches = THREE_WORDS.summarize(sets)
     exact = [len(np.intersect1d(first, other)) / len(np.union1d(first, other)) for other in others]
-    estimated = [THREE_WORDS.estimate(distance) for distance in np.bitwise_count(sketches[1:] ^ sketches[0]).sum(axis=1)]
+    estimated = list(map(THREE_WORDS.estimate, np.bitwise_count(sketches[1:] ^ sketches[0]).sum(axis=1)))
     assert np.abs(np.subtract(estimated, exact)).mean() < 0.02
     assert 0.7 < THREE_WORDS.estimate(THREE_WORDS.max_distance) < 0.8
 

@@ -52,7 +52,7 @@ def test_the_corpus_has_the_spans_of_the_plain_rules(spark, sample_data):
     for doc in table_rows(sample_data, "documents"):
         row, spans = found[doc["doc_id"]], found_by_hand(doc["text"])
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
-        assert [row[f"n_{kind}"] for kind in RULE_KINDS] == [sum(span[2] == kind for span in spans) for kind in RULE_KINDS]
+        assert all(row[f"n_{kind}"] == sum(span[2] == kind for span in spans) for kind in RULE_KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span.startswith(tuple(RULE_KINDS))] == listed
 

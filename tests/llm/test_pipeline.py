@@ -18,7 +18,8 @@ def planted(small_data) -> dict[int, str | None]:
     plain = [word for word in english if word.isalpha()]
     clean, other = " ".join(plain[:1400:7]), " ".join(plain[3:1400:7])
     item = table_rows(small_data, "benchmark")[0]["text"]
-    texts = [clean, clean.upper(), f"{clean} the end", None, "", "1 2 3", "漢字かな " * 50, item, f"{other} ann@example.org"]
+    texts = [clean, clean.upper(), f"{clean} the end", None, "", "1 2 3", "漢字かな " * 50, item]
+    texts.append(f"{other} ann@example.org")
     return dict(enumerate(texts, 1_000_000))
 
 

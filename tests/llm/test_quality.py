@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 
 from rosterflow.llm.jobs import quality_verdicts
-from rosterflow.llm.quality import QualityRules, drop_low_quality, judge_quality, signal_sketches, text_counts, thresholds
+from rosterflow.llm.quality import (
+    QualityRules,
+    drop_low_quality,
+    judge_quality,
+    signal_sketches,
+    text_counts,
+    thresholds,
+)
 from tests.llm.corpus import (
     DOCUMENT,
     ODD_TEXTS,
