@@ -18,7 +18,7 @@ from rosterflow.session import output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the texts in none of them. Without labels, all go."""
+    """Learn the languages of the labelled documents, and drop the texts in none of them."""
     return drop_unknown_languages(docs, fit_language_filters(docs))
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each writes Parquet to a new subfolder of `out_dir`, which the next one reads."""
+    """Apply the stages to `documents`. Each writes Parquet to a new subfolder of `out_dir`, for the next to read."""
     folder = output_folder(spark, out_dir, "corpus_pipeline")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
