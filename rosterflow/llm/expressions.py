@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SUMS_PER_BLOCK = 256
+_SUMS_PER_BLOCK = 128
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,8 +28,12 @@ def prefix_sums(numbers: Column) -> Column:
         return F.aggregate(values, F.array(start), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
 
     def in_blocks(values: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_SUMS_PER_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(values, first, _SUMS_PER_BLOCK))
+        # `slice` would copy the whole array for every block.
+        def block(first: Column) -> Column:
+            places = F.sequence(first, F.least(first + _SUMS_PER_BLOCK, F.size(values)) - 1)
+            return F.when(first < F.size(values), F.transform(places, lambda at: values[at])).otherwise(F.array())
+
+        return F.transform(F.sequence(F.lit(0), F.size(values), F.lit(_SUMS_PER_BLOCK)), block)
 
     def scan_blocks(blocks: Column) -> Column:
         starts = F.slice(scan(F.transform(blocks, array_sum), F.lit(0).cast("long")), 1, F.size(blocks))
