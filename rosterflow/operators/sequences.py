@@ -115,18 +115,20 @@ def _running(
 
 
 def with_least_ahead(
-    rows: DataFrame, events: DataFrame, key: str, position: str, value: str, block_size: int
+    rows: DataFrame, events: DataFrame, key: str, position: str, value: str, *block_sizes: int
 ) -> DataFrame:
     """As-of join: add the least `value` of the events with the row's `key` at or after its `position`.
 
     Both sides have the `key` and the integer `position` column. They are walked backwards together,
-    so no row is ever paired with more than one event. Reads both sides twice.
+    so no row is ever paired with more than one event. `block_sizes` go from fine to coarse, each a multiple
+    of the one before. Reads both sides twice.
     """
     is_row = F.col("_is_row")
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(
         events.select(key, position, value, F.lit(False).alias("_is_row")), allowMissingColumns=True
     )
-    backwards = Ordering([key], [F.desc(position), is_row], [-floor_div(F.col(position), block_size)])
+    blocks = [-floor_div(F.col(position), size) for size in block_sizes]
+    backwards = Ordering([key], [F.desc(position), is_row], blocks)
     matched = running_min(both, backwards, "_least", F.col(value))
     return matched.where(is_row).select(*rows.columns, F.col("_least").alias(value))
 

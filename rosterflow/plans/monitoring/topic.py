@@ -10,6 +10,7 @@ from rosterflow.functions.numbers import total
 from rosterflow.functions.text import is_filled
 from rosterflow.functions.times import epoch_micros, millis_between
 from rosterflow.operators.frames import stack
+from rosterflow.operators.joins import Lookup, lookup_join
 from rosterflow.operators.profiles import field, parse
 from rosterflow.operators.sequences import (
     TIME_PER_BLOCK,
@@ -104,8 +105,11 @@ def fetch_delivery_check(spark: SparkSession, data_dir: str, deadline_seconds: i
     wanted = fetches.where(traceable).select(
         "fetch_id", "fetched_at", uuid, epoch_micros(F.col("fetched_at")).alias("micros")
     )
-    block_size = TIME_PER_BLOCK // timedelta(microseconds=1)
-    matched = with_least_ahead(wanted, materialize(sent), "uuid", "micros", "message", block_size)
+    # Both sides have one row per account and microsecond at most, which bounds a block however busy the account.
+    blocks = (span // timedelta(microseconds=1) for span in (timedelta(milliseconds=100), TIME_PER_BLOCK))
+    asked = wanted.select("uuid", "micros").distinct()
+    answers = Lookup.of(with_least_ahead(asked, materialize(sent), "uuid", "micros", "message", *blocks))
+    matched = lookup_join(wanted, answers, ["uuid", "micros"], ["fetch_id"])
 
     fetched_at, sent_at = F.col("fetched_at"), F.col("message.msg_ts")
     status = (

@@ -91,7 +91,7 @@ def test_a_burst_with_one_key_and_one_timestamp_is_ordered_by_many_tasks(spark):
 def test_the_as_of_join_takes_the_least_value_ahead(spark, series):
     probes = [(key, position) for key in (*series, "unknown") for position in range(-210, 210, 3)]
     rows = frame(spark, "key string, position long", probes)
-    joined = with_least_ahead(rows, series_rows(spark, series), "key", "position", "value", block_size=7)
+    joined = with_least_ahead(rows, series_rows(spark, series), "key", "position", "value", 7, 21)
     wanted = [
         (key, start, min((value for position, value in series.get(key, []) if position >= start), default=None))
         for key, start in probes
