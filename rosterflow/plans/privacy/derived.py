@@ -15,7 +15,7 @@ from rosterflow.plans.privacy.retention import RAW_RETENTION_DAYS, retention_cut
 from rosterflow.schemas import FLAT_COLUMNS, POSITION, SEND_ORDER
 from rosterflow.session import materialize, output_folder, run_together
 from rosterflow.sinks.quarantine import quarantine_table
-from rosterflow.sinks.tables import INITIAL_BATCH, publish
+from rosterflow.sinks.tables import INITIAL_BATCH, delete_together, publish
 from rosterflow.sources.tables import read_messages, read_table
 from rosterflow.streaming.changes import ChangeFeed, changes_of
 from rosterflow.streaming.store import first_messages, new_user_table
@@ -56,7 +56,7 @@ class DerivedTables:
             is_expired = F.col("msg_ts") < cutoff
             return stack(rows.where(is_expired), erased_messages(rows.where(~is_expired), erased.hinted()))
 
-        run_together(
+        delete_together(
             self._spark,
             partial(self._quarantine.purge, due_messages, POSITION),
             partial(self._changes.history.purge, partial(due_profiles, "msg_ts"), POSITION),

@@ -12,8 +12,8 @@ from rosterflow.operators.logs import split_lines, with_opener
 from rosterflow.operators.profiles import field, parse
 from rosterflow.operators.subjects import erasures
 from rosterflow.schemas import POSITION
-from rosterflow.session import materialize, output_folder, run_together
-from rosterflow.sinks.tables import ErasureIncomplete, Transform, publish, publish_without
+from rosterflow.session import materialize, output_folder
+from rosterflow.sinks.tables import ErasureIncomplete, Transform, delete_together, publish, publish_without
 from rosterflow.sources.tables import read_messages, read_table
 
 _LINE = ("log_file", "line_no")
@@ -64,7 +64,7 @@ def leftover_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = N
         write_cleaned("profile_messages", deleted, POSITION, in_messages)
         return deleted.rows.select(F.concat_ws(":", *POSITION).alias("record_ref"), "subjects")
 
-    reports = dict(zip(("log_lines", "profile_messages"), run_together(spark, clean_logs, clean_messages)))
+    reports = dict(zip(("log_lines", "profile_messages"), delete_together(spark, clean_logs, clean_messages)))
     return publish(stack_named(reports, "dataset"), f"{out_dir}/leftover_report")
 
 

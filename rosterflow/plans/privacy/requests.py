@@ -17,8 +17,8 @@ from rosterflow.operators.joins import Lookup, lookup_join, without_keys
 from rosterflow.operators.profiles import field, parse
 from rosterflow.operators.subjects import erasures, requests_of_kind
 from rosterflow.schemas import DISCLOSABLE_LEAVES, FLAT_COLUMNS, POSITION
-from rosterflow.session import cached, materialize_with, output_folder, run_together
-from rosterflow.sinks.tables import ErasureIncomplete, publish, publish_without
+from rosterflow.session import cached, materialize_with, output_folder
+from rosterflow.sinks.tables import ErasureIncomplete, delete_together, publish, publish_without
 from rosterflow.sources.tables import read_fetched, read_messages, read_table
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -79,7 +79,7 @@ def subject_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
         deleted = due.rows.select("subject_email", F.lit(holding.table).alias("deleted_from"))
         return stack(deleted, holding.records_of(written, subjects).select("subject_email", "is_due"))
 
-    outcomes = stack(subjects.rows, *run_together(spark, *(partial(erase, holding) for holding in HOLDINGS)))
+    outcomes = stack(subjects.rows, *delete_together(spark, *(partial(erase, holding) for holding in HOLDINGS)))
     report = outcomes.groupBy("subject_email").agg(
         F.max("requests").alias("requests"),
         F.max("erase_until").alias("erase_until"),

@@ -14,9 +14,9 @@ from rosterflow.operators.logs import logged_at, split_lines
 from rosterflow.operators.offsets import within_span_of
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.operators.sequences import with_rank
-from rosterflow.session import materialize, output_folder, run_together
+from rosterflow.session import materialize, output_folder
 from rosterflow.sinks.profile_store import STORED_COLUMNS, ProfileStore
-from rosterflow.sinks.tables import publish, publish_without
+from rosterflow.sinks.tables import delete_together, publish, publish_without
 from rosterflow.sources.tables import read_checked, read_messages, read_table
 
 RETENTION_DAYS = 365
@@ -114,7 +114,7 @@ def archive_purge(
         counted = publish_without(kept[name], f"{out_dir}/{name}", outdated[name]).agg(F.count("*").alias("kept"))
         return counted.withColumn("deleted", archives[name].agg(F.count("*")).scalar() - F.col("kept"))
 
-    counts = dict(zip(kept, run_together(spark, *(partial(purge, name) for name in kept))))
+    counts = dict(zip(kept, delete_together(spark, *(partial(purge, name) for name in kept))))
     return publish(stack_named(counts, "dataset"), f"{out_dir}/archive_purge_counts")
 
 

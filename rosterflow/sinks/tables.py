@@ -6,13 +6,13 @@ write changes nothing, and a replayed micro-batch or a second run is never count
 A table has one writer at a time.
 
 A run of the program removes only the subfolders that it wrote itself. If rows that had to be deleted
-lie in those of an earlier run, it raises `ErasureIncomplete` and names them for the storage's owner.
+lie in those of an earlier run, it raises `StaleFoldersRemain` and names them for the storage's owner.
 """
 
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,14 @@ class ErasureIncomplete(RuntimeError):
     """Files still hold records that should have been deleted."""
 
 
+class StaleFoldersRemain(ErasureIncomplete):
+    """The tables are right, but `folders` of earlier runs, which they no longer read, keep deleted records."""
+
+    def __init__(self, folders: list[str]) -> None:
+        super().__init__(f"deleted records remain in these folders of earlier runs: {', '.join(folders)}")
+        self.folders = folders
+
+
 class _Write(NamedTuple):
     """One subfolder. An addition stands for no batch: it replaces nothing, and counts with the initial rows."""
 
@@ -200,8 +208,7 @@ class BatchTable:
         # What a broken-off write has left can't be read, so it has to be taken for the worst.
         broken = [write for write in self._all() if write not in complete and self._folder.child_bytes(write.name)]
         if broken or (replaced and not overdue(self._load(replaced)).isEmpty()):
-            folders = ", ".join(self._path(write) for write in sorted(replaced + broken))
-            raise ErasureIncomplete(f"deleted records remain in these folders of earlier runs: {folders}")
+            raise StaleFoldersRemain([self._path(write) for write in sorted(replaced + broken)])
 
     def discard_replaced(self, before: int | None = None) -> None:
         """Remove the folders that this run wrote itself and that the table no longer reads."""
@@ -295,6 +302,22 @@ def publish_without(kept: DataFrame, path: str, overdue: Transform) -> DataFrame
     return written
 
 
+def delete_together(spark: SparkSession, *deletions: Callable[[], Any]) -> list[Any]:
+    """Like `run_together`, but one failure at the end names the stale folders of all the tables."""
+    stale: list[str] = []
+
+    def attempt(delete: Callable[[], Any]) -> Any:
+        try:
+            return delete()
+        except StaleFoldersRemain as failure:
+            stale.extend(failure.folders)
+
+    results = run_together(spark, *(partial(attempt, delete) for delete in deletions))
+    if stale:
+        raise StaleFoldersRemain(sorted(stale))
+    return results
+
+
 def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Publish several tables at once, each under its name in `folder`."""
     spark = next(iter(tables.values())).sparkSession

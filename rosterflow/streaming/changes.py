@@ -55,17 +55,14 @@ class ChangeFeed:
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Add a cached micro-batch of messages that no earlier batch had."""
-        run_together(
-            batch.sparkSession,
-            partial(self._write_changes, batch, batch_id, self.last_sent.read_unmerged(batch_id)),
-            partial(self.last_sent.append, batch, batch_id),
-        )
+        writes = (self._write_changes, self.history.append, self.last_sent.append)
+        run_together(batch.sparkSession, *(partial(write, batch, batch_id) for write in writes))
 
-    def _write_changes(self, batch: DataFrame, batch_id: int, last_sent: DataFrame) -> None:
+    def _write_changes(self, batch: DataFrame, batch_id: int) -> None:
         email, is_later = F.col("email"), F.struct(*SEND_ORDER) > F.col("earliest")
         senders = batch.groupBy(email).agg(F.min(F.struct(*SEND_ORDER)).alias("earliest"))
-        known = self.last_sent.matching(batch, email)(last_sent).select(*_MESSAGE.names)
-        with cached(greatest_per_key(known, ["email"], SEND_ORDER).join(senders, "email")) as last:
+        known = self.last_sent.read(batch_id, self.last_sent.matching(batch, email))
+        with cached(known.join(senders, "email")) as last:
             neighbours, late = last.where(~is_later), last.where(is_later).select("email", "earliest")
             if not late.isEmpty():
                 sent = self.history.read(batch_id, self.history.matching(late, email)).join(late, "email")
@@ -73,11 +70,7 @@ class ChangeFeed:
                 apart = sent.withColumn("own", F.when(is_later, F.struct(*POSITION)))
                 neighbours = stack(neighbours, greatest_per_key(apart, ["email", "own"], SEND_ORDER))
             changes = changes_of(batch, batch_id, neighbours.select(*_MESSAGE.names))
-            run_together(
-                batch.sparkSession,
-                partial(self.feed.append, changes, batch_id, is_merged=True),
-                partial(self.history.append, batch, batch_id),
-            )
+            self.feed.append(changes, batch_id, is_merged=True)
 
 
 def stream_profile_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from rosterflow.sinks.collections import Collections, Dashboard
 from rosterflow.sinks.connectors import FolderCollections, FolderProfiles, ServingTable
 from rosterflow.sinks.profile_store import ProfileStore
 from rosterflow.sinks.quarantine import quarantine_table
+from rosterflow.sinks.tables import delete_together
 from rosterflow.sources.tables import read_checked
 from rosterflow.sources.topic import TOPIC_NAME, FolderTopic, paced, replay
 from rosterflow.streaming.repeats import run_once_per_message
@@ -74,22 +75,29 @@ class Outputs:
 
     def purge(self, before: int | None = None) -> None:
         """Take erased people out of the files of the store and the quarantine. See `BatchTable.purge`."""
-        erased = partial(erased_messages, erased=self.store.erasures.read_unmerged())
-        steps = [partial(self.store.purge, before), partial(self.quarantine.purge, erased, POSITION, before)]
+        steps = [partial(self.store.purge, before), partial(self.quarantine.purge, self._erased, POSITION, before)]
         if before is None:
             steps += [partial(table.purge, self._spark) for table in self._serving_tables]
-        run_together(self._spark, *steps)
+        delete_together(self._spark, *steps)
+
+    def rejected(self) -> DataFrame:
+        """The quarantine's messages, without the erased ones that still wait for a purge."""
+        rows = self.quarantine.read()
+        return rows if self.store.erasures.is_new() else rows.join(self._erased(rows), list(POSITION), "anti")
 
     def summary(self) -> DataFrame:
         """The merged collections, the stored users per nationality and the size of the quarantine."""
         users = self.store.read(values=["nat", "age"]).groupBy(F.col("nat").alias("group_label"))
         others = {
             "profiles": users.agg(F.count("*").alias("n"), F.avg("age").alias("avg_age")),
-            "quarantine": self.quarantine.read().agg(F.lit("all").alias("group_label"), F.count("*").alias("n")),
+            "quarantine": self.rejected().agg(F.lit("all").alias("group_label"), F.count("*").alias("n")),
         }
         totals = merged(self.collections.read()).withColumnRenamed("collection_name", "output_name")
         return stack(totals, stack_named(others, "output_name"))
 
+    def _erased(self, messages: DataFrame) -> DataFrame:
+        return erased_messages(messages, self.store.erasures.read_unmerged())
+
     def _write_store(self, batch: DataFrame, batch_id: int) -> None:
         """The serving tables get the store's own winners, so they settle late messages and ties as it does."""
         subject = subject_of("email")

@@ -14,7 +14,7 @@ from rosterflow.plans.privacy.requests import subject_erasure
 from rosterflow.plans.privacy.retention import archive_purge, retention_purge
 from rosterflow.plans.store.serving import OutOfSync, serving_table_sync
 from rosterflow.sinks.connectors import FolderProfiles
-from rosterflow.sinks.tables import ErasureIncomplete, publish_without, read_published
+from rosterflow.sinks.tables import StaleFoldersRemain, publish_without, read_published
 from rosterflow.sources.topic import FolderTopic
 from rosterflow.streaming.changes import stream_profile_changes
 from rosterflow.streaming.erasure import stream_erasure_filter
@@ -65,23 +65,20 @@ def test_deleting_from_a_used_folder_leaves_no_trace_or_names_where(
     def traces_left() -> set[str]:
         return {trace for trace in traces if trace in everything_in(out)}
 
-    out, failures = tmp_path / "out", 0
+    out = tmp_path / "out"
     job(spark, tables_about_ana(tmp_path / "data"), str(out), **first)
     assert traces_left() == traces
+    data = tables_about_ana(tmp_path / "data", request(2, "erase", "ana@example.com"))
     if is_new_run:
         start_new_run()
-    data = tables_about_ana(tmp_path / "data", request(2, "erase", "ana@example.com"))
-    while True:
-        try:
+        with pytest.raises(StaleFoldersRemain) as failure:
             job(spark, data, str(out), **second)
-            break
-        except ErasureIncomplete as failure:
-            failures += 1
-            assert traces_left() and failures <= 3
-            for folder in str(failure).rpartition(": ")[2].split(", "):
-                assert Path(folder).is_relative_to(out)
-                shutil.rmtree(folder)
-    assert not traces_left() and bool(failures) == is_new_run
+        for folder in failure.value.folders:
+            assert Path(folder).is_relative_to(out)
+            shutil.rmtree(folder)
+        assert not traces_left()
+    job(spark, data, str(out), **second)
+    assert not traces_left()
 
 
 def test_what_an_earlier_run_broke_off_is_named_but_a_harmless_folder_is_not(spark, tmp_path, start_new_run):
@@ -93,7 +90,7 @@ def test_what_an_earlier_run_broke_off_is_named_but_a_harmless_folder_is_not(spa
     assert tuples(publish_odd_numbers()) == [(1,)]
     (tmp_path / "write_00000003" / "_temporary").mkdir(parents=True)
     (tmp_path / "write_00000003" / "_temporary" / "part-0").write_text("half a file")
-    with pytest.raises(ErasureIncomplete, match="write_00000003"):
+    with pytest.raises(StaleFoldersRemain, match="write_00000003"):
         publish_odd_numbers()
 
 
@@ -119,6 +116,15 @@ def test_the_main_stream_erases_and_purges_while_it_runs(spark, tmp_path):
     assert "Velko" not in everything_in(tmp_path / "served")
 
 
+def test_an_erasure_takes_effect_in_its_own_batch_long_before_a_purge(spark, tmp_path):
+    add_segment(tmp_path / "topic", [message(1, profile()), message(2, profile(nat=None)), message(3, None)])
+    add_segment(tmp_path / "requests", [request(1, "erase", "ana@example.com")], "subject_requests")
+    requests = FolderTopic(f"{tmp_path}/requests", table="subject_requests")
+    config = Config(FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/out", f"{tmp_path}/progress", requests=requests)
+    outputs = run_main_stream(spark, replace(config, schedule=Schedule(stop_after=1)))
+    assert outputs.store.read().isEmpty() and tuples(outputs.rejected(), "msg_offset") == [(3,)]
+
+
 def test_the_tables_that_the_streams_left_are_purged_once(spark, small_data, tmp_path):
     stream_profile_changes(spark, small_data, str(tmp_path))
     stream_new_users(spark, small_data, str(tmp_path))
