@@ -13,7 +13,7 @@ from rosterflow.llm.lattice import load_pieces
 from rosterflow.llm.ragged import Ragged
 from rosterflow.llm.tables import whole_text
 from rosterflow.llm.vocabularies import SENTENCE_PIECES, read_vocabulary
-from rosterflow.llm.workers import Columns, chunks, map_batches, ship_library
+from rosterflow.llm.workers import Columns, chunks, map_batches, prepare_workers
 
 _CHUNK_BYTES = 1 << 19
 _SAMPLE = "sample int, ids array<int>, n_pieces long, log_prob double, log_inclusion double, round_trip boolean"
@@ -54,7 +54,7 @@ def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
     aren't UTF-8 become U+FFFD.
     """
     model = read_vocabulary(model_file, SENTENCE_PIECES)
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def decode(ids: pa.Array) -> pa.Array:
         texts = load_pieces(model).decode(Ragged.of_lists(ids))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.workers import ship_library
+from rosterflow.llm.workers import prepare_workers
 from rosterflow.session import shuffle_partitions
 
 # The multiplier of the published algorithm's congruential generator.
@@ -41,7 +41,7 @@ def with_shard(rows: DataFrame, key: str, shards: int, name: str = "shard") -> D
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def shard_of(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), shards))

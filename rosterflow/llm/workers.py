@@ -24,12 +24,20 @@ CHUNK_BYTES = 1 << 21
 # A function that works on a chunk returns one Arrow array, numpy array or list per output column.
 Columns = tuple
 
+# Spark's default lets a batch of documents grow to 64 MB, of which the JVM and Python each keep several copies.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it needn't be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session send batches of one chunk, unless it has its own limit, and send the library once.
+
+    So the library needn't be installed on the executors.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     context = spark.sparkContext
     if context in _supplied_contexts or not _PACKAGE.is_dir():
         return
@@ -59,12 +67,13 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like `map_batches`, for a function that takes all batches of a partition in order."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -73,7 +82,7 @@ def per_text(
     spark: SparkSession, function: Callable[[pa.Array], Columns], schema: str, text: Column, chunk_bytes: int
 ) -> Column:
     """A struct of `schema` for each `text`. `function` gets a chunk of them as bytes and returns one row for each."""
-    ship_library(spark)
+    prepare_workers(spark)
     returns = StructType.fromDDL(schema)
     fields = to_arrow_schema(returns)
 
