@@ -57,7 +57,8 @@ def write_token_files(
     Other columns are ignored. An empty table gives files without shards.
     """
     order = ["doc_id", "text_hash"]
-    rows = docs.select(F.col("doc_id").cast("long"), text_hash(), whole_text().cast("binary").alias("text"))
+    text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
+    rows = docs.select(F.col("doc_id").cast("long"), text_hash(), text)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     compress = partial(_compress, read_vocabulary(tokenizer_file, BYTE_BPE), end_id, min_pair_count, shard_bytes)
     shards = map_partitions(in_order.select(F.spark_partition_id(), "doc_id", "text"), compress, _SHARD)

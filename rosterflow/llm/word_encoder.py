@@ -1,18 +1,22 @@
 """Encoding with the `tokenizers` library, which is asked only once about each distinct word."""
 
 import json
+import os
 import string
 from functools import lru_cache
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rosterflow.llm.ragged import Ragged
 
 _REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 1_000
+_LONGEST_REMEMBERED_WORD = 32
+_WORDS_PER_TEXT = 100
 
 
 class WordEncoder:
@@ -23,42 +27,62 @@ class WordEncoder:
     """
 
     def __init__(self, definition: bytes) -> None:
+        # A task has one core, so the library's own threads would only take those of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = _safe_cuts(json.loads(definition))
-        self._capacity = _REMEMBERED_WORDS if self._cuts.any() else 0
+        settings = json.loads(definition)
+        self._is_plain = _is_plain_byte_level(settings)
+        if self._is_plain:
+            self._cuts, self._token_bytes = _safe_cuts(settings), _token_bytes(settings)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text."""
+        """The ids of each text, which must be valid UTF-8."""
         raw = Ragged.of_texts(texts)
+        if not self._is_plain:
+            return self._encode_whole(raw)
         is_start = np.zeros(len(raw.values), bool)
-        is_start[1:] = self._cuts[raw.values[:-1].astype(np.uint16) << 8 | raw.values[1:]]
+        is_start[1:] = self._may_cut(raw.values[:-1], raw.values[1:])
         parts, distinct = raw.cut(is_start)
-        words = distinct.to_pylist()
-        spellings = list(map(self._known.get, words))
-        missing = [number for number, spelling in enumerate(spellings) if spelling is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            numbers = missing[first : first + _WORDS_PER_CALL]
-            for number, spelling in zip(numbers, self._spell([words[number] for number in numbers])):
-                spellings[number] = spelling
-        self._remember({words[number]: spellings[number] for number in missing if len(words[number]) <= 32})
-        packed = Ragged.of_texts(pa.array(spellings, pa.large_binary()))
+        words = distinct.to_numpy(zero_copy_only=False)
+        spellings = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        if spellings.null_count:
+            new_words = distinct.filter(spellings.is_null())
+            new_spellings = self._spell(Ragged.of_texts(new_words))
+            spellings = pc.replace_with_mask(spellings, spellings.is_null(), new_spellings)
+            self._remember(new_words, new_spellings)
+        packed = Ragged.of_texts(spellings)
         return parts.spelled_with(Ragged(packed.values.view(np.int32), packed.offsets // 4))
 
-    def _spell(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as packed 32-bit integers."""
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return Ragged.of_lengths(np.array(encoding.ids, np.int32).view(np.uint8), 4 * counts).to_binary().to_pylist()
+    def _may_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self._cuts[before.astype(np.uint16) << 8 | after]
 
-    def _remember(self, spellings: dict[bytes, bytes]) -> None:
-        """Frequent words are met early, so a full memory keeps its older half."""
-        self._known |= spellings
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
+    def _encode_whole(self, texts: Ragged) -> Ragged:
+        decoded = [text.tobytes().decode() for text in texts]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
+
+    def _spell(self, words: Ragged) -> pa.Array:
+        """The ids of each word, as packed 32-bit integers.
+
+        The library is much faster on running text, so words are strung together wherever a cut between
+        them would be safe. The bytes that each id stands for then show where a word's ids end.
+        """
+        seams = words.offsets[1:-1]
+        joins = self._may_cut(words.values[seams - 1], words.values[seams])
+        joins[::_WORDS_PER_TEXT] = False
+        ids = self._encode_whole(Ragged(words.values, np.r_[0, seams[~joins], len(words.values)])).values
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), words.offsets, "right")
+        return Ragged(ids.view(np.uint8), 4 * bounds).to_binary()
+
+    def _remember(self, words: pa.Array, spellings: pa.Array) -> None:
+        """Frequent words are met early, so a full memory keeps its older part."""
+        is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED_WORD)
+        self._known.update(zip(*(rows.filter(is_short).to_numpy(zero_copy_only=False) for rows in (words, spellings))))
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
 
 
 @lru_cache(maxsize=1)
@@ -67,24 +91,37 @@ def word_encoder(definition: bytes) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """By the value of two neighbouring bytes: whether cutting between them leaves the ids as they are."""
-    cuts = np.zeros((256, 256), bool)
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_plain = (
-        definition["normalizer"] is None
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the tokenizer splits by the usual pattern, and spells every byte of a text and nothing else."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    return (
+        settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and "merges" in model
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(token[flag] for token in settings["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
     )
-    if is_plain:
-        alphanumeric = list((string.ascii_letters + string.digits).encode())
-        # A last byte of a longer character will do, unless some kind of white space ends in it.
-        last_bytes = set(range(0x80, 0xC0)) - {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-        cuts[np.ix_([*alphanumeric, *string.punctuation.encode(), *last_bytes], list(b" \t\r\n"))] = True
-        cuts[np.ix_(alphanumeric, list(string.punctuation.encode()))] = True
-        for token in added:
-            for before, after in pairwise(token["content"].encode()):
-                cuts[before, after] = False
+
+
+def _token_bytes(settings: dict) -> np.ndarray:
+    """By id, the number of bytes that it stands for."""
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _safe_cuts(settings: dict) -> np.ndarray:
+    """By the value of two neighbouring bytes: whether cutting between them leaves the ids as they are."""
+    cuts = np.zeros((256, 256), bool)
+    alphanumeric = list((string.ascii_letters + string.digits).encode())
+    # A last byte of a longer character will do, unless some kind of white space ends in it.
+    last_bytes = set(range(0x80, 0xC0)) - {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+    cuts[np.ix_([*alphanumeric, *string.punctuation.encode(), *last_bytes], list(b" \t\r\n"))] = True
+    cuts[np.ix_(alphanumeric, list(string.punctuation.encode()))] = True
+    for token in settings["added_tokens"]:
+        for before, after in pairwise(token["content"].encode()):
+            cuts[before, after] = False
     return cuts.ravel()
