@@ -24,7 +24,10 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
+
+# Words that begin a class such as `has-sidebar`, which isn't the thing itself, and words for the article.
 _MODIFIER_WORDS = frozenset("category has no tag with without".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -134,7 +137,10 @@ class Page:
         if name in _FURNITURE_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return True
         labels = [label for key in ("class", "id", "role") if key in values for label in values[key].split()]
-        if "header" in (name, *labels):
-            return not (self._depths["article"] or self._depths["main"])
-        words = (re.split(r"[-_\d]+", label) for label in labels)
-        return any(parts[0] not in _MODIFIER_WORDS and not _FURNITURE_WORDS.isdisjoint(parts) for parts in words)
+        named = (re.split(r"[-_\d]+", label) for label in labels)
+        words = {word for parts in named if parts[0] not in _MODIFIER_WORDS for word in parts}
+        if words & _FURNITURE_WORDS:
+            return True
+        # An article's own header holds its headline.
+        is_in_article = self._depths["article"] or self._depths["main"] or words & _ARTICLE_WORDS
+        return "header" in {name, *words} and not is_in_article

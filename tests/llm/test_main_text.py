@@ -29,6 +29,7 @@ CASES = {
     ),
     f'<div id="cookie-notice">{prose(3, 60)}</div><div><p>{STORY}</div><ol class="comments"><li>{prose(4, 99)}': STORY,
     f'<header>{prose(5, 30)}</header><div class="has-sidebar"><p>{STORY}</p><aside>{prose(6, 50)}</aside></div>': STORY,
+    f'<p class="site-header">{prose(5, 30)}</p><h1 class="post-header">Hi</h1><p>{STORY}': f"Hi\n{STORY}",
     f"<form><input><main><p>{STORY}</main><button>Send</button></form>": STORY,
     f'<p class="advert">Buy<p>{STORY}<p hidden>unseen': STORY,
     f"<article><p>Short.</p></article><div><div>{prose(7, 80)}</div></div>": "Short.",
