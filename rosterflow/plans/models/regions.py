@@ -30,17 +30,22 @@ def user_regions(spark: SparkSession, data_dir: str, regions: int = 8) -> DataFr
 
 
 def learn_centres(points: DataFrame, regions: int) -> list[Point]:
-    """Up to `regions` centres, from the best of several k-means runs over the distinct points, weighted by users."""
+    """Up to `regions` centres, from the best of several k-means runs over the exact points.
+
+    Spark ignores weights when it draws the first centres. So the runs start from the distinct places,
+    which finds small remote groups, and one from all users, which finds crowds that lie close together.
+    """
     weighted, places = _weighted_points(points)
     if places <= regions:
         return sorted(tuple(map(float, row.features)) for row in weighted.take(regions))
 
-    def fit(seed: int) -> tuple[int, float, list[Point]]:
-        means = KMeans(k=regions, seed=seed, weightCol="users", maxIter=_MAX_ITERATIONS, tol=1e-3).fit(weighted)
+    def fit(seed: int, rows: DataFrame) -> tuple[int, float, list[Point]]:
+        means = KMeans(k=regions, seed=seed, weightCol="users", maxIter=_MAX_ITERATIONS, tol=1e-3).fit(rows)
         centres = sorted({tuple(map(float, centre)) for centre in means.clusterCenters()})
         return -len(centres), means.summary.trainingCost, centres
 
-    return min(run_together(points.sparkSession, *(partial(fit, seed) for seed in range(_STARTS))))[-1]
+    starts = [weighted] * (_STARTS - 1) + [points.select(_features(), F.lit(1).alias("users"))]
+    return min(run_together(points.sparkSession, *(partial(fit, *start) for start in enumerate(starts))))[-1]
 
 
 def assign_regions(points: DataFrame, centres: list[Point]) -> DataFrame:
@@ -63,8 +68,11 @@ def _degrees(name: str, limit: int) -> Column:
     return F.when(F.abs(value) <= limit, value).alias(name)
 
 
+def _features() -> Column:
+    return array_to_vector(F.array("latitude", "longitude")).alias("features")
+
+
 def _weighted_points(points: DataFrame) -> tuple[DataFrame, int]:
     grouped = points.groupBy("latitude", "longitude").agg(F.count("*").alias("users"))
-    features = array_to_vector(F.array("latitude", "longitude")).alias("features")
-    weighted, size = materialize_with(grouped.select(features, "users"), places=F.count("*"))
+    weighted, size = materialize_with(grouped.select(_features(), "users"), places=F.count("*"))
     return weighted, size["places"]

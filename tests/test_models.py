@@ -10,9 +10,9 @@ import pytest
 
 from rosterflow.plans.models.field_classes import personal_data_classifier
 from rosterflow.plans.models.nationality import nationality_imputation
-from rosterflow.plans.models.regions import user_regions
+from rosterflow.plans.models.regions import learn_centres, user_regions
 from rosterflow.plans.models.volume import message_volume_forecast
-from tests.builders import ABSENT, START, at, message, profile, write_tables
+from tests.builders import ABSENT, START, at, frame, message, profile, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, expected, tuples
 
 HOUR = 3600
@@ -73,6 +73,30 @@ def test_fields_are_classified_like_the_register_does(spark, real_data):
     assert unregistered == {"picture.medium": (None, "image"), "login.sha1": (None, "credential")}
 
 
+def test_long_values_of_one_shape_are_told_apart_by_the_values_themselves(spark, tmp_path):
+    town, surname = "T" + "o" * 60, "S" + "u" * 60
+    classes = {"location.city": "address", "name.last": "name"}
+    register = [
+        {"entry_id": number, "dataset": "profile_messages", "field_path": path, "data_class": data_class}
+        for number, (path, data_class) in enumerate(classes.items())
+    ]
+    data = write_tables(
+        tmp_path,
+        processing_register=register,
+        profile_messages=[message(1, profile(location__city=town, name__last=surname))],
+        fetched_users=[{"fetch_id": 1, "fetched_at": at(0), "profile": {"phone": town, "cell": surname}}],
+    )
+    found = tuples(personal_data_classifier(spark, data), "field_path", "predicted_class")
+    assert found == [("cell", "name"), ("phone", "address")]
+
+
+def test_a_crowded_spot_is_split_by_exact_positions_however_many_other_places_there_are(spark):
+    crowds = [(0.01, 0.01), (0.09, 0.09)]
+    others = [(row / 10, column / 10) for row in range(-7, 8) for column in range(-7, 8)]
+    centres = learn_centres(frame(spark, "latitude double, longitude double", crowds * 200_000 + others), regions=2)
+    assert np.array(centres) == pytest.approx(np.array(crowds), abs=0.005)
+
+
 def test_regions_are_a_converged_clustering_that_beats_longitude_slices(spark, real_data):
     result = user_regions(spark, real_data)
     assert_matches_sql(result.select("email", "latitude", "longitude"), real_data, "located_users")
