@@ -15,7 +15,8 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     pointers = scratch.keep(_pointing_down(links.withColumn("moved", F.lit(True))))
     while not pointers.where("moved").isEmpty():
-        parents = pointers.groupBy("node").agg(F.min("root").alias("parent"))
+        # Written out, the parents can be broadcast if they are few. If not, the join of a popular root can be split.
+        parents = scratch.keep(pointers.groupBy("node").agg(F.min("root").alias("parent")))
         linked = pointers.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
         to_parent = F.col("root") == F.col("parent")
         lifted = linked.select(
