@@ -7,7 +7,8 @@
 
 No bucket or cluster is capped or collected whole. The documents of an overfull bucket, which mostly
 share a template, are bucketed again by their rarest shingles; that loses no link. A large cluster is
-checked in blocks against its most central document, and only what that leaves loose against the rest.
+checked in blocks against its most central document. What that leaves loose is checked against the
+rest, unless it has too many shingles of its own for any link.
 The joins on bucket, cluster and fingerprint rely on adaptive execution to split a frequent key.
 """
 
@@ -36,14 +37,17 @@ _SUMMARY = (
     "key struct<doc_id: long, text_hash: long>, n_shingles long, fingerprint binary, buckets array<long>, sketch binary"
 )
 
+# Pairing this many loose blocks with all others costs less than counting their cluster's shingles.
+_FEW_BLOCKS = 2
+
 
 @dataclass(frozen=True)
 class TaskLimits:
     """How much one task takes on. The limits change the plan, but not the groups.
 
     Sketches are compared within buckets of up to `bucket_docs`. A block holds about `block_shingles`,
-    each document counting for `doc_shingles` at least. The `counted_shingles` most frequent shingles of
-    overfull buckets are broadcast, at 16 bytes each.
+    each document counting for `doc_shingles` at least. The shingles that make up at least 1 in
+    `counted_shingles` of the repeats in overfull buckets are broadcast, at 16 bytes each.
     """
 
     bucket_docs: int = 128
@@ -101,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps between the `classes` of equal sets, each a `node` with the `key` of one of its texts, and their groups."""
+    """From the `classes` of equal sets to their groups. A class is a `node`, with the `key` of one of its texts."""
 
     texts: DataFrame
     classes: DataFrame
@@ -123,7 +127,7 @@ class _Search:
         return clusters.join(members.groupBy("node").agg(F.sum("size").alias("crowd")), "node")
 
     def confirm(self, clusters: DataFrame) -> DataFrame:
-        """`node` and `root`, the smallest node that confirmed links lead to, for every node of the clusters."""
+        """`node` and `root`, the smallest node that confirmed links lead to, for every node that has one."""
         members = self.scratch.keep(clusters.join(self.classes.drop("fingerprint", "buckets"), "node"))
         anchor = F.max_by("node", F.struct("crowd", "node")).alias("anchor")
         layout = self.scratch.keep(members.groupBy("cluster").agg(self._blocks(F.lit(True)).alias("blocks"), anchor))
@@ -162,9 +166,9 @@ class _Search:
     def _rarest_shingles(self, crowded: Lookup) -> DataFrame:
         """`node` and new `buckets`. Any order of the shingles is exact; their frequencies only keep buckets small."""
         texts = self.scratch.keep(self._texts_of(crowded).join(crowded.hinted(), "key").select("node", "text"))
-        repeats = map_batches(texts.select("text"), partial(_count_repeats, self.similarity), "shingle long, n long")
-        totals = repeats.groupBy("shingle").agg(F.sum("n").alias("n"))
-        frequent = totals.orderBy(F.desc("n"), "shingle").limit(self.limits.counted_shingles).toArrow()
+        repeats = self._shingle_counts(texts, least_per_chunk=2).drop("node")
+        is_frequent = F.col("holders") >= repeats.agg(F.sum("holders")).scalar() / self.limits.counted_shingles
+        frequent = repeats.where(is_frequent).toArrow()
         shared = texts.sparkSession.sparkContext.broadcast(frequent.sort_by("shingle"))
         prefixes = map_batches(texts, partial(_prefixes, self.similarity, shared), "node long, buckets array<long>")
         return self.scratch.keep(prefixes)
@@ -174,8 +178,13 @@ class _Search:
         state = labels.groupBy("node").agg(F.min("label").alias("label"), F.min("anchored").alias("anchored"))
         rows = placed.where("blocks > 1").join(state, "node")
         is_loose = ~F.col("anchored")
-        sizes = rows.groupBy("cluster").agg(self._blocks(is_loose).alias("loose"), self._blocks(~is_loose).alias("firm"))
-        rows = rows.join(self.scratch.keep(sizes.where(F.col("loose") > 0)), "cluster")
+        blocks = self._blocks(is_loose).alias("loose"), self._blocks(~is_loose).alias("firm")
+        sizes = self.scratch.keep(rows.groupBy("cluster").agg(*blocks, F.min("n_shingles").alias("smallest")))
+        unwieldy = sizes.where(F.col("loose") > _FEW_BLOCKS)
+        if not unwieldy.isEmpty():
+            rows = rows.join(self._too_individual(rows.join(unwieldy, "cluster")), "node", "anti")
+            sizes = self.scratch.keep(rows.groupBy("cluster").agg(*blocks))
+        rows = rows.join(sizes.where(F.col("loose") > 0), "cluster")
         block = F.when(is_loose, _hashed_into("loose")).otherwise(F.col("loose") + _hashed_into("firm"))
         partners = _below(F.when(is_loose, F.col("loose") + F.col("firm")).otherwise(F.col("loose")))
         paired = rows.withColumns({"block": block, "partner": F.explode(partners)})
@@ -190,6 +199,20 @@ class _Search:
         )
         return self._confirmed(entries, across_sides=True)
 
+    def _too_individual(self, rows: DataFrame) -> DataFrame:
+        """The nodes whose shared shingles are too few for a link even with the `smallest` set of their cluster."""
+        counts = self._shingle_counts(rows.select("node", "text"), least_per_chunk=1)
+        own = counts.where(F.col("holders") == 1).groupBy("node").count()
+        percent, size = self.similarity.min_percent, F.col("n_shingles")
+        falls_short = (100 + percent) * (size - F.col("count")) < percent * (size + F.col("smallest"))
+        return self.scratch.keep(rows.join(own, "node").where(falls_short).select("node"))
+
+    def _shingle_counts(self, texts: DataFrame, least_per_chunk: int) -> DataFrame:
+        """Each `shingle`, its number of `holders` in the chunks that have enough of them, and one such `node`."""
+        count_chunks = partial(_count_holders, self.similarity, least_per_chunk)
+        partial_counts = map_batches(texts, count_chunks, "shingle long, holders long, node long")
+        return partial_counts.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("node").alias("node"))
+
     def _confirmed(self, entries: DataFrame, across_sides: bool) -> DataFrame:
         """Each entry's `label` after merging along the confirmed links of its tile, and whether the first shares it."""
         documents = F.sort_array(F.collect_list(F.struct("side", "node", "label", "sketch", "text")))
@@ -252,16 +275,17 @@ def _connect_buckets(similarity: Similarity, buckets: pa.ListArray) -> Iterator[
     yield nodes[is_link], smallest[leader][is_link]
 
 
-def _count_repeats(similarity: Similarity, texts: pa.Array) -> Iterator[Columns]:
+def _count_holders(similarity: Similarity, least: int, nodes: pa.Array, texts: pa.Array) -> Iterator[Columns]:
     for rows in chunks(texts):
-        shingles = np.sort(np.concatenate(similarity.shingle_sets(texts[rows]))).view(np.int64)
-        firsts, counts = runs(shingles)
-        yield shingles[firsts[counts > 1]], counts[counts > 1]
+        sets = similarity.shingle_sets(texts[rows])
+        shingles, firsts, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        holders = np.repeat(nodes[rows].to_numpy(), [len(own) for own in sets])[firsts]
+        yield tuple(column[counts >= least] for column in (shingles.view(np.int64), counts, holders))
 
 
 def _prefixes(similarity: Similarity, frequent: Broadcast, nodes: pa.Array, texts: pa.Array) -> Iterator[Columns]:
     known = np.append(frequent.value["shingle"].to_numpy(), np.iinfo(np.int64).max)
-    counts = np.append(frequent.value["n"].to_numpy(), 0)
+    counts = np.append(frequent.value["holders"].to_numpy(), 0)
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
         places = np.searchsorted(known, shingles)
