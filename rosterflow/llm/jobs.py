@@ -29,7 +29,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return with_shard(assign_shards(manifest, "doc_id", shards, ["text_crc32"]), "doc_id", shards + 1, "grown_shard")
+    return with_shard(assign_shards(manifest, "doc_id", shards), "doc_id", shards + 1, "grown_shard")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
