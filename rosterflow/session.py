@@ -103,14 +103,17 @@ def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dic
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, lazily: bool = False) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block that writes them to several places.
 
     They are computed on entry. Writers that started on an empty cache would each compute them anew.
+    A block whose first step reads them all anyway can have them kept `lazily`, which saves a job.
     """
     try:
         with session_settings(rows.sparkSession, _CACHE_SETTINGS):
-            rows.persist().count()
+            rows.persist()
+            if not lazily:
+                rows.count()
         yield rows
     finally:
         rows.unpersist()

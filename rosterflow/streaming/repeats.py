@@ -48,18 +48,11 @@ def seen_offsets(spark: SparkSession, config: Config, name: str) -> BatchTable:
 def _write_unseen(seen: BatchTable, write_batch: BatchWriter, batch: DataFrame, batch_id: int) -> None:
     """A batch reads only the bitmaps in its own span of offsets, as they were before it, so its replay is the same."""
     blocks = batch.select("msg_partition", _block().alias("msg_offset"), _bit().alias("bits")).dropna()
-
-    def write_first_deliveries() -> None:
-        unseen = batch
-        if seen.folders(before=batch_id):
-            span = within_span_of(blocks)
-            earlier = seen.read_unmerged(batch_id).where(span).toDF("_partition", "_block", "_bits")
-            is_own_block = (F.col("msg_partition") == F.col("_partition")) & (_block() == F.col("_block"))
-            unseen = batch.join(earlier, is_own_block & (F.col("_bits").bitwiseAND(_bit()) != 0), "anti")
-        write_batch(unseen.distinct(), batch_id)
-
-    with cached(batch):
-        run_together(batch.sparkSession, write_first_deliveries, partial(seen.append, blocks, batch_id))
+    with cached(batch, lazily=True):
+        earlier = seen.read_unmerged(batch_id).where(within_span_of(blocks)).toDF("_partition", "_block", "_bits")
+        is_own_block = (F.col("msg_partition") == F.col("_partition")) & (_block() == F.col("_block"))
+        unseen = batch.join(earlier, is_own_block & (F.col("_bits").bitwiseAND(_bit()) != 0), "anti").distinct()
+        run_together(batch.sparkSession, partial(write_batch, unseen, batch_id), partial(seen.append, blocks, batch_id))
 
 
 def _block() -> Column:

@@ -237,7 +237,7 @@ def test_a_sink_error_ends_the_main_stream_and_is_recorded(spark, small_data, ou
 
 def test_a_batch_whose_cached_rows_are_lost_is_computed_again_alike(spark, awkward_data, out, monkeypatch):
     @contextmanager
-    def cached_then_lost(rows):
+    def cached_then_lost(rows, lazily=False):
         rows.persist().count()
         yield rows.unpersist(blocking=True)
 
