@@ -11,7 +11,7 @@ from rosterflow.functions.json_text import unescape_unicode
 from rosterflow.operators.frames import stack_named
 from rosterflow.operators.joins import Lookup, lookup_join
 from rosterflow.plans.privacy.lake import TEXT_TABLES
-from rosterflow.session import run_together
+from rosterflow.session import materialize, run_together
 from rosterflow.sources.tables import read_table
 
 _WORD = r"[\p{L}\p{M}\p{N}]++(?:['-][\p{L}\p{M}\p{N}]++)*+"
@@ -51,14 +51,17 @@ def find_mentions(texts: DataFrame, stored: DataFrame) -> DataFrame:
     first and last name both occur in the store, and for another house in a known street. It is 'title'
     for any other name that follows one of the store's forms of address. The texts are read twice.
     """
-    parts = _stored_parts(stored)
-    heads, dictionary = run_together(
+    parts = materialize(_stored_parts(stored))
+    openers, heads, dictionary = run_together(
         texts.sparkSession,
+        lambda: Lookup.of(parts.select(F.explode("openers").alias("opener")).distinct()),
         lambda: Lookup.of(parts.select(F.inline("heads")).dropna().distinct()),
         lambda: Lookup.of(parts.select(F.explode("terms").alias("term")).dropna().groupBy("term").count()),
     )
-    stretches = _stretches(texts.withColumn("text_hash", F.xxhash64("text")), heads)
-    candidates = stretches.select("*", F.explode("terms").alias("role", "term")).drop("terms").dropna(subset="term")
+    stretches = _stretches(texts.withColumn("text_hash", F.xxhash64("text")), openers, heads)
+    # Before a plain `explode` the optimizer would compute all terms once more, just to see that there are some.
+    terms = F.explode_outer("terms").alias("role", "term")
+    candidates = stretches.select("*", terms).drop("terms").dropna(subset="term")
     known = lookup_join(candidates, dictionary, ["term"], [*_RECORD, "place"], costly=True)
     weighed = known.groupBy(*_TEXT, "place", "length", "mention").agg(
         *(F.max(F.when(F.col("role") == role, F.col("count")).otherwise(0)).alias(role) for role in _ROLES)
@@ -89,8 +92,13 @@ def _term(role: str, *words: Column) -> Column:
     return F.xxhash64(F.lit(role), F.lower(F.concat_ws(" ", *words)))
 
 
+def _opener(word: Column) -> Column:
+    """The hash of a term's first word. Any house number stands for all others."""
+    return F.when(word.rlike(_NUMBER_START), 0).otherwise(F.xxhash64(F.lower(word)))
+
+
 def _stored_parts(stored: DataFrame) -> DataFrame:
-    """Per stored profile its `terms`, and the `heads` by which a text can begin one, each with its length in words."""
+    """Per stored profile its `terms`, their `openers`, and the `heads` that begin one, with its length in words."""
     words = stored.withColumns({name: F.regexp_extract_all(name, F.lit(_WORD), 0) for name in ("full_name", "street")})
     full_name, name, street = F.col("full_name"), F.col("name"), F.col("street")
     has_title = F.lower(F.get(full_name, 0)).isin(*_TITLES)
@@ -115,7 +123,8 @@ def _stored_parts(stored: DataFrame) -> DataFrame:
         F.when(has_number, _term("street", F.slice(street, 2, F.size(street)))),
     )
     sized = (F.struct(head.alias("head"), length.alias("length")) for head, length in heads)
-    return named.select(F.array(*sized).alias("heads"), F.array(*terms).alias("terms"))
+    openers = F.array(*(_opener(F.get(term, 0)) for term in (full_name, name, street)))
+    return named.select(openers.alias("openers"), F.array(*sized).alias("heads"), F.array(*terms).alias("terms"))
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
@@ -130,7 +139,7 @@ def _bare(word: Column | str) -> Column:
     return F.rtrim(word, F.lit(_MARKS))
 
 
-def _stretches(texts: DataFrame, heads: Lookup) -> DataFrame:
+def _stretches(texts: DataFrame, openers: Lookup, heads: Lookup) -> DataFrame:
     """Every run of words that begins like a stored term and is as long, with the `terms` to look up for it."""
     word, following = F.col("word"), F.col("following")
     pairs = _with_words(texts).select(
@@ -143,7 +152,9 @@ def _stretches(texts: DataFrame, heads: Lookup) -> DataFrame:
         (F.when(following.rlike(_NAME_START), _term("title", _bare(word))), 1),
     )
     placed = F.array(*(F.struct(head.alias("head"), (F.col("pos") + step).alias("place")) for head, step in openings))
-    starts = pairs.select(*_TEXT, "pos", "col.*").select(*_TEXT, F.inline(placed)).dropna(subset="head")
+    # Most words begin no term, which one hash shows. Only the others are tried in all four ways.
+    hopeful = openers.sift(pairs.select(*_TEXT, "pos", "col.*").withColumn("opener", _opener(_bare(word))), ["opener"])
+    starts = hopeful.select(*_TEXT, F.inline(placed)).dropna(subset="head")
     found = lookup_join(starts, heads, ["head"], [*_RECORD, "place"], costly=True)
     spans = Lookup.of(found.select(*_TEXT, F.struct("place", "length").alias("span")).distinct())
 
