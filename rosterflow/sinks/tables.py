@@ -120,6 +120,10 @@ class BatchTable:
         """The folders that make up the table, or made it up before the given batch."""
         return [self._path(write) for write in self._current(before)]
 
+    def size_bytes(self, before: int | None = None) -> int:
+        """The size of the files in those `folders`."""
+        return sum(self._folder.child_bytes(write.name) for write in self._current(before))
+
     def read(self, before: int | None = None, only: Transform | None = None) -> DataFrame:
         """The table, or the table as it was before the given batch.
 

@@ -1,5 +1,6 @@
 """Counting a message once, however often and however late the topic delivers it again."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,9 @@ from rosterflow.streaming.runner import BatchWriter, Watcher, run_stream
 _BLOCK = record(msg_partition=LONG, msg_offset=LONG, bits=LONG)
 _OFFSETS_PER_BLOCK = 64
 
+# Reading this much of bitmaps costs less than the job that finds out which of them a batch needs.
+FEW_BITMAP_BYTES = 1 << 18
+
 
 def run_once_per_message(
     deliveries: DataFrame, write_batch: BatchWriter, config: Config, name: str, watch: Watcher | None = None
@@ -31,7 +35,7 @@ def run_once_per_message(
 
     if config.topic.may_repeat:
         seen = seen_offsets(deliveries.sparkSession, config, name)
-        run_stream(deliveries, partial(_write_unseen, seen, write_cached), config, name, watch=watch)
+        run_stream(deliveries, partial(_write_unseen, seen, write_batch), config, name, watch=watch)
     else:
         run_stream(deliveries, write_cached, config, name, watch=watch)
 
@@ -46,13 +50,22 @@ def seen_offsets(spark: SparkSession, config: Config, name: str) -> BatchTable:
 
 
 def _write_unseen(seen: BatchTable, write_batch: BatchWriter, batch: DataFrame, batch_id: int) -> None:
-    """A batch reads only the bitmaps in its own span of offsets, as they were before it, so its replay is the same."""
-    blocks = batch.select("msg_partition", _block().alias("msg_offset"), _bit().alias("bits")).dropna()
-    with cached(batch, lazily=True):
-        earlier = seen.read_unmerged(batch_id).where(within_span_of(blocks)).toDF("_partition", "_block", "_bits")
+    """A batch reads the bitmaps as they were before it, so its replay is the same. Of many, it reads only its span."""
+    earlier = seen.read_unmerged(batch_id)
+    with ExitStack() as caches:
+        if seen.size_bytes(batch_id) > FEW_BITMAP_BYTES:
+            caches.enter_context(cached(batch, lazily=True))
+            earlier = earlier.where(within_span_of(_bitmaps(batch)))
         is_own_block = (F.col("msg_partition") == F.col("_partition")) & (_block() == F.col("_block"))
-        unseen = batch.join(earlier, is_own_block & (F.col("_bits").bitwiseAND(_bit()) != 0), "anti").distinct()
-        run_together(batch.sparkSession, partial(write_batch, unseen, batch_id), partial(seen.append, blocks, batch_id))
+        is_seen = is_own_block & (F.col("_bits").bitwiseAND(_bit()) != 0)
+        unseen = batch.join(earlier.toDF("_partition", "_block", "_bits"), is_seen, "anti").distinct()
+        caches.enter_context(cached(unseen))
+        mark_seen = partial(seen.append, _bitmaps(unseen), batch_id)
+        run_together(batch.sparkSession, partial(write_batch, unseen, batch_id), mark_seen)
+
+
+def _bitmaps(messages: DataFrame) -> DataFrame:
+    return messages.select("msg_partition", _block().alias("msg_offset"), _bit().alias("bits")).dropna()
 
 
 def _block() -> Column:

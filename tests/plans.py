@@ -18,7 +18,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has the `rows_read` from files or caches and the `rows_shuffled` by its tasks."""
+    """After the block, the counter has the `rows_read` from files or caches, `rows_shuffled` and `bytes_shuffled`."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
 
     def stages_after(stage_id: int) -> Iterator:
@@ -32,6 +32,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     yield work
     for stage in stages_after(last_before):
         work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+        work.update(bytes_shuffled=stage.shuffleWriteBytes())
 
 
 def record_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:

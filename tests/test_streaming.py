@@ -166,7 +166,11 @@ def test_a_message_delivered_again_after_a_restart_counts_once(spark, topic, liv
     assert tuples(keep_collections(spark, live), "n") == [(2,)] * 3
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_remembered_in_blocks(spark, topic, live):
+@pytest.mark.parametrize("few_bytes", [repeats.FEW_BITMAP_BYTES, 0], ids=["all bitmaps", "own span"])
+def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_remembered_in_blocks(
+    spark, topic, live, monkeypatch, few_bytes
+):
+    monkeypatch.setattr(repeats, "FEW_BITMAP_BYTES", few_bytes)
     others = [message(2**60 + offset, None, 0, partition) for offset in range(640) for partition in (0, 1)]
     topic.send(*[message(-1, None)] * 50_000, *others[::2])
     topic.send(message(-1, None), *others)
@@ -177,6 +181,19 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_remembered_in_block
     assert repeats.seen_offsets(spark, live, "flood").read().count() == 21
 
 
+def test_of_many_bitmaps_a_batch_reads_only_those_in_its_span(spark, topic, live):
+    def run() -> None:
+        repeats.run_once_per_message(topic.source.stream(spark), lambda new, _: counts.append(new.count()), live, "far")
+
+    counts, scattered = [], Random(0).sample(range(2**60), 40_000)
+    topic.send(*(message(offset, None, 0) for offset in scattered))
+    run()
+    topic.send(message(2**61, None, 0))
+    with work_done(spark) as work:
+        run()
+    assert counts == [len(scattered), 1] and work["rows_read"] < 100
+
+
 def test_a_broker_needs_no_record_of_seen_offsets(spark, topic, live, out):
     topic.send(message(1, None))
     from_broker = replace(live, topic=KafkaTopic("broker.example:9092"))
