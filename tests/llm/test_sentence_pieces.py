@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -38,6 +39,22 @@ def all_segmentations(model: bytes, processor: SentencePieceProcessor, text: str
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
+def unigram_model(scores: dict[str, float], squeezes_spaces: bool = False) -> bytes:
+    """The file of a made-up unigram model with byte fallback, written field by field as a protocol buffer."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(name: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, name.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(name, score, normal) for name, score in scores.items()]
+    byte_fallback, normalizer = field(2, bytes.fromhex("980201")), field(3, bytes([4 << 3, squeezes_spaces]))
+    return b"".join([*pieces, byte_fallback, normalizer])
+
+
 def drawn(model: bytes, text: str, seeds: int, k: int):
     return Search(pa.array([text] * seeds), np.arange(seeds), load_pieces(model), ALPHA, k).run()
 
@@ -50,6 +67,22 @@ def test_asking_for_more_than_there_are_gives_each_segmentation_once(model, proc
     assert log_inclusion(samples[0].log_probs, thresholds) == 0
 
 
+def test_a_unigram_model_gives_the_segmentations_and_chances_of_its_own_scores():
+    model = unigram_model({"▁": -1.5, "a": -2.25, "b": -2.5, "▁a": -1.75, "ab": -3.0, "ba": -4.5, "▁ab": -3.25})
+    processor, text = SentencePieceProcessor(model_proto=model), "abab é aba"
+    paths = map(tuple, processor.nbest_encode_as_ids(text, 500))
+    weights = {ids: math.exp(ALPHA * sum(map(processor.get_score, ids))) for ids in paths}
+    samples, _ = drawn(model, text, 1, len(weights) + 3)
+    found = {tuple(sample.ids.values): math.exp(sample.log_probs[0]) for sample in samples if len(sample.texts)}
+    assert 1 < len(weights) < 500
+    assert found == pytest.approx({ids: weight / sum(weights.values()) for ids, weight in weights.items()})
+
+
+def test_a_model_that_changes_the_text_is_refused():
+    with pytest.raises(ValueError, match="change nothing else"):
+        load_pieces(unigram_model({"▁": -1.5}, squeezes_spaces=True))
+
+
 def test_the_first_two_draws_follow_sampling_without_replacement(model, processor):
     exact, seeds = all_segmentations(model, processor, "in there"), 20_000
     second = {ids: sum(q * p / (1 - q) for other, q in exact.items() if other != ids) for ids, p in exact.items()}
