@@ -216,7 +216,9 @@ class _Search:
     def _confirmed(self, entries: DataFrame, across_sides: bool) -> DataFrame:
         """Each entry's `label` after merging along the confirmed links of its tile, and whether the first shares it."""
         documents = F.sort_array(F.collect_list(F.struct("side", "node", "label", "sketch", "text")))
-        tiles = entries.groupBy("cluster", "tile", "blocks").agg(documents).drop("cluster", "tile")
+        # With the cluster as a key of its own, Spark would leave all its tiles where an earlier join on it put them.
+        keyed = entries.withColumn("tile", F.struct("cluster", "tile"))
+        tiles = keyed.groupBy("tile", "blocks").agg(documents).drop("tile")
         merge = partial(_merge_tiles, self.similarity, across_sides)
         return map_batches(tiles, merge, "blocks long, node long, label long, anchored boolean")
 
