@@ -15,7 +15,7 @@ from rosterflow.llm.expressions import let, merged_spans
 from rosterflow.llm.identifiers import RULES, SECRET, candidates, may_hold_identifiers, rule_spans
 from rosterflow.llm.scratch import Scratch
 from rosterflow.llm.tables import document_key, keyed_rows, text_hash, whole_text
-from rosterflow.operators.joins import Lookup, lookup_join
+from rosterflow.operators.joins import Lookup, lookup_join, split_by_keys
 from rosterflow.session import materialize
 
 IDENTIFIER = "identifier"
@@ -72,16 +72,20 @@ def redact_personal_data(
 ) -> DataFrame:
     """All rows and columns of `docs`, with every span of `find_personal_data` replaced, as in `[EMAIL]`.
 
-    Overlapping spans become one placeholder, that of the first. A null text stays null. Only texts
-    with a digit or an @ are shuffled to meet their spans.
+    Overlapping spans become one placeholder, that of the first. A null text stays null. The rules are
+    applied where a text lies, so only the texts with a credential or a discovered value, and the others
+    that a filter of their keys lets through, are shuffled to meet their spans.
     """
-    found = find_personal_data(docs, seeds, settings).where(F.size("spans") > 0)
-    spans = found.select(document_key(), "spans").distinct()
-    is_suspect = may_hold_identifiers(whole_text())
-    joined = keyed_rows(docs.where(is_suspect)).join(spans, "key", "left")
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_redacted(F.col("row.text"), F.col("spans")))
-    redacted = joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-    return redacted.union(docs.where(~is_suspect))
+    found = find_personal_data(docs, seeds, settings)
+    beyond_rules = found.where(F.exists("spans", lambda span: span["kind"].isin(SECRET, IDENTIFIER)))
+    listed = beyond_rules.select(document_key(), "spans")
+    cleared, doubtful = split_by_keys(keyed_rows(docs), listed, ["key"])
+    rows = cleared.unionByName(doubtful.join(listed.distinct(), "key", "left"), allowMissingColumns=True)
+
+    text = F.col("row.text")
+    own_spans = F.coalesce("spans", F.when(may_hold_identifiers(text), rule_spans(text)))
+    redacted = let(own_spans, lambda spans: F.when(F.size(spans) > 0, _redacted(text, spans)).otherwise(text))
+    return rows.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 
 def _added_values(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrapping, scratch: Scratch) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from rosterflow.llm.jobs import personal_data_spans
 from rosterflow.llm.personal_data import Bootstrapping, find_personal_data, redact_personal_data
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, by_id, documents, frame, prose, table_rows, with_clashing_columns
+from tests.plans import work_done
 
 RULE_KINDS = ["email", "ip", "card", "phone"]
 
@@ -104,5 +105,22 @@ def test_redaction_keeps_every_row_and_column(spark):
     assert found == sorted([(text, "mine", "mine") for text in cases.values()] * 2, key=repr)
 
 
+def test_discovered_values_are_redacted_beside_those_of_the_rules(spark, either_join):
+    texts = ["ring me on 555-0100 or ann@example.org", *bootstrap_corpus()]
+    found = by_id(redact_personal_data(documents(spark, texts)))
+    assert found[0].text == "ring me on [IDENTIFIER] or [EMAIL]"
+    assert len(found) == len(texts) and not any("555-" in row.text or "+44" in row.text for row in found.values())
+
+
+def test_texts_that_the_rules_alone_redact_are_not_shuffled(spark, either_join):
+    stories = [prose(n, 2000) for n in range(100)]
+    docs = documents(spark, [f"{story} 1999 ann@example.org" for story in stories] + ["password=hunter2x"])
+    with work_done(spark) as work:
+        found = by_id(redact_personal_data(docs))
+    *redacted, credential = (found[n].text for n in sorted(found))
+    assert redacted == [f"{story} 1999 [EMAIL]" for story in stories] and credential == "password=[SECRET]"
+    assert work["bytes_shuffled"] < sum(map(len, stories)) / 10
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert redact_personal_data(documents(spark, [])).collect() == []
