@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_FORM_OR_CONTENT = re.compile(r"<(?:(?P<form>form)|/form|(?P<content>article|h1))[\s>]", re.ASCII | re.IGNORECASE)
 
 
 class Token(NamedTuple):
@@ -69,14 +70,14 @@ class Page:
     @classmethod
     def parse(cls, source: str) -> "Page":
         """Read a whole page."""
-        page, position = cls(), 0
+        page, position, wrapper = cls(), 0, _wrapping_form(source)
         for match in _MARKUP.finditer(source):
             page._add_text(source[position : match.start()])
             position = match.end()
             if match["end"]:
                 page._end_element(match["name"].lower())
             elif match["name"]:
-                page._start_element(match["name"].lower(), match["attributes"])
+                page._start_element(match["name"].lower(), match["attributes"], match.start() == wrapper)
         page._add_text(source[position:])
         return page
 
@@ -106,14 +107,14 @@ class Page:
         if not is_hidden:
             self.tokens.append(Token(name if is_block or name == "a" else "inline"))
 
-    def _start_element(self, name: str, attributes: str) -> None:
+    def _start_element(self, name: str, attributes: str, wraps_page: bool) -> None:
         innermost = self._open[-1].name
         ends_paragraph = innermost == "p" and name != "br" and (name in LAYOUT_TAGS or name in _TEXT_TAGS)
         if ends_paragraph or (innermost == name and name in _SELF_ENDING_TAGS):
             self._end_element(innermost)
         # A form or an unclosed menu may wrap the whole page, so `main` is never hidden.
         is_hidden = name not in ("html", "body", "main") and (
-            self._open[-1].is_hidden or self._is_furniture(name, attributes)
+            self._open[-1].is_hidden or self._is_furniture("div" if wraps_page else name, attributes)
         )
         self._add_tag(name, is_hidden)
         if name in _VOID_TAGS or (is_hidden and attributes.endswith("/")):
@@ -144,3 +145,13 @@ class Page:
         # An article's own header holds its headline.
         is_in_article = self._depths["article"] or self._depths["main"] or words & _ARTICLE_WORDS
         return "header" in {name, *words} and not is_in_article
+
+
+def _wrapping_form(source: str) -> int | None:
+    """Where a form begins that holds all articles and headlines. Some site builders put one around every page."""
+    tags = list(_FORM_OR_CONTENT.finditer(source))
+    content = [at for at, tag in enumerate(tags) if tag["content"]]
+    if not content or content[0] == 0 or content[-1] - content[0] >= len(content):
+        return None
+    opener = tags[content[0] - 1]
+    return opener.start() if opener["form"] else None

@@ -31,6 +31,11 @@ CASES = {
     f'<header>{prose(5, 30)}</header><div class="has-sidebar"><p>{STORY}</p><aside>{prose(6, 50)}</aside></div>': STORY,
     f'<p class="site-header">{prose(5, 30)}</p><h1 class="post-header">Hi</h1><p>{STORY}': f"Hi\n{STORY}",
     f"<form><input><main><p>{STORY}</main><button>Send</button></form>": STORY,
+    f"<form><nav>Home</nav><article><p>{STORY}</article><button>Send</button></form>": STORY,
+    f'<FORM id="page"><div class="menu">Home</div><div><H1>Hi</H1><p>{STORY}</div>': f"Hi\n{STORY}",
+    f"<form><h1>Sign up</h1>{prose(8, 60)}</form><div><h1>Hi</h1><p>{STORY}</div>": f"Hi\n{STORY}",
+    f'<form class="newsletter"><h1>Sign up</h1>{prose(8, 60)}</form><p>{STORY}': STORY,
+    f"<form>{prose(8, 60)}</form>": "",
     f'<p class="advert">Buy<p>{STORY}<p hidden>unseen': STORY,
     f"<article><p>Short.</p></article><div><div>{prose(7, 80)}</div></div>": "Short.",
     f"<div><a href=/>Home</a></div><div><p>{STORY}</p><ul><li>one<li>two</ul></div><div>Imprint</div>": (
