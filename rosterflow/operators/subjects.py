@@ -41,9 +41,9 @@ def erasure_requests(requests: DataFrame) -> DataFrame:
     return requests_of_kind(requests, "erase").withColumnRenamed("requested_at", "erase_until")
 
 
-def latest_erasures(erased: DataFrame) -> DataFrame:
-    """Of each subject's `ERASURE` rows the one that covers the most."""
-    return erased.groupBy("subject_email").agg(F.max("erase_until").alias("erase_until"))
+def latest_erasures(erased: DataFrame, *figures: Column) -> DataFrame:
+    """Of each subject's `ERASURE` rows the one that covers the most, with any further aggregates in `figures`."""
+    return erased.groupBy("subject_email").agg(F.max("erase_until").alias("erase_until"), *figures)
 
 
 def erased_messages(messages: DataFrame, erased: DataFrame) -> DataFrame:

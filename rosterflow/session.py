@@ -61,6 +61,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of `rows`, which runs no job. Where it knows none, it is huge."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks are meant to run at once. A cluster may not have started all its executors yet."""
     cores = spark.sparkContext.defaultParallelism

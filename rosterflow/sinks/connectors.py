@@ -45,7 +45,7 @@ class ServingTable(ABC):
         A database refuses the empty key. All rows of a call get one write time, later than any before,
         so each replaces its predecessor whole.
         """
-        with cached(conform(changes, _CHANGE)) as rows:
+        with cached(conform(changes, _CHANGE), lazily=True) as rows:
             refused = rows.where(F.col("email") == "").count()
             values = {name: F.when(~F.col("deleted"), F.col(name)) for name in VALUE_COLUMNS}
             now = F.lit(time.time_ns() // 1000)

@@ -1,15 +1,15 @@
 """The profile store: the latest flat profile of every email."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import subject_of
+from rosterflow.operators.frames import stack
 from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.subjects import ERASURE, is_erased, latest_erasures
-from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, LONG, POSITION, TIME, VALUE_COLUMNS, record
+from rosterflow.schemas import FLAT_COLUMNS, FLAT_PROFILE, LONG, POSITION, TIME, VALUE_COLUMNS, conform, record
 from rosterflow.sinks.tables import BatchTable, Transform
 
 STORED_COLUMNS = (*FLAT_COLUMNS, "written_at")
@@ -31,9 +31,8 @@ class ProfileStore:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, indexed: bool = False) -> None:
-        newest = partial(greatest_per_key, keys=["email"], order=VERSION)
         index = subject_of("email") if indexed else None
-        self.table = BatchTable(spark, f"{out_dir}/profiles", _ROW, newest, keys=["email"], index=index)
+        self.table = BatchTable(spark, f"{out_dir}/profiles", _ROW, _newest, keys=["email"], index=index)
         self.erasures = BatchTable(spark, f"{out_dir}/erasures", ERASURE, latest_erasures)
 
     def seed(self, stored: DataFrame) -> None:
@@ -60,16 +59,24 @@ class ProfileStore:
         """A filter for `read` that keeps the profiles of each `subject` in `wanted`, and few others."""
         return self.table.matching(wanted, subject)
 
-    def current_state(self, wanted: DataFrame, subject: Column) -> DataFrame:
-        """The winning row of every email of each `subject` in `wanted`, and whether it is `deleted` by an erasure."""
-        rows = self.table.read(only=self.matching(wanted, subject))
-        own = rows.join(wanted.select(subject.alias("_subject")).distinct(), _is_subject("_subject"), "semi")
-        marked = own.join(self.erasures.read(), is_erased("written_at"), "left")
-        return marked.select(*FLAT_COLUMNS, F.col("erase_until").isNotNull().alias("deleted"))
+    def current_state(self, wanted: DataFrame, subject: Column, pending: DataFrame | None = None) -> DataFrame:
+        """The winning row of every email of each `subject` in `wanted`, and whether it is `deleted` by an erasure.
 
-    def upsert(self, profiles: DataFrame, batch_id: int | None = None) -> None:
-        """Store flat profiles that carry their message's time and position, in a stream under its `batch_id`."""
-        self.table.append(profiles.withColumnRenamed("msg_ts", "written_at"), batch_id)
+        `pending` are the `newest_rows` of an `upsert` that is still to come, which saves reading them back after it.
+        """
+        rows = self.table.read(only=self.matching(wanted, subject), pending=pending)
+        # Subjects meet their erasures first, so the wide rows take part in one join only.
+        subjects = wanted.select(F.coalesce(subject, F.lit("")).alias("subject_email"), F.lit(True).alias("is_wanted"))
+        limits = latest_erasures(stack(subjects, self.erasures.read_unmerged()), F.max("is_wanted").alias("is_wanted"))
+        own = rows.join(limits.where("is_wanted"), _is_subject("subject_email"))
+        return own.select(*FLAT_COLUMNS, F.coalesce(is_erased("written_at"), F.lit(False)).alias("deleted"))
+
+    def upsert(self, profiles: DataFrame, batch_id: int | None = None, is_merged: bool = False) -> None:
+        """Store flat profiles that carry their message's time and position, in a stream under its `batch_id`.
+
+        `is_merged` promises one row per email, as `newest_rows` gives them.
+        """
+        self.table.append(profiles.withColumnRenamed("msg_ts", "written_at"), batch_id, is_merged)
 
     def erased(self, rows: DataFrame) -> DataFrame:
         """Those of the store's `rows`, current or overwritten, that an erasure covers."""
@@ -93,6 +100,15 @@ class ProfileStore:
         return self.table.replaced_folders()
 
 
+def newest_rows(profiles: DataFrame) -> DataFrame:
+    """Each email's latest message among flat `profiles`, as a row of the store."""
+    return _newest(conform(profiles.withColumnRenamed("msg_ts", "written_at"), _ROW))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, ["email"], VERSION)
+
+
 def _is_subject(column: str) -> Column:
-    """A blank email has no subject, but is a key of the store all the same."""
-    return subject_of("email").eqNullSafe(F.col(column))
+    """A blank email has no subject, but is a key of the store all the same. It goes by the empty text."""
+    return F.coalesce(subject_of("email"), F.lit("")) == F.col(column)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from rosterflow.operators.joins import Lookup, possible_matches, split_by_keys, without_keys
 from rosterflow.schemas import LONG, conform, record
-from rosterflow.session import run_together
+from rosterflow.session import estimated_bytes, run_together, shuffle_partitions
 from rosterflow.sinks.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -38,6 +38,9 @@ LARGE_BASE_BYTES = 64 << 20
 MAX_POINT_LOOKUPS = 256
 ROWS_PER_INDEXED_PAGE = 1000
 
+# An indexed table isn't cut into smaller ranges than this, the least that Spark leaves in a shuffle partition.
+MIN_RANGE_BYTES = 1 << 20
+
 _folders_of_this_run: set[str] = set()
 
 _WRITE_NAME = re.compile(r"write_(\d+)(?:_batches_(-?\d+)_to_(-?\d+))?")
@@ -124,10 +127,13 @@ class BatchTable:
         """The size of the files in those `folders`."""
         return sum(self._folder.child_bytes(write.name) for write in self._current(before))
 
-    def read(self, before: int | None = None, only: Transform | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, only: Transform | None = None, pending: DataFrame | None = None
+    ) -> DataFrame:
         """The table, or the table as it was before the given batch.
 
         `only` picks the keys of interest, so that the others are never shuffled for merging.
+        `pending` rows count as if they had been appended, so their writer needn't read them back.
         """
 
         def load(writes: list[_Write]) -> DataFrame:
@@ -135,6 +141,8 @@ class BatchTable:
             return (only(rows) if only else rows).drop("key_hash")
 
         current = self._current(before)
+        if pending is not None:
+            return self._merge(load(current).unionByName(conform(pending, self._schema)))
         if len(current) < 2:
             return load(current)
         base = self._large_base(current)
@@ -247,8 +255,15 @@ class BatchTable:
         return base if sizes[base] >= max(LARGE_BASE_BYTES, sum(sizes.values()) / 2) else None
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        """Give each file of a large write its own range of the index, so that a key is looked for in one of them."""
-        return rows if self._index is None else rows.repartitionByRange(F.xxhash64(self._index))
+        """Give each file of a large write its own range of the index, so that a key is looked for in one of them.
+
+        Hashes are spread evenly, so the ranges are of equal width. Sampling for bounds would compute `rows` twice.
+        """
+        if self._index is None:
+            return rows
+        ranges = min(1 + estimated_bytes(rows) // MIN_RANGE_BYTES, shuffle_partitions(self._spark))
+        own_range = F.width_bucket(F.xxhash64(self._index), F.lit(-(2.0**63)), F.lit(2.0**63), ranges) - 1
+        return rows.repartitionById(ranges, own_range.cast("int"))
 
     def _current(self, before: int | None = None) -> list[_Write]:
         current: list[_Write] = []

@@ -15,10 +15,10 @@ from rosterflow.operators.profiles import rejects, screen
 from rosterflow.operators.subjects import erased_messages, erasure_requests
 from rosterflow.plans.ingest.producer import publish_fetched
 from rosterflow.schemas import POSITION
-from rosterflow.session import output_folder, run_together
+from rosterflow.session import cached, output_folder, run_together
 from rosterflow.sinks.collections import Collections, Dashboard
 from rosterflow.sinks.connectors import FolderCollections, FolderProfiles, ServingTable
-from rosterflow.sinks.profile_store import ProfileStore
+from rosterflow.sinks.profile_store import ProfileStore, newest_rows
 from rosterflow.sinks.quarantine import quarantine_table
 from rosterflow.sinks.tables import delete_together
 from rosterflow.sources.tables import read_checked
@@ -100,13 +100,19 @@ class Outputs:
 
     def _write_store(self, batch: DataFrame, batch_id: int) -> None:
         """The serving tables get the store's own winners, so they settle late messages and ties as it does."""
-        subject = subject_of("email")
-        self.store.upsert(batch.where("accepted"), batch_id)
+        profiles, subject = batch.where("accepted"), subject_of("email")
         if self._config.requests:
             self.store.erasures.append(batch.dropna(subset="subject_email"), batch_id)
             subject = F.coalesce("subject_email", subject)
-        for table in self._serving_tables:
-            self._attempt(type(table).__name__, partial(table.apply, self.store.current_state(batch, subject)))
+        if not self._serving_tables:
+            self.store.upsert(profiles, batch_id)
+            return
+        with cached(newest_rows(profiles), lazily=True) as newest:
+            # Planned before the upsert, so that the batch's rows come from the cache and not from their new folder.
+            changes = self.store.current_state(batch, subject, pending=newest)
+            self.store.upsert(newest, batch_id, is_merged=True)
+            for table in self._serving_tables:
+                self._attempt(type(table).__name__, partial(table.apply, changes))
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.agg(F.count("accepted").alias("messages"), F.count_if(~F.col("accepted")).alias("rejected"))

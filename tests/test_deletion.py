@@ -18,9 +18,9 @@ from rosterflow.sinks.tables import StaleFoldersRemain, publish_without, read_pu
 from rosterflow.sources.topic import FolderTopic
 from rosterflow.streaming.changes import stream_profile_changes
 from rosterflow.streaming.erasure import stream_erasure_filter
-from rosterflow.streaming.main import main_stream_erasure, run_main_stream
+from rosterflow.streaming.main import Outputs, main_stream_erasure, run_main_stream
 from rosterflow.streaming.store import stream_new_users
-from tests.builders import add_segment, at, batch_end, log_file, message, profile, request, stored, write_tables
+from tests.builders import add_segment, at, batch_end, log_file, message, profile, request, stored, table, write_tables
 from tests.compare import assert_matches_sql, everything_in, tuples
 
 DAY = 86_400
@@ -125,6 +125,30 @@ def test_an_erasure_takes_effect_in_its_own_batch_long_before_a_purge(spark, tmp
     assert outputs.store.read().isEmpty() and tuples(outputs.rejected(), "msg_offset") == [(3,)]
 
 
+def test_the_serving_table_follows_the_store_through_late_repeated_and_blank_emails(spark, tmp_path):
+    emails = ["newer", "tie", " ", "", "Gone", "back"]
+    rows = [message(number, profile(email=email), 50) for number, email in enumerate(emails)]
+    add_segment(tmp_path / "topic", [*rows, *rows, message(8, None), message(9, profile(email=None))])
+    add_segment(tmp_path / "topic", [rows[1], message(10, profile(email="tie", nat="XB"), 49)])
+    limits = [("gone", 50), ("gone", 10), ("back", 49), ("idle", 0), (" ", 99), (None, 99)]
+    erasures = [request(number, "erase", *limit) for number, limit in enumerate(limits)]
+    add_segment(tmp_path / "requests", erasures, "subject_requests")
+    served = FolderProfiles(f"{tmp_path}/served")
+    config = Config(
+        FolderTopic(f"{tmp_path}/topic", 1),
+        f"{tmp_path}/out",
+        f"{tmp_path}/progress",
+        requests=FolderTopic(f"{tmp_path}/requests", 1, "subject_requests"),
+        mirrors=(served,),
+    )
+    before = [stored("newer", 51), stored("tie", 50), stored(" gone"), stored("IDLE"), stored("back"), stored("  ")]
+    Outputs(spark, config).seed(table(spark, "stored_profiles", before))
+    outputs = run_main_stream(spark, config)
+    kept = {(" ", "XA"), ("  ", None), ("back", "XA"), ("newer", None), ("tie", "XA")}
+    assert set(tuples(served.read(spark), "email", "nat")) == kept
+    assert set(tuples(outputs.store.read(), "email", "nat")) == kept | {("", "XA")}
+
+
 def test_the_tables_that_the_streams_left_are_purged_once(spark, small_data, tmp_path):
     stream_profile_changes(spark, small_data, str(tmp_path))
     stream_new_users(spark, small_data, str(tmp_path))

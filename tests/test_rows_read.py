@@ -1,18 +1,23 @@
 """What jobs and micro-batches read when the tables around them grow, by the tasks' own counts."""
 
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rosterflow.config import Config
 from rosterflow.plans.monitoring.progress import consumer_lag
 from rosterflow.plans.privacy.retention import retention_purge
 from rosterflow.sinks import tables
-from rosterflow.sources.tables import table_path
+from rosterflow.sinks.connectors import FolderProfiles
+from rosterflow.sinks.profile_store import ProfileStore
+from rosterflow.sources.tables import read_table, table_path
 from rosterflow.sources.topic import FolderTopic
 from rosterflow.streaming import runner
 from rosterflow.streaming.changes import keep_changes
 from rosterflow.streaming.erasure import keep_erased_out
+from rosterflow.streaming.main import run_main_stream
 from rosterflow.streaming.resume import stream_resume
 from rosterflow.streaming.store import keep_new_users, keep_user_totals
 from tests.builders import add_segment, batch_end, message, profile, request, stored, table, write_tables
@@ -37,6 +42,20 @@ def archive(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def batch_work(spark, monkeypatch) -> list[Counter]:
+    """A list that receives the `work_done` by each micro-batch."""
+    write, works = runner._BatchCounter.write, []
+
+    def write_measured(counter, batch, batch_id):
+        with work_done(spark) as work:
+            write(counter, batch, batch_id)
+        works.append(work)
+
+    monkeypatch.setattr(runner._BatchCounter, "write", write_measured)
+    return works
+
+
 def test_a_resumed_reader_skips_the_committed_files(spark, archive):
     with work_done(spark) as work:
         assert len(stream_resume(spark, archive).collect()) == PENDING
@@ -75,3 +94,22 @@ def test_a_small_batch_reads_no_more_from_tables_ten_times_the_size(spark, tmp_p
         assert tuples(keep(spark, config, *others).limit(1))
     _, beside_small, _, beside_large = rows_read
     assert beside_large < 1.5 * beside_small and beside_large < 2000
+
+
+def test_an_indexed_store_is_cut_into_even_ranges_in_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_RANGE_BYTES", 1000, raising=False)
+    data = write_tables(tmp_path / "data", stored_profiles=[stored(f"user{number}") for number in range(4000)])
+    with work_done(spark) as work:
+        ProfileStore(spark, f"{tmp_path}/out", indexed=True).seed(read_table(spark, data, "stored_profiles"))
+    assert work["rows_read"] == 4000
+    files = [pq.read_table(file)["key_hash"].to_pylist() for file in sorted(tmp_path.glob("out/profiles/*/part-*"))]
+    hashes = [value for file in files for value in file]
+    assert hashes == sorted(hashes) and len(files) > 1 and max(map(len, files)) < 1.25 * 4000 / len(files)
+
+
+def test_a_batch_is_served_without_reading_it_back_from_the_store(spark, tmp_path, batch_work):
+    add_segment(tmp_path / "topic", [message(number, profile(email=f"user{number}")) for number in range(1000)])
+    served = FolderProfiles(f"{tmp_path}/served")
+    config = Config(FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/out", f"{tmp_path}/progress", mirrors=(served,))
+    run_main_stream(spark, config)
+    assert served.read(spark).count() == 1000 and batch_work[0]["rows_read"] < 1500
