@@ -52,6 +52,15 @@ def by_send_order(key: str) -> Ordering:
     return Ordering([key], SEND_ORDER, [burst, period_number(F.col("msg_ts"), TIME_PER_BLOCK)])
 
 
+def uncut_unless_busy(rows: DataFrame, ordering: Ordering) -> Ordering:
+    """`ordering`, without its blocks if no key has more `rows` than one block may hold.
+
+    Every cut costs a shuffle of whole rows, while this count shuffles only keys. It reads `rows`, so cache them.
+    """
+    busy = rows.groupBy(*ordering.keys).count().where(F.col("count") > NUMBERS_PER_BLOCK)
+    return ordering if busy.take(1) else replace(ordering, blocks=[])
+
+
 def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Add `previous`: a struct of the `columns` of the row just before, null for a key's first row.
 

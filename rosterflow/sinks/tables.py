@@ -163,6 +163,8 @@ class BatchTable:
         touch most pages anyway, and shares the cost of one scan among its rows.
         """
         hashes = wanted.select(F.xxhash64(key)).distinct().take(MAX_POINT_LOOKUPS + 1)
+        if not hashes:
+            return lambda rows: rows.where(F.lit(False))
         if len(hashes) > MAX_POINT_LOOKUPS:
             return lambda rows: possible_matches(rows, self._index, wanted, key)
         # Parquet's page index can use equalities, but not a long `in`. Files written without the index have no hash.

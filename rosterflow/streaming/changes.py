@@ -10,7 +10,7 @@ from rosterflow.config import Config, replay_config
 from rosterflow.operators.frames import stack
 from rosterflow.operators.keyed import greatest_per_key
 from rosterflow.operators.profiles import accepted_deliveries
-from rosterflow.operators.sequences import by_send_order, with_previous
+from rosterflow.operators.sequences import Ordering, by_send_order, uncut_unless_busy, with_previous
 from rosterflow.schemas import (
     FLAT_COLUMNS,
     FLAT_PROFILE,
@@ -61,16 +61,17 @@ class ChangeFeed:
     def _write_changes(self, batch: DataFrame, batch_id: int) -> None:
         email, is_later = F.col("email"), F.struct(*SEND_ORDER) > F.col("earliest")
         senders = batch.groupBy(email).agg(F.min(F.struct(*SEND_ORDER)).alias("earliest"))
-        known = self.last_sent.read(batch_id, self.last_sent.matching(batch, email))
-        with cached(known.join(senders, "email")) as last:
-            neighbours, late = last.where(~is_later), last.where(is_later).select("email", "earliest")
-            if not late.isEmpty():
-                sent = self.history.read(batch_id, self.history.matching(late, email)).join(late, "email")
-                # Of all that was sent before an email's earliest new message, only the last is a neighbour.
-                apart = sent.withColumn("own", F.when(is_later, F.struct(*POSITION)))
-                neighbours = stack(neighbours, greatest_per_key(apart, ["email", "own"], SEND_ORDER))
-            changes = changes_of(batch, batch_id, neighbours.select(*_MESSAGE.names))
-            self.feed.append(changes, batch_id, is_merged=True)
+        of_senders = self.last_sent.matching(batch, email) if self.last_sent.folders(batch_id) else None
+        with cached(self.last_sent.read(batch_id, of_senders).join(senders, "email"), lazily=True) as last:
+            late = last.where(is_later).select("email", "earliest")
+            sent = self.history.read(batch_id, self.history.matching(late, email)).join(late, "email")
+            # Of all that was sent before an email's earliest new message, only the last is a neighbour.
+            apart = sent.withColumn("own", F.when(is_later, F.struct(*POSITION)))
+            around_late = greatest_per_key(apart, ["email", "own"], SEND_ORDER).select(*_MESSAGE.names)
+            with cached(around_late, lazily=True):
+                neighbours = stack(last.where(~is_later).select(*_MESSAGE.names), around_late)
+                ordering = uncut_unless_busy(stack(batch, neighbours), by_send_order("email"))
+                self.feed.append(changes_of(batch, batch_id, neighbours, ordering=ordering), batch_id, is_merged=True)
 
 
 def stream_profile_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,11 +86,11 @@ def keep_changes(spark: SparkSession, config: Config) -> DataFrame:
     return feed.read()
 
 
-def changes_of(batch: DataFrame, batch_id: int, *neighbours: DataFrame) -> DataFrame:
+def changes_of(batch: DataFrame, batch_id: int, *neighbours: DataFrame, ordering: Ordering | None = None) -> DataFrame:
     """The feed's rows for the batch's messages, and the corrected ones of the earlier arrivals that now follow them."""
     earlier = (rows.withColumn("is_new", F.lit(False)) for rows in neighbours)
     messages = stack(batch.withColumn("is_new", F.lit(True)), *earlier)
-    linked = with_previous(messages, by_send_order("email"), [*VALUE_COLUMNS, "msg_ts", "is_new"])
+    linked = with_previous(messages, ordering or by_send_order("email"), [*VALUE_COLUMNS, "msg_ts", "is_new"])
     differences = ", ".join(
         f"if({name} <=> previous.{name}, null,"
         f" ('{name}' as column_name, string(previous.{name}) as old_value, string({name}) as new_value))"

@@ -113,3 +113,10 @@ def test_a_batch_is_served_without_reading_it_back_from_the_store(spark, tmp_pat
     config = Config(FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/out", f"{tmp_path}/progress", mirrors=(served,))
     run_main_stream(spark, config)
     assert served.read(spark).count() == 1000 and batch_work[0]["rows_read"] < 1500
+
+
+def test_the_change_feed_sorts_a_batch_without_a_busy_email_once(spark, tmp_path, batch_work):
+    add_segment(tmp_path / "topic", [message(number, profile(email=f"user{number}")) for number in range(1000)])
+    assert keep_changes(spark, Config(FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/out", f"{tmp_path}/p")).isEmpty()
+    # Once each: dropping repeats, each email's last message, the count of the keys, and the sort.
+    assert batch_work[0]["rows_shuffled"] < 4500

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.config import Config, Schedule, replay_config
+from rosterflow.operators import sequences
 from rosterflow.sinks import collections
 from rosterflow.sinks.collections import Collections
 from rosterflow.sinks.tables import read_published
@@ -42,7 +43,7 @@ from rosterflow.streaming.store import (
 from rosterflow.streaming.windows import keep_reject_alerts, stream_hourly_nationalities, stream_reject_alerts
 from tests.builders import add_segment, at, message, profile, stored, table
 from tests.compare import assert_matches_sql, expected, tuples
-from tests.plans import work_done
+from tests.plans import record_plans, work_done
 
 
 class LiveTopic:
@@ -295,6 +296,21 @@ def test_a_late_message_corrects_the_change_of_its_successor(spark, topic, live)
     assert tuples(keep_changes(spark, live), *shown) == [(3, "XA", "XB")]
 
 
+@pytest.mark.parametrize(("per_block", "cut"), [(100, [False] * 3), (4, [False, False, True])], ids=["calm", "busy"])
+def test_changes_are_alike_whether_or_not_its_history_makes_an_email_busy(
+    spark, topic, live, monkeypatch, per_block, cut
+):
+    monkeypatch.setattr(sequences, "NUMBERS_PER_BLOCK", per_block)
+    plans = record_plans(spark, monkeypatch)
+    sent = [message(n, profile(dob__age=age), 40 * n) for n, age in enumerate([1, None, None, 2, 2])]
+    topic.send(sent[0], *sent[2:], *sent[2:], message(10, profile(email="")))
+    topic.send(message(11, None), message(12, profile(email=None)))
+    topic.send(*sent[:2], message(13, profile(email="", nat="XB")))
+    changes = tuples(keep_changes(spark, live), "msg_offset", "old_value", "new_value")
+    assert sorted(changes) == [(1, "1", None), (3, None, "2"), (13, "XA", "XB")]
+    assert [plan.count("Window [") > 1 for plan in plans if "previous_ts" in plan] == cut
+
+
 def test_a_late_message_joins_two_sessions_across_midnight(spark, topic, live):
     topic.send(message(1, "a", -15), message(2, None, 15))
     assert keep_sessions(spark, live).count() == 2
