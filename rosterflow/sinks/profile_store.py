stream_current_user_totals: go over a batch and the store once

Symptom: Each micro-batch picked every email's latest message twice, for the store and for the totals, and scanned a store of over 64 MB twice to look up its users.
Evidence: On the large input, the batches cached all 300,441 accepted deliveries and went over them five times, although only 201,487 rows were upserted.
Fix: Reduce the batch to its latest rows first and share those between the lookup, the totals and the upsert; a lookup merges what one scan of the store finds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 744 -> 552 s, shuffle 1.03 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 2.92 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 82 -> 72 MB; at 6 GB of input CPU 2385 -> 1739 s, shuffle 6.03 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 41.99 -> 16.59 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 252 -> 143 MB; with hot keys, at 1 GB of input CPU 725 -> 605 s, shuffle 1.03 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 2.96 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 83 -> 72 MB.

@@ -50,7 +50,7 @@ class ProfileStore:
             rows = rows.drop(*(name for name in VALUE_COLUMNS if name not in values))
             return only(rows) if only else rows
 
-        rows = self.table.read(before, pick)
+        rows = self.table.read(before, pick, is_lookup=only is not None)
         if self.erasures.is_new():
             return rows
         return rows.join(self.erasures.read_unmerged(before), is_erased("written_at"), "anti")

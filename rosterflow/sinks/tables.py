@@ -128,11 +128,16 @@ class BatchTable:
         return sum(self._folder.child_bytes(write.name) for write in self._current(before))
 
     def read(
-        self, before: int | None = None, only: Transform | None = None, pending: DataFrame | None = None
+        self,
+        before: int | None = None,
+        only: Transform | None = None,
+        pending: DataFrame | None = None,
+        is_lookup: bool = False,
     ) -> DataFrame:
         """The table, or the table as it was before the given batch.
 
-        `only` picks the keys of interest, so that the others are never shuffled for merging.
+        `only` picks the keys of interest, so that the others are never shuffled for merging. `is_lookup`
+        says that it picks just a batch's keys: merging them all costs less than a second scan of a large base.
         `pending` rows count as if they had been appended, so their writer needn't read them back.
         """
 
@@ -145,7 +150,7 @@ class BatchTable:
             return self._merge(load(current).unionByName(conform(pending, self._schema)))
         if len(current) < 2:
             return load(current)
-        base = self._large_base(current)
+        base = None if is_lookup else self._large_base(current)
         if base is None:
             return self._merge(load(current))
         newer = load([write for write in current if write != base])

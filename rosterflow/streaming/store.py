@@ -13,7 +13,7 @@ from rosterflow.operators.keyed import least_per_key
 from rosterflow.operators.profiles import accepted_deliveries
 from rosterflow.schemas import BYTES, FLAT_COLUMNS, LONG, POSITION, TEXT, TIME, record
 from rosterflow.session import cached, run_together
-from rosterflow.sinks.profile_store import VERSION, ProfileStore
+from rosterflow.sinks.profile_store import VERSION, ProfileStore, newest_rows
 from rosterflow.sinks.tables import BatchTable
 from rosterflow.sources.tables import read_checked, read_table
 from rosterflow.streaming.runner import run_stream
@@ -92,10 +92,11 @@ def keep_user_totals(spark: SparkSession, config: Config, stored: DataFrame) ->
             totals.replace(_sum_up(_contributions(stored, F.lit(1))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            touched = store.read(batch_id, store.matching(batch, subject_of("email")), ["nat", "age"])
-            updated = _sum_up(stack(totals.read(before=batch_id), _moves(touched, batch)))
-            run_together(spark, partial(store.upsert, batch, batch_id), partial(totals.replace, updated, batch_id))
+        with cached(newest_rows(batch), lazily=True) as newest:
+            touched = store.read(batch_id, store.matching(newest, subject_of("email")), ["nat", "age"])
+            updated = _sum_up(stack(totals.read(before=batch_id), _moves(touched, newest)))
+            upsert = partial(store.upsert, newest, batch_id, is_merged=True)
+            run_together(spark, upsert, partial(totals.replace, updated, batch_id))
 
     run_together(spark, partial(store.seed, stored), seed_totals)
     profiles = accepted_deliveries(config.topic.stream(spark), *FLAT_COLUMNS)
@@ -107,9 +108,9 @@ def _earliest(senders: DataFrame) -> DataFrame:
     return least_per_key(senders, ["email"], ["first_seen", *POSITION])
 
 
-def _moves(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _moves(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Minus the contribution of each stored row, plus that of the row that wins over it or stays."""
-    rows = stack(stored.withColumn("is_stored", F.lit(True)), batch.withColumnRenamed("msg_ts", "written_at"))
+    rows = stack(stored.withColumn("is_stored", F.lit(True)), arrived)
     profile = F.struct("nat", "age")
     pairs = rows.groupBy("email").agg(
         F.max(F.when(F.col("is_stored"), profile)).alias("old"), F.max_by(profile, F.struct(*VERSION)).alias("new")

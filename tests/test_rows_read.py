@@ -120,3 +120,14 @@ def test_the_change_feed_sorts_a_batch_without_a_busy_email_once(spark, tmp_path
     assert keep_changes(spark, Config(FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/out", f"{tmp_path}/p")).isEmpty()
     # Once each: dropping repeats, each email's last message, the count of the keys, and the sort.
     assert batch_work[0]["rows_shuffled"] < 4500
+
+
+def test_the_user_totals_scan_a_large_store_once_per_batch(spark, tmp_path, monkeypatch, batch_work):
+    monkeypatch.setattr(tables, "LARGE_BASE_BYTES", 0)
+    emails = [f"user{number}" for number in range(5000)]
+    for first, nat in ((0, "XA"), (300, "XB")):
+        add_segment(tmp_path / "topic", [message(first + n, profile(email=emails[n], nat=nat)) for n in range(300)])
+    config = Config(FolderTopic(f"{tmp_path}/topic", 1), f"{tmp_path}/out", f"{tmp_path}/progress")
+    totals = keep_user_totals(spark, config, table(spark, "stored_profiles", [stored(email) for email in emails]))
+    assert dict(tuples(totals, "nat", "users")) == {None: 4700, "XB": 300}
+    assert batch_work[1]["rows_read"] < 6000

@@ -349,6 +349,16 @@ def test_a_user_who_changes_nationality_leaves_no_empty_group(spark, topic, live
     assert tuples(keep_user_totals(spark, live, store)) == [("XB", 1, 0, None)]
 
 
+def test_only_the_latest_of_repeated_and_late_messages_moves_the_totals(spark, topic, live):
+    rows = [stored("ana@example.com", 5, nat="XC", age=20), stored("newer", 99, age=40), stored(None, age=10)]
+    latest = message(2, profile(nat="XB", dob__age=None), 5)
+    topic.send(latest, message(1, profile(), 5), latest, message(3, profile(email="newer")))
+    topic.send(message(4, None), message(5, profile(email=None)))
+    topic.send(latest, message(6, profile(), 4), message(7, profile(email="")))
+    totals = keep_user_totals(spark, live, table(spark, "stored_profiles", rows))
+    assert set(tuples(totals)) == {(None, 2, 2, 25.0), ("XA", 1, 1, 33.0), ("XB", 1, 0, None)}
+
+
 def test_an_erased_person_returns_only_by_sending_again(spark, topic, live, tmp_path):
     requests = LiveTopic(tmp_path / "requests", "subject_requests")
 
